@@ -1,0 +1,64 @@
+"""Jobs on the feed of new and resubmitted applications."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.operators.cohorts import MEMBERS, Recipe, cohort_deviations, group_aggregate
+from riskloom.operators.joins import Lookup
+from riskloom.operators.tables import sentinel_to_null
+from riskloom.plans.applications import (
+    EDUCATION,
+    OCCUPATION,
+    OCCUPATION_RECIPE,
+    PLACEHOLDERS,
+    row_features,
+)
+from riskloom.plans.updates import CohortStore
+from riskloom.session import output_folder
+from riskloom.sources.inputs import read_table
+from riskloom.sources.schemas import APPLICANT, NUMERIC_COLUMNS
+from riskloom.sources.stored import EventLog, KeyedTable
+from riskloom.streaming.feeds import CATCH_UP, Pace
+
+LIVE_RECIPE = Recipe(
+    [EDUCATION, OCCUPATION],
+    [("amt_credit", "mean"), ("amt_annuity", "max"), ("ext_source_2", "mean")],
+    label="",
+)
+
+
+def stream_application_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Give each arriving application its row features and its deviations from its occupation.
+
+    The occupation means are those of the training applications, stored when the job first runs.
+    """
+    folder = f"{output_folder(spark, output_dir)}/application_features"
+    train = read_table(spark, data_dir, "application_train")
+    train_means = group_aggregate(train, OCCUPATION_RECIPE).drop(MEMBERS)
+    stored_means = KeyedTable(spark, f"{folder}/occupation_means", train_means.schema, [OCCUPATION])
+    if not stored_means.exists():
+        stored_means.replace(train_means)
+    means = Lookup.of(stored_means.read())
+
+    def engineer(applications: DataFrame) -> DataFrame:
+        with_means = means.attach(applications.withColumns(row_features()), [OCCUPATION])
+        return cohort_deviations(with_means, [OCCUPATION_RECIPE]).drop(OCCUPATION, *NUMERIC_COLUMNS)
+
+    feed = sentinel_to_null(pace.read(spark, data_dir, "application_updates"), PLACEHOLDERS)
+    feed = feed.select("update_id", APPLICANT, "submitted_at", OCCUPATION, *NUMERIC_COLUMNS)
+    schema = engineer(spark.createDataFrame([], feed.schema)).schema
+    features = EventLog(spark, f"{folder}/features", schema, "update_id", "submitted_at")
+    pace.run(feed, folder, lambda batch, _: features.append(engineer(batch.distinct())))
+    return features.read().drop("submitted_at")
+
+
+def stream_cohort_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep cohort statistics of the incoming applicants, each counted by their latest submission."""
+    folder = f"{output_folder(spark, output_dir)}/live_cohorts"
+    feed = pace.read(spark, data_dir, "application_updates")
+    store = CohortStore.open(folder, LIVE_RECIPE, feed)
+    pace.run(feed.select(*store.members.schema.names), folder, lambda batch, _: store.merge(batch))
+    return store.statistics.read()

@@ -1,0 +1,22 @@
+"""The final tables of the application feed's jobs in DuckDB SQL."""
+
+from riskloom.plans.applications import OCCUPATION_RECIPE
+from riskloom.plans.applications_sql import deviation_columns, row_columns, statistic
+from riskloom.plans.inputs_sql import APPLICATIONS, NO_PLACEHOLDERS, SUBMISSIONS
+
+_MEANS = OCCUPATION_RECIPE.features()
+_MEAN_COLUMNS = ", ".join(f"{statistic(*spec)} AS {name}" for name, spec in _MEANS.items())
+
+SUBMISSION_FEATURES = f"""
+WITH {APPLICATIONS}, {SUBMISSIONS},
+means AS (SELECT occupation_type, {_MEAN_COLUMNS} FROM applications WHERE type = 1 GROUP BY ALL)
+SELECT update_id, sk_id_curr, {row_columns()}, {", ".join(_MEANS)},
+       {deviation_columns([OCCUPATION_RECIPE])}
+FROM (SELECT {NO_PLACEHOLDERS} FROM submissions) LEFT JOIN means USING (occupation_type)"""
+
+LIVE_COHORT_STATISTICS = f"""
+WITH {SUBMISSIONS}
+SELECT name_education_type, occupation_type, count(*) AS members, avg(amt_credit) AS mean_amt_credit,
+       max(amt_annuity) AS max_amt_annuity, avg(ext_source_2) AS mean_ext_source_2
+FROM latest_submissions WHERE name_education_type IS NOT NULL AND occupation_type IS NOT NULL
+GROUP BY name_education_type, occupation_type"""

@@ -1,0 +1,52 @@
+"""Look-back features kept current while monthly balances arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.operators.lookback import lookback_measures
+from riskloom.plans.history import ROWS, balances_by_period, tallied_history
+from riskloom.plans.history_features import HISTORY_SPECS, PERIODS
+from riskloom.session import checkpoint, output_folder
+from riskloom.sources.inputs import read_table
+from riskloom.sources.schemas import APPLICANT, MONTH
+from riskloom.sources.stored import KeyedTable
+from riskloom.streaming.feeds import CATCH_UP, Pace
+
+_TALLY_KEYS = (MONTH, *HISTORY_SPECS)
+
+
+def stream_lookback_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the 16 look-back statistics of every borrower with a report in the long period.
+
+    Beside its statistics, a stored row counts the borrower's reports per period and level. New
+    reports are added to those few counts, so no earlier report is ever read again.
+    """
+    folder = f"{output_folder(spark, output_dir)}/lookback_features"
+    loans = read_table(spark, data_dir, "bureau")
+    feed = balances_by_period(pace.read(spark, data_dir, "bureau_balance"), PERIODS)
+    aggregates = [F.collect_list(F.struct(*_TALLY_KEYS, ROWS)).alias("tallies")]
+    for measure in lookback_measures(MONTH, PERIODS, HISTORY_SPECS):
+        aggregates += measure.tallied_aggregates(ROWS)
+    schema = tallied_history(loans, feed).groupBy(APPLICANT).agg(*aggregates).schema
+    features = KeyedTable(spark, f"{folder}/features", schema, [APPLICANT])
+
+    def store(batch: DataFrame, number: int) -> None:
+        # Adding is not safe to repeat, so a batch that was stored just before a stop is skipped.
+        tag = f"batch{number}"
+        if features.last_tag() == tag:
+            return
+        tallies = _add_up(tallied_history(loans, batch))
+        if features.exists():
+            tallies = checkpoint(tallies)
+            concerned = features.read().join(tallies, APPLICANT, "left_semi")
+            tallies = _add_up(tallies.unionByName(concerned.select(APPLICANT, F.inline("tallies"))))
+        features.upsert(tallies.groupBy(APPLICANT).agg(*aggregates), tag)
+
+    pace.run(feed, folder, store)
+    return features.read().drop("tallies")
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(APPLICANT, *_TALLY_KEYS).agg(F.sum(ROWS).alias(ROWS))

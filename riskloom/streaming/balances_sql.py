@@ -1,0 +1,9 @@
+"""The final table of the balance feed's job in DuckDB SQL."""
+
+from riskloom.plans.history_features_sql import STANDARD, period_statistics
+from riskloom.plans.inputs_sql import HISTORY
+
+LIVE_LOOKBACK_FEATURES = f"""
+WITH {HISTORY}
+SELECT * FROM {period_statistics([6, 12], STANDARD)}
+WHERE sk_id_curr IN (SELECT sk_id_curr FROM history WHERE months_balance >= -12)"""

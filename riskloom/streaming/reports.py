@@ -1,0 +1,118 @@
+"""Jobs on the feed of unchecked monthly reports."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions.status import STATUS_CODES, decode_status
+from riskloom.operators.ordering import before_here
+from riskloom.operators.tables import fill_missing
+from riskloom.plans.history import invalid_reports, valid_reports, with_levels
+from riskloom.session import output_folder
+from riskloom.sources.inputs import read_table
+from riskloom.sources.schemas import LOAN, STATUS, fields_of
+from riskloom.sources.stored import EventLog, KeyedTable
+from riskloom.streaming.feeds import CATCH_UP, Pace
+
+REPORT = "report_id"
+
+
+def stream_balance_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Check, decode and store each arriving report once; invalid ones are quarantined."""
+    folder = f"{output_folder(spark, output_dir)}/balance_ingest"
+    feed = pace.read(spark, data_dir, "balance_updates")
+    accepted = EventLog(spark, f"{folder}/reports", with_levels(feed).schema, REPORT, "received_at")
+    quarantine = EventLog(spark, f"{folder}/quarantine", feed.schema, REPORT, "received_at")
+
+    def store(batch: DataFrame, _: int) -> None:
+        accepted.append(with_levels(valid_reports(batch).distinct()))
+        quarantine.append(invalid_reports(batch).distinct())
+
+    pace.run(feed, folder, store)
+    return accepted.read()
+
+
+def stream_daily_delinquency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Monitor the feed by reporting day. A late report corrects the stored row of its day."""
+    folder = f"{output_folder(spark, output_dir)}/daily_delinquency"
+    feed = pace.read(spark, data_dir, "balance_updates")
+    feed = fill_missing(feed.select(REPORT, STATUS, "reported_at", "received_at"), 0)
+    seen = EventLog(spark, f"{folder}/reports", feed.schema, REPORT, "reported_at")
+    days = KeyedTable(spark, f"{folder}/days", _daily_figures(feed).schema, ["report_date"])
+
+    def store(batch: DataFrame, _: int) -> None:
+        seen.append(batch.distinct())
+        days.upsert(_daily_figures(seen.read(seen.days_of(batch))))
+
+    pace.run(feed, folder, store)
+    return days.read()
+
+
+def stream_worsening_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Alert whenever a report takes a loan to a worse level than it has ever had.
+
+    Files must arrive in the order in which their reports were received. Replays need no
+    bookkeeping, since a report cannot exceed a level that it has already set.
+    """
+    folder = f"{output_folder(spark, output_dir)}/worsening_alerts"
+    level = decode_status(STATUS).alias("level")
+    stored_levels = _worst_levels(read_table(spark, data_dir, "bureau_balance").select(LOAN, level))
+    baseline = KeyedTable(spark, f"{folder}/baseline", stored_levels.schema, [LOAN])
+    if not baseline.exists():
+        baseline.replace(stored_levels)
+    schema = fields_of("balance_updates", REPORT, LOAN)
+    schema = schema.add("level", "integer").add("previous_worst", "integer")
+    alerts = KeyedTable(spark, f"{folder}/alerts", schema, [REPORT])
+
+    def store(batch: DataFrame, _: int) -> None:
+        worst = _worst_levels(baseline.read().union(alerts.read().select(LOAN, "level")))
+        alerts.upsert(_new_highs(batch, worst))
+
+    feed = valid_reports(pace.read(spark, data_dir, "balance_updates"))
+    pace.run(feed.select(REPORT, LOAN, "received_at", level), folder, store)
+    return alerts.read()
+
+
+def _daily_figures(reports: DataFrame) -> DataFrame:
+    level = F.when(F.col(STATUS).isin(*STATUS_CODES), decode_status(STATUS))
+    delayed = F.col("received_at") > F.col("reported_at") + F.expr("INTERVAL 24 HOURS")
+    return (
+        reports.withColumn("level", level)
+        .groupBy(F.to_date("reported_at").alias("report_date"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(delayed).alias("delayed_reports"),
+            F.count_if(F.col("level").isNull()).alias("invalid_reports"),
+            F.count_if(F.col("level") > 0).alias("overdue_reports"),
+            F.avg("level").alias("level_mean"),
+        )
+    )
+
+
+def _worst_levels(levels: DataFrame) -> DataFrame:
+    """The highest level of each loan that has ever been late."""
+    return levels.where("level > 0").groupBy(LOAN).agg(F.max("level").alias("level"))
+
+
+def _new_highs(reports: DataFrame, worst: DataFrame) -> DataFrame:
+    """The reports above both their loan's ``worst`` level and its earlier reports.
+
+    Only a loan's first report of each level can qualify, which leaves a window five rows at most.
+    """
+    firsts = (
+        reports.where("level > 0")
+        .groupBy(LOAN, "level")
+        .agg(F.min(F.struct("received_at", REPORT)).alias("arrival"))
+    )
+    earlier = F.max("level").over(before_here(Window.partitionBy(LOAN).orderBy("arrival")))
+    previous_worst = F.greatest(earlier, "known", F.lit(0)).alias("previous_worst")
+    return (
+        firsts.join(worst.withColumnRenamed("level", "known"), LOAN, "left")
+        .select(f"arrival.{REPORT}", LOAN, "level", previous_worst)
+        .where("level > previous_worst")
+    )
