@@ -12,21 +12,35 @@ ColumnOrName = Column | str
 INFINITY = float("inf")
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier.
+
+    Projections that treat a hundred columns alike are written as SQL text, because every
+    ``Column`` operation costs several calls into the JVM.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the one with exactly this name, dots and all."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def as_double(value: ColumnOrName) -> Column:
     """The value as a double, so that arithmetic on it cannot overflow."""
-    return as_column(value).cast("double")
+    return F.expr(f"double({quoted(value)})") if isinstance(value, str) else value.cast("double")
+
+
+def double_array(names: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
 def without_nan(value: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would treat as the largest number."""
-    return F.nanvl(as_column(value), F.lit(None))
+    if isinstance(value, str):
+        return F.expr(f"nanvl({quoted(value)}, NULL)")
+    return F.nanvl(value, F.lit(None))
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -41,4 +55,4 @@ def all_present(columns: Iterable[ColumnOrName]) -> Column:
 
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 without any."""
-    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, as_column(value))))

@@ -1,155 +1,119 @@
 """Aggregate expressions over the values that one group holds in one column."""
 
-from functools import cached_property
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName, as_column, without_nan
 
-EXACT_INTEGER = "decimal(38,0)"
+# The skewness and excess kurtosis that a series of equal values is given.
+CONSTANT_SKEW, CONSTANT_KURT = 0.0, -3.0
+
 
-# Relative rounding error of a short sum of products of doubles.
-_ROUNDING_ERROR = 2e-15
+class _Values:
+    """The values of ``column`` in a group's rows that meet ``where``."""
 
+    def __init__(self, column: ColumnOrName, where: Column | None = None):
+        self._column = as_column(column)
+        self._where = where
+        self._value = self._column if where is None else F.when(where, self._column)
 
-class Series:
+    def min(self) -> Column:
+        """The smallest value."""
+        return F.min(self._value)
+
+    def max(self) -> Column:
+        """The largest value."""
+        return F.max(self._value)
+
+    def is_complete(self) -> Column:
+        """Whether every row has a value; null without rows."""
+        present = self._column.isNotNull()
+        return F.bool_and(present if self._where is None else F.when(self._where, present))
+
+    def is_constant(self) -> Column:
+        """Whether all values are equal; null without values."""
+        return self.min() == self.max()
+
+
+class Series(_Values):
     """Statistics of ``column`` over a group's rows that meet ``where``, for use in ``agg``.
 
     They skip nulls, except ``skew`` and ``kurt``, which describe the shape of the whole series
     and are null if it has a gap. Every one is merged from map-side partial results of fixed size.
     """
 
-    def __init__(self, column: ColumnOrName, where: Column | None = None):
-        self._column = as_column(column)
-        self._where = where
-        self._value = self._column if where is None else F.when(where, self._column)
-
     def count(self) -> Column:
         """The number of values."""
         return F.count(self._value)
 
     def sum(self) -> Column:
         """The sum, 0 without values."""
-        return F.coalesce(F.sum(self._value), F.lit(0))
+        return F.zeroifnull(F.sum(self._value))
 
     def mean(self) -> Column:
         """The mean, null without values."""
         return F.avg(self._value)
 
-    def min(self) -> Column:
-        """The smallest value."""
-        return F.min(self._value)
-
-    def max(self) -> Column:
-        """The largest value."""
-        return F.max(self._value)
-
     def std(self) -> Column:
         """The sample standard deviation, null below two values."""
         return F.stddev_samp(self._value)
 
-    def skew(self, constant: float | None = 0.0) -> Column:
+    def skew(self, constant: float | None = CONSTANT_SKEW) -> Column:
         """The population skewness, or ``constant`` if all values are equal."""
-        return self._shape(self._skewness(), constant)
+        return self._shape(F.skewness(self._value), constant)
 
-    def kurt(self, constant: float | None = -3.0) -> Column:
+    def kurt(self, constant: float | None = CONSTANT_KURT) -> Column:
         """The population excess kurtosis, or ``constant`` if all values are equal."""
-        return self._shape(self._kurtosis(), constant)
-
-    def is_complete(self) -> Column:
-        """Whether every row has a value; null without rows."""
-        present = self._column.isNotNull()
-        return F.bool_and(present if self._where is None else F.when(self._where, present))
-
-    def is_constant(self) -> Column:
-        """Whether all values are equal; null without values."""
-        return self.min() == self.max()
+        return self._shape(F.kurtosis(self._value), constant)
 
     def _shape(self, statistic: Column, constant: float | None) -> Column:
         return F.when(self.is_complete(), F.when(self.is_constant(), constant).otherwise(statistic))
 
-    def _skewness(self) -> Column:
-        return F.skewness(self._value)
-
-    def _kurtosis(self) -> Column:
-        return F.kurtosis(self._value)
-
 
-class TalliedSeries(Series):
+class TalliedSeries(_Values):
     """A series of small integers, such as levels, in which each row stands for ``weight`` rows.
 
-    Moments come from integer power sums. They do not depend on the partitioning, and one that is
-    mathematically zero is exactly 0, which matters once it becomes the divisor of a fraction.
-    As there are few distinct values, exact quantiles also need only a small partial result.
+    As there are few distinct values, even exact quantiles need only a small partial result.
     """
 
     def __init__(self, column: ColumnOrName, weight: ColumnOrName, where: Column | None = None):
         super().__init__(column, where)
         self._weight = as_column(weight).cast("long")
+        self._power_sums: dict[int, Column] = {}
 
     def count(self) -> Column:
-        return F.coalesce(self._count, F.lit(0))
+        """The number of values."""
+        return F.zeroifnull(self.power_sum(0))
 
     def sum(self) -> Column:
-        return F.coalesce(self._total, F.lit(0))
+        """The sum, 0 without values."""
+        return F.zeroifnull(self.power_sum(1))
 
     def mean(self) -> Column:
-        return F.try_divide(self._total, self._count)
-
-    def std(self) -> Column:
-        n = self._count.cast("double")
-        return F.sqrt(F.try_divide(self._spread, n * (n - 1)))
+        """The mean, null without values."""
+        return F.try_divide(self.power_sum(1), self.power_sum(0))
 
     def median(self) -> Column:
         """The exact median, null without values."""
-        return self._quartiles[1]
+        return self._quartiles()[1]
 
     def iqr(self) -> Column:
         """The exact interquartile range, null if the series has a gap."""
-        return F.when(self.is_complete(), self._quartiles[2] - self._quartiles[0])
-
-    def _skewness(self) -> Column:
-        n, total, spread = self._count.cast("double"), self._total.cast("double"), self._spread
-        third = _difference_or_zero(n * self._comoment(2), 2 * total * spread)
-        return F.try_divide(third, F.pow(spread, 1.5))
-
-    def _kurtosis(self) -> Column:
-        n, total, spread = self._count.cast("double"), self._total.cast("double"), self._spread
-        excess = _difference_or_zero(
-            n * n * self._comoment(3) + 3 * total * total * spread,
-            3 * (n * total * self._comoment(2) + spread * spread),
-        )
-        return F.try_divide(excess, spread * spread)
-
-    @cached_property
-    def _count(self) -> Column:
-        return F.sum(F.when(self._value.isNotNull(), self._weight))
-
-    @cached_property
-    def _total(self) -> Column:
-        return self._power_sum(1)
-
-    @cached_property
-    def _spread(self) -> Column:
-        return self._comoment(1)
-
-    @cached_property
+        quartiles = self._quartiles()
+        return F.when(self.is_complete(), quartiles[2] - quartiles[0])
+
+    def power_sum(self, power: int) -> Column:
+        """The exact sum of the values raised to ``power``, null without values."""
+        if power not in self._power_sums:
+            term = self._weight if power else F.when(self._value.isNotNull(), self._weight)
+            for _ in range(power):
+                term = term * self._value
+            self._power_sums[power] = F.sum(term)
+        return self._power_sums[power]
+
     def _quartiles(self) -> Column:
         return F.percentile(self._value, [0.25, 0.5, 0.75], self._weight)
 
-    def _power_sum(self, power: int) -> Column:
-        term = self._weight
-        for _ in range(power):
-            term = term * self._value
-        return F.sum(term)
-
-    def _comoment(self, power: int) -> Column:
-        """n² times the covariance of the value and its power, subtracted without rounding."""
-        joint = self._count.cast(EXACT_INTEGER) * self._power_sum(power + 1)
-        apart = self._total.cast(EXACT_INTEGER) * self._power_sum(power)
-        return (joint - apart).cast("double")
-
 
 def trend_slope(value: ColumnOrName, position: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the least-squares slope, with intercept, of ``value`` on ``position``.
@@ -159,9 +123,3 @@ def trend_slope(value: ColumnOrName, position: ColumnOrName, where: Column | Non
     x = as_column(position) if where is None else F.when(where, as_column(position))
     slope = F.when(Series(x).is_constant(), 0.0).otherwise(F.regr_slope(as_column(value), x))
     return F.when(Series(value, where).is_complete(), without_nan(slope))
-
-
-def _difference_or_zero(left: Column, right: Column) -> Column:
-    """``left - right``, or exactly 0 where they differ by no more than their rounding error."""
-    gap = left - right
-    return F.when(F.abs(gap) > _ROUNDING_ERROR * F.abs(left), gap).otherwise(0.0)

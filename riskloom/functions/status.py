@@ -19,18 +19,24 @@ def decode_status(column: ColumnOrName, zero_codes: Sequence[str] = (UNKNOWN, CL
     Null stays null. Any other text stops the job with an error that quotes it.
     """
     status = as_column(column)
-    failure = F.raise_error(F.format_string("invalid status '%s'", status))
     return F.when(status.isin(*zero_codes), 0).when(
-        status.isNotNull(), F.coalesce(status.try_cast("int"), failure)
+        status.isNotNull(), F.coalesce(status.try_cast("int"), _refuse(status))
     )
 
 
 def status_severity(column: ColumnOrName) -> Column:
-    """The position of a status in ``STATUS_CODES``, null for any other text."""
+    """The position of a status in ``STATUS_CODES``. Any other text stops the job."""
     status = as_column(column)
-    return F.coalesce(*(F.when(status == code, rank) for rank, code in enumerate(STATUS_CODES)))
+    severity = F.when(status.isNull(), None)
+    for position, code in enumerate(STATUS_CODES):
+        severity = severity.when(status == code, position)
+    return severity.otherwise(_refuse(status))
 
 
 def status_of_severity(severity: ColumnOrName) -> Column:
     """The status at a position of ``STATUS_CODES``."""
     return F.get(F.lit(list(STATUS_CODES)), as_column(severity))
+
+
+def _refuse(status: Column) -> Column:
+    return F.raise_error(F.format_string("invalid status '%s'", status))

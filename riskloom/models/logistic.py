@@ -4,7 +4,7 @@ On a large table the cost of a fit is its number of scans. Newton's method needs
 all the models of a cross-validation or search share them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,8 @@ LABEL = "label"
 FOLD = "fold"
 
 _MAX_SCANS = 100
+# Keeps a step defined even where no row pins the intercept down.
+_LEAST_CURVATURE = 1e-14
 _MODEL_SCHEMA = (
     "intercept double, limit double,"
     " features array<struct<name string, mean double, deviation double, weight double>>"
@@ -100,18 +102,36 @@ def fit_models(
         rate = np.clip(examples.agg(F.avg(LABEL)).first()[0] or 0.0, 1e-9, 1 - 1e-9)
         start = LogisticModel(scaler, np.log(rate / (1 - rate)), np.zeros(len(scaler.names)))
     fits = [_Fit(trial, start) for trial in trials]
-    rows = examples.select(VALUES, LABEL, FOLD)
     for _ in range(_MAX_SCANS):
         active = [fit for fit in fits if not fit.done]
         if not active:
             return [fit.model(scaler) for fit in fits]
-        ends = np.cumsum([fit.summary_length() for fit in active])
-        sums = sum_over_batches(rows, partial(_summarise, scaler, active), ends[-1])
-        for fit, summary in zip(active, np.split(sums, ends[:-1]), strict=True):
-            fit.advance(summary, tolerance)
+        for fit, summary in zip(active, _scan(examples, scaler, active), strict=True):
+            fit.advance(*fit.derivatives(summary), tolerance)
     raise RuntimeError(f"the models did not settle in {_MAX_SCANS} scans")
 
 
+def extend_models(
+    examples: DataFrame, trials: Sequence[Trial], starts: Mapping[int | None, LogisticModel]
+) -> list[LogisticModel]:
+    """Approximate many trials in one scan, each by a Newton step from the start of its fold.
+
+    That is accurate if a trial has the features of its start and a few more. One Hessian over
+    all features is summed per fold, so the cost does not grow with the number of trials.
+    """
+    scaler = next(iter(starts.values())).scaler
+    wide = [_Fit(Trial(scaler.names, 0.0, fold), start) for fold, start in starts.items()]
+    derivatives = {
+        fit.held_out: fit.derivatives(summary)
+        for fit, summary in zip(wide, _scan(examples, scaler, wide), strict=True)
+    }
+    fits = [_Fit(trial, starts[trial.held_out]) for trial in trials]
+    for fit in fits:
+        loss, gradient, hessian = derivatives[fit.held_out]
+        fit.advance(loss, gradient[fit.columns], hessian[np.ix_(fit.columns, fit.columns)], 0.0)
+    return [fit.model(scaler) for fit in fits]
+
+
 def held_out_losses(
     examples: DataFrame, trials: Sequence[Trial], models: Sequence[LogisticModel]
 ) -> np.ndarray:
@@ -160,23 +180,26 @@ class _Fit:
             ]
         )
 
-    def advance(self, summary: np.ndarray, tolerance: float) -> None:
+    def derivatives(self, summary: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The mean loss with its gradient and Hessian, from the summed summaries."""
+        size = len(self.columns)
+        loss, gradient, triangle = np.split(summary[1:] / max(summary[0], 1), [1, 1 + size])
+        hessian = np.zeros((size, size))
+        hessian[np.triu_indices(size)] = triangle
+        return loss[0], gradient, hessian + np.triu(hessian, 1).T
+
+    def advance(
+        self, loss: float, gradient: np.ndarray, hessian: np.ndarray, tolerance: float
+    ) -> None:
         """Take a Newton step, or go half way back if the last one made things worse."""
-        rows, size = summary[0], len(self.columns)
-        if rows == 0:
-            self.coefficients, self.done = np.zeros(size), True
-            return
-        loss, gradient, triangle = np.split(summary[1:] / rows, [1, 1 + size])
-        objective = loss[0] + self.penalties @ self.coefficients**2 / 2
+        objective = loss + self.penalties @ self.coefficients**2 / 2
         if objective > self.best_objective + 1e-12:
             self.coefficients = (self.coefficients + self.best_coefficients) / 2
             return
         self.best_coefficients, self.best_objective = self.coefficients, objective
 
         gradient = gradient + self.penalties * self.coefficients
-        hessian = np.zeros((size, size))
-        hessian[np.triu_indices(size)] = triangle
-        hessian += np.triu(hessian, 1).T + np.diag(self.penalties)
+        hessian = hessian + np.diag(self.penalties + _LEAST_CURVATURE)
         step = np.linalg.solve(hessian, gradient)
         self.coefficients = self.coefficients - step
         # If all labels are equal the intercept would run off for ever, but the gradient vanishes.
@@ -188,6 +211,13 @@ class _Fit:
         return LogisticModel(scaler, coefficients[0], coefficients[1:])
 
 
+def _scan(examples: DataFrame, scaler: Scaler, fits: Sequence[_Fit]) -> list[np.ndarray]:
+    """Each fit's summary of all its training rows."""
+    ends = np.cumsum([fit.summary_length() for fit in fits])
+    rows = examples.select(VALUES, LABEL, FOLD)
+    return np.split(sum_over_batches(rows, partial(_summarise, scaler, fits), ends[-1]), ends[:-1])
+
+
 def _summarise(scaler: Scaler, fits: Sequence[_Fit], batch: pa.RecordBatch) -> np.ndarray:
     design = np.vstack([np.ones(len(batch)), scaler.transform(batch[VALUES]).T])
     labels, folds = batch[LABEL].to_numpy(), batch[FOLD].to_numpy()

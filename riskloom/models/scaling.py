@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import INFINITY, as_double, is_finite
+from riskloom.functions.columns import INFINITY, double_array, is_finite
 from riskloom.functions.series import Series
 
 VALUES = "values"
@@ -16,7 +16,7 @@ VALUES = "values"
 
 def feature_array(names: Sequence[str]) -> Column:
     """The named columns as the one array column ``VALUES`` that the models read."""
-    return F.array(*map(as_double, names)).alias(VALUES)
+    return double_array(names).alias(VALUES)
 
 
 @dataclass(frozen=True)

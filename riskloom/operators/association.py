@@ -1,14 +1,22 @@
 """Exact measures of how columns relate to a label and to each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import as_double
-from riskloom.functions.series import Series
+from riskloom.functions.columns import double_array
 from riskloom.operators.ordering import running_totals
 
+_MOMENT_SCHEMA = (
+    "rows bigint, product double,"
+    " column_a string, mean_a double, square_a double, min_a double, max_a double,"
+    " column_b string, mean_b double, square_b double, min_b double, max_b double"
+)
+
 
 def area_under_curve(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
     """Per group, the chance that a row with label 1 outscores one with label 0; ties count half.
@@ -38,28 +46,65 @@ def area_under_curve(df: DataFrame, keys: Sequence[str], score: str, label: str)
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each two columns, over the rows that have both.
+    """Pearson's coefficient for each two columns, over the rows on which both are finite.
 
     ``column_a`` sorts before ``column_b``. The ``correlation`` is null if either is constant on
-    those rows, and columns that never occur together get no row. Each task reduces its rows to a
-    few moments per two columns, and only those are shuffled.
+    those rows, and columns that never occur together get no row. Each task reduces its rows to
+    a few moments per two columns by matrix products, and only those moments are shuffled.
     """
     names = sorted(columns)
-    cells = (
-        df.select(F.array(*map(as_double, names)).alias("values"))
-        .select("values", F.posexplode("values").alias("i", "a"))
-        .where("a IS NOT NULL")
-        .select("i", "a", F.posexplode("values").alias("j", "b"))
-        .where("j > i AND b IS NOT NULL")
-    )
-    varies = ~Series("a").is_constant() & ~Series("b").is_constant()
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    pairs = cells.groupBy("i", "j").agg(
-        F.count("*").alias("pair_count"), F.when(varies, coefficient).alias("correlation")
+    moments = df.select(double_array(names)).mapInArrow(partial(_moments, names), _MOMENT_SCHEMA)
+    rows, pair = F.col("rows"), Window.partitionBy("column_a", "column_b")
+    # A task's moments are about its own means; these are their offsets from the overall means.
+    offsets = {
+        mean: F.col(mean) - F.sum(rows * F.col(mean)).over(pair) / F.sum(rows).over(pair)
+        for mean in ("mean_a", "mean_b")
+    }
+    a, b = F.col("mean_a"), F.col("mean_b")
+    coefficient = F.try_divide(
+        F.sum(F.col("product") + rows * a * b),
+        F.sqrt(F.sum(F.col("square_a") + rows * a * a) * F.sum(F.col("square_b") + rows * b * b)),
     )
-    return pairs.select(
-        F.lit(names)[F.col("i")].alias("column_a"),
-        F.lit(names)[F.col("j")].alias("column_b"),
-        "pair_count",
-        "correlation",
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    return (
+        moments.withColumns(offsets)
+        .groupBy("column_a", "column_b")
+        .agg(F.sum(rows).alias("pair_count"), F.when(both_vary, coefficient).alias("correlation"))
     )
+
+
+def _moments(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's moments. Entry (i, j) describes column i on the rows that also have column j."""
+    shape = (len(names), len(names))
+    rows, sums, squares, products = np.zeros((4, *shape))
+    low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+    # Sums are taken around a typical value of each column, so that little cancels later.
+    pivots = np.full(len(names), np.nan)
+    for batch in batches:
+        values = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(names))
+        finite = np.isfinite(values)
+        values = np.where(finite, values, np.nan)
+        for j in np.flatnonzero(finite.any(axis=0)):
+            alongside = values[finite[:, j]]
+            low[:, j] = np.fmin(low[:, j], np.fmin.reduce(alongside))
+            high[:, j] = np.fmax(high[:, j], np.fmax.reduce(alongside))
+            if np.isnan(pivots[j]):
+                pivots[j] = np.median(alongside[:, j])
+        present, shifted = finite.astype(float), np.where(finite, values - pivots, 0.0)
+        rows += present.T @ present
+        sums += shifted.T @ present
+        squares += (shifted * shifted).T @ present
+        products += shifted.T @ shifted
+
+    i, j = np.nonzero(np.triu(rows, 1))
+    count = rows[i, j]
+    table = {"rows": count.astype(np.int64), "product": products[i, j] - sums[i, j] * sums[j, i] / count}
+    for side, own, other in (("a", i, j), ("b", j, i)):
+        table |= {
+            f"column_{side}": pa.array(names).take(own),
+            f"mean_{side}": pivots[own] + sums[own, other] / count,
+            f"square_{side}": squares[own, other] - sums[own, other] ** 2 / count,
+            f"min_{side}": low[own, other],
+            f"max_{side}": high[own, other],
+        }
+    yield pa.record_batch(table)

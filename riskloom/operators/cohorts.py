@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, as_column, as_double, without_nan
-from riskloom.functions.scalar import difference
+from riskloom.functions.columns import all_present, quoted
 from riskloom.operators.joins import Lookup
 from riskloom.operators.statistics import QUANTILE_STATISTICS, Measure, quantile_statistics
 from riskloom.operators.tables import nan_to_null, require_columns
@@ -87,8 +86,8 @@ def group_aggregate(df: DataFrame, recipe: Recipe) -> DataFrame:
     if recipe.needs_quantiles():
         quantiles = quantile_statistics(rows, recipe.keys, recipe.measures())
         cohorts = cohorts.join(quantiles, list(recipe.keys), "left")
-    statistics = (without_nan(as_double(name)).alias(name) for name in recipe.features())
-    return cohorts.select(*recipe.keys, MEMBERS, *statistics)
+    statistics = (_statistic_as(name, name) for name in recipe.features())
+    return cohorts.selectExpr(*map(quoted, recipe.keys), MEMBERS, *statistics)
 
 
 def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -99,7 +98,7 @@ def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
         F.struct(
             grouped_by(recipe.keys).alias("_applies"),
             F.lit(name).alias("feature_name"),
-            _shared_statistic(*spec).alias("stat_value"),
+            F.expr(_statistic_as(_shared_name(*spec), "stat_value")),
         )
         for recipe in recipes
         for name, spec in recipe.features().items()
@@ -132,7 +131,7 @@ def cohort_features(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
         if recipe.needs_quantiles():
             quantiles = Lookup.of(quantile_statistics(inputs, recipe.keys, recipe.measures()))
             df = quantiles.attach(df, recipe.keys, key_rows=inputs)
-    return df.select(*map(as_column, names))
+    return df.selectExpr(*map(quoted, names))
 
 
 def cohort_deviations(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -141,9 +140,10 @@ def cohort_deviations(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     for recipe in recipes:
         for name, (column, statistic) in recipe.features().items():
             if statistic in COMPARABLE_STATISTICS:
-                gap = difference(column, name)
-                deviations += [gap.alias(f"{name}_diff"), F.abs(gap).alias(f"{name}_abs_diff")]
-    return df.select("*", *deviations)
+                gap = f"nanvl({quoted(column)} - {quoted(name)}, NULL)"
+                deviations.append(f"{gap} AS {quoted(f'{name}_diff')}")
+                deviations.append(f"abs({gap}) AS {quoted(f'{name}_abs_diff')}")
+    return df.selectExpr("*", *deviations)
 
 
 def _recipe_inputs(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -154,20 +154,24 @@ def _recipe_inputs(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
 
 def _shared_aggregates(inputs: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     specs = dict.fromkeys(tuple(spec) for recipe in recipes for spec in recipe.specs)
-    measures = [Measure(column, {f"_{stat}_{column}": stat}) for column, stat in specs]
+    measures = [Measure(column, {_shared_name(column, stat): stat}) for column, stat in specs]
     aggregates = [aggregate for measure in measures for aggregate in measure.aggregates()]
     key_sets = [recipe.keys for recipe in recipes]
     return aggregate_key_sets(inputs, key_sets, [F.count("*").alias(MEMBERS), *aggregates])
 
 
-def _shared_statistic(column: str, statistic: str) -> Column:
-    return without_nan(as_double(f"_{statistic}_{column}"))
+def _shared_name(column: str, statistic: str) -> str:
+    return f"_{statistic}_{column}"
+
+
+def _statistic_as(aggregate: str, name: str) -> str:
+    return f"nanvl(double({quoted(aggregate)}), NULL) AS {quoted(name)}"
 
 
 def _recipe_part(recipe: Recipe, shared: DataFrame) -> DataFrame:
     statistics = [
-        _shared_statistic(column, stat).alias(name)
+        _statistic_as(_shared_name(column, stat), name)
         for name, (column, stat) in recipe.features().items()
         if stat not in QUANTILE_STATISTICS
     ]
-    return shared.where(grouped_by(recipe.keys)).select(*recipe.keys, *statistics)
+    return shared.where(grouped_by(recipe.keys)).selectExpr(*map(quoted, recipe.keys), *statistics)

@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# A key that could overload a task shows clearly in this share of the rows.
+_PROBED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or right equi-join that spreads the hot keys of ``rows`` over many tasks.
 
-    Only the partners of hot keys are copied. Keys are counted in ``key_rows`` if that is a cheaper
-    table with the same keys as ``rows``; the counts affect the balance, never the result.
+    Only the partners of hot keys are copied. Those keys are found by probing ``rows``, or
+    ``key_rows`` if that is a cheaper table with the same keys. The probe affects only the balance:
+    every row is joined.
     """
     if how not in ("inner", "left", "right"):
         raise ValueError(f"cannot salt a {how} join")
@@ -107,8 +110,8 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
-    """The keys with over ``1 / pieces`` of all rows. There are fewer than ``pieces`` of them."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    """The keys with over ``1 / pieces`` of the probed rows: fewer than ``pieces`` of them."""
+    sizes = rows.select(*keys).sample(_PROBED_SHARE, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
     return checkpoint(
         sizes.select(*keys, F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from riskloom.functions.columns import as_column, sum_where, without_nan
+from riskloom.functions.columns import sum_where, without_nan
+from riskloom.functions.moments import EXACT_INTEGER
 from riskloom.functions.scalar import ratio
-from riskloom.functions.series import EXACT_INTEGER
 from riskloom.operators.ordering import SLICE, throughout, up_to_here, with_slices
 from riskloom.operators.statistics import Measure, Specs, entity_stats, prefixed_measures, summarise
 from riskloom.operators.tables import nan_to_null
@@ -132,7 +132,7 @@ def trend_aggregates(offset: str, value: str, periods: Sequence[int], weight: st
         rows = sum_where(covered, weight)
         tilt = sum_where(covered, "_moment") - (rows - 1) * sum_where(covered, "_mass")
         n = rows.cast("double")
-        slope = F.coalesce(F.try_divide(6 * tilt.cast("double"), n * (n * n - 1)), F.lit(0.0))
+        slope = F.zeroifnull(F.try_divide(6 * tilt.cast("double"), n * (n * n - 1)))
         complete = F.bool_and(F.when(covered, F.col("_complete")))
         slopes.append(F.when(complete, without_nan(slope)).alias(f"{k}_period_trend_{value}"))
     return slopes
@@ -159,7 +159,7 @@ def period_fractions(features: DataFrame, pairs: Sequence[tuple[int, int]]) -> l
         if not tops:
             raise ValueError(f"no features of periods {short} and {long}")
         for (head, tail), top in tops.items():
-            fraction = F.coalesce(ratio(top, as_column(bottoms[head, tail])), F.lit(0.0))
+            fraction = F.zeroifnull(ratio(top, bottoms[head, tail]))
             fractions.append(fraction.alias(f"{head}_{short}by{long}_fraction_{tail}"))
     return fractions
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from riskloom.functions.columns import all_present, as_double, without_nan
+from riskloom.functions.columns import all_present, as_column, as_double, quoted, without_nan
+from riskloom.functions.moments import MOMENT_STATISTICS, moment_sums
 from riskloom.functions.series import Series, TalliedSeries
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.tables import nan_to_null, require_columns
@@ -45,11 +46,6 @@ class Measure:
             if stat not in QUANTILE_STATISTICS
         ]
 
-    def tallied_aggregates(self, weight: str) -> list[Column]:
-        """The aggregate expressions of all outputs, where a row stands for ``weight`` rows."""
-        series = TalliedSeries(self.column, weight, self.where)
-        return [getattr(series, stat)().alias(name) for name, stat in self.outputs.items()]
-
 
 def prefixed_measures(specs: Specs, prefix: str, where: Column | None = None) -> list[Measure]:
     """The measures of ``specs``, with outputs named ``{prefix}{column}_{statistic}``."""
@@ -71,22 +67,54 @@ def summarise(
 ) -> DataFrame:
     """One row per group with the outputs of all ``measures``. Rows with a null key form no group.
 
-    ``weight`` names a column that says how many equal rows each row stands for; the measured
-    columns must then hold small integers.
+    With a ``weight`` column, this is ``summarise_tallies``.
     """
-    columns = [measure.column for measure in measures]
-    require_columns(df, [*keys, *columns])
-    rows = nan_to_null(df, [*keys, *columns]).where(all_present(keys))
     if weight:
-        if not all(isinstance(df.schema[name].dataType, IntegralType) for name in columns):
-            raise ValueError("weighted statistics need integer columns")
-        return rows.groupBy(*keys).agg(*(a for m in measures for a in m.tallied_aggregates(weight)))
-
+        return summarise_tallies(df, keys, measures, weight)
+    columns = [*keys, *(measure.column for measure in measures)]
+    require_columns(df, columns)
+    rows = nan_to_null(df, columns).where(all_present(keys))
     aggregates = [aggregate for measure in measures for aggregate in measure.aggregates()]
     summary = nan_to_null(rows.groupBy(*keys).agg(F.count("*"), *aggregates))
     if any(measure.quantile_outputs() for measure in measures):
         summary = summary.join(quantile_statistics(rows, keys, measures), list(keys), "left")
-    return summary.select(*keys, *(name for measure in measures for name in measure.outputs))
+    names = [*keys, *(name for measure in measures for name in measure.outputs)]
+    return summary.selectExpr(*map(quoted, names))
+
+
+def summarise_tallies(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure],
+    weight: str,
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """``summarise`` for columns of small integers, where a row stands for ``weight`` equal rows.
+
+    All statistics, and the further aggregates in ``also``, come from one aggregation.
+    """
+    columns = [measure.column for measure in measures]
+    require_columns(df, [*keys, *columns, weight])
+    if not all(isinstance(df.schema[name].dataType, IntegralType) for name in columns):
+        raise ValueError("weighted statistics need integer columns")
+
+    aggregates, outputs = [], []
+    for number, measure in enumerate(measures):
+        series = TalliedSeries(measure.column, weight, measure.where)
+        sums, highest_order = f"_sums_{number}", 0
+        for name, statistic in measure.outputs.items():
+            if statistic in MOMENT_STATISTICS:
+                order, formula = MOMENT_STATISTICS[statistic]
+                highest_order = max(highest_order, order)
+                outputs.append(formula(as_column(sums)).alias(name))
+            else:
+                aggregates.append(getattr(series, statistic)().alias(name))
+                outputs.append(quoted(name))
+        if highest_order:
+            aggregates.append(moment_sums(series, highest_order).alias(sums))
+    summary = df.where(all_present(keys)).groupBy(*keys).agg(*aggregates, *also)
+    further = summary.columns[len(keys) + len(aggregates) :]
+    return summary.select(*keys, *outputs, *map(quoted, further))
 
 
 def quantile_statistics(

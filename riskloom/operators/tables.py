@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import as_column, as_double, without_nan
+from riskloom.functions.columns import as_column, double_array, without_nan
+
+POSITION = "position"
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], source: str = "the table") -> None:
@@ -57,11 +59,14 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
-def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """One row per cell of the numeric ``columns``: ``keep``, the column's ``name`` and ``value``."""
-    cells = F.posexplode(F.array(*map(as_double, columns))).alias("_position", "value")
-    label = F.lit(list(columns))[F.col("_position")].alias(name)
-    return df.select(*keep, cells).select(*keep, label, "value")
+def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per cell of the numeric ``columns``: ``keep``, its column's ``POSITION``, ``value``."""
+    return df.select(*keep, F.posexplode(double_array(columns)).alias(POSITION, "value"))
+
+
+def name_at_position(columns: Sequence[str]) -> Column:
+    """The name behind a ``POSITION``. Numbers group faster than names, so look it up last."""
+    return F.get(F.lit(list(columns)), POSITION)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from riskloom.functions.columns import ColumnOrName, all_present, as_column
 
 COPIES = "copies"
 
+# A group's rows as one array per column; ``pandas.DataFrame(group)`` makes a table of it.
+Group = Mapping[str, np.ndarray]
+
 
 def map_values(
     column: ColumnOrName, func: Callable[[Any], Any], return_type: DataType | str
@@ -39,11 +43,10 @@ def apply_per_group(
     func: Callable[..., Mapping[str, Any]],
     schema: StructType | str,
     parameters: Mapping[str, Any] | None = None,
-    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group: its keys and the features that ``func(rows, **parameters)`` returns.
+    """One row per group: its keys and the features that ``func(group, **parameters)`` returns.
 
-    ``rows`` is a pandas table of the group's distinct rows, in no order, whose ``COPIES`` column
+    ``group`` holds the group's distinct rows, in no order, and a ``COPIES`` column that
     says how often each occurs. Spark does that counting, so a group of any length counts in full
     while its task sees no more rows than the columns have combinations. Pass only the columns
     that ``func`` reads, and bin continuous ones. Rows with a null key form no group.
@@ -55,18 +58,20 @@ def apply_per_group(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column("_rows")
-            rows = pa.RecordBatch.from_struct_array(groups.values).to_pandas()
-            bounds = pairwise(groups.offsets.to_pylist())
-            results = [func(rows.iloc[start:stop], **arguments) for start, stop in bounds]
+            rows = pa.RecordBatch.from_struct_array(groups.values)
+            arrays = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
+            results = [
+                func({name: array[start:stop] for name, array in arrays.items()}, **arguments)
+                for start, stop in pairwise(groups.offsets.to_pylist())
+            ]
             features = pa.array(results, feature_type, from_pandas=True)
             yield batch.drop_columns("_rows").append_column("_features", features)
 
-    columns = [name for name in df.columns if name not in (*keys, weight)]
-    copies = F.sum(weight) if weight else F.count("*")
+    columns = [name for name in df.columns if name not in keys]
     grouped = (
         df.where(all_present(keys))
         .groupBy(*keys, *columns)
-        .agg(copies.alias(COPIES))
+        .agg(F.count("*").alias(COPIES))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct(*columns, COPIES)).alias("_rows"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import as_column
+from riskloom.functions.columns import quoted
 from riskloom.functions.rowwise import row_max, row_mean, row_median, row_min, row_sum
 from riskloom.functions.scalar import (
     difference,
@@ -168,14 +168,9 @@ def row_features(*names: str) -> dict[str, Column]:
 def engineer_applications(applications: DataFrame) -> DataFrame:
     """Clean the placeholders and append 28 row features, 41 cohort statistics and 80 deviations."""
     cleaned = sentinel_to_null(applications, PLACEHOLDERS)
-    own = row_features()
     with_cohorts = cohort_features(cleaned, RECIPES)
-    statistics = with_cohorts.columns[len(cleaned.columns) :]
-    wide = with_cohorts.select(
-        *map(as_column, cleaned.columns),
-        *(column.alias(name) for name, column in own.items()),
-        *statistics,
-    )
+    order = [*cleaned.columns, *ROW_FEATURES, *with_cohorts.columns[len(cleaned.columns) :]]
+    wide = with_cohorts.withColumns(row_features()).selectExpr(*map(quoted, order))
     return cohort_deviations(wide, RECIPES)
 
 

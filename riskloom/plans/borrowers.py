@@ -4,27 +4,28 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import ratio
 from riskloom.functions.series import Series, TalliedSeries, trend_slope
-from riskloom.functions.status import decode_status
+from riskloom.functions.status import CLOSED, UNKNOWN, decode_status
 from riskloom.operators.joins import assemble_features
 from riskloom.operators.lookback import in_lookback
-from riskloom.operators.ordering import running_totals, up_to_here
+from riskloom.operators.ordering import running_totals
 from riskloom.operators.statistics import STATISTICS, entity_stats
-from riskloom.operators.tables import distinct_keys, fill_missing, union_by_name
-from riskloom.operators.user_functions import COPIES, apply_per_group
+from riskloom.operators.tables import distinct_keys, union_by_name
+from riskloom.operators.user_functions import COPIES, Group, apply_per_group
 from riskloom.plans.applications import read_applications
 from riskloom.plans.history import (
     LEVEL,
     REPORT_ORDER,
     ROWS,
+    history_rows,
+    read_balances,
+    read_history_rows,
     read_period_history,
     recent_balances,
-    tallied_history,
     valid_reports,
 )
 from riskloom.plans.history_features import LONG_PERIOD, PERIODS
@@ -69,28 +70,20 @@ def loan_amount_stats(
 
 def latest_reports_stats(spark: SparkSession, data_dir: str, reports: int = 10) -> DataFrame:
     """Statistics of each borrower's newest reports, however old, so that stale histories count."""
-    history = tallied_history(
-        read_table(spark, data_dir, "bureau"),
-        fill_missing(read_table(spark, data_dir, "bureau_balance"), 0),
-    )
+    history = read_history_rows(spark, data_dir)
     newest_first = Window.partitionBy(APPLICANT).orderBy(F.desc(MONTH), LOAN, LEVEL)
     # Spark applies this rank limit in every map task too, so a long history is never shuffled.
-    newest = history.withColumn("rank", F.row_number().over(newest_first)).where(
-        F.col("rank") <= reports
-    )
-    room = reports - (F.sum(ROWS).over(up_to_here(newest_first)) - F.col(ROWS))
-    levels = TalliedSeries(LEVEL, ROWS)
     return (
-        newest.withColumn(ROWS, F.least(ROWS, room))
-        .where(F.col(ROWS) > 0)
+        history.withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") <= reports)
         .groupBy(APPLICANT)
         .agg(
-            levels.count().alias("row_count"),
+            F.count("*").alias("row_count"),
             F.max(MONTH).alias("newest_month"),
             F.min(MONTH).alias("oldest_month"),
-            levels.sum().alias("level_sum"),
-            levels.mean().alias("level_mean"),
-            levels.max().alias("level_max"),
+            F.sum(LEVEL).alias("level_sum"),
+            F.avg(LEVEL).alias("level_mean"),
+            F.max(LEVEL).alias("level_max"),
             F.min_by(LEVEL, "rank").alias("newest_level"),
         )
     )
@@ -142,10 +135,10 @@ def monthly_worst_level_trend(spark: SparkSession, data_dir: str, period: int =
     It needs no order among loans. A positive slope means getting worse.
     """
     recent = in_lookback(MONTH, period)
-    balances = fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
-    needed = balances.where(recent | (F.col(STATUS).try_cast("int") > 0))
+    balances = read_balances(spark, data_dir)
+    needed = balances.where(recent | ~F.col(STATUS).isin(UNKNOWN, CLOSED, "0"))
     return (
-        tallied_history(read_table(spark, data_dir, "bureau"), needed, padded=True)
+        history_rows(read_table(spark, data_dir, "bureau"), needed, padded=True)
         .groupBy(APPLICANT, MONTH)
         .agg(F.max(LEVEL).alias(LEVEL))
         .groupBy(APPLICANT)
@@ -172,7 +165,7 @@ def lookback_backfill(
     if first_month > last_month:
         raise ValueError("first_month must not be after last_month")
     month = F.col(MONTH)
-    balances = fill_missing(read_table(spark, data_dir, "bureau_balance"), 0).where(
+    balances = read_balances(spark, data_dir).where(
         month.between(first_month - LONG_PERIOD, last_month)
     )
     seen_in = F.sequence(
@@ -189,9 +182,9 @@ def lookback_backfill(
         ]
     # A borrower's tallies are few, and travel once instead of once per month that sees them.
     features = (
-        tallied_history(read_table(spark, data_dir, "bureau"), balances)
+        history_rows(read_table(spark, data_dir, "bureau"), balances)
         .groupBy(APPLICANT, MONTH, LEVEL)
-        .agg(F.sum(ROWS).alias(ROWS))
+        .agg(F.count("*").alias(ROWS))
         .repartition(APPLICANT)
         .withColumn("as_of_month", F.explode(seen_in))
         .groupBy(APPLICANT, "as_of_month")
@@ -244,17 +237,17 @@ def delinquency_known_at_submission(spark: SparkSession, data_dir: str) -> DataF
 RECENT_CONDUCT_COLUMNS = "row_count bigint, late_months bigint, decayed_level double, usual_level int"
 
 
-def recent_conduct(history: pd.DataFrame, period: int = 24, decay: float = 0.9) -> dict[str, Any]:
+def recent_conduct(history: Group, period: int = 24, decay: float = 0.9) -> dict[str, Any]:
     """An example of a user's group function: how one borrower has paid in the period.
 
     ``decayed_level`` is the mean level, weighted by ``decay`` per month of distance from month 0.
     """
-    months = history[MONTH].to_numpy()
+    months = history[MONTH]
     recent = months >= -period
     if not recent.any():
         return {"row_count": 0, "late_months": 0}
     months = months[recent]
-    levels, copies = history[LEVEL].to_numpy()[recent], history[COPIES].to_numpy()[recent]
+    levels, copies = history[LEVEL][recent], history[COPIES][recent]
     distance = np.abs(months)
     weights = copies * decay ** (distance - distance.min())
     return {
@@ -273,8 +266,5 @@ def user_group_function(
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run a user's feature function on each history, given as months, levels and their copies."""
-    history = tallied_history(
-        read_table(spark, data_dir, "bureau"),
-        fill_missing(read_table(spark, data_dir, "bureau_balance"), 0),
-    ).select(APPLICANT, MONTH, LEVEL, ROWS)
-    return apply_per_group(history, [APPLICANT], func, columns, parameters, weight=ROWS)
+    history = read_history_rows(spark, data_dir).select(APPLICANT, MONTH, LEVEL)
+    return apply_per_group(history, [APPLICANT], func, columns, parameters)

@@ -22,9 +22,9 @@ from riskloom.plans.applications import (
     stack_applications,
 )
 from riskloom.plans.history_features import engineer_history
-from riskloom.session import output_folder
+from riskloom.session import checkpoint, output_folder
 from riskloom.sources import folders
-from riskloom.sources.csv_files import scan_csv, scan_csv_columns, write_csv
+from riskloom.sources.csv_files import scan_csv, scan_csv_columns, scan_csv_text, write_csv
 from riskloom.sources.schemas import APPLICANT, LOAN, NUMERIC_COLUMNS, SCHEMAS, TARGET, fields_of
 
 INPUT_TABLES = ("application_train", "application_test", "bureau", "bureau_balance")
@@ -121,7 +121,12 @@ def _scan_applications(spark: SparkSession, train_csv: str, test_csv: str) -> Da
     needed = [APPLICANT, *COHORT_KEYS, *NUMERIC_COLUMNS]
     train = scan_csv(spark, train_csv, SCHEMAS["application_train"], required=[*needed, TARGET])
     test = scan_csv(spark, test_csv, SCHEMAS["application_train"], required=needed)
-    return drop_columns(stack_applications(train, test), [TARGET])
+    applications = drop_columns(stack_applications(train, test), [TARGET])
+    cores = spark.sparkContext.defaultParallelism
+    if len(applications.inputFiles()) >= cores:
+        return applications
+    # Notes hold line breaks, so a file cannot be split. A few files are parsed once and spread out.
+    return checkpoint(applications.repartition(cores, APPLICANT))
 
 
 def _scan_loans(
@@ -149,7 +154,7 @@ def _seal(spark: SparkSession, output: str, inputs: Sequence[str]) -> str:
 
 
 def _describe(spark: SparkSession, name: str, path: str) -> DataFrame:
-    text = scan_csv(spark, path, StructType())
+    text = scan_csv_text(spark, path)
     cells = F.array("*")
     per_row = text.select(
         APPLICANT,

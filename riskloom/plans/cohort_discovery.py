@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.clusters import Clustering
-from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses
+from riskloom.models.logistic import Trial, extend_models, fit_models, held_out_losses
 from riskloom.models.scaling import Scaler
 from riskloom.operators.cohorts import Recipe, cohort_deviations, cohort_features
 from riskloom.plans.applications import (
@@ -59,7 +59,7 @@ def cohort_recipe_search(
 
     Step 0 is the model on the raw numeric columns. A candidate brings its statistic and the
     applicant's distance from it. The search ends when none lowers the log loss by ``min_gain``.
-    All candidates of a step are fitted in the same scans.
+    A step takes two scans, however many candidates there are.
     """
     recipes = [Recipe(keys, list(product(columns, statistics))) for keys in key_sets]
     applications = read_clean_applications(spark, data_dir)
@@ -72,18 +72,24 @@ def cohort_recipe_search(
     names = [*NUMERIC_COLUMNS, *(name for added in candidates.values() for name in added)]
     train = model_inputs(wide.where(F.col(TARGET).isNotNull()), names, _SEARCH_FOLDS)
     scaler = Scaler.fit(train, names, WIDE_LIMIT)
+    rows = max(train.count(), 1)
 
     kept = list(NUMERIC_COLUMNS)
-    _, loss, model = _best_feature_set(train, scaler, [kept])
-    steps = [(0, None, None, None, loss, None)]
+    trials = _cross_validation([kept])
+    models = fit_models(train, scaler, trials, WIDE_TOLERANCE)
+    steps = [(0, None, None, None, held_out_losses(train, trials, models).sum() / rows, None)]
     while candidates and len(steps) <= max_recipes:
-        options = [kept + added for added in candidates.values()]
-        best, best_loss, model = _best_feature_set(train, scaler, options, model)
-        if loss - best_loss < min_gain:
+        trials = _cross_validation([kept + added for added in [*candidates.values(), []]])
+        extended = extend_models(train, trials, dict(enumerate(models)))
+        fold_losses = held_out_losses(train, trials, extended).reshape(-1, _SEARCH_FOLDS)
+        *losses, loss_without = fold_losses.sum(axis=1) / rows
+        best = losses.index(min(losses))
+        if loss_without - losses[best] < min_gain:
             break
         winner = list(candidates)[best]
-        steps.append((len(steps), *winner, best_loss, loss - best_loss))
-        kept, loss = kept + candidates.pop(winner), best_loss
+        steps.append((len(steps), *winner, losses[best], loss_without - losses[best]))
+        kept = kept + candidates.pop(winner)
+        models = extended[best * _SEARCH_FOLDS : (best + 1) * _SEARCH_FOLDS]
     return local_table(
         spark,
         steps,
@@ -92,16 +98,6 @@ def cohort_recipe_search(
     )
 
 
-def _best_feature_set(
-    train: DataFrame,
-    scaler: Scaler,
-    options: Sequence[Sequence[str]],
-    start: LogisticModel | None = None,
-) -> tuple[int, float, LogisticModel]:
-    """The index of the option with the lowest cross-validated loss, that loss, and a model of it."""
+def _cross_validation(feature_sets: Sequence[Sequence[str]]) -> list[Trial]:
     folds = range(_SEARCH_FOLDS)
-    trials = [Trial(features, _SEARCH_PENALTY, fold) for features in options for fold in folds]
-    models = fit_models(train, scaler, trials, WIDE_TOLERANCE, start)
-    losses = held_out_losses(train, trials, models).reshape(-1, len(folds)).sum(axis=1)
-    best = int(losses.argmin())
-    return best, losses[best] / train.count(), models[best * len(folds)]
+    return [Trial(features, _SEARCH_PENALTY, fold) for features in feature_sets for fold in folds]

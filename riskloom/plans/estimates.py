@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present
-from riskloom.operators.tables import fill_missing, to_long
+from riskloom.operators.tables import POSITION, name_at_position, to_long
 from riskloom.plans.applications import EDUCATION, GENDER, read_clean_applications
-from riskloom.plans.history import LEVEL, ROWS, tallied_history
+from riskloom.plans.history import LEVEL, read_history_rows
 from riskloom.plans.history_features import LONG_PERIOD
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH
@@ -25,15 +25,17 @@ def approx_cohort_quartiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Each cohort's quartiles from mergeable sketches, off by at most ``rank_error`` in rank."""
-    cells = to_long(read_clean_applications(spark, data_dir), keys, columns, "column_name")
+    cells = to_long(read_clean_applications(spark, data_dir), keys, columns)
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], int(1 / rank_error))
     return (
         cells.where(all_present([*keys, "value"]))
-        .groupBy(*keys, "column_name")
+        .groupBy(*keys, POSITION)
         .agg(
+            name_at_position(columns).alias("column_name"),
             F.count("*").alias("value_count"),
             *(quartiles[index].alias(name) for index, name in enumerate(["p25", "p50", "p75"])),
         )
+        .drop(POSITION)
     )
 
 
@@ -44,13 +46,10 @@ def approx_lookback_borrowers(
 
     Every month is sketched once, and a look-back is the union of its months' sketches.
     """
-    history = tallied_history(
-        read_table(spark, data_dir, "bureau"),
-        fill_missing(read_table(spark, data_dir, "bureau_balance"), 0),
-    )
+    history = read_history_rows(spark, data_dir)
     late_borrower = F.when(F.col(LEVEL) > 0, F.col(APPLICANT))
     months = history.groupBy(MONTH).agg(
-        F.sum(ROWS).alias(ROWS),
+        F.count("*").alias("row_count"),
         F.hll_sketch_agg(APPLICANT, _SKETCH_BITS).alias("borrowers"),
         F.hll_sketch_agg(late_borrower, _SKETCH_BITS).alias("late_borrowers"),
     )
@@ -59,7 +58,7 @@ def approx_lookback_borrowers(
         .groupBy("as_of_month")
         .agg(
             F.max(MONTH).alias("newest_month"),
-            F.sum(ROWS).alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("borrowers")).alias("borrowers"),
             F.hll_sketch_estimate(F.hll_union_agg("late_borrowers")).alias("late_borrowers"),
         )

@@ -1,9 +1,12 @@
 """An applicant's history: the monthly balance reports of all loans that the bureau lists for them.
 
 A report without a month or status counts as month 0 and status '0'. Repeated reports and repeated
-loan listings all count. Most jobs work on the history in tallied form, where a row stands for
-``ROWS`` equal ones: counting before the join shrinks even a pooled account with a third of all
-reports to a row per month and status.
+loan listings all count. One pooled account can hold a large share of all reports, so a history is
+built in one of two ways:
+
+* ``tallied_history`` counts equal reports before the join, and a row then stands for ``ROWS`` of
+  them. That suits jobs that do not tell all months apart, since every loan shrinks to a few rows.
+* ``history_rows`` keeps a row per report, and salts the join for the busiest loans.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import equals_flag
 from riskloom.functions.status import STATUS_CODES, UNKNOWN, decode_status
-from riskloom.operators.joins import attach_owner
+from riskloom.operators.joins import attach_owner, salted_join
 from riskloom.operators.lookback import in_lookback, period_start
 from riskloom.operators.ordering import recency_index
 from riskloom.operators.tables import fill_missing
@@ -24,7 +27,7 @@ from riskloom.sources.stored import replace_table
 
 LEVEL = "bureau_balance_dpd_level"
 UNKNOWN_FLAG = "bureau_balance_status_unknown"
-ROWS = "row_count"
+ROWS = "tally"
 
 # Of several reports on one loan and month, the last in this order holds.
 REPORT_ORDER = ("reported_at", "report_id")
@@ -47,6 +50,11 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
     return reports.where(~F.col(STATUS).isin(*STATUS_CODES))
 
 
+def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance reports, with 0 for a missing month or status."""
+    return fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
+
+
 def recent_balances(balances: DataFrame, period: int) -> DataFrame:
     """The filled reports of a look-back period. The filter comes first so that it reaches the scan."""
     return fill_missing(balances.where(in_lookback(MONTH, period) | F.col(MONTH).isNull()), 0)
@@ -63,8 +71,10 @@ def tallied_history(loans: DataFrame, balances: DataFrame, *, padded: bool = Fal
     With ``padded``, a loan without balances stays as one row without a month, status or level.
     """
     tallies = balances.groupBy(*balances.columns).agg(F.count("*").alias(ROWS))
-    history = loans.join(tallies, LOAN, "left" if padded else "inner")
-    return with_levels(history.fillna({ROWS: 1}))
+    if not padded:
+        return with_levels(loans.join(tallies, LOAN))
+    # Reports compress so well that their file size would tempt Spark to broadcast the tallies.
+    return with_levels(loans.join(tallies.hint("merge"), LOAN, "left").fillna({ROWS: 1}))
 
 
 def read_period_history(
@@ -75,11 +85,20 @@ def read_period_history(
     return tallied_history(read_table(spark, data_dir, "bureau"), balances, padded=padded)
 
 
-def read_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with one row per report and listing, and a padded row per unreported listing."""
-    balances = fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
-    loans = read_table(spark, data_dir, "bureau").select(LOAN, APPLICANT)
-    return with_levels(attach_owner(balances, loans, LOAN).select(APPLICANT, LOAN, MONTH, STATUS))
+def history_rows(loans: DataFrame, balances: DataFrame, *, padded: bool = False) -> DataFrame:
+    """Each row of the filled ``balances``, decoded, once for every listing of its loan.
+
+    With ``padded``, a loan without balances stays as one row without a month, status or level.
+    """
+    owners = loans.select(LOAN, APPLICANT)
+    owned = attach_owner(balances, owners, LOAN) if padded else salted_join(balances, owners, [LOAN])
+    return with_levels(owned.select(APPLICANT, LOAN, MONTH, STATUS))
+
+
+def read_history_rows(spark: SparkSession, data_dir: str, *, padded: bool = False) -> DataFrame:
+    """The ``history_rows`` of all reports."""
+    loans = read_table(spark, data_dir, "bureau")
+    return history_rows(loans, read_balances(spark, data_dir), padded=padded)
 
 
 def prepared_history_table(
@@ -87,7 +106,7 @@ def prepared_history_table(
 ) -> DataFrame:
     """Store the filled, owner-tagged and decoded history. A status that cannot be decoded fails."""
     path = f"{output_folder(spark, output_dir)}/prepared_history"
-    return replace_table(read_history_rows(spark, data_dir), path)
+    return replace_table(read_history_rows(spark, data_dir, padded=True), path)
 
 
 def history_recency_index(
@@ -98,7 +117,7 @@ def history_recency_index(
     That is newest month first, then by loan and level. Within a file, an applicant's rows are
     together and in that order; a very long history continues in other files.
     """
-    history = read_history_rows(spark, data_dir).select(
+    history = read_history_rows(spark, data_dir, padded=True).select(
         APPLICANT, LOAN, MONTH, F.col(LEVEL).alias("level")
     )
     numbered = (

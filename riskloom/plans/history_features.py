@@ -10,6 +10,7 @@ from riskloom.functions.status import STATUS_CODES
 from riskloom.operators import lookback
 from riskloom.operators.joins import assemble_features
 from riskloom.operators.ordering import with_slices
+from riskloom.operators.statistics import Measure, summarise_tallies
 from riskloom.operators.tables import fill_missing
 from riskloom.plans.applications import read_applications
 from riskloom.plans.history import (
@@ -49,10 +50,8 @@ def engineer_history(applicants: DataFrame, loans: DataFrame, balances: DataFram
     segments = _history_segments(loans, needed.withColumn(MONTH, month), keep=list(HISTORY_SPECS))
 
     measures = lookback.lookback_measures(MONTH, PERIODS, HISTORY_SPECS)
-    features = segments.groupBy(APPLICANT).agg(
-        *(aggregate for measure in measures for aggregate in measure.tallied_aggregates(ROWS)),
-        *lookback.trend_aggregates(MONTH, LEVEL, [SHORT_PERIOD], ROWS),
-    )
+    trend = lookback.trend_aggregates(MONTH, LEVEL, [SHORT_PERIOD], ROWS)
+    features = summarise_tallies(segments, [APPLICANT], measures, ROWS, also=trend)
     features = features.select("*", *lookback.period_fractions(features, [PERIODS]))
     return assemble_features(applicants, [features], APPLICANT)
 
@@ -90,28 +89,18 @@ def multi_period_lookback_stats(
 ) -> DataFrame:
     """The look-back statistics with one row per borrower and period, to compare period lengths."""
     history = read_period_history(spark, data_dir, periods, padded=True)
-    covered = F.col(MONTH) >= -F.col("period")
-    levels = TalliedSeries(LEVEL, ROWS, covered)
-    unknown = TalliedSeries(UNKNOWN_FLAG, ROWS, covered)
     # A borrower's tallies are few, and travel once instead of once per period.
-    return (
+    by_period = (
         history.groupBy(APPLICANT, MONTH, LEVEL, UNKNOWN_FLAG)
         .agg(F.sum(ROWS).alias(ROWS))
         .repartition(APPLICANT)
         .withColumn("period", F.explode(F.lit(sorted(set(periods)))))
-        .groupBy(APPLICANT, "period")
-        .agg(
-            levels.count().alias("row_count"),
-            levels.sum().alias("level_sum"),
-            levels.mean().alias("level_mean"),
-            levels.max().alias("level_max"),
-            levels.std().alias("level_std"),
-            levels.skew().alias("level_skew"),
-            levels.kurt().alias("level_kurt"),
-            unknown.sum().alias("unknown_sum"),
-            unknown.mean().alias("unknown_mean"),
-        )
     )
+    covered = F.col(MONTH) >= -F.col("period")
+    levels = {"row_count": "count"} | {f"level_{stat}": stat for stat in HISTORY_SPECS[LEVEL]}
+    unknown = {f"unknown_{stat}": stat for stat in HISTORY_SPECS[UNKNOWN_FLAG]}
+    measures = [Measure(LEVEL, levels, covered), Measure(UNKNOWN_FLAG, unknown, covered)]
+    return summarise_tallies(by_period, [APPLICANT, "period"], measures, ROWS)
 
 
 def multi_period_trends(

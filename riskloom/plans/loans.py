@@ -1,7 +1,6 @@
 """How single loans move through the statuses, whoever owns them.
 
-Reports are reduced to a row per loan and month before any window, so a window holds one loan's
-months however often the loan is reported.
+A loan's status in a month is the most severe one reported for it, so repeats do not matter.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,8 +19,9 @@ from riskloom.functions.status import (
     status_of_severity,
     status_severity,
 )
-from riskloom.operators.tables import fill_missing
+from riskloom.operators.calendars import spells, transition_counts
 from riskloom.operators.user_functions import map_values
+from riskloom.plans.history import read_balances
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import LOAN, MONTH, STATUS
 
@@ -60,47 +60,16 @@ def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     A spell has ``ended`` if the next month was reported, met a ``gap`` if only later ones were,
     and is otherwise ``ongoing``.
     """
-    by_month = Window.partitionBy(LOAN).orderBy(MONTH)
-    late_months = (
-        _read_balances(spark, data_dir)
-        .groupBy(LOAN, MONTH)
-        .agg(F.max(decode_status(STATUS)).alias("level"))
-        .withColumn("pause", F.lead(MONTH).over(by_month) - F.col(MONTH))
-        .where("level > 0")
-    )
-    pause = F.max_by("pause", MONTH)
-    outcome = F.when(pause == 1, "ended").when(pause > 1, "gap").otherwise("ongoing")
-    # Month and rank rise together within a spell, so their difference identifies it.
-    return (
-        late_months.withColumn("spell", F.col(MONTH) - F.row_number().over(by_month))
-        .groupBy(LOAN, "spell")
-        .agg(
-            F.min(MONTH).alias("first_month"),
-            F.max(MONTH).alias("last_month"),
-            F.count("*").cast("int").alias("spell_months"),
-            F.max("level").alias("peak_level"),
-            outcome.alias("outcome"),
-        )
-        .drop("spell")
-    )
+    on_time = STATUS_CODES.index("0")
+    level = F.greatest(status_severity(STATUS) - on_time, F.lit(0))
+    late_runs = spells(read_balances(spark, data_dir), LOAN, MONTH, level, len(STATUS_CODES) - on_time)
+    return late_runs.withColumnRenamed("peak_rank", "peak_level")
 
 
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often loans move from each status to each other one between consecutive months.
-
-    A loan's status in a month is the most severe one reported for it.
-    """
-    by_month = Window.partitionBy(LOAN).orderBy(MONTH)
-    next_month_reported = F.lead(MONTH).over(by_month) - 1 == F.col(MONTH)
-    moves = (
-        _read_balances(spark, data_dir)
-        .groupBy(LOAN, MONTH)
-        .agg(F.max(status_severity(STATUS)).alias("origin"))
-        .withColumn("destination", F.when(next_month_reported, F.lead("origin").over(by_month)))
-        .dropna()
-        .groupBy("origin", "destination")
-        .agg(F.count("*").alias("transitions"))
-    )
+    """How often loans move from each status to each other one between consecutive months."""
+    balances = read_balances(spark, data_dir)
+    moves = transition_counts(balances, LOAN, MONTH, status_severity(STATUS), len(STATUS_CODES))
     departures = F.sum("transitions").over(Window.partitionBy("origin"))
     return moves.select(
         status_of_severity("origin").alias("from_status"),
@@ -122,7 +91,7 @@ def worst_level_probability(
     severity = status_severity(STATUS)
     recency = F.col(MONTH).cast("long") * len(STATUS_CODES) + severity
     latest = (
-        _read_balances(spark, data_dir).groupBy(LOAN).agg(F.max_by(severity, recency).alias("now"))
+        read_balances(spark, data_dir).groupBy(LOAN).agg(F.max_by(severity, recency).alias("now"))
     )
     chances = {months: np.linalg.matrix_power(chain, months)[:, -1].tolist() for months in horizons}
     return latest.select(
@@ -137,7 +106,7 @@ def vintage_delinquency_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     start = F.min(MONTH)
     first_late = Series(MONTH, decode_status(STATUS) > 0).min()
     courses = (
-        _read_balances(spark, data_dir)
+        read_balances(spark, data_dir)
         .groupBy(LOAN)
         .agg(
             F.floor(start / 12).cast("int").alias("vintage"),
@@ -156,10 +125,6 @@ def vintage_delinquency_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
-
-
 def _transition_matrix(roll_rates: DataFrame) -> np.ndarray:
     """The chain over ``STATUS_CODES``, from at most one rate per pair of codes."""
     chain = np.zeros((len(STATUS_CODES), len(STATUS_CODES)))

@@ -1,6 +1,6 @@
 """Reports on the health of the inputs and of the features built from them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import INFINITY, is_finite, sum_where
 from riskloom.functions.series import Series
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.tables import to_long
+from riskloom.operators.tables import POSITION, to_long
 from riskloom.plans.applications import (
     TYPE,
     application_features,
@@ -16,6 +16,7 @@ from riskloom.plans.applications import (
     read_clean_applications,
 )
 from riskloom.plans.history_features import history_features
+from riskloom.plans.reporting import complete_report, line_per_column
 from riskloom.sources.inputs import local_table, read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH, NUMERIC_COLUMNS, STATUS
 
@@ -26,41 +27,24 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is reduced to a row per key first, so the checks between tables are one-to-one joins.
     """
     loans = read_table(spark, data_dir, "bureau")
-    applications, listings, reports = F.col("applications"), F.col("listings"), F.col("reports")
-
-    applied = read_applications(spark, data_dir).groupBy(APPLICANT)
-    per_applicant = applied.agg(F.count("*").alias("applications")).join(
-        loans.groupBy(APPLICANT).agg(F.count("*").alias("listings")), APPLICANT, "full"
+    balances = read_table(spark, data_dir, "bureau_balance")
+    return (
+        _applicant_checks(read_applications(spark, data_dir), loans)
+        .union(_loan_checks(loans, balances))
+        .union(_month_checks(balances))
     )
-    applicant_checks = {
-        "application_without_loans": (applications, F.when(listings.isNull(), applications)),
-        "loan_without_application": (listings, F.when(applications.isNull(), listings)),
-    }
-
-    shared = F.min(APPLICANT) != F.max(APPLICANT)
-    listed = loans.groupBy(LOAN).agg(F.count("*").alias("listings"), shared.alias("shared"))
-    reported = _report_faults(read_table(spark, data_dir, "bureau_balance"))
-    loan_checks = {
-        "loan_repeated": (listings, F.when(listings > 1, listings)),
-        "loan_shared": (listings, F.when(F.col("shared"), listings)),
-        "loan_without_balances": (listings, F.when(reports.isNull(), listings)),
-        "balance_without_loan": (reports, F.when(listings.isNull(), reports)),
-        **{fault: (reports, F.col(fault)) for fault in reported.drop(LOAN, "reports").columns},
-    }
-    per_loan = listed.join(reported, LOAN, "full")
-    return _tally_checks(per_applicant, applicant_checks).union(_tally_checks(per_loan, loan_checks))
 
 
 def application_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw numeric columns, to find placeholders, zero divisors and empty columns."""
-    cells = to_long(read_applications(spark, data_dir), [TYPE], NUMERIC_COLUMNS, "column_name")
+    cells = to_long(read_applications(spark, data_dir), [TYPE], NUMERIC_COLUMNS)
     value, count = F.col("value"), F.col("count")
     present = value.isNotNull()
     commonest_first = F.when(present, F.struct(-count, value))
     profile = (
-        cells.groupBy(TYPE, "column_name", "value")
+        cells.groupBy(TYPE, POSITION, "value")
         .count()
-        .groupBy(TYPE, "column_name")
+        .groupBy(TYPE, POSITION)
         .agg(
             F.sum(count).alias("row_count"),
             sum_where(~present, count).alias("missing_count"),
@@ -73,8 +57,9 @@ def application_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             Series(count, present).max().alias("top_count"),
         )
     )
-    expected = [(kind, name) for kind in (1, 0) for name in NUMERIC_COLUMNS]
-    return complete_report(profile, local_table(spark, expected, "type int, column_name string"))
+    lines = [(kind, *column) for kind in (1, 0) for column in enumerate(NUMERIC_COLUMNS)]
+    schema = f"{TYPE} int, {POSITION} int, column_name string"
+    return complete_report(profile, local_table(spark, lines, schema)).drop(POSITION)
 
 
 def train_test_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +71,8 @@ def train_test_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     sides = {"train": F.col(TYPE) == 1, "test": F.col(TYPE) == 0}
     counts = (
-        to_long(applications, [TYPE], NUMERIC_COLUMNS, "column_name")
-        .groupBy("column_name", "value")
+        to_long(applications, [TYPE], NUMERIC_COLUMNS)
+        .groupBy(POSITION, "value")
         .agg(
             *(F.count_if(rows).alias(f"{side}_rows") for side, rows in sides.items()),
             *(Series(value, rows).count().alias(side) for side, rows in sides.items()),
@@ -100,11 +85,11 @@ def train_test_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         means.append(F.try_divide(F.sum(value * F.col(side)), F.sum(side)).alias(f"{side}_mean"))
         reached.append(F.try_divide(f"{side}_so_far", f"{side}_total"))
     drift = (
-        running_totals(counts, ["column_name"], ["value"], list(sides))
-        .groupBy("column_name")
+        running_totals(counts, [POSITION], ["value"], list(sides))
+        .groupBy(POSITION)
         .agg(*missing, *means, F.max(F.abs(reached[0] - reached[1])).alias("ks_distance"))
     )
-    return complete_report(drift, local_table(spark, zip(NUMERIC_COLUMNS), "column_name string"))
+    return line_per_column(drift, NUMERIC_COLUMNS, "column_name")
 
 
 def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +97,13 @@ def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = application_features(spark, data_dir)
     histories = history_features(spark, data_dir)
     added = applications.columns[applications.columns.index(TYPE) + 1 :]
-    cells = to_long(applications, [], added, "feature_name").union(
-        to_long(histories, [], histories.columns[1:], "feature_name")
-    )
+    return _health(applications, added).union(_health(histories, histories.columns[1:]))
+
+
+def _health(features: DataFrame, names: Sequence[str]) -> DataFrame:
     value = F.col("value")
     finite = Series(value, is_finite(value))
-    health = cells.groupBy("feature_name").agg(
+    health = to_long(features, [], names).groupBy(POSITION).agg(
         F.count_if(value.isNull()).alias("null_count"),
         F.count_if(value == INFINITY).alias("plus_infinite_count"),
         F.count_if(value == -INFINITY).alias("minus_infinite_count"),
@@ -125,47 +111,65 @@ def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
         finite.min().alias("finite_min"),
         finite.max().alias("finite_max"),
     )
-    names = zip([*added, *histories.columns[1:]])
-    return complete_report(health, local_table(spark, names, "feature_name string"))
+    return line_per_column(health, names, "feature_name")
 
 
-def complete_report(report: DataFrame, expected: DataFrame) -> DataFrame:
-    """Give a report a line for each ``expected`` key, with counts of 0 where it saw no rows."""
-    counts = [name for name in report.columns if name.endswith("_count")]
-    return expected.join(report, expected.columns, "left").fillna(0, subset=counts)
+def _applicant_checks(applications: DataFrame, loans: DataFrame) -> DataFrame:
+    per_applicant = (
+        applications.groupBy(APPLICANT)
+        .agg(F.count("*").alias("forms"))
+        .join(loans.groupBy(APPLICANT).agg(F.count("*").alias("listings")), APPLICANT, "full")
+    )
+    forms, listings = F.col("forms"), F.col("listings")
+    checks = {
+        "application_without_loans": (forms, listings.isNull()),
+        "loan_without_application": (listings, forms.isNull()),
+    }
+    return _tally_checks(per_applicant, checks)
 
 
-def _report_faults(balances: DataFrame) -> DataFrame:
-    """Per loan, its number of ``reports`` and how many of them have each fault."""
-    per_month = (
-        balances.groupBy(LOAN, MONTH, STATUS)
-        .count()
-        .repartition(LOAN)
-        .groupBy(LOAN, MONTH)
-        .agg(
-            F.sum("count").alias("reports"),
-            sum_where(F.col(STATUS).isNull(), "count").alias("status_null"),
-            F.count(STATUS).alias("statuses"),
-        )
+def _loan_checks(loans: DataFrame, balances: DataFrame) -> DataFrame:
+    per_loan = (
+        loans.groupBy(LOAN)
+        .agg(F.count("*").alias("listings"), (~Series(APPLICANT).is_constant()).alias("shared"))
+        .join(balances.groupBy(LOAN).agg(F.count("*").alias("reports")), LOAN, "full")
     )
-    dated, reports = F.col(MONTH).isNotNull(), F.col("reports")
-    return per_month.groupBy(LOAN).agg(
-        F.sum(reports).alias("reports"),
-        sum_where(~dated, reports).alias("month_null"),
-        sum_where(F.col(MONTH) > 0, reports).alias("month_positive"),
-        F.sum("status_null").alias("status_null"),
-        sum_where(dated & (reports > 1), reports).alias("month_repeated"),
-        sum_where(dated & (F.col("statuses") > 1), reports).alias("month_conflicting"),
+    listings, reports = F.col("listings"), F.col("reports")
+    checks = {
+        "loan_repeated": (listings, listings > 1),
+        "loan_shared": (listings, F.col("shared")),
+        "loan_without_balances": (listings, reports.isNull()),
+        "balance_without_loan": (reports, listings.isNull()),
+    }
+    return _tally_checks(per_loan, checks)
+
+
+def _month_checks(balances: DataFrame) -> DataFrame:
+    month, status, reports = F.col(MONTH), F.col(STATUS), F.col("reports")
+    # Statuses are compared by their 64-bit hashes: the extremes of texts would force a sort.
+    statuses = Series(F.xxhash64(status), status.isNotNull())
+    per_month = balances.groupBy(LOAN, MONTH).agg(
+        F.count("*").alias("reports"), (~statuses.is_constant()).alias("conflicting")
     )
+    repeats = {
+        "month_repeated": (reports, month.isNotNull() & (reports > 1)),
+        "month_conflicting": (reports, month.isNotNull() & F.col("conflicting")),
+    }
+    gaps = {
+        "month_null": (F.lit(1), month.isNull()),
+        "month_positive": (F.lit(1), month > 0),
+        "status_null": (F.lit(1), status.isNull()),
+    }
+    return _tally_checks(balances, gaps).union(_tally_checks(per_month, repeats))
 
 
 def _tally_checks(df: DataFrame, checks: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """A row per check, from the numbers of checked and of failing rows behind each row of ``df``."""
+    """A line per check, given how many rows each row of ``df`` stands for and whether they fail."""
     lines = [
         F.struct(
             F.lit(name).alias("check_name"),
             Series(checked).sum().alias("checked_rows"),
-            Series(failing).sum().alias("failing_rows"),
+            sum_where(failing, checked).alias("failing_rows"),
         )
         for name, (checked, failing) in checks.items()
     ]

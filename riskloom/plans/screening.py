@@ -12,7 +12,7 @@ from riskloom.operators.cohorts import aggregate_key_sets
 from riskloom.operators.joins import assemble_features
 from riskloom.operators.lookback import in_lookback, period_start
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.tables import fill_missing, sentinel_to_null, to_long
+from riskloom.operators.tables import POSITION, name_at_position, sentinel_to_null, to_long
 from riskloom.plans.applications import (
     COMMUTER,
     EDUCATION,
@@ -23,9 +23,9 @@ from riskloom.plans.applications import (
     read_clean_applications,
     row_features,
 )
-from riskloom.plans.history import LEVEL, tallied_history
+from riskloom.plans.history import LEVEL, read_balances, tallied_history
 from riskloom.plans.history_features import LONG_PERIOD, read_level_means
-from riskloom.plans.quality import complete_report
+from riskloom.plans.reporting import complete_report, line_per_column
 from riskloom.sources.inputs import local_table, read_table
 from riskloom.sources.schemas import APPLICANT, MONTH, NUMERIC_COLUMNS, TARGET
 
@@ -65,15 +65,15 @@ def score_band_default_rates(spark: SparkSession, data_dir: str, bands: int = 10
     """
     train = read_table(spark, data_dir, "application_train")
     counts = (
-        to_long(train, [TARGET], SCORES, "score_name")
-        .groupBy("score_name", "value")
+        to_long(train, [TARGET], SCORES)
+        .groupBy(POSITION, "value")
         .agg(*_outcomes(), F.count("value").alias("scored"))
     )
     position = F.expr(f"1 + ({bands:d} * (scored_so_far - scored)) DIV scored_total")
     band = F.when(F.col("value").isNull(), 0).otherwise(position).cast("int")
     return (
-        running_totals(counts, ["score_name"], ["value"], ["scored"])
-        .groupBy("score_name", band.alias("band"))
+        running_totals(counts, [POSITION], ["value"], ["scored"])
+        .groupBy(name_at_position(SCORES).alias("score_name"), band.alias("band"))
         .agg(
             F.sum("applicants").alias("applicants"),
             F.sum("defaults").alias("defaults"),
@@ -86,8 +86,7 @@ def score_band_default_rates(spark: SparkSession, data_dir: str, bands: int = 10
 
 def history_coverage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many training applicants the history features reach, and how each kind defaults."""
-    balances = fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
-    balances = balances.withColumn(MONTH, period_start(MONTH, [LONG_PERIOD]))
+    balances = read_balances(spark, data_dir).withColumn(MONTH, period_start(MONTH, [LONG_PERIOD]))
     history = tallied_history(read_table(spark, data_dir, "bureau"), balances, padded=True)
     recent, level = in_lookback(MONTH, LONG_PERIOD), F.col(LEVEL)
     reach = (
@@ -112,12 +111,10 @@ def feature_target_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = read_level_means(spark, data_dir).withColumnRenamed("level_mean", "last_12_level_mean")
     train = read_table(spark, data_dir, "application_train").withColumns(row_features(*ratios))
     names = [*NUMERIC_COLUMNS, *ratios, "last_12_level_mean"]
-    cells = to_long(assemble_features(train, [levels], APPLICANT), [TARGET], names, "feature_name")
-    areas = area_under_curve(cells.where(is_finite("value")), ["feature_name"], "value", TARGET)
-    return complete_report(
-        areas.withColumnRenamed("positive_count", "default_count"),
-        local_table(spark, zip(names), "feature_name string"),
-    )
+    cells = to_long(assemble_features(train, [levels], APPLICANT), [TARGET], names)
+    areas = area_under_curve(cells.where(is_finite("value")), [POSITION], "value", TARGET)
+    areas = areas.withColumnRenamed("positive_count", "default_count")
+    return line_per_column(areas, names, "feature_name")
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.cohorts import MEMBERS, Recipe, group_aggregate
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, salted_join
 from riskloom.operators.lookback import lookback_stats
-from riskloom.operators.tables import distinct_keys, fill_missing, replace_by_key, sentinel_to_null
+from riskloom.operators.tables import distinct_keys, replace_by_key, sentinel_to_null
 from riskloom.plans.applications import (
     EDUCATION,
     GENDER,
@@ -27,6 +27,8 @@ from riskloom.plans.history import (
     ROWS,
     balances_by_period,
     invalid_reports,
+    read_balances,
+    recent_balances,
     tallied_history,
     valid_reports,
 )
@@ -102,7 +104,7 @@ def balance_updates_upsert(
     reports = read_table(spark, data_dir, "balance_updates")
     table = _report_table(spark, f"{folder}/balances")
     if not table.exists():
-        table.replace(fill_missing(read_table(spark, data_dir, "bureau_balance"), 0))
+        table.replace(read_balances(spark, data_dir))
     append_new(invalid_reports(reports).distinct(), f"{folder}/invalid_reports", ["report_id"])
     table.upsert(table.newer(valid_reports(reports), REPORT_ORDER))
     return table.read().drop("reported_at")
@@ -139,7 +141,7 @@ def history_features_refresh(
     """
     folder = output_folder(spark, output_dir)
     loans = read_table(spark, data_dir, "bureau").select(APPLICANT, LOAN)
-    balances = fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
+    balances = recent_balances(read_table(spark, data_dir, "bureau_balance"), max(PERIODS))
     initial = _level_features(loans, balances).withColumn("refreshed", F.lit(False))
     features = KeyedTable(spark, f"{folder}/level_features", initial.schema, [APPLICANT])
     if not features.exists():
@@ -148,10 +150,11 @@ def history_features_refresh(
     reports = valid_reports(read_table(spark, data_dir, "balance_updates"))
     in_force = _report_table(spark, f"{folder}/reports_in_force")
     in_force.upsert(in_force.newer(reports, REPORT_ORDER))
-    corrected = replace_by_key(balances, in_force.read().select(*balances.columns), in_force.keys)
 
     concerned = distinct_keys(loans.join(distinct_keys(reports, LOAN), LOAN), APPLICANT)
-    recomputed = _level_features(loans.join(concerned, APPLICANT, "left_semi"), corrected)
+    their_loans = checkpoint(salted_join(loans, concerned, [APPLICANT]))
+    corrected = _corrected_balances(their_loans, balances, in_force.read())
+    recomputed = _level_features(their_loans, corrected)
     features.upsert(recomputed.withColumn("refreshed", F.lit(True)))
     return features.read()
 
@@ -186,6 +189,15 @@ def _report_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, [LOAN, MONTH])
 
 
+def _corrected_balances(loans: DataFrame, balances: DataFrame, reports: DataFrame) -> DataFrame:
+    """``reports``, plus the balances of ``loans`` in the months that have no report."""
+    reported = reports.groupBy(LOAN).agg(F.collect_list(MONTH).alias("reported"))
+    wanted = Lookup.of(distinct_keys(loans, LOAN).join(reported, LOAN, "left"))
+    replaced = F.array_contains("reported", F.col(MONTH)).eqNullSafe(True)
+    kept = wanted.attach(balances, [LOAN], "inner").where(~replaced)
+    return kept.select(*balances.columns).union(reports.select(*balances.columns))
+
+
 def _level_features(loans: DataFrame, balances: DataFrame) -> DataFrame:
     history = tallied_history(loans, balances_by_period(balances, PERIODS), padded=True)
     levels = history.withColumnRenamed(LEVEL, "level")

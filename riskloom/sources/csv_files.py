@@ -1,14 +1,15 @@
 """CSV files with a header, in the dialect that pandas and most other tools share (RFC 4180)."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import as_column, without_nan
+from riskloom.functions.columns import quoted
 from riskloom.operators.tables import require_columns
-from riskloom.sources.csv_fields import inferred_type, present_text
+from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
 from riskloom.sources.folders import exists
 
 _DIALECT = {
@@ -40,7 +41,7 @@ def scan_csv(
 
     Pass ``multiline=False`` if no field holds a line break: only then can Spark split a file.
     """
-    text = _read_text(spark, path, multiline)
+    text = scan_csv_text(spark, path, multiline=multiline)
     require_columns(text, required, path)
     return _with_types(text, _infer_types(text) if schema is None else _type_names(schema))
 
@@ -51,13 +52,14 @@ def scan_csv_columns(
     """Like ``scan_csv``, but parse only ``columns``, wherever the header has them."""
     declared = isinstance(columns, StructType)
     names = [name.lower() for name in (columns.names if declared else columns)]
-    text = _read_text(spark, path, multiline)
+    text = scan_csv_text(spark, path, multiline=multiline)
     require_columns(text, names, path)
-    text = text.select(*map(as_column, names))
+    text = text.selectExpr(*map(quoted, names))
     return _with_types(text, _type_names(columns) if declared else _infer_types(text))
 
 
-def _read_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Every column as the text that the files hold; only an empty field is null."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
     # Unless it checks each header, Spark binds all files to the first one by position.
@@ -78,13 +80,15 @@ def _infer_types(text: DataFrame) -> dict[str, str]:
 
 
 def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.select(*(_typed(name, types.get(name, "string")) for name in text.columns))
-
-
-def _typed(name: str, type_name: str) -> Column:
-    field = present_text(as_column(name))
-    if type_name == "string":
-        return field.alias(name)
-    failure = F.raise_error(F.concat(F.lit(f"column {name} needs {type_name}, not: "), field))
-    value = F.when(field.isNotNull(), F.coalesce(field.try_cast(type_name), failure))
-    return (without_nan(value) if type_name == "double" else value).alias(name)
+    return text.selectExpr(*(_typed(name, types.get(name, "string")) for name in text.columns))
+
+
+def _typed(name: str, type_name: str) -> str:
+    field = value = quoted(name)
+    if type_name != "string":
+        label = re.sub(r"[^\w .-]", "?", name)
+        failure = f"raise_error(concat('column {label} needs {type_name}, not: ', {field}))"
+        value = f"coalesce(try_cast({field} AS {type_name}), {failure})"
+    if type_name in ("double", "float"):
+        value = f"nanvl({value}, NULL)"
+    return f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {value} END AS {field}"

@@ -2,22 +2,21 @@
 
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.series import trend_slope
 from riskloom.operators import lookback
 from riskloom.operators.joins import assemble_features
 from riskloom.operators.ordering import recency_index, sort_history
 from riskloom.operators.statistics import STATISTICS, entity_stats
-from riskloom.operators.tables import distinct_keys, fill_missing, table_shape
-from riskloom.operators.user_functions import COPIES, apply_per_group, map_values
+from riskloom.operators.tables import distinct_keys, table_shape
+from riskloom.operators.user_functions import COPIES, Group, apply_per_group, map_values
 from riskloom.plans.applications import read_applications
 from riskloom.plans.history import (
     LEVEL,
     ROWS,
     UNKNOWN_FLAG,
+    read_balances,
     read_history_rows,
     read_period_history,
     with_levels,
@@ -29,11 +28,6 @@ from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH, STATUS
 
 
-def filled_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance reports, with 0 for a missing month or status."""
-    return fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
-
-
 def decoded_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unfilled report with its days-past-due level."""
     return with_levels(read_table(spark, data_dir, "bureau_balance")).drop(UNKNOWN_FLAG)
@@ -46,12 +40,12 @@ def unknown_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_period_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled reports of the six-month look-back."""
-    return lookback.filter_lookback(filled_balances(spark, data_dir), MONTH, SHORT_PERIOD)
+    return lookback.filter_lookback(read_balances(spark, data_dir), MONTH, SHORT_PERIOD)
 
 
 def owned_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled reports with their loan's owners, and the loans without reports."""
-    return read_history_rows(spark, data_dir).select(APPLICANT, LOAN, MONTH, STATUS)
+    return read_history_rows(spark, data_dir, padded=True).select(APPLICANT, LOAN, MONTH, STATUS)
 
 
 def balance_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +151,13 @@ def numbered_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_level_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's change in level per month, over all its reports."""
-    reports = with_levels(filled_balances(spark, data_dir))
+    reports = with_levels(read_balances(spark, data_dir))
     return reports.groupBy(LOAN).agg(trend_slope(LEVEL, MONTH).alias("level_slope"))
 
 
 def loan_level_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends of each recently reported loan on its own, rather than pooled per borrower."""
-    reports = lookback.filter_lookback(filled_balances(spark, data_dir), MONTH, LONG_PERIOD)
+    reports = lookback.filter_lookback(read_balances(spark, data_dir), MONTH, LONG_PERIOD)
     return lookback.lookback_trend(with_levels(reports), LOAN, MONTH, LEVEL, PERIODS, [])
 
 
@@ -195,6 +189,6 @@ def _level_statistic(spark: SparkSession, data_dir: str, statistic: str) -> Data
     return lookback.lookback_stats(history, APPLICANT, MONTH, [LONG_PERIOD], specs, ROWS)
 
 
-def _usual_type(loans: pd.DataFrame) -> dict[str, Any]:
-    fewest, kind = min(zip(-loans[COPIES].to_numpy(), loans["credit_type"], strict=True))
+def _usual_type(loans: Group) -> dict[str, Any]:
+    fewest, kind = min(zip(-loans[COPIES], loans["credit_type"], strict=True))
     return {"usual_type": kind, "loans": -fewest}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookback import lookback_measures
+from riskloom.operators.statistics import summarise_tallies
 from riskloom.plans.history import ROWS, balances_by_period, tallied_history
 from riskloom.plans.history_features import HISTORY_SPECS, PERIODS
 from riskloom.session import checkpoint, output_folder
@@ -26,10 +27,7 @@ def stream_lookback_features(
     folder = f"{output_folder(spark, output_dir)}/lookback_features"
     loans = read_table(spark, data_dir, "bureau")
     feed = balances_by_period(pace.read(spark, data_dir, "bureau_balance"), PERIODS)
-    aggregates = [F.collect_list(F.struct(*_TALLY_KEYS, ROWS)).alias("tallies")]
-    for measure in lookback_measures(MONTH, PERIODS, HISTORY_SPECS):
-        aggregates += measure.tallied_aggregates(ROWS)
-    schema = tallied_history(loans, feed).groupBy(APPLICANT).agg(*aggregates).schema
+    schema = _summarise(tallied_history(loans, feed)).schema
     features = KeyedTable(spark, f"{folder}/features", schema, [APPLICANT])
 
     def store(batch: DataFrame, number: int) -> None:
@@ -42,11 +40,17 @@ def stream_lookback_features(
             tallies = checkpoint(tallies)
             concerned = features.read().join(tallies, APPLICANT, "left_semi")
             tallies = _add_up(tallies.unionByName(concerned.select(APPLICANT, F.inline("tallies"))))
-        features.upsert(tallies.groupBy(APPLICANT).agg(*aggregates), tag)
+        features.upsert(_summarise(tallies), tag)
 
     pace.run(feed, folder, store)
     return features.read().drop("tallies")
 
 
+def _summarise(tallies: DataFrame) -> DataFrame:
+    measures = lookback_measures(MONTH, PERIODS, HISTORY_SPECS)
+    kept = F.collect_list(F.struct(*_TALLY_KEYS, ROWS)).alias("tallies")
+    return summarise_tallies(tallies, [APPLICANT], measures, ROWS, also=[kept])
+
+
 def _add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(APPLICANT, *_TALLY_KEYS).agg(F.sum(ROWS).alias(ROWS))
