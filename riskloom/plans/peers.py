@@ -22,7 +22,7 @@ from riskloom.operators.cohorts import (
 )
 from riskloom.operators.joins import Lookup, assemble_features, join_group_stats
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.tables import to_long
+from riskloom.operators.tables import POSITION, to_long
 from riskloom.plans.applications import (
     COMMUTER,
     EDUCATION,
@@ -144,13 +144,13 @@ def cohort_percentile_rank(
 ) -> DataFrame:
     """The exact share of the cohort's values that are at most the applicant's own."""
     applications = read_clean_applications(spark, data_dir).select(APPLICANT, *keys, *columns)
-    cells = to_long(applications, keys, columns, "column_name").where(F.col("value").isNotNull())
-    counts = cells.groupBy(*keys, "column_name", "value").count()
-    ranks = Lookup.of(running_totals(counts, [*keys, "column_name"], ["value"], ["count"]))
+    cells = to_long(applications, keys, columns).where(F.col("value").isNotNull())
+    counts = cells.groupBy(*keys, POSITION, "value").count()
+    ranks = Lookup.of(running_totals(counts, [*keys, POSITION], ["value"], ["count"]))
 
     def percentiles(column: str, table: DataFrame) -> DataFrame:
         share = F.col("count_so_far") / F.col("count_total")
-        return table.where(F.col("column_name") == column).select(
+        return table.where(F.col(POSITION) == columns.index(column)).select(
             *keys, F.col("value").alias(column), share.alias(f"{column}_percentile")
         )
 

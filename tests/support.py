@@ -1,12 +1,14 @@
 """Comparing query results with DuckDB and with each other."""
 
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.sources.schemas import SCHEMAS
@@ -18,8 +20,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                # Read by Arrow: DuckDB would trust Parquet statistics, which leave NaN out.
+                connection.register(name, pq.read_table(path))
         return pa.table(connection.sql(sql))
 
 
@@ -61,3 +63,32 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 def rows_by(df: DataFrame, key: str) -> dict:
     """The collected rows as dictionaries, by their key."""
     return {row[key]: row.asDict() for row in df.collect()}
+
+
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """An input table from rows; fields that a row does not mention are null."""
+    schema = SCHEMAS[name]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
