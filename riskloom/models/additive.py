@@ -63,7 +63,7 @@ def _solve_directly(levels: DataFrame, overlaps: DataFrame, penalty: float) -> D
     for level, other, shared in overlaps.collect():
         matrix[position[level], position[other]] = shared
     effects = np.linalg.solve(matrix, [row.excess for row in unknowns])
-    rows = ((*row.level, row.members, effect) for row, effect in zip(unknowns, effects, strict=True))
+    rows = ((*row.level, row.members, effects[position[row.level]]) for row in unknowns)
     return local_table(levels.sparkSession, rows, _RESULT_SCHEMA)
 
 
@@ -91,5 +91,6 @@ def _solve_iteratively(levels: DataFrame, overlaps: DataFrame, penalty: float) -
             {"effect": F.col("effect") + length * direction, "excess": residual - length * image}
         ).drop("pull")
         previous_size, size = size, state.agg(residual_size).first()[0]
-        state = state.withColumn("direction", residual / diagonal + size / previous_size * direction)
+        carried = size / previous_size * direction
+        state = state.withColumn("direction", residual / diagonal + carried)
     raise RuntimeError(f"the effects did not settle in {_MAX_STEPS} steps")

@@ -38,7 +38,8 @@ class Clustering:
         scaler = Scaler.fit(df.select(feature_array(columns)), columns)
         points = df.select(_point(scaler))
         if points.isEmpty():
-            raise ValueError("cannot learn cohorts without rows")
+            origin = [0.0] * len(columns)
+            return cls(scaler, [origin], [origin])
         kmeans = KMeans(k=cohorts, maxIter=30, tol=0.01, seed=1)
         model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
         anchors = [centre.tolist() for centre in model.clusterCenters()]

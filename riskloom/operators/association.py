@@ -98,7 +98,8 @@ def _moments(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 
     i, j = np.nonzero(np.triu(rows, 1))
     count = rows[i, j]
-    table = {"rows": count.astype(np.int64), "product": products[i, j] - sums[i, j] * sums[j, i] / count}
+    product = products[i, j] - sums[i, j] * sums[j, i] / count
+    table = {"rows": count.astype(np.int64), "product": product}
     for side, own, other in (("a", i, j), ("b", j, i)):
         table |= {
             f"column_{side}": pa.array(names).take(own),

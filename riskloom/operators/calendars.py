@@ -77,7 +77,7 @@ def spells(df: DataFrame, key: str, month: str, rank: ColumnOrName, ranks: int)
 
 
 def _calendars(df: DataFrame, key: str, month: str, rank: ColumnOrName, ranks: int) -> DataFrame:
-    """Per entity and block: its ``_last`` month, and in ``_from_{r}`` its months of rank r or more."""
+    """Per entity and block: its ``_last`` month, and in ``_from_{r}`` those of rank r or more."""
     offset = F.col(month).cast("long")
     blocks = F.sequence(F.floor((offset - 1) / _BLOCK_MONTHS), F.floor(offset / _BLOCK_MONTHS))
     position = (offset - F.col("_block") * _BLOCK_MONTHS).cast("int")

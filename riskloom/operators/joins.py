@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present
+from riskloom.functions.columns import all_present, as_column
 from riskloom.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
@@ -78,10 +78,8 @@ def salted_join(
     hot = F.broadcast(_hot_keys(rows if key_rows is None else key_rows, keys, pieces))
     spread = F.coalesce("_pieces", F.lit(1))
 
-    # The salt ignores the order of rows, so a retried task sends each row to the same place. The
-    # partition number separates identical rows. Null keys match nothing and can go anywhere.
-    fingerprint = F.xxhash64(F.spark_partition_id(), "*")
-    salt = F.pmod(fingerprint, F.when(all_present(keys), spread).otherwise(pieces))
+    # Null keys match nothing, so they can go anywhere.
+    salt = F.pmod(_scatter(rows, keys), F.when(all_present(keys), spread).otherwise(pieces))
     salted = rows.join(hot, keys, "left").withColumns({"_salt": salt, "_found": F.lit(True)})
     copies = partners.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), spread - 1))
@@ -109,9 +107,20 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
     return spine
 
 
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key, even identical ones in different partitions.
+
+    It ignores the order of rows, so a retried task sends each row to the same place. It reads
+    only two columns, so that Spark can still prune the rest.
+    """
+    others = [name for name, kind in rows.dtypes if name not in keys and "map<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(as_column, others[:2]))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
     """The keys with over ``1 / pieces`` of the probed rows: fewer than ``pieces`` of them."""
-    sizes = rows.select(*keys).sample(_PROBED_SHARE, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    probed = rows.select(*keys).sample(_PROBED_SHARE, seed=1)
+    sizes = probed.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
     return checkpoint(
         sizes.select(*keys, F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")

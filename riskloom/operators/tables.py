@@ -60,7 +60,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per cell of the numeric ``columns``: ``keep``, its column's ``POSITION``, ``value``."""
+    """A row per cell of the numeric ``columns``: ``keep``, its ``POSITION`` and its ``value``."""
     return df.select(*keep, F.posexplode(double_array(columns)).alias(POSITION, "value"))
 
 

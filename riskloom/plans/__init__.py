@@ -1,4 +1,4 @@
 """The batch jobs. Each query takes a session and the folder that holds the input tables.
 
-A module named ``*_sql`` states its neighbour's results in DuckDB SQL, for the tests to compare with.
+A module named ``*_sql`` states its neighbour's results in DuckDB SQL, as a check on them.
 """

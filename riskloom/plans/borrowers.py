@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import ratio
 from riskloom.functions.series import Series, TalliedSeries, trend_slope
 from riskloom.functions.status import CLOSED, UNKNOWN, decode_status
-from riskloom.operators.joins import assemble_features
+from riskloom.operators.joins import assemble_features, salted_join
 from riskloom.operators.lookback import in_lookback
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.statistics import STATISTICS, entity_stats
@@ -205,20 +205,16 @@ def delinquency_known_at_submission(spark: SparkSession, data_dir: str) -> DataF
     ).withColumnRenamed("submitted_at", "moment")
     loans = distinct_keys(read_table(spark, data_dir, "bureau"), APPLICANT, LOAN)
     level = decode_status(STATUS).alias("level")
-    reports = (
-        valid_reports(read_table(spark, data_dir, "balance_updates"))
-        .where(in_lookback(MONTH, LONG_PERIOD))
-        .distinct()
-        .join(loans, LOAN)
-        .select(
-            APPLICANT,
-            F.col("received_at").alias("moment"),
-            F.lit(1).alias("reports"),
-            level,
-            F.struct(*REPORT_ORDER, level).alias("report"),
-        )
+    reports = valid_reports(read_table(spark, data_dir, "balance_updates"))
+    reports = reports.where(in_lookback(MONTH, LONG_PERIOD))
+    arrivals = salted_join(reports.distinct(), loans, [LOAN], key_rows=reports).select(
+        APPLICANT,
+        F.col("received_at").alias("moment"),
+        F.lit(1).alias("reports"),
+        level,
+        F.struct(*REPORT_ORDER, level).alias("report"),
     )
-    timeline = union_by_name([reports, submissions.withColumn("reports", F.lit(0))])
+    timeline = union_by_name([arrivals, submissions.withColumn("reports", F.lit(0))])
     # Reports have no update_id, so they come before a submission at the same moment.
     order = ["moment", F.asc_nulls_first("update_id")]
     return (
@@ -234,7 +230,7 @@ def delinquency_known_at_submission(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-RECENT_CONDUCT_COLUMNS = "row_count bigint, late_months bigint, decayed_level double, usual_level int"
+CONDUCT_COLUMNS = "row_count bigint, late_months bigint, decayed_level double, usual_level int"
 
 
 def recent_conduct(history: Group, period: int = 24, decay: float = 0.9) -> dict[str, Any]:
@@ -262,7 +258,7 @@ def user_group_function(
     spark: SparkSession,
     data_dir: str,
     func: Callable[..., Mapping[str, Any]] = recent_conduct,
-    columns: str = RECENT_CONDUCT_COLUMNS,
+    columns: str = CONDUCT_COLUMNS,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run a user's feature function on each history, given as months, levels and their copies."""

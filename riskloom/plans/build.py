@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -69,7 +70,8 @@ def run_history_job(
     ):
         raise ValueError(f"{applications_csv} is not completely written")
     applicants = scan_csv_columns(spark, applications_csv, fields_of("application_test", APPLICANT))
-    return _write(engineer_history(applicants, *_scan_loans(spark, bureau_csv, balance_csv)), output)
+    loans, balances = _scan_loans(spark, bureau_csv, balance_csv)
+    return _write(engineer_history(applicants, loans, balances), output)
 
 
 def build_features(
@@ -93,7 +95,7 @@ def build_features(
         run_application_job(spark, train, test, first)
         folders.touch(spark, _seal(spark, first, [train, test]))
     run_history_job(spark, first, bureau, balances, second)
-    return _describe(spark, APPLICATION_OUTPUT, first).union(_describe(spark, HISTORY_OUTPUT, second))
+    return _describe(spark, first).union(_describe(spark, second))
 
 
 def feature_csv_round_trip(
@@ -153,7 +155,7 @@ def _seal(spark: SparkSession, output: str, inputs: Sequence[str]) -> str:
     return f"{output}/_SEALED-{hashlib.sha256(repr(files).encode()).hexdigest()}"
 
 
-def _describe(spark: SparkSession, name: str, path: str) -> DataFrame:
+def _describe(spark: SparkSession, path: str) -> DataFrame:
     text = scan_csv_text(spark, path)
     cells = F.array("*")
     per_row = text.select(
@@ -162,7 +164,7 @@ def _describe(spark: SparkSession, name: str, path: str) -> DataFrame:
         F.size(F.filter(cells, lambda cell: cell.isin("Infinity", "-Infinity"))).alias("infinite"),
     )
     return per_row.agg(
-        F.lit(name).alias("output_name"),
+        F.lit(posixpath.basename(path)).alias("output_name"),
         F.count("*").alias("row_count"),
         F.count_distinct(APPLICANT).alias("applicant_count"),
         F.lit(len(text.columns)).alias("column_count"),

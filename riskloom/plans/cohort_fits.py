@@ -43,5 +43,5 @@ def cohort_clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_additive_effects(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
     """What schooling, job and employer each add to an outside score; cohort means mix them up."""
-    applications = read_clean_applications(spark, data_dir)
-    return additive_effects(applications, [EDUCATION, OCCUPATION, EMPLOYER], "ext_source_2", penalty)
+    keys = [EDUCATION, OCCUPATION, EMPLOYER]
+    return additive_effects(read_clean_applications(spark, data_dir), keys, "ext_source_2", penalty)

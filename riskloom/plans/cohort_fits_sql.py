@@ -25,5 +25,6 @@ remaining(occupation_type, income, passes) AS (
     QUALIFY coalesce(abs(income - avg(income) OVER w) <= 3 * stddev_samp(income) OVER w, true))
 SELECT occupation_type, count(*) FILTER (passes = 0) AS value_count,
        avg(income) FILTER (passes = 0) AS raw_mean, count(*) FILTER (passes = 30) AS kept_count,
-       avg(income) FILTER (passes = 30) AS clipped_mean, max(income) FILTER (passes = 30) AS kept_max
+       avg(income) FILTER (passes = 30) AS clipped_mean,
+       max(income) FILTER (passes = 30) AS kept_max
 FROM remaining GROUP BY occupation_type"""

@@ -153,7 +153,8 @@ def feature_family_cross_validation(
     )
     accuracy = area_under_curve(predictions, ["feature_set", FOLD], PROBABILITY, LABEL)
     replace_table(accuracy, f"{output_folder(spark, output_dir)}/family_auc")
-    return predictions.select(APPLICANT, "feature_set", FOLD, F.col(LABEL).alias(TARGET), PROBABILITY)
+    target = F.col(LABEL).alias(TARGET)
+    return predictions.select(APPLICANT, "feature_set", FOLD, target, PROBABILITY)
 
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_balances(balances: DataFrame, period: int) -> DataFrame:
-    """The filled reports of a look-back period. The filter comes first so that it reaches the scan."""
+    """The filled reports of a period. The filter comes first, so that it reaches the scan."""
     return fill_missing(balances.where(in_lookback(MONTH, period) | F.col(MONTH).isNull()), 0)
 
 
@@ -91,7 +91,10 @@ def history_rows(loans: DataFrame, balances: DataFrame, *, padded: bool = False)
     With ``padded``, a loan without balances stays as one row without a month, status or level.
     """
     owners = loans.select(LOAN, APPLICANT)
-    owned = attach_owner(balances, owners, LOAN) if padded else salted_join(balances, owners, [LOAN])
+    if padded:
+        owned = attach_owner(balances, owners, LOAN)
+    else:
+        owned = salted_join(balances, owners, [LOAN])
     return with_levels(owned.select(APPLICANT, LOAN, MONTH, STATUS))
 
 

@@ -59,7 +59,8 @@ def trend_columns(periods: Sequence[int]) -> str:
 
 def _trends(periods: Sequence[int]) -> str:
     return f"""(SELECT sk_id_curr, {trend_columns(periods)}
-        FROM (SELECT *, row_number() OVER ({NEWEST_FIRST}) AS x FROM history) GROUP BY sk_id_curr)"""
+        FROM (SELECT *, row_number() OVER ({NEWEST_FIRST}) AS x FROM history)
+        GROUP BY sk_id_curr)"""
 
 
 HISTORY_FEATURES = f"""

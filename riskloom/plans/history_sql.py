@@ -2,7 +2,9 @@
 
 from riskloom.plans.inputs_sql import HISTORY
 
-NEWEST_FIRST = "PARTITION BY sk_id_curr ORDER BY months_balance DESC NULLS LAST, sk_id_bureau, level"
+NEWEST_FIRST = (
+    "PARTITION BY sk_id_curr ORDER BY months_balance DESC NULLS LAST, sk_id_bureau, level"
+)
 
 PREPARED_HISTORY_TABLE = f"""
 WITH {HISTORY}

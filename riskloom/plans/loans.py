@@ -62,7 +62,8 @@ def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     on_time = STATUS_CODES.index("0")
     level = F.greatest(status_severity(STATUS) - on_time, F.lit(0))
-    late_runs = spells(read_balances(spark, data_dir), LOAN, MONTH, level, len(STATUS_CODES) - on_time)
+    levels = len(STATUS_CODES) - on_time
+    late_runs = spells(read_balances(spark, data_dir), LOAN, MONTH, level, levels)
     return late_runs.withColumnRenamed("peak_rank", "peak_level")
 
 

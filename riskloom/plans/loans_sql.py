@@ -25,7 +25,8 @@ FROM bureau_balance"""
 DELINQUENCY_SPELLS = f"""
 WITH {_LOAN_MONTHS},
 late AS (SELECT * FROM loan_months WHERE level > 0),
-starts AS (SELECT * FROM late a ANTI JOIN late b ON a.sk_id_bureau = b.sk_id_bureau AND b.m = a.m - 1),
+starts AS (
+    SELECT * FROM late a ANTI JOIN late b ON a.sk_id_bureau = b.sk_id_bureau AND b.m = a.m - 1),
 spells AS (
     SELECT late.sk_id_bureau, starts.m AS first_month, max(late.m) AS last_month,
            count(*)::INTEGER AS spell_months, max(late.level) AS peak_level
@@ -58,5 +59,6 @@ observed AS (
            unnest(range(max(m) - min(m) + 1))::INTEGER AS months_on_book
     FROM loan_months GROUP BY sk_id_bureau)
 SELECT vintage, months_on_book, count(*) AS loans,
-       count(*) FILTER (first_late <= months_on_book) AS late_loans, late_loans / loans AS late_share
+       count(*) FILTER (first_late <= months_on_book) AS late_loans,
+       late_loans / loans AS late_share
 FROM observed GROUP BY vintage, months_on_book"""

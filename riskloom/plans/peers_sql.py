@@ -5,6 +5,7 @@ from riskloom.plans.inputs_sql import APPLICATIONS, HISTORY, LEVEL_MEANS
 from riskloom.plans.peers import FALLBACK_LEVELS, MEDIAN_MIN_RECIPES, PEER_KEYS
 
 _PEERS = "PARTITION BY name_education_type, occupation_type"
+_EMPLOYER_COHORT = "PARTITION BY code_gender, organization_type"
 _HAS_PEERS = keys_present(PEER_KEYS)
 _STATISTIC_NAMES = ", ".join(name for recipe in MEDIAN_MIN_RECIPES for name in recipe.features())
 
@@ -40,10 +41,11 @@ QUALIFY cohort_level = min(cohort_level) OVER (PARTITION BY sk_id_curr)"""
 COHORT_TOP_DEVIATORS = f"""
 WITH {APPLICATIONS}
 SELECT code_gender, organization_type,
-       row_number() OVER (PARTITION BY code_gender, organization_type
-           ORDER BY abs(amt_income_total - cohort_mean) DESC, sk_id_curr)::INTEGER AS deviation_rank,
+       row_number() OVER (
+           {_EMPLOYER_COHORT} ORDER BY abs(amt_income_total - cohort_mean) DESC, sk_id_curr
+       )::INTEGER AS deviation_rank,
        sk_id_curr, amt_income_total, cohort_mean, amt_income_total - cohort_mean AS income_diff
-FROM (SELECT *, avg(amt_income_total) OVER (PARTITION BY code_gender, organization_type) AS cohort_mean
+FROM (SELECT *, avg(amt_income_total) OVER ({_EMPLOYER_COHORT}) AS cohort_mean
       FROM applications
       WHERE {keys_present(["code_gender", "organization_type", "amt_income_total"])})
 QUALIFY deviation_rank <= 10"""

@@ -7,29 +7,33 @@ from riskloom.sources.schemas import APPLICATION_FIELDS
 
 _SAME_LOAN = "OVER (PARTITION BY sk_id_bureau)"
 _SAME_MONTH = "OVER (PARTITION BY sk_id_bureau, months_balance)"
-_CHECKS = [
-    ("application_without_loans", "applications", "sk_id_curr NOT IN (SELECT sk_id_curr FROM bureau)"),
-    ("loan_without_application", "bureau", "sk_id_curr NOT IN (SELECT sk_id_curr FROM applications)"),
-    ("loan_repeated", "bureau", f"count(*) {_SAME_LOAN} > 1"),
-    ("loan_shared", "bureau", f"count(DISTINCT sk_id_curr) {_SAME_LOAN} > 1"),
-    ("loan_without_balances", "bureau", "sk_id_bureau NOT IN (SELECT sk_id_bureau FROM bureau_balance)"),
-    ("balance_without_loan", "bureau_balance", "sk_id_bureau NOT IN (SELECT sk_id_bureau FROM bureau)"),
-    ("month_null", "bureau_balance", "months_balance IS NULL"),
-    ("month_positive", "bureau_balance", "months_balance > 0"),
-    ("status_null", "bureau_balance", "status IS NULL"),
-    ("month_repeated", "bureau_balance", f"count(months_balance) {_SAME_MONTH} > 1"),
-    (
-        "month_conflicting",
-        "bureau_balance",
-        f"months_balance IS NOT NULL AND count(DISTINCT status) {_SAME_MONTH} > 1",
-    ),
-]
+_REPEATED = f"count(months_balance) {_SAME_MONTH} > 1"
+_CHECKS = {
+    "applications": {
+        "application_without_loans": "sk_id_curr NOT IN (SELECT sk_id_curr FROM bureau)",
+    },
+    "bureau": {
+        "loan_without_application": "sk_id_curr NOT IN (SELECT sk_id_curr FROM applications)",
+        "loan_repeated": f"count(*) {_SAME_LOAN} > 1",
+        "loan_shared": f"count(DISTINCT sk_id_curr) {_SAME_LOAN} > 1",
+        "loan_without_balances": "sk_id_bureau NOT IN (SELECT sk_id_bureau FROM bureau_balance)",
+    },
+    "bureau_balance": {
+        "balance_without_loan": "sk_id_bureau NOT IN (SELECT sk_id_bureau FROM bureau)",
+        "month_null": "months_balance IS NULL",
+        "month_positive": "months_balance > 0",
+        "status_null": "status IS NULL",
+        "month_repeated": _REPEATED,
+        "month_conflicting": f"{_REPEATED} AND count(DISTINCT status) {_SAME_MONTH} > 1",
+    },
+}
 
 INPUT_INTEGRITY_REPORT = f"WITH {APPLICATIONS} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS check_name, count(*) AS checked_rows,
                count(*) FILTER (fails) AS failing_rows
         FROM (SELECT {condition} AS fails FROM {table})"""
-    for name, table, condition in _CHECKS
+    for table, checks in _CHECKS.items()
+    for name, condition in checks.items()
 )
 
 APPLICATION_COLUMN_PROFILE = f"""
@@ -68,4 +72,5 @@ SELECT feature_name, count(*) - count(value) AS null_count,
        count(*) FILTER (isfinite(value)) AS finite_count,
        min(value) FILTER (isfinite(value)) AS finite_min,
        max(value) FILTER (isfinite(value)) AS finite_max
-FROM features UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(*))) GROUP BY feature_name"""
+FROM features UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(*)))
+GROUP BY feature_name"""

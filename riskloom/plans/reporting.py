@@ -16,6 +16,6 @@ def complete_report(report: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def line_per_column(report: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Turn a report by ``POSITION`` into one with a line, under ``name``, for each of ``columns``."""
+    """Turn a report by ``POSITION`` into a line for each of ``columns``, under ``name``."""
     lines = local_table(report.sparkSession, enumerate(columns), f"{POSITION} int, {name} string")
     return complete_report(report, lines).drop(POSITION)

@@ -29,7 +29,7 @@ from riskloom.plans.reporting import complete_report, line_per_column
 from riskloom.sources.inputs import local_table, read_table
 from riskloom.sources.schemas import APPLICANT, MONTH, NUMERIC_COLUMNS, TARGET
 
-# From the least to the most telling; an applicant takes the highest that any of their loans reaches.
+# From the least to the most telling; an applicant takes the highest among their loans.
 COVERAGES = ("no_loans", "no_balances", "stale", "on_time", "late")
 
 

@@ -24,14 +24,16 @@ banded AS (
             // count(value) OVER (PARTITION BY column_name) END::INTEGER AS band
     FROM {cells("applications", "target", ["ext_source_1", "ext_source_2", "ext_source_3"])}
     WHERE target IS NOT NULL)
-SELECT column_name AS score_name, band, {_OUTCOMES}, min(value) AS min_score, max(value) AS max_score
+SELECT column_name AS score_name, band, {_OUTCOMES},
+       min(value) AS min_score, max(value) AS max_score
 FROM banded GROUP BY column_name, band"""
 
 HISTORY_COVERAGE_DEFAULT_RATES = f"""
 WITH {HISTORY},
 covered AS (
     SELECT target,
-           CASE WHEN count(sk_id_bureau) = 0 THEN 'no_loans' WHEN count(level) = 0 THEN 'no_balances'
+           CASE WHEN count(sk_id_bureau) = 0 THEN 'no_loans'
+                WHEN count(level) = 0 THEN 'no_balances'
                 WHEN max(months_balance) < -12 THEN 'stale'
                 WHEN max(level) FILTER (months_balance >= -12) > 0 THEN 'late'
                 ELSE 'on_time' END AS coverage

@@ -201,4 +201,5 @@ def _corrected_balances(loans: DataFrame, balances: DataFrame, reports: DataFram
 def _level_features(loans: DataFrame, balances: DataFrame) -> DataFrame:
     history = tallied_history(loans, balances_by_period(balances, PERIODS), padded=True)
     levels = history.withColumnRenamed(LEVEL, "level")
-    return lookback_stats(levels, APPLICANT, MONTH, PERIODS, {"level": ("sum", "mean", "max")}, ROWS)
+    specs = {"level": ("sum", "mean", "max")}
+    return lookback_stats(levels, APPLICANT, MONTH, PERIODS, specs, ROWS)

@@ -97,11 +97,12 @@ def _split(records: DataFrame, *from_header: Column) -> DataFrame:
     """Data records with their ``fields``, whether they are ``well_formed``, and header details."""
     layouts = _headers(records).select("file_name", F.size("header").alias("width"), *from_header)
     text = F.col("record_text")
+    as_wide_as_header = F.size("fields").eqNullSafe(F.col("width"))
     return (
         Lookup.of(layouts)
         .attach(records.where("record_no != 0"), ["file_name"])
         .withColumn("fields", F.transform(_fields(text), present_text))
-        .withColumn("well_formed", text.rlike(_RECORD) & F.size("fields").eqNullSafe(F.col("width")))
+        .withColumn("well_formed", text.rlike(_RECORD) & as_wide_as_header)
     )
 
 

@@ -31,7 +31,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def listing(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's entries sorted by name, or the file itself. Markers and hidden files are left out."""
+    """A folder's entries by name, without markers and hidden files; or the file itself."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []

@@ -132,7 +132,8 @@ def all_cohort_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_id(spark: SparkSession, data_dir: str, features: dict[str, Column]) -> DataFrame:
-    return read_clean_applications(spark, data_dir).withColumns(features).select(APPLICANT, *features)
+    applications = read_clean_applications(spark, data_dir)
+    return applications.withColumns(features).select(APPLICANT, *features)
 
 
 def _added(before: DataFrame, after: DataFrame) -> DataFrame:

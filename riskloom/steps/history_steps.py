@@ -60,7 +60,8 @@ def borrower_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten statistics of the days on which each borrower's loans were opened."""
-    return entity_stats(read_table(spark, data_dir, "bureau"), APPLICANT, {"days_credit": STATISTICS})
+    loans = read_table(spark, data_dir, "bureau")
+    return entity_stats(loans, APPLICANT, {"days_credit": STATISTICS})
 
 
 def level_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ FROM levels GROUP BY sk_id_bureau"""
 LOAN_LEVEL_TRENDS = f"""
 WITH {_LEVELS}
 SELECT sk_id_bureau, {trend_columns([6, 12])}
-FROM (SELECT *, row_number() OVER (PARTITION BY sk_id_bureau ORDER BY months_balance DESC, level) AS x
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY sk_id_bureau ORDER BY months_balance DESC, level) AS x
       FROM levels WHERE months_balance >= -12)
 GROUP BY sk_id_bureau"""
 

@@ -5,5 +5,5 @@ state. Instead each micro-batch goes through the batch operators, which cope wit
 merged into stored tables in a way that is safe to repeat. Together with Spark's record of the files
 it has read, that makes every job exactly-once across stops.
 
-A module named ``*_sql`` states its neighbour's results in DuckDB SQL, for the tests to compare with.
+A module named ``*_sql`` states its neighbour's results in DuckDB SQL, as a check on them.
 """

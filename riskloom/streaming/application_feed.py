@@ -56,7 +56,7 @@ def stream_application_features(
 def stream_cohort_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep cohort statistics of the incoming applicants, each counted by their latest submission."""
+    """Keep cohort statistics of the incoming applicants, each by their latest submission."""
     folder = f"{output_folder(spark, output_dir)}/live_cohorts"
     feed = pace.read(spark, data_dir, "application_updates")
     store = CohortStore.open(folder, LIVE_RECIPE, feed)

@@ -16,7 +16,8 @@ FROM (SELECT {NO_PLACEHOLDERS} FROM submissions) LEFT JOIN means USING (occupati
 
 LIVE_COHORT_STATISTICS = f"""
 WITH {SUBMISSIONS}
-SELECT name_education_type, occupation_type, count(*) AS members, avg(amt_credit) AS mean_amt_credit,
-       max(amt_annuity) AS max_amt_annuity, avg(ext_source_2) AS mean_ext_source_2
+SELECT name_education_type, occupation_type, count(*) AS members,
+       avg(amt_credit) AS mean_amt_credit, max(amt_annuity) AS max_amt_annuity,
+       avg(ext_source_2) AS mean_ext_source_2
 FROM latest_submissions WHERE name_education_type IS NOT NULL AND occupation_type IS NOT NULL
 GROUP BY name_education_type, occupation_type"""

@@ -56,7 +56,8 @@ def write_awkward_tables(folder: Path) -> None:
     write_table(folder, "bureau_balance", _shuffled(dice, balances + copies))
 
     reports = [_report(dice, number, dice.choice(reported)) for number in range(300)]
-    write_table(folder, "balance_updates", _shuffled(dice, reports + reports[:30] + reports[:1] * 150))
+    replays = reports[:30] + reports[:1] * 150
+    write_table(folder, "balance_updates", _shuffled(dice, reports + replays))
 
     applicants = [HOT_APPLICANT] * 170 + list(range(340))
     updates = [_submission(dice, number, dice.choice(applicants)) for number in range(150)]
@@ -65,7 +66,8 @@ def write_awkward_tables(folder: Path) -> None:
 
 
 def _amount(dice: random.Random) -> float | None:
-    return dice.choice([None, NAN, 0.0, 500.0, 500.0, *(dice.randrange(8000) / 8 for _ in range(5))])
+    ordinary = [dice.randrange(8000) / 8 for _ in range(5)]
+    return dice.choice([None, NAN, 0.0, 500.0, 500.0, *ordinary])
 
 
 def _moment(dice: random.Random) -> datetime:

@@ -34,9 +34,9 @@ def test_a_round_trip_loses_nothing_and_replaces_the_folder(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
-    lines = ["ID,X,CODE,BLANK", "1,inf,XNA,NA", "2,-Infinity,7,", "null,2,N/A,NaN", "4,-inf,8,null"]
+    lines = ["ID,X,CODE,VOID", "1,inf,XNA,NA", "2,-Infinity,7,", "null,2,N/A,NaN", "4,-inf,8,null"]
     table = scan_csv(spark, csv_file(tmp_path, line_end.join(lines)))
-    assert dict(table.dtypes) == {"id": "bigint", "x": "double", "code": "string", "blank": "double"}
+    assert dict(table.dtypes) == {"id": "bigint", "x": "double", "code": "string", "void": "double"}
     assert [tuple(row) for row in table.collect()] == [
         (1, inf, "XNA", None),
         (2, -inf, "7", None),

@@ -58,7 +58,7 @@ def write_delivery(folder, files):
 
 def test_sound_records_are_typed_by_header_name(spark, at_scale, tmp_path):
     loaded = sorted(application_csv_ingest(spark, write_delivery(tmp_path, FILES)).collect())
-    assert [(row.record_no, row.sk_id_curr, row.target) for row in loaded[:2]] == [(1, 8, 1), (2, 8, 1)]
+    assert [row[:4] for row in loaded[:2]] == [("other.csv", 1, 8, 1), ("other.csv", 2, 8, 1)]
     fields = [(r.officer_note, r.sk_id_curr, r.days_birth, r.amt_credit) for r in loaded[2:]]
     assert fields == list(SOUND.values())
 
@@ -113,8 +113,8 @@ def parse(header, text):
 
 def test_a_whole_delivery_agrees_with_pythons_csv_reader(spark, large_dir):
     records = [tuple(row.values()) for row in read_rows(large_dir, "application_csv")]
-    headers = {name: text for name, number, text in records if number == 0}
-    parsed = {(name, number): parse(headers[name], text) for name, number, text in records if number}
+    headers = {name: text for name, no, text in records if no == 0}
+    parsed = {(name, no): parse(headers[name], text) for name, no, text in records if no > 0}
 
     loaded = Counter(map(tuple, application_csv_ingest(spark, large_dir).collect()))
     assert loaded == Counter((*key, *fields) for key, fields in parsed.items() if fields)

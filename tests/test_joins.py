@@ -11,12 +11,13 @@ from tests.support import assert_same_rows, physical_plan, session_settings
 def rows(spark):
     """A third are copies of one row, a sixth share another key, and a sixth have a null key."""
     key = "CASE WHEN id % 6 < 2 THEN -1 WHEN id % 6 = 2 THEN -2 WHEN id % 6 > 3 THEN id % 500 END"
-    return spark.range(0, 30000, 1, 24).selectExpr(f"{key} AS key", "if(id % 6 < 2, 0, id) AS payload")
+    numbers = spark.range(0, 30000, 1, 24)
+    return numbers.selectExpr(f"{key} AS key", "if(id % 6 < 2, 0, id) AS payload")
 
 
 @pytest.fixture
 def partners(spark):
-    repeated = spark.range(-2, 700, 1).union(spark.range(-1, 30)).where("id NOT BETWEEN 100 AND 150")
+    repeated = spark.range(-2, 700).union(spark.range(-1, 30)).where("id NOT BETWEEN 100 AND 150")
     return repeated.selectExpr("nullif(id, 7) AS key", "id * 2 AS detail")
 
 
@@ -49,7 +50,7 @@ def test_a_lookup_is_measured_in_bytes(spark):
 
 
 @pytest.mark.parametrize("limit, shuffled", [("1000000", False), ("10", True)])
-def test_group_statistics_are_broadcast_only_within_the_limit(spark, at_scale, rows, limit, shuffled):
+def test_statistics_are_broadcast_only_within_the_limit(spark, at_scale, rows, limit, shuffled):
     stats = rows.groupBy("key").count()
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         joined = join_group_stats(rows.select("payload", "key"), stats, ["key"])

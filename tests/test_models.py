@@ -37,7 +37,7 @@ def standardise(features, basis):
 
 
 def descend(inputs, labels, penalty):
-    """The chance function of a ridge logistic regression, by gradient descent with momentum."""
+    """The log-odds function of a ridge logistic regression, by gradient descent with momentum."""
     design = np.column_stack([np.ones(len(labels)), inputs])
     penalties = np.append(0, np.full(inputs.shape[1], penalty))
     rate = 1 / (np.linalg.norm(design, 2) ** 2 / len(labels) / 4 + penalty)
@@ -46,7 +46,7 @@ def descend(inputs, labels, penalty):
         errors = 1 / (1 + np.exp(-design @ weights)) - labels
         gradient = design.T @ errors / len(labels) + penalties * weights
         if np.abs(gradient).max() < 1e-14:
-            return lambda rows: 1 / (1 + np.exp(-weights[0] - rows @ weights[1:]))
+            return lambda rows: weights[0] + rows @ weights[1:]
         velocity = 0.95 * velocity - rate * gradient
         weights = weights + velocity
     raise AssertionError("gradient descent did not converge")
@@ -72,7 +72,8 @@ def test_the_small_model_is_the_optimum(spark, request, folder):
     predict = descend(inputs[train], rows.target[train].to_numpy(), 0.01)
     scored = by_applicant(default_models.default_model_logistic(spark, data_dir))
     assert list(scored.index) == list(rows.index[~train])
-    np.testing.assert_allclose(scored.default_probability, predict(inputs[~train]), rtol=1e-8)
+    expected = 1 / (1 + np.exp(-predict(inputs[~train])))
+    np.testing.assert_allclose(scored.default_probability, expected, rtol=1e-8)
 
 
 def test_tuning_equals_a_plain_cross_validation(spark, awkward_dir, tmp_path):
@@ -81,11 +82,11 @@ def test_tuning_equals_a_plain_cross_validation(spark, awkward_dir, tmp_path):
     inputs, labels, folds = standardise(features, features), rows.target.to_numpy(), rows.index % 5
     expected = {}
     for exponent in range(-4, 1):
-        chances = np.zeros(len(rows))
+        log_odds = np.zeros(len(rows))
         for held_out in (folds == fold for fold in range(5)):
             predict = descend(inputs[~held_out], labels[~held_out], 10.0**exponent)
-            chances[held_out] = predict(inputs[held_out])
-        expected[exponent] = -np.log(np.where(labels == 1, chances, 1 - chances)).mean()
+            log_odds[held_out] = predict(inputs[held_out])
+        expected[exponent] = np.logaddexp(0, np.where(labels == 1, -log_odds, log_odds)).mean()
 
     found = default_models.default_model_tuning(spark, awkward_dir, str(tmp_path)).collect()
     best = min(expected, key=expected.get)
@@ -93,12 +94,12 @@ def test_tuning_equals_a_plain_cross_validation(spark, awkward_dir, tmp_path):
     assert [row.penalty_exponent for row in found if row.chosen] == [best]
     saved = LogisticModel.load(spark, str(tmp_path / "tuned_model"))
     refitted = descend(inputs, labels, 10.0**best)(inputs)
-    np.testing.assert_allclose(1 / (1 + np.exp(-saved.log_odds(inputs))), refitted, rtol=1e-8)
+    np.testing.assert_allclose(saved.log_odds(inputs), refitted, rtol=0, atol=1e-8)
 
 
 def test_the_full_model_beats_the_outside_scores_on_held_out_rows(spark, large_dir, tmp_path):
-    scored = by_applicant(default_models.default_model_all_features(spark, large_dir, str(tmp_path)))
-    rows = applicants(large_dir).join(scored, validate="one_to_one")
+    scored = default_models.default_model_all_features(spark, large_dir, str(tmp_path))
+    rows = applicants(large_dir).join(by_applicant(scored), validate="one_to_one")
     assert rows.default_probability.between(0, 1).all()
     splits = np.select([rows.target.isna(), rows.index % 5 == 0], ["test", "holdout"], "fit")
     assert list(rows.split) == list(splits)
@@ -132,8 +133,9 @@ def test_cross_validation_never_sees_its_own_fold(spark, tmp_path):
     )
     stored = pd.read_parquet(tmp_path / "family_auc").set_index(["feature_set", "fold"]).auc
     for (feature_set, fold), part in predictions.groupby(["feature_set", "fold"]):
-        assert stored[feature_set, fold] == pytest.approx(auc(part.default_probability, part.target))
-        assert stored[feature_set, fold] < 0.01
+        accuracy = auc(part.default_probability, part.target)
+        assert stored[feature_set, fold] == pytest.approx(accuracy)
+        assert accuracy < 0.01
 
 
 def test_outside_scores_lead_the_importance_ranking(spark, large_dir):
@@ -189,7 +191,8 @@ def test_degenerate_labels_still_give_a_model(spark, labels):
 def test_learned_cohorts_are_tight_and_reusable(spark, medium_dir, tmp_path):
     found = learned_cohorts(spark, medium_dir, str(tmp_path))
     assigned = by_applicant(found)
-    features = applicants(medium_dir)[["days_birth", "cnt_fam_members", "amt_credit", "ext_source_2"]]
+    columns = ["days_birth", "cnt_fam_members", "amt_credit", "ext_source_2"]
+    features = applicants(medium_dir)[columns]
     points, cohorts = standardise(features, features), assigned.cohort_id.to_numpy()
     assert set(cohorts) == set(range(8))
     centres = np.array([points[cohorts == cohort].mean(axis=0) for cohort in range(8)])

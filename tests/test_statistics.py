@@ -61,7 +61,8 @@ def test_quantiles_of_a_group_that_spans_partitions(spark, at_scale):
 
 
 def test_infinite_values_give_no_nan(spark):
-    rows = local_table(spark, [(1, inf), (1, -inf), (2, inf), (2, inf), (2, 1)], "key int, x double")
+    values = [(1, inf), (1, -inf), (2, inf), (2, inf), (2, 1)]
+    rows = local_table(spark, values, "key int, x double")
     found = rows_by(entity_stats(rows, "key", {"x": ["mean", "std", "median"]}), "key")
     assert list(found[1].values()) == [1, None, None, None]
     assert list(found[2].values()) == [2, inf, None, inf]
@@ -81,7 +82,8 @@ def test_recipes_may_share_keys_and_use_any_statistic(spark):
         Recipe(["k"], [("x", "count")], label="again"),
         Recipe(["n", "k"], [("n", "mean")]),
     ]
-    assert sorted((tuple(row)[2:] for row in cohort_features(table, recipes).collect()), key=str) == [
+    features = [row[2:] for row in cohort_features(table, recipes).collect()]
+    assert sorted(features, key=str) == [
         (1, 2, 12, 2, 3, 1),
         (2, 2, 12, 2, 3, 1),
         (5, None, None, None, None, None),
@@ -147,4 +149,5 @@ def test_clipping_removes_one_layer_of_outliers_per_pass(spark, max_passes, kept
         "edge": 19,
         "single": 1,
     }
-    assert found["layered"]["clipped_mean"] == pytest.approx(np.mean([x for _, x in layered[:kept]]))
+    remaining = [value for _, value in layered[:kept]]
+    assert found["layered"]["clipped_mean"] == pytest.approx(np.mean(remaining))

@@ -52,7 +52,8 @@ STREAMS = [
 
 
 def each(cases):
-    return pytest.mark.parametrize("job, feed, sql", cases, ids=[case[0].__name__ for case in cases])
+    names = [job.__name__ for job, *_ in cases]
+    return pytest.mark.parametrize("job, feed, sql", cases, ids=names)
 
 
 class Delivery:

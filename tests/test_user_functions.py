@@ -24,14 +24,15 @@ def test_a_value_function_that_returns_nan_gives_null(spark):
 
 
 def test_a_group_function_agrees_with_the_built_in_statistics(spark, at_scale):
-    rows = spark.range(50000).selectExpr("nullif(if(id % 2 = 0, 0, id % 41), 3) AS key", "id % 7 AS x")
+    rows = spark.range(50000).selectExpr("nullif(id % 2 * (id % 41), 3) AS key", "id % 7 AS x")
 
     def summary(group, scale):
         table = pd.DataFrame(group)
         assert len(table) <= 7
         return {"x_sum": (table.x * table[COPIES]).sum() * scale, "x_max": table.x.max()}
 
-    expected = entity_stats(rows, "key", {"x": ["sum", "max"]}).withColumn("x_sum", F.expr("x_sum * 3"))
+    built_in = entity_stats(rows, "key", {"x": ["sum", "max"]})
+    expected = built_in.withColumn("x_sum", F.col("x_sum") * 3)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         actual = apply_per_group(rows, ["key"], summary, "x_sum bigint, x_max bigint", {"scale": 3})
         assert_same_rows(actual.toArrow(), expected.toArrow())

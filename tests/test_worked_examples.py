@@ -139,8 +139,9 @@ def test_history_features(spark, history_dir):
 
 def test_a_loan_without_reports_is_a_gap_in_the_whole_history(spark, history_dir):
     found = rows_by(all_history_stats(spark, history_dir), "sk_id_curr")
-    assert statistics_of(found[1], "all_installment") == [11, 1.375, 5, 1.846812, None, None, 2, 2 / 9]
-    assert statistics_of(found[3], "all_installment") == [0, None, None, None, None, None, 0, 0]
+    partly, never = (statistics_of(found[applicant], "all_installment") for applicant in (1, 3))
+    assert partly == [11, 1.375, 5, 1.846812, None, None, 2, 2 / 9]
+    assert never == [0, None, None, None, None, None, 0, 0]
 
 
 def test_order_statistics(spark, history_dir):
