@@ -19,6 +19,7 @@ from riskloom.plans import (
     peers,
     quality,
     screening,
+    training_table,
     updates,
 )
 from riskloom.streaming import application_feed, balance_feed, report_feed
@@ -29,7 +30,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         applications.application_features,
         applications.application_row_features,
         applications.cohort_statistics_table,
+        applications.submission_features,
         history_features.history_features,
+        training_table.training_table,
         history_features.all_history_stats,
         history_features.lookback_order_stats,
         history_features.multi_period_lookback_stats,
@@ -51,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         peers.cohort_top_deviators,
         peers.cohort_percentile_rank,
         peers.cohort_delinquency_deviation,
+        peers.cohort_default_rate_encoding,
         cohort_fits.cohort_annuity_regression,
         cohort_fits.cohort_clipped_means,
         cohort_fits.cohort_additive_effects,

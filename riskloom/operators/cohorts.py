@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present, quoted
-from riskloom.operators.joins import Lookup
-from riskloom.operators.statistics import QUANTILE_STATISTICS, Measure, quantile_statistics
+from riskloom.operators.joins import Lookup, null_safe_left_join
+from riskloom.operators.statistics import (
+    QUANTILE_STATISTICS,
+    Measure,
+    quantile_statistics,
+    require_statistics,
+)
 from riskloom.operators.tables import nan_to_null, require_columns
 
 GROUPED_BY = "grouped_by"
@@ -18,6 +23,9 @@ MEMBERS = "members"
 # The statistics that are on the scale of a single value, so that a row can be compared with them.
 COMPARABLE_STATISTICS = ("mean", "median", "max", "min")
 
+# A column and the name of a statistic.
+Spec = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -28,95 +36,33 @@ class Recipe:
     """
 
     keys: Sequence[str]
-    specs: Sequence[tuple[str, str]]
+    specs: Sequence[Spec]
     label: str | None = None
 
     def __post_init__(self):
         if not self.keys or not self.specs:
             raise ValueError("a recipe needs at least one key and one statistic")
-        self.measures()
+        require_statistics(statistic for _, statistic in self.specs)
 
-    def features(self) -> dict[str, tuple[str, str]]:
+    def features(self) -> dict[str, Spec]:
         """The column and statistic behind each feature name, in the recipe's order."""
         label = "_".join(self.keys) if self.label is None else self.label
         prefix = f"{label}_" if label else ""
         return {f"{prefix}{stat}_{column}": (column, stat) for column, stat in self.specs}
 
-    def measures(self) -> list[Measure]:
-        """One measure per feature."""
-        return [Measure(column, {name: stat}) for name, (column, stat) in self.features().items()]
-
     def columns(self) -> list[str]:
         """Every input column that the recipe reads."""
         return list(dict.fromkeys([*self.keys, *(column for column, _ in self.specs)]))
 
-    def needs_quantiles(self) -> bool:
-        """Whether a statistic needs the cohort's values in order."""
-        return any(stat in QUANTILE_STATISTICS for _, stat in self.specs)
-
 
-def aggregate_key_sets(
-    df: DataFrame, key_sets: Sequence[Sequence[str]], aggregates: Sequence[Column]
+def cohort_features(
+    df: DataFrame, recipes: Sequence[Recipe], statistics: DataFrame | None = None
 ) -> DataFrame:
-    """Aggregate the cohorts of several key sets in one scan and one shuffle.
-
-    ``GROUPED_BY`` holds the sorted names of a row's key set, and its other keys are null.
-    """
-    distinct_sets = sorted({tuple(sorted(keys)) for keys in key_sets})
-    all_keys = sorted({key for keys in key_sets for key in keys})
-    used = F.array_compact(F.array(*(F.when(F.grouping(key) == 0, key) for key in all_keys)))
-    filled = sum((F.col(key).isNotNull().cast("int") for key in all_keys), F.lit(0))
-    return (
-        df.groupingSets([list(keys) for keys in distinct_sets], *all_keys)
-        .agg(used.alias(GROUPED_BY), *aggregates)
-        .where(F.size(GROUPED_BY) == filled)
-    )
-
-
-def grouped_by(keys: Sequence[str]) -> Column:
-    """True on the rows of ``aggregate_key_sets`` that belong to this key set."""
-    return F.col(GROUPED_BY) == F.lit(sorted(keys)).cast("array<string>")
-
-
-def group_aggregate(df: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per cohort: its keys, its number of ``MEMBERS`` and the recipe's statistics."""
-    rows = _recipe_inputs(df, [recipe]).where(all_present(recipe.keys))
-    aggregates = [aggregate for measure in recipe.measures() for aggregate in measure.aggregates()]
-    cohorts = rows.groupBy(*recipe.keys).agg(F.count("*").alias(MEMBERS), *aggregates)
-    if recipe.needs_quantiles():
-        quantiles = quantile_statistics(rows, recipe.keys, recipe.measures())
-        cohorts = cohorts.join(quantiles, list(recipe.keys), "left")
-    statistics = (_statistic_as(name, name) for name in recipe.features())
-    return cohorts.selectExpr(*map(quoted, recipe.keys), MEMBERS, *statistics)
-
-
-def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
-    """The statistics of all recipes in long form: one row per cohort and ``feature_name``."""
-    if any(recipe.needs_quantiles() for recipe in recipes):
-        raise ValueError("use group_aggregate for medians and interquartile ranges")
-    cells = [
-        F.struct(
-            grouped_by(recipe.keys).alias("_applies"),
-            F.lit(name).alias("feature_name"),
-            F.expr(_statistic_as(_shared_name(*spec), "stat_value")),
-        )
-        for recipe in recipes
-        for name, spec in recipe.features().items()
-    ]
-    keys = dict.fromkeys(key for recipe in recipes for key in recipe.keys)
-    return (
-        _shared_aggregates(_recipe_inputs(df, recipes), recipes)
-        .select(*keys, MEMBERS, F.inline(F.array(*cells)))
-        .where("_applies")
-        .drop("_applies")
-    )
-
-
-def cohort_features(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """Append every recipe's statistics, as doubles, to the rows of their cohort.
 
-    All recipes share one aggregation. While its result is small enough to broadcast, ``df``
-    itself is never shuffled.
+    They describe ``df`` itself, or come from ``statistics``, an earlier ``cohort_statistics``.
+    All recipes share one aggregation, and while its result is small enough to broadcast, ``df``
+    is never shuffled.
     """
     inputs = _recipe_inputs(df, recipes)
     names = [*df.columns, *(name for recipe in recipes for name in recipe.features())]
@@ -124,13 +70,11 @@ def cohort_features(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     if repeated:
         raise ValueError(f"repeated feature name {', '.join(repeated)}")
 
-    shared = Lookup.of(_shared_aggregates(inputs, recipes))
+    table = _cohort_table(inputs, recipes) if statistics is None else _widen(statistics, recipes)
+    cohorts = Lookup.of(table)
     for recipe in recipes:
-        own = shared.part(partial(_recipe_part, recipe))
+        own = cohorts.part(partial(_recipe_part, recipe))
         df = own.attach(df, recipe.keys, key_rows=inputs)
-        if recipe.needs_quantiles():
-            quantiles = Lookup.of(quantile_statistics(inputs, recipe.keys, recipe.measures()))
-            df = quantiles.attach(df, recipe.keys, key_rows=inputs)
     return df.selectExpr(*map(quoted, names))
 
 
@@ -146,32 +90,135 @@ def cohort_deviations(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     return df.selectExpr("*", *deviations)
 
 
+def group_aggregate(df: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per cohort: its keys, its number of ``MEMBERS`` and the recipe's statistics."""
+    return _recipe_part(recipe, _cohort_table(_recipe_inputs(df, [recipe]), [recipe]), MEMBERS)
+
+
+def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """All recipes' statistics in long form: a ``stat_value`` per cohort and ``feature_name``.
+
+    The keys that a feature does not group by are null.
+    """
+    table = _cohort_table(_recipe_inputs(df, recipes), recipes)
+    features = [(recipe, *feature) for recipe in recipes for feature in recipe.features().items()]
+    key_sets = F.lit([_key_set_name(recipe.keys) for recipe, _, _ in features])
+    names = F.lit([name for _, name, _ in features])
+    values = F.expr(f"array({', '.join(_statistic(spec) for _, _, spec in features)})")
+    return (
+        table.select("*", F.posexplode(values).alias("_feature", "stat_value"))
+        .where(F.get(key_sets, "_feature") == F.col(GROUPED_BY))
+        .withColumn("feature_name", F.get(names, "_feature"))
+        .select("feature_name", *_all_keys(recipes), MEMBERS, "stat_value")
+    )
+
+
+def aggregate_key_sets(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate the cohorts of several key sets in one scan and one shuffle.
+
+    A null key in the result always means "not grouped by"; ``grouped_by`` picks out a key set.
+    """
+    distinct_sets = sorted({tuple(sorted(keys)) for keys in key_sets})
+    all_keys = sorted({key for keys in key_sets for key in keys})
+    used = F.concat_ws("+", *(F.when(F.grouping(key) == 0, key) for key in all_keys))
+    return (
+        df.groupingSets([list(keys) for keys in distinct_sets], *all_keys)
+        .agg(used.alias(GROUPED_BY), *aggregates)
+        .where(F.col(GROUPED_BY) == present_keys(all_keys))
+    )
+
+
+def grouped_by(keys: Sequence[str]) -> Column:
+    """True on the rows of ``aggregate_key_sets`` that belong to this key set."""
+    return F.col(GROUPED_BY) == _key_set_name(keys)
+
+
+def present_keys(keys: Sequence[str]) -> Column:
+    """The names of those of ``keys`` that are not null, joined by ``+``."""
+    return F.concat_ws("+", *(F.when(F.isnotnull(key), key) for key in keys))
+
+
 def _recipe_inputs(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     columns = list(dict.fromkeys(name for recipe in recipes for name in recipe.columns()))
     require_columns(df, columns)
     return nan_to_null(df.select(*columns))
 
 
-def _shared_aggregates(inputs: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
-    specs = dict.fromkeys(tuple(spec) for recipe in recipes for spec in recipe.specs)
-    measures = [Measure(column, {_shared_name(column, stat): stat}) for column, stat in specs]
-    aggregates = [aggregate for measure in measures for aggregate in measure.aggregates()]
+def _cohort_table(inputs: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """A row per cohort of any recipe, with a column for each distinct spec."""
+    aggregates = [column for spec in _all_specs(recipes) for column in _measure(spec).aggregates()]
     key_sets = [recipe.keys for recipe in recipes]
-    return aggregate_key_sets(inputs, key_sets, [F.count("*").alias(MEMBERS), *aggregates])
+    table = aggregate_key_sets(inputs, key_sets, [F.count("*").alias(MEMBERS), *aggregates])
+    if not any(statistic in QUANTILE_STATISTICS for _, statistic in _all_specs(recipes)):
+        return table
+    quantiles = _cohort_quantiles(inputs, recipes)
+    return null_safe_left_join(table, quantiles, [GROUPED_BY, *_all_keys(recipes)])
+
+
+def _cohort_quantiles(inputs: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """The medians and interquartile ranges of ``_cohort_table``, all ranked in one pass."""
+    keys, measures, cohorts = _all_keys(recipes), [], {}
+    for spec in _all_specs(recipes):
+        if spec[1] in QUANTILE_STATISTICS:
+            key_sets = (recipe.keys for recipe in recipes if spec in recipe.features().values())
+            users = {_key_set_name(used): used for used in key_sets}
+            measures.append(_measure(spec, F.col(f"_cohort.{GROUPED_BY}").isin(*users)))
+            cohorts |= users
+    memberships = (
+        F.when(
+            all_present(used),
+            F.struct(
+                F.lit(name).alias(GROUPED_BY),
+                *(F.when(F.lit(key in used), F.col(key)).alias(key) for key in keys),
+            ),
+        )
+        for name, used in cohorts.items()
+    )
+    members = inputs.withColumn("_cohort", F.explode(F.array(*memberships)))
+    quantiles = quantile_statistics(members.where(F.isnotnull("_cohort")), ["_cohort"], measures)
+    return quantiles.select("_cohort.*", "*").drop("_cohort")
+
+
+def _widen(statistics: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """Turn ``cohort_statistics`` back into a ``_cohort_table``."""
+    features = {name: spec for recipe in recipes for name, spec in recipe.features().items()}
+    columns = []
+    for spec in _all_specs(recipes):
+        named = F.col("feature_name").isin([name for name in features if features[name] == spec])
+        columns.append(F.max(F.when(named, F.col("stat_value"))).alias(_column_name(spec)))
+    keys = _all_keys(recipes)
+    return statistics.groupBy(*keys).agg(present_keys(keys).alias(GROUPED_BY), *columns)
+
+
+def _recipe_part(recipe: Recipe, table: DataFrame, *further: str) -> DataFrame:
+    features = recipe.features()
+    statistics = (f"{_statistic(spec)} AS {quoted(name)}" for name, spec in features.items())
+    own = table.where(grouped_by(recipe.keys))
+    return own.selectExpr(*map(quoted, recipe.keys), *further, *statistics)
+
+
+def _all_keys(recipes: Sequence[Recipe]) -> list[str]:
+    return sorted({key for recipe in recipes for key in recipe.keys})
+
+
+def _all_specs(recipes: Sequence[Recipe]) -> list[Spec]:
+    return list(dict.fromkeys(spec for recipe in recipes for spec in recipe.features().values()))
+
+
+def _key_set_name(keys: Sequence[str]) -> str:
+    return "+".join(sorted(keys))
 
 
-def _shared_name(column: str, statistic: str) -> str:
-    return f"_{statistic}_{column}"
+def _column_name(spec: Spec) -> str:
+    return "_" + "_".join(spec)
 
 
-def _statistic_as(aggregate: str, name: str) -> str:
-    return f"nanvl(double({quoted(aggregate)}), NULL) AS {quoted(name)}"
+def _measure(spec: Spec, where: Column | None = None) -> Measure:
+    column, statistic = spec
+    return Measure(column, {_column_name(spec): statistic}, where)
 
 
-def _recipe_part(recipe: Recipe, shared: DataFrame) -> DataFrame:
-    statistics = [
-        _statistic_as(_shared_name(column, stat), name)
-        for name, (column, stat) in recipe.features().items()
-        if stat not in QUANTILE_STATISTICS
-    ]
-    return shared.where(grouped_by(recipe.keys)).selectExpr(*map(quoted, recipe.keys), *statistics)
+def _statistic(spec: Spec) -> str:
+    return f"nanvl(double({quoted(_column_name(spec))}), NULL)"

@@ -100,6 +100,12 @@ def attach_owner(history: DataFrame, accounts: DataFrame, key: str) -> DataFrame
     return salted_join(history, accounts, [key], "right")
 
 
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a null key matches a null key."""
+    left, right = (side.withColumn("_keys", F.struct(*keys)) for side in (left, right))
+    return left.join(right.drop(*keys), "_keys", "left").drop("_keys")
+
+
 def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Line up feature tables, each with one row per key, beside the keys of ``spine``."""
     for table in tables:

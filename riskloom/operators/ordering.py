@@ -55,21 +55,22 @@ def running_totals(
     """
     sliced = checkpoint(with_slices(df.where(all_present(keys)), [*keys, *order]))
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    results = {}
+    earlier, elsewhere = F.col("_earlier"), F.col("_elsewhere")
+    in_slice, in_group = {}, {}
     for name in sums:
-        earlier = F.coalesce(F.col("_earlier")[name], F.lit(0))
-        elsewhere = F.coalesce(F.col("_elsewhere")[name], F.lit(0))
-        results[f"{name}_so_far"] = F.sum(name).over(up_to_here(inside)), earlier
-        results[f"{name}_total"] = F.sum(name).over(throughout(inside)), elsewhere
-    local = {name: within for name, (within, _) in results.items()}
-    final = {name: F.col(name) + carried for name, (_, carried) in results.items()}
+        so_far, total = f"{name}_so_far", f"{name}_total"
+        in_slice[so_far] = F.sum(name).over(up_to_here(inside))
+        in_slice[total] = F.sum(name).over(throughout(inside))
+        in_group[so_far] = F.col(so_far) + F.zeroifnull(earlier[name])
+        in_group[total] = F.col(total) + F.zeroifnull(elsewhere[name])
     for name in maxima:
-        local[f"{name}_so_far"] = F.max(name).over(up_to_here(inside))
-        final[f"{name}_so_far"] = F.greatest(f"{name}_so_far", F.col("_earlier")[name])
+        so_far = f"{name}_so_far"
+        in_slice[so_far] = F.max(name).over(up_to_here(inside))
+        in_group[so_far] = F.greatest(so_far, earlier[name])
     return (
-        sliced.withColumns(local)
+        sliced.withColumns(in_slice)
         .join(F.broadcast(_carries(sliced, keys, sums, maxima)), [*keys, SLICE], "left")
-        .select(*df.columns, *(column.alias(name) for name, column in final.items()))
+        .select(*df.columns, *(column.alias(name) for name, column in in_group.items()))
     )
 
 

@@ -1,6 +1,6 @@
 """Named statistics per group, exact medians and interquartile ranges included."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,13 @@ STATISTICS = ("sum", "mean", "max", "min", "std", "count", "skew", "kurt", *QUAN
 Specs = Mapping[str, Sequence[str]]
 
 
+def require_statistics(names: Iterable[str]) -> None:
+    """Raise a ``ValueError`` that names every one that is not among ``STATISTICS``."""
+    unknown = [name for name in names if name not in STATISTICS]
+    if unknown:
+        raise ValueError(f"unknown statistic {', '.join(unknown)}; choose from {STATISTICS}")
+
+
 @dataclass(frozen=True, eq=False)
 class Measure:
     """Statistics of one column over the rows that meet ``where``, keyed by output name."""
@@ -29,9 +36,7 @@ class Measure:
     where: Column | None = None
 
     def __post_init__(self):
-        unknown = [statistic for statistic in self.outputs.values() if statistic not in STATISTICS]
-        if unknown:
-            raise ValueError(f"unknown statistic {', '.join(unknown)}; choose from {STATISTICS}")
+        require_statistics(self.outputs.values())
 
     def quantile_outputs(self) -> dict[str, str]:
         """The outputs that depend on the order of the values."""

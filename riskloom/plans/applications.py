@@ -23,6 +23,7 @@ from riskloom.operators.cohorts import (
 )
 from riskloom.operators.tables import drop_columns, sentinel_to_null, union_by_name
 from riskloom.session import output_folder
+from riskloom.sources.folders import is_committed
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.stored import replace_table
@@ -43,6 +44,8 @@ PLACEHOLDERS = {GENDER: "XNA", "days_last_phone_change": 0}
 # 1 on training rows, 0 on all others.
 TYPE = "type"
 
+_STATISTICS_TABLE = "cohort_statistics"
+
 
 def _adults() -> Column:
     return difference("cnt_fam_members", "cnt_children")
@@ -165,10 +168,15 @@ def row_features(*names: str) -> dict[str, Column]:
     return {name: ROW_FEATURES[name]() for name in names or ROW_FEATURES}
 
 
-def engineer_applications(applications: DataFrame) -> DataFrame:
-    """Clean the placeholders and append 28 row features, 41 cohort statistics and 80 deviations."""
+def engineer_applications(
+    applications: DataFrame, statistics: DataFrame | None = None
+) -> DataFrame:
+    """Clean the placeholders and append 28 row features, 41 cohort statistics and 80 deviations.
+
+    The cohorts are those of ``applications``, unless stored cohort ``statistics`` are given.
+    """
     cleaned = sentinel_to_null(applications, PLACEHOLDERS)
-    with_cohorts = cohort_features(cleaned, RECIPES)
+    with_cohorts = cohort_features(cleaned, RECIPES, statistics)
     order = [*cleaned.columns, *ROW_FEATURES, *with_cohorts.columns[len(cleaned.columns) :]]
     wide = with_cohorts.withColumns(row_features()).selectExpr(*map(quoted, order))
     return cohort_deviations(wide, RECIPES)
@@ -195,4 +203,20 @@ def cohort_statistics_table(
     statistics = cohort_statistics(read_clean_applications(spark, data_dir), RECIPES).select(
         "feature_name", *COHORT_KEYS, F.col(MEMBERS).alias("member_count"), "stat_value"
     )
-    return replace_table(statistics, f"{output_folder(spark, output_dir)}/cohort_statistics")
+    return replace_table(statistics, f"{output_folder(spark, output_dir)}/{_STATISTICS_TABLE}")
+
+
+def submission_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """All 149 features of each new submission, against the stored cohort statistics.
+
+    A model then sees the same cohort values as in training, and a row's features do not depend on
+    the batch that it came in. The statistics are stored first if ``output_dir`` has none.
+    """
+    folder = output_folder(spark, output_dir)
+    if not is_committed(spark, f"{folder}/{_STATISTICS_TABLE}"):
+        cohort_statistics_table(spark, data_dir, folder)
+    statistics = spark.read.parquet(f"{folder}/{_STATISTICS_TABLE}")
+    submissions = read_table(spark, data_dir, "application_updates").distinct()
+    return engineer_applications(submissions, statistics)

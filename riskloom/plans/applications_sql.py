@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from riskloom.operators.cohorts import Recipe
 from riskloom.plans.applications import COHORT_KEYS, RECIPES
-from riskloom.plans.inputs_sql import APPLICATIONS, quotient
+from riskloom.plans.inputs_sql import APPLICATIONS, NO_PLACEHOLDERS, SUBMISSIONS, quotient
 
 _SCORES = "[ext_source_1, ext_source_2, ext_source_3]"
 _ADULTS = "cnt_fam_members - cnt_children"
@@ -78,6 +78,12 @@ def keys_present(keys: Sequence[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 
 
+def cohorts_of(recipe: Recipe, table: str) -> str:
+    """A subquery with the keys and statistics of each of the recipe's cohorts."""
+    columns = (f"{statistic(*spec)} AS {name}" for name, spec in recipe.features().items())
+    return f"(SELECT {', '.join([*recipe.keys, *columns])} FROM {table} GROUP BY ALL)"
+
+
 APPLICATION_FEATURES = f"""
 WITH {APPLICATIONS}
 SELECT *, {deviation_columns(RECIPES)}
@@ -97,3 +103,13 @@ _COHORT_ROWS = " UNION ALL BY NAME ".join(
 COHORT_STATISTICS_TABLE = f"""
 WITH {APPLICATIONS}
 SELECT feature_name, {", ".join(COHORT_KEYS)}, member_count, stat_value FROM ({_COHORT_ROWS})"""
+
+_COHORT_JOINS = " ".join(
+    f"LEFT JOIN {cohorts_of(recipe, 'applications')} USING ({', '.join(recipe.keys)})"
+    for recipe in RECIPES
+)
+
+SUBMISSION_FEATURES = f"""
+WITH {APPLICATIONS}, {SUBMISSIONS}
+SELECT *, {deviation_columns(RECIPES)}
+FROM (SELECT *, {row_columns()} FROM (SELECT {NO_PLACEHOLDERS} FROM submissions)) {_COHORT_JOINS}"""

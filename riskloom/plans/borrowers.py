@@ -191,7 +191,7 @@ def lookback_backfill(
         .agg(*aggregates)
     )
     path = f"{output_folder(spark, output_dir)}/lookback_backfill"
-    return replace_partitions(features, path, "as_of_month")
+    return replace_partitions(features, path, "as_of_month", range(first_month, last_month + 1))
 
 
 def delinquency_known_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:

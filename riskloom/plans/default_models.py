@@ -26,13 +26,9 @@ from riskloom.models.scaling import VALUES, Scaler, feature_array
 from riskloom.models.sums import sum_over_batches
 from riskloom.operators.association import area_under_curve
 from riskloom.operators.joins import assemble_features
-from riskloom.plans.applications import (
-    ROW_FEATURES,
-    engineer_applications,
-    read_applications,
-    row_features,
-)
-from riskloom.plans.history_features import engineer_history, read_level_means
+from riskloom.plans.applications import read_applications, row_features
+from riskloom.plans.history_features import read_level_means
+from riskloom.plans.training_table import feature_families, training_table
 from riskloom.session import checkpoint, output_folder
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.inputs import local_table, read_table
@@ -190,20 +186,9 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
     """Model inputs from the numeric columns of both jobs, and the family of each feature."""
-    applications = read_applications(spark, data_dir)
-    engineered = engineer_applications(applications)
-    combined = engineer_history(
-        engineered,
-        read_table(spark, data_dir, "bureau"),
-        read_table(spark, data_dir, "bureau_balance"),
-    )
-    cohort_columns = engineered.drop(*applications.columns, *ROW_FEATURES).columns
-    families = {
-        **dict.fromkeys([*NUMERIC_COLUMNS, *ROW_FEATURES], "row"),
-        **dict.fromkeys(cohort_columns, "cohort"),
-        **dict.fromkeys(combined.columns[len(engineered.columns) :], "history"),
-    }
-    return model_inputs(combined, list(families)), families
+    table = training_table(spark, data_dir)
+    families = feature_families(table)
+    return model_inputs(table, list(families)), families
 
 
 def _labelled(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from riskloom.plans.applications import (
 )
 from riskloom.plans.history_features import read_level_means
 from riskloom.session import checkpoint
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, TARGET
 
 PEER_KEYS = (EDUCATION, OCCUPATION)
 
@@ -175,3 +175,39 @@ def cohort_delinquency_deviation(
         difference("level_mean", "cohort_mean").alias("level_diff"),
         abs_difference("level_mean", "cohort_mean").alias("level_abs_diff"),
     )
+
+
+def cohort_default_rate_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = PEER_KEYS,
+    folds: int = 5,
+    prior_weight: float = 20.0,
+) -> DataFrame:
+    """The default rate of each applicant's cohort, as a feature that does not leak their label.
+
+    A training applicant sees only the labels of the other folds, which are dealt by id, and a
+    test applicant sees all. The rate is pulled towards the overall rate of those same labels, as
+    if the cohort had ``prior_weight`` further members; without a cohort it is that overall rate.
+    """
+    everything = F.lit(folds)
+    fold = F.when(F.col(TARGET).isNull(), everything).otherwise(F.pmod(APPLICANT, everything))
+    rows = read_clean_applications(spark, data_dir).select(
+        APPLICANT, TARGET, *keys, fold.cast("int").alias("fold")
+    )
+    labelled = rows.where(F.col(TARGET).isNotNull()).withColumnRenamed("fold", "own_fold")
+    visible = checkpoint(
+        labelled.groupBy(*keys, "own_fold")
+        .agg(F.count("*").alias("peers"), F.sum(TARGET).alias("defaults"))
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), everything)))
+        .where("fold != own_fold")
+        .groupBy(*keys, "fold")
+        .agg(F.sum("peers").alias("peers"), F.sum("defaults").alias("defaults"))
+    )
+    priors = visible.groupBy("fold").agg((F.sum("defaults") / F.sum("peers")).alias("prior"))
+    peers, defaults = F.zeroifnull("peers"), F.zeroifnull("defaults")
+    rate = F.try_divide(defaults + prior_weight * F.col("prior"), peers + prior_weight)
+    with_cohorts = join_group_stats(rows, visible, [*keys, "fold"])
+    return join_group_stats(with_cohorts, priors, ["fold"]).select(
+        APPLICANT, peers.alias("labelled_peers"), rate.alias("cohort_default_rate")
+    )

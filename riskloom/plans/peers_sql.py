@@ -6,6 +6,8 @@ from riskloom.plans.peers import FALLBACK_LEVELS, MEDIAN_MIN_RECIPES, PEER_KEYS
 
 _PEERS = "PARTITION BY name_education_type, occupation_type"
 _EMPLOYER_COHORT = "PARTITION BY code_gender, organization_type"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_OTHER_FOLDS = f"ORDER BY fold {_ALL_ROWS} EXCLUDE GROUP"
 _HAS_PEERS = keys_present(PEER_KEYS)
 _STATISTIC_NAMES = ", ".join(name for recipe in MEDIAN_MIN_RECIPES for name in recipe.features())
 
@@ -20,8 +22,7 @@ compared AS (
     SELECT sk_id_curr, count(amt_credit) OVER peers AS peer_count,
            avg(amt_credit) OVER peers AS peer_mean, max(amt_credit) OVER peers AS peer_max
     FROM applications WHERE {_HAS_PEERS}
-    WINDOW peers AS (
-        {_PEERS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+    WINDOW peers AS ({_PEERS} {_ALL_ROWS} EXCLUDE CURRENT ROW))
 SELECT sk_id_curr, peer_count, peer_mean, peer_max, amt_credit - peer_mean AS peer_diff
 FROM applications LEFT JOIN compared USING (sk_id_curr)"""
 
@@ -67,3 +68,15 @@ SELECT *, level_mean - cohort_mean AS level_diff, abs(level_mean - cohort_mean)
 FROM (SELECT sk_id_curr, level_mean,
              CASE WHEN {_HAS_PEERS} THEN avg(level_mean) OVER ({_PEERS}) END AS cohort_mean
       FROM applications LEFT JOIN level_means USING (sk_id_curr))"""
+
+COHORT_DEFAULT_RATE_ENCODING = f"""
+WITH {APPLICATIONS},
+seen AS (
+    SELECT sk_id_curr, avg(target) OVER others AS prior,
+           if({_HAS_PEERS}, count(target) OVER peers, 0) AS labelled_peers,
+           if({_HAS_PEERS}, coalesce(sum(target) OVER peers, 0), 0) AS defaults
+    FROM (SELECT *, if(type = 1, (sk_id_curr % 5 + 5) % 5, 5) AS fold FROM applications)
+    WINDOW others AS ({_OTHER_FOLDS}), peers AS ({_PEERS} {_OTHER_FOLDS}))
+SELECT sk_id_curr, labelled_peers,
+       (defaults + 20 * prior) / (labelled_peers + 20) AS cohort_default_rate
+FROM seen"""

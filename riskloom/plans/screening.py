@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_finite
 from riskloom.operators.association import area_under_curve, pairwise_correlations
-from riskloom.operators.cohorts import aggregate_key_sets
+from riskloom.operators.cohorts import aggregate_key_sets, present_keys
 from riskloom.operators.joins import assemble_features
 from riskloom.operators.lookback import in_lookback, period_start
 from riskloom.operators.ordering import running_totals
@@ -47,7 +47,7 @@ def cohort_default_rate_cube(
     totals = [F.sum("applicants").alias("applicants"), F.sum("defaults").alias("defaults")]
     subsets = [subset for size in range(len(keys) + 1) for subset in combinations(keys, size)]
     overall_rate = finest.agg(*totals).select(_default_rate()).scalar()
-    used = F.concat_ws("+", *(F.when(F.col(key).isNotNull(), key) for key in keys))
+    used = present_keys(keys)
     return aggregate_key_sets(finest, subsets, totals).select(
         F.when(used == "", "all").otherwise(used).alias("grouped_by"),
         *keys,

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import quoted
 from riskloom.operators.tables import require_columns
 from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
-from riskloom.sources.folders import exists
+from riskloom.sources.folders import exists, require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -22,6 +22,7 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder with CSV part files, each with a header. Nulls become empty fields."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 

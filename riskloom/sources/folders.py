@@ -42,6 +42,13 @@ def listing(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but Spark's part files, so a mistyped path destroys nothing."""
+    foreign = [entry.name for entry in listing(spark, path) if not entry.name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"{path} is not the output of a job: it holds {foreign[0]}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _locate(spark, path)

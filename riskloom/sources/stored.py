@@ -1,6 +1,6 @@
 """Parquet tables that jobs keep between runs. Each table expects one writer at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.tables import latest_per_key, replace_by_key
-from riskloom.sources.folders import exists, is_committed, listing
+from riskloom.sources.folders import exists, is_committed, listing, require_replaceable
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the table at ``path`` and return it as read back."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return _read(df.sparkSession, df.schema, [path])
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace only the partitions that ``df`` has rows for, and return the whole table."""
-    writer = df.hint("rebalance", partition).write.partitionBy(partition)
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[int]) -> DataFrame:
+    """Make ``df`` the content of the partitions with these ``values``; return the whole table."""
+    spark = df.sparkSession
+    partitions = [f"{path}/{column}={value}" for value in values]
+    before = {partition: listing(spark, partition) for partition in partitions}
+    writer = df.hint("rebalance", column).write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return _read(df.sparkSession, df.schema, [path]).select(*df.columns)
+    # Spark leaves a partition as it was if there are no longer any rows for it.
+    for partition, files in before.items():
+        if files and files == listing(spark, partition):
+            replace_table(df.drop(column).where(F.lit(False)), partition)
+    return _read(spark, df.schema, [path]).select(*df.columns)
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

@@ -1,18 +1,15 @@
 """The final tables of the application feed's jobs in DuckDB SQL."""
 
 from riskloom.plans.applications import OCCUPATION_RECIPE
-from riskloom.plans.applications_sql import deviation_columns, row_columns, statistic
+from riskloom.plans.applications_sql import cohorts_of, deviation_columns, row_columns
 from riskloom.plans.inputs_sql import APPLICATIONS, NO_PLACEHOLDERS, SUBMISSIONS
 
-_MEANS = OCCUPATION_RECIPE.features()
-_MEAN_COLUMNS = ", ".join(f"{statistic(*spec)} AS {name}" for name, spec in _MEANS.items())
-
-SUBMISSION_FEATURES = f"""
-WITH {APPLICATIONS}, {SUBMISSIONS},
-means AS (SELECT occupation_type, {_MEAN_COLUMNS} FROM applications WHERE type = 1 GROUP BY ALL)
-SELECT update_id, sk_id_curr, {row_columns()}, {", ".join(_MEANS)},
+LIVE_APPLICATION_FEATURES = f"""
+WITH {APPLICATIONS}, {SUBMISSIONS}, train AS (SELECT * FROM applications WHERE type = 1)
+SELECT update_id, sk_id_curr, {row_columns()}, {", ".join(OCCUPATION_RECIPE.features())},
        {deviation_columns([OCCUPATION_RECIPE])}
-FROM (SELECT {NO_PLACEHOLDERS} FROM submissions) LEFT JOIN means USING (occupation_type)"""
+FROM (SELECT {NO_PLACEHOLDERS} FROM submissions)
+LEFT JOIN {cohorts_of(OCCUPATION_RECIPE, "train")} USING (occupation_type)"""
 
 LIVE_COHORT_STATISTICS = f"""
 WITH {SUBMISSIONS}

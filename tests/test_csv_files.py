@@ -65,3 +65,11 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     csv_file(tmp_path, "b,a\n2,1\n", "second.csv")
     with pytest.raises(Exception, match="CSV header does not conform"):
         scan_csv_columns(spark, str(tmp_path), ["a"]).collect()
+
+
+def test_other_files_are_never_overwritten(spark, tmp_path):
+    precious = csv_file(tmp_path, "a\n1\n")
+    for path in (precious, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="input.csv"):
+            write_csv(spark.range(1), path)
+    assert (tmp_path / "input.csv").read_text() == "a\n1\n"

@@ -9,7 +9,7 @@ from riskloom.plans.borrowers_sql import LOOKBACK_BACKFILL
 from riskloom.plans.history import history_recency_index, prepared_history_table
 from riskloom.plans.history_sql import PREPARED_HISTORY_TABLE
 from tests.awkward import HOT_APPLICANT
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_table
 
 
 def test_each_file_holds_a_history_together_and_in_order(spark, at_scale, awkward_dir, tmp_path):
@@ -39,3 +39,11 @@ def test_a_backfilled_month_is_replaced_alone(spark, awkward_dir, tmp_path):
     changed = before ^ set(tmp_path.rglob("*.parquet"))
     assert {path.parent.name for path in changed} == {"as_of_month=-3"}
     assert_matches_sql(stored, awkward_dir, LOOKBACK_BACKFILL)
+
+
+def test_a_month_that_has_lost_its_rows_is_emptied(spark, tmp_path):
+    write_table(tmp_path, "bureau", [{"sk_id_bureau": 1, "sk_id_curr": 1}])
+    for month in (-3, -1):
+        write_table(tmp_path, "bureau_balance", [{"sk_id_bureau": 1, "months_balance": month}])
+        stored = lookback_backfill(spark, str(tmp_path), str(tmp_path))
+    assert sorted(row.as_of_month for row in stored.collect()) == [-1, 0]

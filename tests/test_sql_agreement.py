@@ -23,6 +23,8 @@ from riskloom.plans import (
     quality_sql,
     screening,
     screening_sql,
+    training_table,
+    training_table_sql,
     updates,
     updates_sql,
 )
@@ -45,8 +47,10 @@ from tests.support import assert_matches_sql, session_settings
 JOBS = [
     (applications.application_features, applications_sql.APPLICATION_FEATURES),
     (history_features.history_features, history_features_sql.HISTORY_FEATURES),
+    (training_table.training_table, training_table_sql.TRAINING_TABLE),
     (applications.application_row_features, applications_sql.APPLICATION_ROW_FEATURES),
     (applications.cohort_statistics_table, applications_sql.COHORT_STATISTICS_TABLE),
+    (applications.submission_features, applications_sql.SUBMISSION_FEATURES),
     (build.feature_csv_round_trip, build_sql.FEATURE_CSV_ROUND_TRIP),
     (quality.input_integrity_report, quality_sql.INPUT_INTEGRITY_REPORT),
     (quality.application_column_profile, quality_sql.APPLICATION_COLUMN_PROFILE),
@@ -58,6 +62,7 @@ JOBS = [
     (peers.cohort_top_deviators, peers_sql.COHORT_TOP_DEVIATORS),
     (peers.cohort_percentile_rank, peers_sql.COHORT_PERCENTILE_RANK),
     (peers.cohort_delinquency_deviation, peers_sql.COHORT_DELINQUENCY_DEVIATION),
+    (peers.cohort_default_rate_encoding, peers_sql.COHORT_DEFAULT_RATE_ENCODING),
     (cohort_fits.cohort_annuity_regression, cohort_fits_sql.COHORT_ANNUITY_REGRESSION),
     (cohort_fits.cohort_clipped_means, cohort_fits_sql.COHORT_CLIPPED_MEANS),
     (history.prepared_history_table, history_sql.PREPARED_HISTORY_TABLE),
@@ -96,7 +101,7 @@ JOBS = [
     (report_feed.stream_balance_ingest, report_feed_sql.INGESTED_REPORTS),
     (report_feed.stream_daily_delinquency, report_feed_sql.DAILY_DELINQUENCY),
     (report_feed.stream_worsening_alerts, report_feed_sql.WORSENING_ALERTS),
-    (application_feed.stream_application_features, application_feed_sql.SUBMISSION_FEATURES),
+    (application_feed.stream_application_features, application_feed_sql.LIVE_APPLICATION_FEATURES),
     (application_feed.stream_cohort_statistics, application_feed_sql.LIVE_COHORT_STATISTICS),
     (balance_feed.stream_lookback_features, balance_feed_sql.LIVE_LOOKBACK_FEATURES),
 ]

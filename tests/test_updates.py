@@ -36,7 +36,7 @@ STREAMS = [
     (
         application_feed.stream_application_features,
         SUBMISSIONS,
-        application_feed_sql.SUBMISSION_FEATURES,
+        application_feed_sql.LIVE_APPLICATION_FEATURES,
     ),
     (
         application_feed.stream_cohort_statistics,
