@@ -29,6 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     settings = _job_settings(parser, options) if options.command == "run" else {}
     spark = SparkSession.getActiveSession() or build_session(options.master)
+    try:
+        _run(spark, options, settings)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        parser.exit(1, f"riskloom: {error}\n")
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, settings: dict[str, Any]) -> None:
     if options.command == "build":
         build_features(spark, options.input_dir, options.output_dir, options.resume).show()
     elif options.command == "applications":

@@ -135,20 +135,24 @@ def extend_models(
 def held_out_losses(
     examples: DataFrame, trials: Sequence[Trial], models: Sequence[LogisticModel]
 ) -> np.ndarray:
-    """Each model's total log loss on the fold that its trial held out, in one scan."""
+    """Each model's log loss on the fold that its trial held out, per row of all ``examples``.
+
+    Summed over the folds, that is the cross-validated mean loss.
+    """
 
     def losses(batch: pa.RecordBatch) -> np.ndarray:
         scaled = models[0].scaler.transform(batch[VALUES])
         labels, folds = batch[LABEL].to_numpy(), batch[FOLD].to_numpy()
         held_out = {trial.held_out for trial in trials}
         rows = {fold: (scaled[folds == fold], labels[folds == fold]) for fold in held_out}
-        totals = []
+        totals = [len(batch)]
         for trial, model in zip(trials, models, strict=True):
             inputs, outcomes = rows[trial.held_out]
             totals.append(log_loss(model.log_odds(inputs), outcomes).sum())
         return np.array(totals)
 
-    return sum_over_batches(examples.select(VALUES, LABEL, FOLD), losses, len(models))
+    sums = sum_over_batches(examples.select(VALUES, LABEL, FOLD), losses, 1 + len(models))
+    return sums[1:] / max(sums[0], 1)
 
 
 class _Fit:

@@ -1,63 +1,102 @@
 """Group means that a few absurd values cannot distort."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, as_double
+from riskloom.functions.columns import all_present, as_double, is_finite
 from riskloom.operators.joins import Lookup
+from riskloom.operators.user_functions import COPIES, Group, apply_per_tallied_group
 from riskloom.session import checkpoint
 
+_CLIPPED_SCHEMA = "kept_count bigint, clipped_mean double, kept_max double"
+
 
 def clipped_means(
-    df: DataFrame, keys: Sequence[str], column: str, sigmas: float = 3.0, max_passes: int = 30
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    sigmas: float = 3.0,
+    max_passes: int = 30,
+    task_limit: int = 50_000,
 ) -> DataFrame:
-    """Each group's mean before and after repeatedly removing its outliers.
+    """Each group's mean of its finite values, before and after repeatedly removing outliers.
 
     A pass removes the remaining values that lie over ``sigmas`` sample standard deviations from
-    their mean. What remains is always a range, so a group's state is a single row, and a pass is
-    one aggregation over the value counts of the groups that still have an outlier.
+    their mean. A group with at most ``task_limit`` distinct values takes all its passes inside
+    one task; for the larger ones, each pass is a Spark aggregation.
     """
-    values = df.select(*keys, as_double(column).alias("value")).where(all_present([*keys, "value"]))
-    counts = checkpoint(values.groupBy(*keys, "value").count())
-    value, count = F.col("value"), F.col("count")
+    value, copies = F.col("value"), F.col(COPIES)
+    tallies = checkpoint(
+        df.select(*keys, as_double(column).alias("value"))
+        .where(all_present(keys) & is_finite(value))
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias(COPIES))
+    )
+    groups = Lookup.of(
+        tallies.groupBy(*keys).agg(
+            F.sum(copies).alias("value_count"),
+            (F.sum(value * copies) / F.sum(copies)).alias("raw_mean"),
+            F.percentile_approx(value, 0.5, 100).alias("pivot"),
+            (F.count("*") > task_limit).alias("large"),
+        )
+    )
+    small = groups.part(lambda table: table.where("NOT large").select(*keys))
+    large = groups.part(lambda table: table.where("large").select(*keys, "pivot"))
+
+    rule = {"sigmas": sigmas, "max_passes": max_passes}
+    clipped = apply_per_tallied_group(
+        small.attach(tallies, keys, "inner"), keys, _clip_in_task, _CLIPPED_SCHEMA, rule
+    )
+    if not large.table.isEmpty():
+        clipped = clipped.unionByName(_clip_in_passes(tallies, large, keys, **rule))
+    return groups.table.drop("pivot", "large").join(clipped, list(keys))
+
+
+def _clip_in_task(group: Group, sigmas: float, max_passes: int) -> dict[str, Any]:
+    values, copies = group["value"], group[COPIES]
+    for _ in range(max_passes):
+        squares = (values - values @ copies / copies.sum()) ** 2
+        kept = squares * (copies.sum() - 1) <= sigmas**2 * (squares @ copies)
+        if kept.all():
+            break
+        values, copies = values[kept], copies[kept]
+    count = copies.sum()
+    return {"kept_count": count, "clipped_mean": values @ copies / count, "kept_max": values.max()}
+
+
+def _clip_in_passes(
+    tallies: DataFrame, groups: Lookup, keys: Sequence[str], sigmas: float, max_passes: int
+) -> DataFrame:
+    """What remains of a group is always a range, so its state between passes is a single row."""
+    value, copies = F.col("value"), F.col(COPIES)
+    # Sums are taken around the median, so that they stay precise once the outliers are gone.
+    offset, count = value - F.col("pivot"), F.sum(copies)
+    shift = F.sum(offset * copies) / count
+
+    def describe(remaining: DataFrame) -> DataFrame:
+        return remaining.groupBy(*keys, "pivot").agg(
+            count.alias("kept_count"),
+            (F.col("pivot") + shift).alias("clipped_mean"),
+            (F.sum(offset * offset * copies) - count * shift * shift).alias("squares"),
+            F.min(value).alias("kept_min"),
+            F.max(value).alias("kept_max"),
+        )
 
     def is_outlier(candidate: Column) -> Column:
         gap = candidate - F.col("clipped_mean")
         return gap * gap * (F.col("kept_count") - 1) > sigmas**2 * F.col("squares")
 
-    # Sums are taken around the median, so that they stay precise once the outliers are gone.
-    totals = counts.groupBy(*keys).agg(
-        F.sum(count).alias("value_count"),
-        (F.sum(value * count) / F.sum(count)).alias("raw_mean"),
-        F.percentile_approx(value, 0.5, 100).alias("pivot"),
-    )
-    kept, offset = F.sum(count), value - F.col("pivot")
-    shift = F.sum(offset * count) / kept
-    description = [
-        kept.alias("kept_count"),
-        (F.col("pivot") + shift).alias("clipped_mean"),
-        (F.sum(offset * offset * count) - kept * shift * shift).alias("squares"),
-        F.min(value).alias("kept_min"),
-        F.max(value).alias("kept_max"),
-    ]
     low, high = F.col("kept_min"), F.col("kept_max")
     unsettled = (low < high) & (is_outlier(low) | is_outlier(high))
-
-    remaining = Lookup.of(totals).attach(counts, keys, "inner")
-    state = Lookup.of(remaining.groupBy(*totals.columns).agg(*description))
+    state = Lookup.of(describe(groups.attach(tallies, keys, "inner")))
     for _ in range(max_passes):
-        if state.table.where(unsettled).isEmpty():
+        active = state.part(lambda table: table.where(unsettled))
+        if active.table.isEmpty():
             break
-        remaining = (
-            state.part(lambda table: table.where(unsettled))
-            .attach(counts, keys, "inner")
-            .where(value.between(low, high) & ~is_outlier(value))
-        )
-        narrowed = remaining.groupBy(*totals.columns).agg(*description)
-        settled = state.table.where(~unsettled)
-        state = Lookup(checkpoint(narrowed.unionByName(settled)), state.fits_broadcast)
-    return state.table.select(
-        *keys, "value_count", "raw_mean", "kept_count", "clipped_mean", "kept_max"
-    )
+        remaining = active.attach(tallies, keys, "inner").where(value.between(low, high))
+        narrowed = describe(remaining.where(~is_outlier(value)))
+        state = Lookup.of(narrowed.unionByName(state.table.where(~unsettled)))
+    return state.table.drop("pivot", "squares", "kept_min")

@@ -58,6 +58,11 @@ def join_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> Da
     return Lookup.of(stats).attach(df, keys).select(*df.columns, *added)
 
 
+def rows_matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``wanted``. For few keys, that is just a scan."""
+    return Lookup.of(wanted.select(*keys).distinct()).attach(table, keys, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -65,13 +70,13 @@ def salted_join(
     how: str = "inner",
     key_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or right equi-join that spreads the hot keys of ``rows`` over many tasks.
+    """Any equi-join but a full one, spreading the hot keys of ``rows`` over many tasks.
 
     Only the partners of hot keys are copied. Those keys are found by probing ``rows``, or
     ``key_rows`` if that is a cheaper table with the same keys. The probe affects only the balance:
     every row is joined.
     """
-    if how not in ("inner", "left", "right"):
+    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -74,9 +74,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = [name for name in df.columns if name not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*df.columns)
-
-
-def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, plus the ``rows`` whose key has no change."""
-    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(changes).select(*rows.columns)

@@ -51,6 +51,18 @@ def apply_per_group(
     while its task sees no more rows than the columns have combinations. Pass only the columns
     that ``func`` reads, and bin continuous ones. Rows with a null key form no group.
     """
+    tallies = df.where(all_present(keys)).groupBy(*df.columns).agg(F.count("*").alias(COPIES))
+    return apply_per_tallied_group(tallies, keys, func, schema, parameters)
+
+
+def apply_per_tallied_group(
+    tallies: DataFrame,
+    keys: Sequence[str],
+    func: Callable[..., Mapping[str, Any]],
+    schema: StructType | str,
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """``apply_per_group`` for rows that are distinct already and have their ``COPIES``."""
     feature_fields = _data_type(schema)
     feature_type = to_arrow_type(feature_fields)
     arguments = dict(parameters or {})
@@ -67,15 +79,9 @@ def apply_per_group(
             features = pa.array(results, feature_type, from_pandas=True)
             yield batch.drop_columns("_rows").append_column("_features", features)
 
-    columns = [name for name in df.columns if name not in keys]
-    grouped = (
-        df.where(all_present(keys))
-        .groupBy(*keys, *columns)
-        .agg(F.count("*").alias(COPIES))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*columns, COPIES)).alias("_rows"))
-    )
-    output = StructType([df.schema[key] for key in keys]).add("_features", feature_fields)
+    columns = [name for name in tallies.columns if name not in keys]
+    grouped = tallies.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("_rows"))
+    output = StructType([tallies.schema[key] for key in keys]).add("_features", feature_fields)
     return grouped.mapInArrow(apply, output).select(*keys, "_features.*")
 
 

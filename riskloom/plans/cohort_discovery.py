@@ -72,17 +72,16 @@ def cohort_recipe_search(
     names = [*NUMERIC_COLUMNS, *(name for added in candidates.values() for name in added)]
     train = model_inputs(wide.where(F.col(TARGET).isNotNull()), names, _SEARCH_FOLDS)
     scaler = Scaler.fit(train, names, WIDE_LIMIT)
-    rows = max(train.count(), 1)
 
     kept = list(NUMERIC_COLUMNS)
     trials = _cross_validation([kept])
     models = fit_models(train, scaler, trials, WIDE_TOLERANCE)
-    steps = [(0, None, None, None, held_out_losses(train, trials, models).sum() / rows, None)]
+    steps = [(0, None, None, None, held_out_losses(train, trials, models).sum(), None)]
     while candidates and len(steps) <= max_recipes:
         trials = _cross_validation([kept + added for added in [*candidates.values(), []]])
         extended = extend_models(train, trials, dict(enumerate(models)))
         fold_losses = held_out_losses(train, trials, extended).reshape(-1, _SEARCH_FOLDS)
-        *losses, loss_without = fold_losses.sum(axis=1) / rows
+        *losses, loss_without = fold_losses.sum(axis=1)
         best = losses.index(min(losses))
         if loss_without - losses[best] < min_gain:
             break

@@ -114,7 +114,7 @@ def default_model_tuning(
     scaler = Scaler.fit(train, NUMERIC_COLUMNS)
     trials = [Trial(NUMERIC_COLUMNS, 10.0**e, fold) for e in exponents for fold in range(FOLDS)]
     models = fit_models(train, scaler, trials)
-    losses = held_out_losses(train, trials, models).reshape(-1, FOLDS).sum(axis=1) / train.count()
+    losses = held_out_losses(train, trials, models).reshape(-1, FOLDS).sum(axis=1)
 
     best = int(losses.argmin())
     refit = Trial(NUMERIC_COLUMNS, 10.0 ** exponents[best])

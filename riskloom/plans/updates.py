@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.cohorts import MEMBERS, Recipe, group_aggregate
-from riskloom.operators.joins import Lookup, salted_join
+from riskloom.operators.joins import Lookup, rows_matching
 from riskloom.operators.lookback import lookback_stats
-from riskloom.operators.tables import distinct_keys, replace_by_key, sentinel_to_null
+from riskloom.operators.tables import distinct_keys, sentinel_to_null
 from riskloom.plans.applications import (
     EDUCATION,
     GENDER,
@@ -55,6 +55,9 @@ REFRESHED_RECIPE = Recipe(
     label="",
 )
 
+_LOAN_MONTH = (LOAN, MONTH)
+_REPORT_SCHEMA = fields_of("balance_updates", *_LOAN_MONTH, STATUS, *REPORT_ORDER)
+
 
 @dataclass(frozen=True)
 class CohortStore:
@@ -83,9 +86,9 @@ class CohortStore:
         """
         keys, before = list(self.recipe.keys), self.members.read()
         changes = checkpoint(self.members.newer(updates.select(*before.columns), UPDATE_ORDER))
-        replaced = before.join(changes, APPLICANT, "left_semi")
+        replaced = rows_matching(before, changes, [APPLICANT])
         touched = Lookup.of(distinct_keys(replaced.unionByName(changes), *keys))
-        after = replace_by_key(before, changes, [APPLICANT])
+        after = self.members.overlay(before, changes)
         recomputed = group_aggregate(touched.attach(after, keys, "inner"), self.recipe)
         untouched = self.statistics.read().join(touched.table, keys, "left_anti")
         # The members go last: until they are stored, a restart finds the same changes again.
@@ -102,7 +105,7 @@ def balance_updates_upsert(
     """
     folder = output_folder(spark, output_dir)
     reports = read_table(spark, data_dir, "balance_updates")
-    table = _report_table(spark, f"{folder}/balances")
+    table = KeyedTable(spark, f"{folder}/balances", _REPORT_SCHEMA, _LOAN_MONTH, repeats_keys=True)
     if not table.exists():
         table.replace(read_balances(spark, data_dir))
     append_new(invalid_reports(reports).distinct(), f"{folder}/invalid_reports", ["report_id"])
@@ -126,7 +129,7 @@ def application_updates_upsert(
     table = KeyedTable(spark, path, schema, [APPLICANT])
     if not table.exists():
         table.replace(applications)
-    labels = table.read().select(APPLICANT, TYPE, TARGET)
+    labels = rows_matching(table.read().select(APPLICANT, TYPE, TARGET), updates, [APPLICANT])
     changes = table.newer(updates, UPDATE_ORDER).join(labels, APPLICANT, "left")
     table.upsert(changes.fillna({TYPE: 0}))
     return table.read().drop("submitted_at")
@@ -148,11 +151,11 @@ def history_features_refresh(
         features.replace(initial)
 
     reports = valid_reports(read_table(spark, data_dir, "balance_updates"))
-    in_force = _report_table(spark, f"{folder}/reports_in_force")
+    in_force = KeyedTable(spark, f"{folder}/reports_in_force", _REPORT_SCHEMA, _LOAN_MONTH)
     in_force.upsert(in_force.newer(reports, REPORT_ORDER))
 
-    concerned = distinct_keys(loans.join(distinct_keys(reports, LOAN), LOAN), APPLICANT)
-    their_loans = checkpoint(salted_join(loans, concerned, [APPLICANT]))
+    reported_loans = loans.join(distinct_keys(reports, LOAN), LOAN)
+    their_loans = checkpoint(rows_matching(loans, reported_loans, [APPLICANT]))
     corrected = _corrected_balances(their_loans, balances, in_force.read())
     recomputed = _level_features(their_loans, corrected)
     features.upsert(recomputed.withColumn("refreshed", F.lit(True)))
@@ -184,11 +187,6 @@ def cohort_statistics_refresh(
     return both.fillna(0, [name for name in both.columns if name.startswith((MEMBERS, "sum_"))])
 
 
-def _report_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = fields_of("balance_updates", LOAN, MONTH, STATUS, *REPORT_ORDER)
-    return KeyedTable(spark, path, schema, [LOAN, MONTH])
-
-
 def _corrected_balances(loans: DataFrame, balances: DataFrame, reports: DataFrame) -> DataFrame:
     """``reports``, plus the balances of ``loans`` in the months that have no report."""
     reported = reports.groupBy(LOAN).agg(F.collect_list(MONTH).alias("reported"))

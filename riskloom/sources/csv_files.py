@@ -85,11 +85,16 @@ def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _typed(name: str, type_name: str) -> str:
-    field = value = quoted(name)
-    if type_name != "string":
-        label = re.sub(r"[^\w .-]", "?", name)
-        failure = f"raise_error(concat('column {label} needs {type_name}, not: ', {field}))"
-        value = f"coalesce(try_cast({field} AS {type_name}), {failure})"
+    field = quoted(name)
+    if type_name == "string":
+        return f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {field} END AS {field}"
+    text = field
+    if type_name.endswith("int"):
+        # pandas writes an integer column that has gaps as decimals.
+        text = f"if(endswith({field}, '.0'), left({field}, length({field}) - 2), {field})"
+    label = re.sub(r"[^\w .-]", "?", name)
+    failure = f"raise_error(concat('column {label} needs {type_name}, not: ', {field}))"
+    value = f"coalesce(try_cast({text} AS {type_name}), {failure})"
     if type_name in ("double", "float"):
         value = f"nanvl({value}, NULL)"
     return f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {value} END AS {field}"

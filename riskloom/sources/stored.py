@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.tables import latest_per_key, replace_by_key
+from riskloom.operators.joins import Lookup, rows_matching
+from riskloom.operators.tables import latest_per_key
+from riskloom.session import checkpoint
 from riskloom.sources.folders import exists, is_committed, listing, require_replaceable
 
 
@@ -64,8 +66,9 @@ class EventLog:
     def append(self, events: DataFrame) -> None:
         """Store the new ones among ``events``, which have distinct keys. Safe to repeat."""
         if listing(self.spark, self.path):
-            seen = self.read(self.days_of(events)).select(self.key)
-            events = events.join(seen, self.key, "left_anti")
+            events = checkpoint(events)
+            stored = self.read(self.days_of(events)).select(self.key)
+            events = events.join(rows_matching(stored, events, [self.key]), self.key, "left_anti")
         by_day = events.select(*self.schema.names, F.to_date(self.timestamp).alias("day"))
         by_day.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
 
@@ -83,12 +86,15 @@ class KeyedTable:
     Every write goes to a new numbered folder, holding either a snapshot or changed rows, and counts
     once Spark has committed it. Readers see the newest snapshot with the later changes applied,
     never a half-written state. Nothing is deleted here; see ``superseded``.
+
+    Set ``repeats_keys`` if a snapshot can hold a key many times.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    repeats_keys: bool = False
     max_change_sets: int = 32
 
     def exists(self) -> bool:
@@ -101,7 +107,7 @@ class KeyedTable:
         return current[-1].split("-", 2)[2] if current else None
 
     def replace(self, df: DataFrame, tag: str = "") -> None:
-        """Make ``df`` the whole table, with nulls for columns that it lacks. Keys may repeat."""
+        """Make ``df`` the whole table, with nulls for columns that it lacks."""
         self._write(df, "snapshot", tag)
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
@@ -110,7 +116,7 @@ class KeyedTable:
         if not current:
             self.replace(changes, tag)
         elif len(current) > self.max_change_sets:
-            self.replace(replace_by_key(self.read(), changes, self.keys), tag)
+            self.replace(self.overlay(self.read(), changes), tag)
         else:
             self._write(changes, "changes", tag)
 
@@ -140,7 +146,20 @@ class KeyedTable:
         if len(paths) > 2:
             numbered = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = latest_per_key(numbered, self.keys, ["_file"]).drop("_file")
-        return replace_by_key(snapshot, changes, self.keys)
+        return self.overlay(snapshot, changes)
+
+    def overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """``changes``, plus the ``rows`` whose key has no change."""
+        changed = changes.select(*self.keys)
+        if self.repeats_keys:
+            untouched = Lookup.of(changed).attach(rows, self.keys, "left_anti")
+        else:
+            untouched = rows.join(changed, list(self.keys), "left_anti")
+        return untouched.unionByName(changes).select(*self.schema.names)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that reading is a plain scan again."""
+        self.replace(self.read(), self.last_tag() or "")
 
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention job may remove."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import rows_matching
 from riskloom.operators.lookback import lookback_measures
 from riskloom.operators.statistics import summarise_tallies
 from riskloom.plans.history import ROWS, balances_by_period, tallied_history
@@ -38,7 +39,7 @@ def stream_lookback_features(
         tallies = _add_up(tallied_history(loans, batch))
         if features.exists():
             tallies = checkpoint(tallies)
-            concerned = features.read().join(tallies, APPLICANT, "left_semi")
+            concerned = rows_matching(features.read(), tallies, [APPLICANT])
             tallies = _add_up(tallies.unionByName(concerned.select(APPLICANT, F.inline("tallies"))))
         features.upsert(_summarise(tallies), tag)
 

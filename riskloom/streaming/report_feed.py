@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.status import STATUS_CODES, decode_status
+from riskloom.operators.joins import rows_matching
 from riskloom.operators.ordering import before_here
 from riskloom.operators.tables import fill_missing
 from riskloom.plans.history import invalid_reports, valid_reports, with_levels
@@ -70,11 +71,11 @@ def stream_worsening_alerts(
     alerts = KeyedTable(spark, f"{folder}/alerts", schema, [REPORT])
 
     def store(batch: DataFrame, _: int) -> None:
-        worst = _worst_levels(baseline.read().union(alerts.read().select(LOAN, "level")))
-        alerts.upsert(_new_highs(batch, worst))
+        known = baseline.read().union(alerts.read().select(LOAN, "level"))
+        alerts.upsert(_new_highs(batch, _worst_levels(rows_matching(known, batch, [LOAN]))))
 
     feed = valid_reports(pace.read(spark, data_dir, "balance_updates"))
-    pace.run(feed.select(REPORT, LOAN, "received_at", level), folder, store)
+    pace.run(feed.select(REPORT, LOAN, "received_at", level).where("level > 0"), folder, store)
     return alerts.read()
 
 
@@ -100,15 +101,12 @@ def _worst_levels(levels: DataFrame) -> DataFrame:
 
 
 def _new_highs(reports: DataFrame, worst: DataFrame) -> DataFrame:
-    """The reports above both their loan's ``worst`` level and its earlier reports.
+    """The late reports above both their loan's ``worst`` level and its earlier reports.
 
     Only a loan's first report of each level can qualify, which leaves a window five rows at most.
     """
-    firsts = (
-        reports.where("level > 0")
-        .groupBy(LOAN, "level")
-        .agg(F.min(F.struct("received_at", REPORT)).alias("arrival"))
-    )
+    arrival = F.struct("received_at", REPORT)
+    firsts = reports.groupBy(LOAN, "level").agg(F.min(arrival).alias("arrival"))
     earlier = F.max("level").over(before_here(Window.partitionBy(LOAN).orderBy("arrival")))
     previous_worst = F.greatest(earlier, "known", F.lit(0)).alias("previous_worst")
     return (

@@ -27,3 +27,9 @@ def test_an_unknown_parameter_is_refused(small_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "status_roll_rates", small_dir, "--set", "period=3"])
     assert "has no parameter period" in capsys.readouterr().err
+
+
+def test_a_missing_input_ends_the_build_with_its_name(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["build", str(tmp_path), str(tmp_path / "out")])
+    assert "bureau_balance.csv" in capsys.readouterr().err

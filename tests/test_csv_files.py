@@ -50,6 +50,14 @@ def test_columns_are_read_by_name(spark, tmp_path):
     assert scan_csv_columns(spark, path, ["C", "b"]).first().asDict() == {"c": 3, "b": 2}
 
 
+def test_integers_may_be_written_as_whole_decimals(spark, tmp_path):
+    integers = StructType.fromDDL("a int")
+    whole = scan_csv(spark, csv_file(tmp_path, "a\n-25.0\n10\n"), integers)
+    assert whole.collect() == [(-25,), (10,)]
+    with pytest.raises(Exception, match="column a needs int, not: 1.5"):
+        scan_csv(spark, csv_file(tmp_path, "a\n1.5\n"), integers).collect()
+
+
 def test_faults_name_their_culprit(spark, tmp_path):
     path = csv_file(tmp_path, "a,b\n1,84 500\n")
     with pytest.raises(FileNotFoundError, match="absent.csv"):

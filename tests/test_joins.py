@@ -21,7 +21,7 @@ def partners(spark):
     return repeated.selectExpr("nullif(id, 7) AS key", "id * 2 AS detail")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(at_scale, rows, partners, how):
     assert_same_rows(
         salted_join(rows, partners, ["key"], how).toArrow(),

@@ -139,11 +139,12 @@ def test_auc_counts_ties_half(spark, at_scale):
 
 
 @pytest.mark.parametrize("max_passes, kept", [(0, 43), (2, 41), (30, 40)])
-def test_clipping_removes_one_layer_of_outliers_per_pass(spark, max_passes, kept):
+@pytest.mark.parametrize("task_limit", [2, 100])
+def test_clipping_removes_one_layer_of_outliers_per_pass(spark, task_limit, max_passes, kept):
     layered = [("layered", value) for value in [*range(40), 1e4, 1e9, 1e15]]
     on_the_limit = [("edge", value) for value in [4, *[5] * 17, 6]]
     table = local_table(spark, [*layered, *on_the_limit, ("single", 3)], "key string, x double")
-    found = rows_by(clipped_means(table, ["key"], "x", max_passes=max_passes), "key")
+    found = rows_by(clipped_means(table, ["key"], "x", 3, max_passes, task_limit), "key")
     assert {key: row["kept_count"] for key, row in found.items()} == {
         "layered": kept,
         "edge": 19,

@@ -46,6 +46,14 @@ def test_upserts_replace_by_key_and_are_compacted(spark, table):
     assert contents(first) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
 
 
+def test_compacting_keeps_rows_and_tag(spark, table):
+    table.replace(rows(spark, (1, "a", 0), (2, "b", 0)))
+    table.upsert(rows(spark, (2, "c", 1)), tag="latest")
+    table.compact()
+    assert contents(table.read()) == [(1, "a"), (2, "c")]
+    assert (table.last_tag(), len(table.superseded())) == ("latest", 2)
+
+
 def test_only_newer_updates_count(spark, table):
     table.replace(rows(spark, (1, "a", 5), (2, "b", 5), (3, "c", 5), (4, "d", None)))
     updates = rows(
