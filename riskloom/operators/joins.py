@@ -5,8 +5,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from riskloom.functions.columns import all_present, as_column
+from riskloom.functions.columns import all_present, as_column, quoted
 from riskloom.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
@@ -16,6 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _PIECES_PER_PARTITION = 4
 # A key that could overload a task shows clearly in this share of the rows.
 _PROBED_SHARE = 0.01
+_HASH_ENTRY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,7 @@ class Lookup:
         """Checkpoint ``df`` and compare its size with the session's broadcast limit."""
         table = checkpoint(df)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        # A fixed slot per field, plus the row as JSON to cover text and nested values.
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
-        size = table.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(table, size <= int(limit))
+        return cls(table, _size_in_bytes(table) <= int(limit))
 
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Some of the rows or columns, which need not be measured again."""
@@ -118,6 +117,15 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
     return spine
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    """The table's size in memory: a hash entry per row, a slot per field, and all text."""
+    terms = [f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L"]
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            terms.append(f"zeroifnull(octet_length(string({quoted(field.name)})))")
+    return table.selectExpr(f"sum({' + '.join(terms)})").first()[0] or 0
+
+
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of one key, even identical ones in different partitions.
 

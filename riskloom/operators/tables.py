@@ -61,7 +61,9 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A row per cell of the numeric ``columns``: ``keep``, its ``POSITION`` and its ``value``."""
-    return df.select(*keep, F.posexplode(double_array(columns)).alias(POSITION, "value"))
+    packed = df.select(*keep, double_array(columns).alias("_cells"))
+    # The plain form would make Spark compute every array once more, to see whether it is empty.
+    return packed.select(*keep, F.posexplode_outer("_cells").alias(POSITION, "value"))
 
 
 def name_at_position(columns: Sequence[str]) -> Column:

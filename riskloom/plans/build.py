@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import quoted
 from riskloom.operators.tables import drop_columns, sentinel_to_null
 from riskloom.plans.applications import (
     COHORT_KEYS,
@@ -26,7 +27,15 @@ from riskloom.plans.history_features import engineer_history
 from riskloom.session import checkpoint, output_folder
 from riskloom.sources import folders
 from riskloom.sources.csv_files import scan_csv, scan_csv_columns, scan_csv_text, write_csv
-from riskloom.sources.schemas import APPLICANT, LOAN, NUMERIC_COLUMNS, SCHEMAS, TARGET, fields_of
+from riskloom.sources.schemas import (
+    APPLICANT,
+    LOAN,
+    NUMERIC_COLUMNS,
+    SCHEMAS,
+    TARGET,
+    TEXT_COLUMNS,
+    fields_of,
+)
 
 INPUT_TABLES = ("application_train", "application_test", "bureau", "bureau_balance")
 APPLICATION_OUTPUT = "application_eng"
@@ -125,18 +134,18 @@ def _scan_applications(spark: SparkSession, train_csv: str, test_csv: str) -> Da
     test = scan_csv(spark, test_csv, SCHEMAS["application_train"], required=needed)
     applications = drop_columns(stack_applications(train, test), [TARGET])
     cores = spark.sparkContext.defaultParallelism
-    if len(applications.inputFiles()) >= cores:
+    if applications.select(APPLICANT).rdd.getNumPartitions() >= cores:
         return applications
-    # Notes hold line breaks, so a file cannot be split. A few files are parsed once and spread out.
+    # Files that could not be split are parsed once, and the heavier work is spread out.
     return checkpoint(applications.repartition(cores, APPLICANT))
 
 
 def _scan_loans(
     spark: SparkSession, bureau_csv: str, balance_csv: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The loan list and the balances. Neither has free text, so their files can be split."""
+    """The loan list, and the balances, which are known to hold no free text."""
     return (
-        scan_csv_columns(spark, bureau_csv, fields_of("bureau", LOAN, APPLICANT), multiline=False),
+        scan_csv_columns(spark, bureau_csv, fields_of("bureau", LOAN, APPLICANT)),
         scan_csv_columns(spark, balance_csv, SCHEMAS["bureau_balance"], multiline=False),
     )
 
@@ -157,11 +166,12 @@ def _seal(spark: SparkSession, output: str, inputs: Sequence[str]) -> str:
 
 def _describe(spark: SparkSession, path: str) -> DataFrame:
     text = scan_csv_text(spark, path)
-    cells = F.array("*")
+    numeric = [name for name in text.columns if name not in TEXT_COLUMNS]
+    numbers = F.expr(f"array({', '.join(map(quoted, numeric))})")
     per_row = text.select(
         APPLICANT,
-        F.size(F.filter(cells, lambda cell: cell.isNull())).alias("nulls"),
-        F.size(F.filter(cells, lambda cell: cell.isin("Infinity", "-Infinity"))).alias("infinite"),
+        F.size(F.filter(F.array("*"), F.isnull)).alias("nulls"),
+        F.size(F.filter(numbers, lambda x: x.isin("Infinity", "-Infinity"))).alias("infinite"),
     )
     return per_row.agg(
         F.lit(posixpath.basename(path)).alias("output_name"),

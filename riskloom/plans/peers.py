@@ -125,7 +125,9 @@ def cohort_top_deviators(
     rows = read_clean_applications(spark, data_dir).select(APPLICANT, *keys, income)
     rows = rows.where(all_present([*keys, income]))
     means = rows.groupBy(*keys).agg(F.avg(income).alias("cohort_mean"))
-    farthest_first = Window.partitionBy(*keys).orderBy(F.abs("income_diff").desc(), APPLICANT)
+    # In whole millionths, so that rounding in the mean cannot break a tie between its two sides.
+    distance = F.rint(F.abs("income_diff") * 1e6)
+    farthest_first = Window.partitionBy(*keys).orderBy(distance.desc(), APPLICANT)
     # Spark applies the rank limit in every map task too, so a cohort is never shuffled whole.
     return (
         join_group_stats(rows, means, keys)

@@ -43,7 +43,8 @@ COHORT_TOP_DEVIATORS = f"""
 WITH {APPLICATIONS}
 SELECT code_gender, organization_type,
        row_number() OVER (
-           {_EMPLOYER_COHORT} ORDER BY abs(amt_income_total - cohort_mean) DESC, sk_id_curr
+           {_EMPLOYER_COHORT}
+           ORDER BY round(abs(amt_income_total - cohort_mean), 6) DESC, sk_id_curr
        )::INTEGER AS deviation_rank,
        sk_id_curr, amt_income_total, cohort_mean, amt_income_total - cohort_mean AS income_diff
 FROM (SELECT *, avg(amt_income_total) OVER ({_EMPLOYER_COHORT}) AS cohort_mean

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.columns import quoted
 from riskloom.plans.applications import (
     RECIPES,
     ROW_FEATURES,
@@ -11,17 +12,22 @@ from riskloom.plans.applications import (
 )
 from riskloom.plans.history_features import engineer_history
 from riskloom.sources.inputs import read_table
-from riskloom.sources.schemas import APPLICANT, APPLICATION_FIELDS, NUMERIC_COLUMNS, TARGET
+from riskloom.sources.schemas import APPLICANT, NUMERIC_COLUMNS, TARGET, TEXT_COLUMNS
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's label, null for test rows, with the 196 numeric columns of both jobs."""
-    texts = [name for name in APPLICATION_FIELDS if name not in NUMERIC_COLUMNS]
-    return engineer_history(
-        engineer_applications(read_applications(spark, data_dir)).drop(TYPE, *texts),
+    applications = read_applications(spark, data_dir).drop(TYPE)
+    # The history is joined first, so that rows are shuffled while they are still narrow.
+    with_history = engineer_history(
+        applications,
         read_table(spark, data_dir, "bureau"),
         read_table(spark, data_dir, "bureau_balance"),
     )
+    history = with_history.columns[len(applications.columns) :]
+    wide = engineer_applications(with_history)
+    others = [name for name in wide.columns if name not in (*history, *TEXT_COLUMNS)]
+    return wide.selectExpr(*map(quoted, [*others, *history]))
 
 
 def feature_families(table: DataFrame) -> dict[str, str]:

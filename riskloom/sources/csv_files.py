@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import quoted
 from riskloom.operators.tables import require_columns
 from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
-from riskloom.sources.folders import exists, require_replaceable
+from riskloom.sources.folders import exists, listing, mark_committed, require_replaceable
+
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which quoted text would then lose.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder with CSV part files, each with a header. Nulls become empty fields."""
     require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    mark_committed(df.sparkSession, path)
 
 
 def scan_csv(
@@ -32,7 +37,7 @@ def scan_csv(
     schema: StructType | None = None,
     *,
     required: Sequence[str] = (),
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header. Column names become lower case.
 
@@ -40,7 +45,8 @@ def scan_csv(
     extra pass infers the types from all rows. A missing file, a missing ``required`` column and a
     field that does not fit its type are errors that name the culprit.
 
-    Pass ``multiline=False`` if no field holds a line break: only then can Spark split a file.
+    Spark can split a file among tasks only if no field holds a line break. For large files that is
+    checked in an extra pass, unless ``multiline`` gives the answer.
     """
     text = scan_csv_text(spark, path, multiline=multiline)
     require_columns(text, required, path)
@@ -48,7 +54,11 @@ def scan_csv(
 
 
 def scan_csv_columns(
-    spark: SparkSession, path: str, columns: StructType | Sequence[str], *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: StructType | Sequence[str],
+    *,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Like ``scan_csv``, but parse only ``columns``, wherever the header has them."""
     declared = isinstance(columns, StructType)
@@ -59,16 +69,26 @@ def scan_csv_columns(
     return _with_types(text, _type_names(columns) if declared else _infer_types(text))
 
 
-def scan_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
     """Every column as the text that the files hold; only an empty field is null."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
+    if multiline is None:
+        multiline = not _should_split(spark, path)
     # Unless it checks each header, Spark binds all files to the first one by position.
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     text = reader.csv(path, multiLine=multiline)
     return text.toDF(*(name.lower() for name in text.columns))
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large, and no line ends inside a quoted field."""
+    if all(entry.size <= LARGE_FILE_BYTES for entry in listing(spark, path)):
+        return False
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() == 0
+
+
 def _type_names(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 

@@ -30,6 +30,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Mark a finished folder, which Spark may have been configured not to do."""
+    touch(spark, f"{path}/_SUCCESS")
+
+
 def listing(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's entries by name, without markers and hidden files; or the file itself."""
     file_system, location = _locate(spark, path)

@@ -52,6 +52,7 @@ APPLICATION_FIELDS = {
 }
 
 NUMERIC_COLUMNS = tuple(name for name, kind in APPLICATION_FIELDS.items() if kind != _TEXT)
+TEXT_COLUMNS = tuple(name for name, kind in APPLICATION_FIELDS.items() if kind == _TEXT)
 
 
 def _schema(**fields: DataType) -> StructType:

@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from riskloom.operators.joins import Lookup, rows_matching
 from riskloom.operators.tables import latest_per_key
 from riskloom.session import checkpoint
-from riskloom.sources.folders import exists, is_committed, listing, require_replaceable
+from riskloom.sources import folders
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the table at ``path`` and return it as read back."""
-    require_replaceable(df.sparkSession, path)
+    folders.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
+    folders.mark_committed(df.sparkSession, path)
     return _read(df.sparkSession, df.schema, [path])
 
 
@@ -25,12 +26,12 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[i
     """Make ``df`` the content of the partitions with these ``values``; return the whole table."""
     spark = df.sparkSession
     partitions = [f"{path}/{column}={value}" for value in values]
-    before = {partition: listing(spark, partition) for partition in partitions}
+    before = {partition: folders.listing(spark, partition) for partition in partitions}
     writer = df.hint("rebalance", column).write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     # Spark leaves a partition as it was if there are no longer any rows for it.
     for partition, files in before.items():
-        if files and files == listing(spark, partition):
+        if files and files == folders.listing(spark, partition):
             replace_table(df.drop(column).where(F.lit(False)), partition)
     return _read(spark, df.schema, [path]).select(*df.columns)
 
@@ -38,7 +39,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[i
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table does not hold yet, and return the whole table."""
     spark, fresh = df.sparkSession, df
-    if exists(spark, path):
+    if folders.exists(spark, path):
         stored = _read(spark, df.schema, [path]).select(*keys)
         fresh = df.join(stored, list(keys), "left_anti").select(*df.columns)
     fresh.write.mode("append").parquet(path)
@@ -65,7 +66,7 @@ class EventLog:
 
     def append(self, events: DataFrame) -> None:
         """Store the new ones among ``events``, which have distinct keys. Safe to repeat."""
-        if listing(self.spark, self.path):
+        if folders.listing(self.spark, self.path):
             events = checkpoint(events)
             stored = self.read(self.days_of(events)).select(self.key)
             events = events.join(rows_matching(stored, events, [self.key]), self.key, "left_anti")
@@ -75,7 +76,7 @@ class EventLog:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All events, or those of the given days."""
         paths = [self.path] if days is None else [f"{self.path}/day={day}" for day in days]
-        stored = [path for path in paths if exists(self.spark, path)]
+        stored = [path for path in paths if folders.exists(self.spark, path)]
         return _read(self.spark, self.schema, stored).select(*self.schema.names)
 
 
@@ -164,25 +165,29 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention job may remove."""
         current = self._current()
-        names = [entry.name for entry in listing(self.spark, self.path)]
-        return [f"{self.path}/{name}" for name in names if current and name < current[0]]
+        return [f"{self.path}/{name}" for name in self._writes() if current and name < current[0]]
+
+    def _writes(self) -> list[str]:
+        """The folder names of all writes, finished or not, oldest first."""
+        return [entry.name for entry in folders.listing(self.spark, self.path)]
 
     def _current(self) -> list[str]:
         """The newest committed snapshot and the committed changes after it, oldest first."""
         names = []
-        for entry in reversed(listing(self.spark, self.path)):
-            if is_committed(self.spark, f"{self.path}/{entry.name}"):
-                names.insert(0, entry.name)
-                if entry.name.split("-")[1] == "snapshot":
+        for name in reversed(self._writes()):
+            if folders.is_committed(self.spark, f"{self.path}/{name}"):
+                names.insert(0, name)
+                if name.split("-")[1] == "snapshot":
                     break
         return names
 
     def _write(self, df: DataFrame, kind: str, tag: str) -> None:
-        taken = [int(entry.name.split("-")[0]) for entry in listing(self.spark, self.path)]
-        number = max(taken, default=0) + 1
+        number = 1 + max((int(name.split("-")[0]) for name in self._writes()), default=0)
+        path = f"{self.path}/{number:09d}-{kind}-{tag}"
         absent = [field for field in self.schema if field.name not in df.columns]
         rows = df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{number:09d}-{kind}-{tag}")
+        rows.select(*self.schema.names).write.parquet(path)
+        folders.mark_committed(self.spark, path)
 
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:

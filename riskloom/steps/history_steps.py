@@ -181,7 +181,7 @@ def exported_level_sums(
     features = level_sum(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/level_sums"
     write_csv(features, path)
-    return scan_csv(spark, path, features.schema, multiline=False)
+    return scan_csv(spark, path, features.schema)
 
 
 def _level_statistic(spark: SparkSession, data_dir: str, statistic: str) -> DataFrame:

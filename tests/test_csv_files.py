@@ -1,15 +1,19 @@
 """Reading and writing CSV files. All file contents are made up for the tests."""
 
+import random
 from math import inf
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.sources import csv_files
 from riskloom.sources.csv_files import scan_csv, scan_csv_columns, write_csv
 from riskloom.sources.inputs import local_table
+from tests.support import session_settings
 
-TEXTS = ['x "q", y', " outer ", "a\nb", "a\r\nb\r", "\\", '\\"', '"', "#1", "ж", "n" * 50000, None]
+TEXTS = ['x "q", y', " out ", "a\nb", "a\r\nb\r", "\\", '\\"', '"', "#1", "ж", "n" * 50000, None]
 NUMBERS = [inf, -inf, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2.5e-7, 1e23, -1.0, 0.0, 7.0, None]
 
 
@@ -32,6 +36,16 @@ def test_a_round_trip_loses_nothing_and_replaces_the_folder(spark, tmp_path):
     assert set(map(float, parts["number"].dropna())) == set(NUMBERS[:-1])
 
 
+def test_random_special_characters_survive(spark, tmp_path):
+    dice = random.Random(9)
+    alphabet = 'a ",#\\\n\r\t\0\N{LINE SEPARATOR}\N{GRINNING FACE}'
+    texts = ["".join(dice.choices(alphabet, k=dice.randint(1, 6))) for _ in range(4000)]
+    rows = list(zip(range(2000), texts[::2], texts[1::2], strict=True))
+    table = local_table(spark, rows, "id int, a string, b string")
+    write_csv(table, str(tmp_path))
+    assert sorted(scan_csv(spark, str(tmp_path), table.schema).collect()) == rows
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
     lines = ["ID,X,CODE,VOID", "1,inf,XNA,NA", "2,-Infinity,7,", "null,2,N/A,NaN", "4,-inf,8,null"]
@@ -45,6 +59,16 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
     ]
 
 
+@pytest.mark.parametrize("note, split", [('a ""b""', True), ('a ""b""\nc', False)])
+def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, split):
+    path = csv_file(tmp_path, "id,note\n" + "".join(f'{i},"{note}"\n' for i in range(200)))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = scan_csv(spark, path).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(i, note.replace('""', '"')) for i in range(200)]
+    assert (len({row.task for row in rows}) > 1) == split
+
+
 def test_columns_are_read_by_name(spark, tmp_path):
     path = csv_file(tmp_path, "a,b,c\nnot a number,2,3\n")
     assert scan_csv_columns(spark, path, ["C", "b"]).first().asDict() == {"c": 3, "b": 2}

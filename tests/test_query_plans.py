@@ -4,11 +4,22 @@ import re
 
 import pytest
 
-from riskloom.plans.applications import application_features, application_row_features
+from riskloom.operators.cohorts import cohort_statistics
+from riskloom.plans.applications import (
+    RECIPES,
+    application_features,
+    application_row_features,
+    read_applications,
+)
 from riskloom.plans.borrowers import latest_reports_stats
-from riskloom.plans.history_features import history_features, multi_period_fractions
+from riskloom.plans.history_features import (
+    engineer_history,
+    history_features,
+    multi_period_fractions,
+)
 from riskloom.plans.loans import status_roll_rates
 from riskloom.plans.peers import cohort_top_deviators
+from riskloom.sources.inputs import read_table
 from tests.support import physical_plan
 
 
@@ -25,6 +36,12 @@ def test_the_history_job_reads_each_table_once_and_stays_in_the_jvm(spark, at_sc
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Arrow|amt_credit", plan)
 
 
+def test_cohort_statistics_do_not_compute_the_history_beside_them(spark, small_dir):
+    tables = (read_table(spark, small_dir, name) for name in ("bureau", "bureau_balance"))
+    with_history = engineer_history(read_applications(spark, small_dir), *tables)
+    assert "Join" not in physical_plan(cohort_statistics(with_history, RECIPES))
+
+
 def test_a_lookback_filter_reaches_the_scan(spark, small_dir):
     plan = physical_plan(multi_period_fractions(spark, small_dir))
     assert "PushedFilters: [Or(GreaterThanOrEqual(months_balance,-60)" in plan
