@@ -1,6 +1,6 @@
 """Cohort statistics described by recipes, and each row's deviation from them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -72,10 +72,15 @@ def cohort_features(
 
     table = _cohort_table(inputs, recipes) if statistics is None else _widen(statistics, recipes)
     cohorts = Lookup.of(table)
-    for recipe in recipes:
-        own = cohorts.part(partial(_recipe_part, recipe))
+    outputs = list(map(quoted, df.columns))
+    # Each join brings one array. With a column per statistic, the code that Spark generates for
+    # the chain of joins grows until the JVM no longer compiles it, and runs four times slower.
+    for number, recipe in enumerate(recipes):
+        packed = f"_recipe_{number}"
+        own = cohorts.part(partial(_packed_part, recipe, packed))
         df = own.attach(df, recipe.keys, key_rows=inputs)
-    return df.selectExpr(*map(quoted, names))
+        outputs += [f"get({packed}, {i}) AS {quoted(n)}" for i, n in enumerate(recipe.features())]
+    return df.selectExpr(*outputs)
 
 
 def cohort_deviations(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -92,7 +97,10 @@ def cohort_deviations(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
 
 def group_aggregate(df: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per cohort: its keys, its number of ``MEMBERS`` and the recipe's statistics."""
-    return _recipe_part(recipe, _cohort_table(_recipe_inputs(df, [recipe]), [recipe]), MEMBERS)
+    features = recipe.features()
+    statistics = (f"{_statistic(spec)} AS {quoted(name)}" for name, spec in features.items())
+    table = _cohort_table(_recipe_inputs(df, [recipe]), [recipe])
+    return table.selectExpr(*map(quoted, recipe.keys), MEMBERS, *statistics)
 
 
 def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
@@ -104,7 +112,7 @@ def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     features = [(recipe, *feature) for recipe in recipes for feature in recipe.features().items()]
     key_sets = F.lit([_key_set_name(recipe.keys) for recipe, _, _ in features])
     names = F.lit([name for _, name, _ in features])
-    values = F.expr(f"array({', '.join(_statistic(spec) for _, _, spec in features)})")
+    values = _statistics_array(spec for _, _, spec in features)
     return (
         table.select("*", F.posexplode(values).alias("_feature", "stat_value"))
         .where(F.get(key_sets, "_feature") == F.col(GROUPED_BY))
@@ -192,11 +200,9 @@ def _widen(statistics: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     return statistics.groupBy(*keys).agg(present_keys(keys).alias(GROUPED_BY), *columns)
 
 
-def _recipe_part(recipe: Recipe, table: DataFrame, *further: str) -> DataFrame:
-    features = recipe.features()
-    statistics = (f"{_statistic(spec)} AS {quoted(name)}" for name, spec in features.items())
-    own = table.where(grouped_by(recipe.keys))
-    return own.selectExpr(*map(quoted, recipe.keys), *further, *statistics)
+def _packed_part(recipe: Recipe, name: str, table: DataFrame) -> DataFrame:
+    statistics = _statistics_array(recipe.features().values())
+    return table.where(grouped_by(recipe.keys)).select(*recipe.keys, statistics.alias(name))
 
 
 def _all_keys(recipes: Sequence[Recipe]) -> list[str]:
@@ -222,3 +228,7 @@ def _measure(spec: Spec, where: Column | None = None) -> Measure:
 
 def _statistic(spec: Spec) -> str:
     return f"nanvl(double({quoted(_column_name(spec))}), NULL)"
+
+
+def _statistics_array(specs: Iterable[Spec]) -> Column:
+    return F.expr(f"array({', '.join(map(_statistic, specs))})")

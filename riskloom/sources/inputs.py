@@ -16,8 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A small table, such as a model's parameters, from rows held in Python."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

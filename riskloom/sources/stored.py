@@ -12,6 +12,7 @@ from riskloom.operators.joins import Lookup, rows_matching
 from riskloom.operators.tables import latest_per_key
 from riskloom.session import checkpoint
 from riskloom.sources import folders
+from riskloom.sources.inputs import local_table
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -191,4 +192,4 @@ class KeyedTable:
 
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)

@@ -14,7 +14,7 @@ from riskloom.plans.applications import (
 )
 from riskloom.plans.updates import CohortStore
 from riskloom.session import output_folder
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import local_table, read_table
 from riskloom.sources.schemas import APPLICANT, NUMERIC_COLUMNS
 from riskloom.sources.stored import EventLog, KeyedTable
 from riskloom.streaming.feeds import CATCH_UP, Pace
@@ -47,7 +47,7 @@ def stream_application_features(
 
     feed = sentinel_to_null(pace.read(spark, data_dir, "application_updates"), PLACEHOLDERS)
     feed = feed.select("update_id", APPLICANT, "submitted_at", OCCUPATION, *NUMERIC_COLUMNS)
-    schema = engineer(spark.createDataFrame([], feed.schema)).schema
+    schema = engineer(local_table(spark, [], feed.schema)).schema
     features = EventLog(spark, f"{folder}/features", schema, "update_id", "submitted_at")
     pace.run(feed, folder, lambda batch, _: features.append(engineer(batch.distinct())))
     return features.read().drop("submitted_at")
