@@ -7,6 +7,9 @@ built in one of two ways:
 * ``tallied_history`` counts equal reports before the join, and a row then stands for ``ROWS`` of
   them. That suits jobs that do not tell all months apart, since every loan shrinks to a few rows.
 * ``history_rows`` keeps a row per report, and salts the join for the busiest loans.
+
+Either way the loan list goes straight into the join, so adaptive execution can split the partition
+of a loan that is listed very often.
 """
 
 from collections.abc import Sequence

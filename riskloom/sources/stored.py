@@ -110,7 +110,9 @@ class KeyedTable:
 
     def replace(self, df: DataFrame, tag: str = "") -> None:
         """Make ``df`` the whole table, with nulls for columns that it lacks."""
-        self._write(df, "snapshot", tag)
+        absent = [field for field in self.schema if field.name not in df.columns]
+        rows = df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+        self._write(rows, "snapshot", tag)
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
         """Let each row of ``changes``, one per key, replace all stored rows with its key."""
@@ -185,9 +187,7 @@ class KeyedTable:
     def _write(self, df: DataFrame, kind: str, tag: str) -> None:
         number = 1 + max((int(name.split("-")[0]) for name in self._writes()), default=0)
         path = f"{self.path}/{number:09d}-{kind}-{tag}"
-        absent = [field for field in self.schema if field.name not in df.columns]
-        rows = df.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        rows.select(*self.schema.names).write.parquet(path)
+        df.select(*self.schema.names).write.parquet(path)
         folders.mark_committed(self.spark, path)
 
 

@@ -12,6 +12,7 @@ from riskloom.plans.applications import (
     read_applications,
 )
 from riskloom.plans.borrowers import latest_reports_stats
+from riskloom.plans.history import history_rows, tallied_history
 from riskloom.plans.history_features import (
     engineer_history,
     history_features,
@@ -20,7 +21,7 @@ from riskloom.plans.history_features import (
 from riskloom.plans.loans import status_roll_rates
 from riskloom.plans.peers import cohort_top_deviators
 from riskloom.sources.inputs import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 
 
 def test_applications_are_never_shuffled(spark, small_dir):
@@ -42,6 +43,24 @@ def test_cohort_statistics_do_not_compute_the_history_beside_them(spark, small_d
     assert "Join" not in physical_plan(cohort_statistics(with_history, RECIPES))
 
 
+@pytest.mark.parametrize("padded", [False, True])
+@pytest.mark.parametrize("build", [tallied_history, history_rows])
+def test_spark_can_split_a_loan_that_is_listed_very_often(spark, at_scale, build, padded):
+    loans = spark.range(0, 60000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS sk_id_bureau", "xxhash64(id) AS sk_id_curr"
+    )
+    balances = spark.range(50).selectExpr("id sk_id_bureau", "0 months_balance", "'1' status")
+    thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, thresholds):
+        history = build(loans, balances, padded=padded)
+        history.toArrow()
+    assert "skew=true" in physical_plan(history)
+
+
 def test_a_lookback_filter_reaches_the_scan(spark, small_dir):
     plan = physical_plan(multi_period_fractions(spark, small_dir))
     assert "PushedFilters: [Or(GreaterThanOrEqual(months_balance,-60)" in plan
