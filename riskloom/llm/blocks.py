@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm import ragged
 from riskloom.llm.documents import stow
-from riskloom.llm.texts import Texts
+from riskloom.llm.texts import ROW_OVERHEAD, Texts
 from riskloom.operators.joins import salted_join
 from riskloom.session import checkpoint
 
@@ -84,7 +84,7 @@ class BlockedCorpus:
             "row_hash",
             F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
-            (F.zeroifnull(F.octet_length("text")).cast("long") + 32).alias("bytes"),
+            (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD).alias("bytes"),
         )
         if flag_copies:
             summary = checkpoint(summary)

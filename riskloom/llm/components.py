@@ -1,0 +1,50 @@
+"""Connected components by alternating large-star and small-star rounds (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.llm.documents import checkpoint_and_release
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The least node that each node can reach, as ``node`` and ``root``. Roots get no row.
+
+    ``edges`` has two columns of one orderable type. Even a long chain takes only a polylogarithmic
+    number of rounds. A node's neighbours are never gathered, so a hub may hold most of the edges.
+    """
+    ends = edges.columns
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = checkpoint_and_release(edges.where("high > low").distinct())
+    while not _are_stars(edges):
+        edges = checkpoint_and_release(_small_star(_large_star(edges)).distinct())
+    return edges.toDF("node", "root")
+
+
+def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
+    """Each node, under ``name``, with its least lower neighbour.
+
+    Grouping by a wrapped key makes the join that follows shuffle this small side itself. Only then
+    can adaptive execution split the edges of a hub among tasks.
+    """
+    least = edges.groupBy(F.array("high").alias("wrapped")).agg(F.min("low").alias("least"))
+    return least.select(F.col("wrapped")[0].alias(name), "least")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's lower end to that node's least neighbour."""
+    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and all its lower neighbours to the least of them."""
+    tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    return joined.select(tied.alias("high"), F.col("least").alias("low"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a root or tied to exactly one."""
+    roles = edges.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, ties, is_root)")
+    counted = roles.groupBy("node").agg((F.sum("ties") + F.max("is_root")).alias("roles"))
+    return counted.where("roles > 1").count() == 0

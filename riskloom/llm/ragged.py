@@ -1,5 +1,8 @@
 """NumPy helpers for many short lists held as one flat array and the bounds between them."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +36,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Runs of consecutive items whose sizes, but for the last one's, sum to less than ``budget``."""
+    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // budget).tolist()):
+        yield slice(start, end)
+
+
 def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each element, the least value in its group. Groups are numbered densely from 0."""
     least = np.full(len(values), np.iinfo(values.dtype).max, values.dtype)

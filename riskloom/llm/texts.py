@@ -1,5 +1,6 @@
 """A batch of texts as one byte array, with vectorised word splitting and hashing."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,9 @@ from riskloom.llm import ragged
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# The bytes that a row counts as besides its text, so that empty rows cannot pile up.
+ROW_OVERHEAD = 64
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -110,6 +114,14 @@ class Texts:
         return ragged.to_binary(self.data[: self.size][kept], self.ends - self.starts - cut)
 
 
+def text_chunks(columns: Iterable[pa.Array], budget: int) -> Iterator[pa.Array]:
+    """String columns cut between rows into pieces of about ``budget`` bytes, null made empty."""
+    for column in columns:
+        column = column.fill_null("")
+        sizes = pc.binary_length(column).to_numpy() + ROW_OVERHEAD
+        yield from (column[rows] for rows in ragged.chunks(sizes, budget))
+
+
 def spans_by_text(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """Sorted spans as one list per text, counted from the text's own start in ``bounds``."""
     origins = bounds[ragged.owner_of(bounds, starts)]

@@ -1,10 +1,12 @@
 """Small corpora for the tests. All texts here are made up for them."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.inputs import local_table
+from tests.support import physical_plan
 
 VOCABULARY = [f"{stem}{n}" for stem in ("w", "Über", "语", "longer-than-eight") for n in range(60)]
 GAPS = [" "] * 12 + ["  ", "\n", "\t", " \r\n", "\x0b", "\x0c"]
@@ -58,3 +60,8 @@ def assert_clashing_columns_kept(df: DataFrame, but: tuple[str, ...] = ()) -> No
 def in_any_order(rows) -> list[tuple]:
     """Rows as tuples in an order that does not depend on the given one."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def assert_runs_in_the_jvm(df: DataFrame) -> None:
+    """The plan has no Python step and no join of all rows with all."""
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(df))
