@@ -1,11 +1,18 @@
 """The operators applied to the tables of a data folder, with digests in place of long texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bpe import BpeTokenizer
+from riskloom.llm.chat_formatting import format_chats
+from riskloom.llm.decontamination import BenchmarkIndex
 from riskloom.llm.documents import read_corpus_table
+from riskloom.llm.jaccard_join import jaccard_join
+from riskloom.llm.language_id import LanguageModel
+from riskloom.llm.sharding import ShardTable, shard_names
 from riskloom.llm.substring_dedup import remove_repeated_windows
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
+from riskloom.session import output_folder
 
 
 def repeated_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,13 +22,75 @@ def repeated_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 80% Jaccard similarity of 5-word shingles."""
+    return jaccard_join(_texts(spark, data_dir))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 10-word windows of the benchmark, and whose."""
+    index = BenchmarkIndex.of(read_corpus_table(spark, data_dir, "benchmark"))
+    return index.annotate(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("items").alias("n_items"),
+        _sha256(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's BPE ``token_ids``, with digests of them and of the text they decode to."""
+    both = BpeTokenizer.load(docs.sparkSession, tokenizer_file).round_trip("text")
+    return docs.select("doc_id", both.alias("coded")).select(
+        "doc_id",
+        _count("coded.token_ids").alias("n_tokens"),
+        "coded.ids_sha256",
+        _sha256("coded.decoded").alias("decoded_sha256"),
+        "coded.token_ids",
+    )
+
+
+def token_report(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of them and of their decoded text."""
+    return tokenized(_texts(spark, data_dir), tokenizer_file).drop("token_ids")
+
+
+def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maximal logged conversations as training texts with their loss masks."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the ``held_out`` fifth.
+
+    That fifth is chosen by the checksum of the id. A row without an id is held out.
+    """
+    fold = F.zeroifnull(F.crc32(F.col("doc_id").cast("string")) % 5)
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold == 0)
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 64
+) -> DataFrame:
+    """Write the documents as shards by their id, and return them as read back, with ``shard``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    table = ShardTable.fill(shard_names(shards))
+    return table.write(docs, f"{output_folder(spark, output_dir)}/shards")
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as repeats of 50 bytes, and a digest of the bytes it keeps."""
     return remove_repeated_bytes(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
-        F.size("removed_spans").cast("long").alias("n_spans"),
+        _count("removed_spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
@@ -30,5 +99,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _sha256(text):
+def _count(array: str) -> Column:
+    return F.size(array).cast("long")
+
+
+def _sha256(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
