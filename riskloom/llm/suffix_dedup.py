@@ -31,6 +31,8 @@ from riskloom.llm.texts import GOLDEN, Texts, spans_by_text
 _PARTS_PER_BLOCK = 8
 # Seeds are chosen for this many positions at a time, which fit the processor's cache.
 _STRIDE = 1 << 15
+# A task gathers this many spans before it reports them, so that each block's row is well filled.
+_SPANS_PER_REPORT = 1 << 20
 
 _FRAGMENTS = "part int, doc_id long, block int, place int, strings int, bytes binary"
 _MATCHES = "block int, starts array<int>, ends array<int>"
@@ -180,10 +182,17 @@ def _match_parts(
 ) -> Iterator[pa.RecordBatch]:
     """Run each part's batches through a family of its own, and report the repeated spans."""
     batches = _batches(fragments, batch_fragments)
+    found, held = [], 0
     for _, part in groupby(batches, lambda batch: batch["part"][0].as_py()):
         levels = SuffixLevels(length)
         for batch in part:
-            yield _match_batch(levels, batch)
+            found.append(_match_batch(levels, batch))
+            held += found[-1].shape[1] + 1
+            if held >= _SPANS_PER_REPORT:
+                yield _report(found)
+                found, held = [], 0
+    if found:
+        yield _report(found)
 
 
 def _batches(fragments: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -194,8 +203,8 @@ def _batches(fragments: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 yield rows[first : min(first + size, end)]
 
 
-def _match_batch(levels: SuffixLevels, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add a batch to the levels. Returns the spans that repeat, with one row per block."""
+def _match_batch(levels: SuffixLevels, batch: pa.RecordBatch) -> np.ndarray:
+    """Add a batch to the levels. Returns the repeats' starts and ends, each as block and place."""
     texts = Texts.of(pa.chunked_array([batch["bytes"]]))
     strings = batch["strings"].to_numpy()
     repeated = np.repeat(pc.is_null(batch["bytes"]).to_numpy(zero_copy_only=False), strings)
@@ -205,7 +214,12 @@ def _match_batch(levels: SuffixLevels, batch: pa.RecordBatch) -> pa.RecordBatch:
 
     origins = batch["block"].to_numpy().astype(np.int64) << 32 | batch["place"].to_numpy()
     found = ragged.ranges(origins, strings)[repeated]
-    starts, ends = ragged.merge_spans(found, found + levels.depth)
+    return np.stack(ragged.merge_spans(found, found + levels.depth))
+
+
+def _report(spans: list[np.ndarray]) -> pa.RecordBatch:
+    """The spans of many batches, with one row per block."""
+    starts, ends = ragged.merge_spans(*np.hstack(spans))
     bounds = ragged.run_bounds(starts >> 32)
     return pa.record_batch(
         {
