@@ -1,8 +1 @@
 """Operators that turn a raw text corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks then carry the helpers they call, so executors need not have riskloom installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
