@@ -101,7 +101,7 @@ class Merges:
         Node 0 is the root, and edge ``e`` leads to node ``e + 1``.
         """
         merged = np.arange(BYTES, len(self.left))
-        sound = [True] * BYTES + list(self.compatible(self.left[merged], self.right[merged], merged))
+        sound = [*[True] * BYTES, *self.compatible(self.left[merged], self.right[merged], merged)]
         for (left, right), token in self.made_from.items():
             sound[token] = sound[token] and sound[left] and sound[right]
         edges, ending = {}, {}

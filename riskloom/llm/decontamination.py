@@ -113,7 +113,9 @@ class BenchmarkIndex:
             return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
         covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-        hits = verified.groupBy("row").agg(union(covered).alias("hit"), union("items").alias("items"))
+        hits = verified.groupBy("row").agg(
+            union(covered).alias("hit"), union("items").alias("items")
+        )
         following = F.transform("hit", lambda position: position + 1)
         spans = F.arrays_zip(F.array_except("hit", following), F.array_except(following, "hit"))
         return hits.select("row", spans.cast(SPANS).alias("spans"), "items")

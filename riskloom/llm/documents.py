@@ -45,7 +45,7 @@ def unstow(df: DataFrame, original: DataFrame, results: Mapping[str, Column | st
 
 
 def row_key() -> Column:
-    """What tells rows apart even if their ids are null or equal: the id and a hash with the text."""
+    """The id and a hash with the text, which tell rows apart even if ids are null or equal."""
     return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row_hash")).alias("row")
 
 

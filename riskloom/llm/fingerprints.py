@@ -30,10 +30,7 @@ def fingerprint(text: ColumnOrName) -> Column:
     paragraphs = F.array_remove(F.transform(lines, lambda s: F.btrim(s, F.lit(" \t\r\f\v"))), "")
 
     def add_paragraph(sums: Column, digest: Column) -> Column:
-        # An odd number from -255 to 255 for each lane.
-        return F.transform(
-            sums, lambda total, lane: total + F.shiftright(F.xxhash64(lane, digest), 55).bitwiseOR(1)
-        )
+        return F.transform(sums, lambda total, lane: total + _coordinate(digest, lane))
 
     return F.aggregate(
         F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256))),
@@ -100,7 +97,8 @@ def fingerprint_edits(edits: DataFrame) -> DataFrame:
     The edited fingerprint is derived from the old one: the paragraphs from the cut onwards are
     deleted and the new ones inserted. Adds ``edited_text``, the hex ``fingerprint`` and
     ``edited_fingerprint``, and the ``likeness`` of ``text`` to its edit as ``near_edited`` and to
-    ``other_text`` as ``near_other``; these replace columns of those names. Null counts as empty or 0.
+    ``other_text`` as ``near_other``; these replace columns of those names. Null counts as empty or
+    0.
     """
     used = {"text": "string", "kept_chars": "int", "new_tail": "string", "other_text": "string"}
     text, kept = F.coalesce("text", F.lit("")), F.greatest("kept_chars", F.lit(0))
@@ -125,6 +123,11 @@ def fingerprint_edits(edits: DataFrame) -> DataFrame:
     return unstow(rows, edits, {name: name for name in used} | results)
 
 
+def _coordinate(digest: Column, lane: Column) -> Column:
+    """A paragraph's number in one lane: odd, and from -255 to 255."""
+    return F.shiftright(F.xxhash64(lane, digest), 55).bitwiseOR(1)
+
+
 def _wrap(lane: Column) -> Column:
     """The signed number that equals ``lane`` modulo ``2 ** 32``."""
     return F.shiftright(F.shiftleft(lane, 32), 32)

@@ -1,4 +1,4 @@
-"""Sparse multinomial logistic regression by follow-the-regularised-leader (McMahan et al., 2013)."""
+"""Sparse multinomial logistic regression by follow-the-regularised-leader."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class Ftrl:
-    """FTRL-Proximal with an elastic-net penalty and a learning rate per weight."""
+    """FTRL-Proximal (McMahan et al., 2013): an elastic-net penalty and a rate per weight."""
 
     rate: float = 1.0
     smoothing: float = 0.05

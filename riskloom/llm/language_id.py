@@ -103,7 +103,7 @@ class LanguageModel:
     def keep(
         self, docs: DataFrame, languages: Collection[str] | None = None, above: float = 0.5
     ) -> DataFrame:
-        """The unchanged rows that are in one of ``languages``, or in any, with a score ``above``."""
+        """The unchanged rows in one of ``languages``, or in any, with a score ``above``."""
         guessed = self.predict(stow(docs, text="string"))
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
         kept = guessed.where(F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") > above))

@@ -37,7 +37,7 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 
 def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Runs of consecutive items whose sizes, but for the last one's, sum to less than ``budget``."""
+    """Runs of items whose sizes, but for the last one's, sum to less than ``budget``."""
     for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // budget).tolist()):
         yield slice(start, end)
 

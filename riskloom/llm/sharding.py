@@ -1,8 +1,9 @@
 """Placing rows on shards through a permutation-filled lookup table (Eisenbud et al., 2016).
 
-Each shard prefers the slots of a prime-sized table in an order of its own, and the shards take turns
-claiming their best free slot. They end up with equal shares to within one slot, and when a shard
-comes or goes few other slots change hands. A row's shard is one lookup in the broadcast table.
+Each shard prefers the slots of a prime-sized table in an order of its own, and the shards take
+turns claiming their best free slot. They end up with equal shares to within one slot, and when a
+shard comes or goes few other slots change hands. A row's shard is one lookup in the broadcast
+table.
 """
 
 import hashlib
@@ -42,7 +43,7 @@ class ShardTable:
         weights = dict(shards) if isinstance(shards, Mapping) else dict.fromkeys(shards, 1.0)
         if not 0 < len(weights) <= slots or min(weights.values()) <= 0:
             raise ValueError("there must be from one shard to one per slot, with positive weights")
-        if not 2 <= slots <= MAX_SLOTS or any(slots % d == 0 for d in range(2, math.isqrt(slots) + 1)):
+        if slots > MAX_SLOTS or not _is_prime(slots):
             raise ValueError(f"the number of slots must be a prime up to {MAX_SLOTS}")
         preferences = {shard: _preferences(shard, slots) for shard in weights}
         owners: dict[int, str] = {}
@@ -76,6 +77,10 @@ class ShardTable:
         return moved / len(self.owners)
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(shard: str, slots: int) -> Iterator[int]:
     """All slots in the shard's own order. Any step visits them all, as their number is prime."""
     digest = hashlib.sha256(shard.encode()).digest()

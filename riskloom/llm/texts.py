@@ -38,7 +38,7 @@ def hash_windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray | in
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is bytes ``starts[i]:ends[i]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is the bytes ``starts[i]:ends[i]``; ``bounds`` divides the words among texts."""
 
     starts: np.ndarray
     ends: np.ndarray

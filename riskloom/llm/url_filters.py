@@ -2,9 +2,9 @@
 
 The list is a log of ``entry``, ``action`` and ``listed_on``. An entry is a host with an optional
 path, such as ``example.org/forum``; it covers the host's subdomains and everything below the path.
-An action is ``block``, ``allow`` or ``remove``, and holds from the start of its day in UTC until the
-entry's next one. Hosts match in any case and paths exactly. Scheme, user, port, query, fragment and
-empty path segments are ignored.
+An action is ``block``, ``allow`` or ``remove``, and holds from the start of its day in UTC until
+the entry's next one. Hosts match in any case and paths exactly. Scheme, user, port, query, fragment
+and empty path segments are ignored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +17,9 @@ from riskloom.operators.joins import Lookup
 # From the weakest to the strongest.
 ACTIONS = ["remove", "allow", "block"]
 
+_SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 # Captures the host and the path of a URL, whose scheme may be missing.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = _SCHEME_AND_USER + r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from riskloom.sources.inputs import local_table
 from tests.llm import corpora
 from tests.support import physical_plan, read_rows
 
-PIECES = [*"aab  \n\t'1.é\0\x1c\x85\xa0\u3000语😀", "'s", "'LL", " the", "<|endoftext|>", "<|end", "ing"]
+PIECES = [*"aab  \n\t'1.é\0\x1c\x85\xa0\u3000语😀", "'s", "'LL", " the", "ing"]
+PIECES += ["<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,8 @@ def lines(start, end):
 
 
 def of_pairs(spark, pairs, column):
-    table = local_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = local_table(spark, rows, "n int, a string, b string")
     return [value for _, value in sorted(table.select("n", column).collect())]
 
 

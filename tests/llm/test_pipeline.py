@@ -26,7 +26,8 @@ def run_on(spark, folder, docs, item):
         for doc_id, text, lang in docs
     ]
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1, None], "text": [item, None]}), folder / "benchmark.parquet")
+    items = pa.table({"item_id": [1, None], "text": [item, None]})
+    pq.write_table(items, folder / "benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder), str(folder / "out")).collect()
     return result, [pq.read_table(folder / "out" / name) for name, _ in corpus_pipeline.STAGES]
 

@@ -39,7 +39,8 @@ def test_impossible_tables_are_refused(shards, slots):
 def test_rows_go_to_their_slots_owner_without_a_shuffle(spark, at_scale):
     table = ShardTable.fill(shard_names(5), slots=101)
     rows = [*corpora.tangled_corpus(1), (900, "x" * 500_000)]
-    placed = table.place(corpora.with_clashing_columns(corpora.documents(spark, rows), "slot", "row"))
+    docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "slot", "row")
+    placed = table.place(docs)
     hashed = placed.withColumn("hash", F.expr("xxhash64(coalesce(string(doc_id), ''))")).collect()
     assert all(row.shard == table.owners[row.hash % 101] for row in hashed)
     assert corpora.in_any_order(row[:2] for row in hashed) == corpora.in_any_order(rows)
