@@ -10,11 +10,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskloom.jobs import JOBS
-from riskloom.plans.build import build_features, run_application_job, run_history_job
+from riskloom.plans.build import CsvStyle, build_features, run_application_job, run_history_job
 from riskloom.session import build_session
 from riskloom.sources.stored import replace_table
 from riskloom.streaming.feeds import Pace
 
+_CSV_FLAGS = {
+    "--single-line": "no application field holds a line break, so the files can be split",
+    "--keep-case": "spell input columns in the outputs as the input header does",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, describe."""
@@ -36,18 +41,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, settings: dict[str, Any]) -> None:
-    if options.command == "build":
-        build_features(spark, options.input_dir, options.output_dir, options.resume).show()
-    elif options.command == "applications":
-        run_application_job(spark, options.train_csv, options.test_csv, options.output)
-    elif options.command == "history":
-        inputs = (options.applications_csv, options.bureau_csv, options.balance_csv)
-        run_history_job(spark, *inputs, options.output)
-    else:
+    if options.command == "run":
         result = JOBS[options.job](spark, options.data_dir, **settings)
         if options.output_dir and "output_dir" not in settings:
             result = replace_table(result, f"{options.output_dir}/{options.job}")
         result.show(truncate=40)
+        return
+    style = CsvStyle(multiline=not options.single_line, keep_case=options.keep_case)
+    if options.command == "build":
+        build_features(spark, options.input_dir, options.output_dir, options.resume, style).show()
+    elif options.command == "applications":
+        run_application_job(spark, options.train_csv, options.test_csv, options.output, style)
+    else:
+        inputs = (options.applications_csv, options.bureau_csv, options.balance_csv)
+        run_history_job(spark, *inputs, options.output, style)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         for path in paths:
             subparser.add_argument(path)
+        for flag, meaning in _CSV_FLAGS.items() if paths else ():
+            subparser.add_argument(flag, action="store_true", help=meaning)
         return subparser
 
     build = command("build", "run both feature jobs on CSV files", "input_dir", "output_dir")

@@ -1,14 +1,15 @@
 """The two feature jobs from CSV files to CSV files, and the build that runs them in order."""
 
-import hashlib
 import logging
 import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from riskloom.functions.columns import quoted
 from riskloom.operators.tables import drop_columns, sentinel_to_null
@@ -59,16 +60,38 @@ class Output:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The written rows."""
-        return scan_csv(spark, self.path, self.schema)
+        has_text = any(isinstance(field.dataType, StringType) for field in self.schema)
+        return scan_csv(spark, self.path, self.schema, multiline=has_text, keep_case=True)
 
 
-def run_application_job(spark: SparkSession, train_csv: str, test_csv: str, output: str) -> Output:
+@dataclass(frozen=True)
+class CsvStyle:
+    """What the caller declares about the application files, and wants of the outputs.
+
+    Unset ``multiline`` if no field holds a line break; Spark can then split the files among tasks,
+    as it always does those of loans and balances. With ``keep_case``, input columns are spelt as in
+    the header, also inside the names of cohort features.
+    """
+
+    multiline: bool = True
+    keep_case: bool = False
+
+
+def run_application_job(
+    spark: SparkSession, train_csv: str, test_csv: str, output: str, style: CsvStyle = CsvStyle()
+) -> Output:
     """Write the application features as CSV. Unknown input columns pass through as they are."""
-    return _write(engineer_applications(_scan_applications(spark, train_csv, test_csv)), output)
+    features = engineer_applications(_scan_applications(spark, train_csv, test_csv, style))
+    return _write(_spelt(features, [test_csv, train_csv], style), output)
 
 
 def run_history_job(
-    spark: SparkSession, applications_csv: str, bureau_csv: str, balance_csv: str, output: str
+    spark: SparkSession,
+    applications_csv: str,
+    bureau_csv: str,
+    balance_csv: str,
+    output: str,
+    style: CsvStyle = CsvStyle(),
 ) -> Output:
     """Write the history features of the applicants in ``applications_csv`` as CSV.
 
@@ -78,18 +101,23 @@ def run_history_job(
         spark, applications_csv
     ):
         raise ValueError(f"{applications_csv} is not completely written")
-    applicants = scan_csv_columns(spark, applications_csv, fields_of("application_test", APPLICANT))
-    loans, balances = _scan_loans(spark, bureau_csv, balance_csv)
-    return _write(engineer_history(applicants, loans, balances), output)
+    key = fields_of("application_test", APPLICANT)
+    applicants = scan_csv_columns(spark, applications_csv, key, multiline=style.multiline)
+    features = engineer_history(applicants, *_scan_loans(spark, bureau_csv, balance_csv))
+    return _write(_spelt(features, [applications_csv], style), output)
 
 
 def build_features(
-    spark: SparkSession, input_dir: str, output_dir: str, resume: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    resume: bool = False,
+    style: CsvStyle = CsvStyle(),
 ) -> DataFrame:
     """Run both jobs on the four ``{table}.csv`` inputs and describe the outputs as read back.
 
     All inputs are checked before anything is written. With ``resume``, the first job is skipped
-    if its output is whole and was built from the same input files.
+    if its output is whole and was built from the same input files in the same style.
     """
     train, test, bureau, balances = (f"{input_dir}/{table}.csv" for table in INPUT_TABLES)
     missing = [path for path in (train, test, bureau, balances) if not folders.exists(spark, path)]
@@ -98,13 +126,13 @@ def build_features(
     _scan_loans(spark, bureau, balances)
 
     first, second = f"{output_dir}/{APPLICATION_OUTPUT}", f"{output_dir}/{HISTORY_OUTPUT}"
-    if resume and folders.exists(spark, _seal(spark, first, [train, test])):
+    if resume and folders.exists(spark, _seal(spark, first, [train, test], style)):
         _log.info("%s is complete, starting at the second job", first)
     else:
-        run_application_job(spark, train, test, first)
-        folders.touch(spark, _seal(spark, first, [train, test]))
-    run_history_job(spark, first, bureau, balances, second)
-    return _describe(spark, first).union(_describe(spark, second))
+        run_application_job(spark, train, test, first, style)
+        folders.touch(spark, _seal(spark, first, [train, test], style))
+    run_history_job(spark, first, bureau, balances, second, style)
+    return _describe(spark, first, style.multiline).union(_describe(spark, second, multiline=False))
 
 
 def feature_csv_round_trip(
@@ -128,10 +156,12 @@ def feature_csv_round_trip(
     return scan_csv_columns(spark, path, features.select(*wanted).schema)
 
 
-def _scan_applications(spark: SparkSession, train_csv: str, test_csv: str) -> DataFrame:
+def _scan_applications(
+    spark: SparkSession, train_csv: str, test_csv: str, style: CsvStyle
+) -> DataFrame:
     needed = [APPLICANT, *COHORT_KEYS, *NUMERIC_COLUMNS]
-    train = scan_csv(spark, train_csv, SCHEMAS["application_train"], required=[*needed, TARGET])
-    test = scan_csv(spark, test_csv, SCHEMAS["application_train"], required=needed)
+    scan = partial(scan_csv, spark, schema=SCHEMAS["application_train"], multiline=style.multiline)
+    train, test = scan(train_csv, required=[*needed, TARGET]), scan(test_csv, required=needed)
     applications = drop_columns(stack_applications(train, test), [TARGET])
     cores = spark.sparkContext.defaultParallelism
     if applications.select(APPLICANT).rdd.getNumPartitions() >= cores:
@@ -143,13 +173,27 @@ def _scan_applications(spark: SparkSession, train_csv: str, test_csv: str) -> Da
 def _scan_loans(
     spark: SparkSession, bureau_csv: str, balance_csv: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The loan list, and the balances, which are known to hold no free text."""
+    """The loan list and the balances, neither of which holds free text."""
     return (
-        scan_csv_columns(spark, bureau_csv, fields_of("bureau", LOAN, APPLICANT)),
+        scan_csv_columns(spark, bureau_csv, fields_of("bureau", LOAN, APPLICANT), multiline=False),
         scan_csv_columns(spark, balance_csv, SCHEMAS["bureau_balance"], multiline=False),
     )
 
 
+def _spelt(features: DataFrame, inputs: Sequence[str], style: CsvStyle) -> DataFrame:
+    """``features`` with their names in the case that the style asks for."""
+    if not style.keep_case:
+        return features
+    spark = features.sparkSession
+    headers = (scan_csv_text(spark, path, keep_case=True).columns for path in inputs)
+    spellings = {name.lower(): name for header in headers for name in header}
+    part = re.compile("|".join([*COHORT_KEYS, *NUMERIC_COLUMNS]))
+    for name in features.columns:
+        if name.startswith(COHORT_KEYS) and name not in spellings:
+            spellings[name] = part.sub(lambda found: spellings[found[0]], name)
+    return features.toDF(*(spellings.get(name, name) for name in features.columns))
+
+
 def _write(features: DataFrame, path: str) -> Output:
     written = Observation()
     write_csv(features.observe(written, F.count("*").alias("rows")), path)
@@ -158,14 +202,13 @@ def _write(features: DataFrame, path: str) -> Output:
     return output
 
 
-def _seal(spark: SparkSession, output: str, inputs: Sequence[str]) -> str:
+def _seal(spark: SparkSession, output: str, inputs: Sequence[str], style: CsvStyle) -> str:
     """The path of a marker that vouches for exactly the present input and output files."""
-    files = [(path, folders.listing(spark, path)) for path in (*inputs, output)]
-    return f"{output}/_SEALED-{hashlib.sha256(repr(files).encode()).hexdigest()}"
+    return f"{output}/_SEALED-{folders.version_of(spark, [*inputs, output], style)}"
 
 
-def _describe(spark: SparkSession, path: str) -> DataFrame:
-    text = scan_csv_text(spark, path)
+def _describe(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    text = scan_csv_text(spark, path, multiline=multiline)
     numeric = [name for name in text.columns if name not in TEXT_COLUMNS]
     numbers = F.expr(f"array({', '.join(map(quoted, numeric))})")
     per_row = text.select(

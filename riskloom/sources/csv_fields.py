@@ -10,7 +10,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 INFERRED_TYPES = ("bigint", "double", "string")
 
 INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
-DOUBLE_TEXT = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf|Infinity)\z"
+DOUBLE_TEXT = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf|-?Infinity)\z"
 
 
 def present_text(field: Column) -> Column:

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import as_column, quoted
 from riskloom.operators.tables import require_columns
 from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
-from riskloom.sources.folders import exists, listing, mark_committed, require_replaceable
-
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+from riskloom.sources.folders import exists, mark_committed, require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -22,12 +20,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MALFORMED = "_malformed_record"
+_CHECKS = {
+    # Unless it checks each header, Spark binds all files to the first one by position.
+    "enforceSchema": False,
+    # A parser that skips unwanted fields does not notice when a record has too few or too many.
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": _MALFORMED,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder with CSV part files, each with a header. Nulls become empty fields."""
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    # A lone empty field is written in quotes, or its record would be a blank line.
+    null = '""' if len(df.columns) == 1 else ""
+    df.write.mode("overwrite").options(**_DIALECT, nullValue=null).csv(path)
     mark_committed(df.sparkSession, path)
 
 
@@ -37,19 +45,21 @@ def scan_csv(
     schema: StructType | None = None,
     *,
     required: Sequence[str] = (),
-    multiline: bool | None = None,
+    multiline: bool = True,
+    keep_case: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header. Column names become lower case.
+    """Read a CSV file, or a folder of files with one header.
 
     ``schema`` gives types by name, and columns that it does not list stay text. Without one, an
-    extra pass infers the types from all rows. A missing file, a missing ``required`` column and a
-    field that does not fit its type are errors that name the culprit.
+    extra pass infers the types from all rows. Names match in any case, and become lower case unless
+    ``keep_case`` is set. A missing file, a missing ``required`` column, a record with too few or
+    too many fields and a field that does not fit its type are errors that name the culprit.
 
-    Spark can split a file among tasks only if no field holds a line break. For large files that is
-    checked in an extra pass, unless ``multiline`` gives the answer.
+    Spark can split a file among tasks only if no field holds a line break. Declare that with
+    ``multiline=False``; the same records are accepted and refused either way.
     """
-    text = scan_csv_text(spark, path, multiline=multiline)
-    require_columns(text, required, path)
+    text = scan_csv_text(spark, path, multiline=multiline, keep_case=keep_case)
+    require_columns(_lower_case(text), map(str.lower, required), path)
     return _with_types(text, _infer_types(text) if schema is None else _type_names(schema))
 
 
@@ -58,35 +68,49 @@ def scan_csv_columns(
     path: str,
     columns: StructType | Sequence[str],
     *,
-    multiline: bool | None = None,
+    multiline: bool = True,
+    keep_case: bool = False,
 ) -> DataFrame:
-    """Like ``scan_csv``, but parse only ``columns``, wherever the header has them."""
+    """Like ``scan_csv``, but convert only ``columns``, wherever the header has them."""
     declared = isinstance(columns, StructType)
     names = [name.lower() for name in (columns.names if declared else columns)]
-    text = scan_csv_text(spark, path, multiline=multiline)
-    require_columns(text, names, path)
-    text = text.selectExpr(*map(quoted, names))
+    text = scan_csv_text(spark, path, multiline=multiline, keep_case=keep_case)
+    require_columns(_lower_case(text), names, path)
+    spellings = {name.lower(): name for name in text.columns}
+    text = text.selectExpr(*(quoted(spellings[name]) for name in names))
     return _with_types(text, _type_names(columns) if declared else _infer_types(text))
 
 
-def scan_csv_text(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
-    """Every column as the text that the files hold; only an empty field is null."""
+def scan_csv_text(
+    spark: SparkSession, path: str, *, multiline: bool = True, keep_case: bool = False
+) -> DataFrame:
+    """Every column as the text that the files hold; only an empty field is null.
+
+    Empty lines are skipped. So are lines of white space, except as values of a sole column.
+    """
     if not exists(spark, path):
         raise FileNotFoundError(f"no CSV input at {path}")
-    if multiline is None:
-        multiline = not _should_split(spark, path)
-    # Unless it checks each header, Spark binds all files to the first one by position.
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(path, multiLine=multiline)
-    return text.toDF(*(name.lower() for name in text.columns))
+    reader = spark.read.options(**_DIALECT, **_CHECKS)
+    header = reader.csv(path, multiLine=multiline).schema
+    # Spark's line-by-line reader would drop a sole column's white-space values.
+    records = reader.schema(StructType([*header]).add(_MALFORMED, "string")).csv(
+        path, multiLine=multiline or len(header) == 1
+    )
+    text = _well_formed(records) if header.names else records.drop(_MALFORMED)
+    return text if keep_case else _lower_case(text)
+
+
+def _well_formed(records: DataFrame) -> DataFrame:
+    """Skip the malformed records that are only white space, and fail on any other."""
+    raw = F.col(_MALFORMED)
+    # Spark refuses to read the raw record alone, so the first field is read with it.
+    blank = F.concat_ws("", raw, as_column(records.columns[0])).rlike(r"\A[\x00-\x20]*\z")
+    refuse = F.raise_error(F.concat(F.lit("not as many fields as the header: "), raw))
+    return records.where(F.when(raw.isNull(), True).when(~blank, refuse)).drop(_MALFORMED)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large, and no line ends inside a quoted field."""
-    if all(entry.size <= LARGE_FILE_BYTES for entry in listing(spark, path)):
-        return False
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() == 0
+def _lower_case(df: DataFrame) -> DataFrame:
+    return df.toDF(*map(str.lower, df.columns))
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
@@ -95,13 +119,13 @@ def _type_names(schema: StructType) -> dict[str, str]:
 
 def _infer_types(text: DataFrame) -> dict[str, str]:
     fields = text.select(F.posexplode(F.array("*")).alias("position", "field"))
-    field = F.replace(present_text(F.col("field")), F.lit("-Infinity"), F.lit("-inf"))
-    types = dict(fields.groupBy("position").agg(inferred_type(field)).collect())
-    return {name: types.get(position, "double") for position, name in enumerate(text.columns)}
+    widest = inferred_type(present_text(F.col("field")))
+    types = dict(fields.groupBy("position").agg(widest).collect())
+    return {name.lower(): types.get(i, "double") for i, name in enumerate(text.columns)}
 
 
 def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.selectExpr(*(_typed(name, types.get(name, "string")) for name in text.columns))
+    return text.selectExpr(*(_typed(n, types.get(n.lower(), "string")) for n in text.columns))
 
 
 def _typed(name: str, type_name: str) -> str:

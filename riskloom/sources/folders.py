@@ -1,5 +1,7 @@
 """File listings and markers on whatever file system Spark is configured for."""
 
+import hashlib
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,12 @@ def listing(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
+def version_of(spark: SparkSession, paths: Iterable[str], settings: object = None) -> str:
+    """A digest that changes whenever the listing of one of ``paths`` does, or ``settings``."""
+    files = [(path, listing(spark, path)) for path in paths]
+    return hashlib.sha256(repr((files, settings)).encode()).hexdigest()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite anything but Spark's part files, so a mistyped path destroys nothing."""
     foreign = [entry.name for entry in listing(spark, path) if not entry.name.startswith("part-")]

@@ -41,6 +41,18 @@ def test_each_job_writes_its_features(spark, awkward_dir, inputs):
     assert_matches_sql(second.read(spark), awkward_dir, HISTORY_FEATURES)
 
 
+def test_outputs_can_keep_the_case_of_the_input_header(spark, inputs):
+    style = build.CsvStyle(keep_case=True)
+    build.build_features(spark, str(inputs), str(inputs / "out"), style=style)
+    first, second = (
+        list(pd.read_csv(next((inputs / "out" / name).glob("*.csv")), nrows=0))
+        for name in ("application_eng", "bureau_eng")
+    )
+    assert {"OFFICER_NOTE", "type", "days_employed_percentage"} < set(first)
+    assert first[-1] == "OCCUPATION_TYPE_mean_EXT_SOURCE_3_abs_diff"
+    assert second[:2] == ["SK_ID_CURR", "last_6_bureau_balance_dpd_level_sum"]
+
+
 def test_a_build_resumes_only_from_a_whole_first_output(spark, awkward_dir, inputs):
     expected = [
         description("application_eng", run_sql(awkward_dir, APPLICATION_FEATURES)),

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources import csv_files
 from riskloom.sources.csv_files import scan_csv, scan_csv_columns, write_csv
 from riskloom.sources.inputs import local_table
 from tests.support import session_settings
@@ -59,14 +58,51 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
     ]
 
 
-@pytest.mark.parametrize("note, split", [('a ""b""', True), ('a ""b""\nc', False)])
-def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, split):
+@pytest.mark.parametrize("note, multiline", [('a ""b""', False), ('a ""b""\nc', True)])
+def test_a_file_is_split_if_declared_free_of_line_breaks(spark, tmp_path, note, multiline):
     path = csv_file(tmp_path, "id,note\n" + "".join(f'{i},"{note}"\n' for i in range(200)))
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = scan_csv(spark, path).withColumn("task", F.spark_partition_id()).collect()
+        table = scan_csv(spark, path, multiline=multiline)
+        rows = table.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [(i, note.replace('""', '"')) for i in range(200)]
-    assert (len({row.task for row in rows}) > 1) == split
+    assert (len({row.task for row in rows}) == 1) == multiline
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("record", ["2", "3,y,4,5", ",", '""'])
+def test_both_modes_refuse_a_wrong_number_of_fields(spark, tmp_path, multiline, record):
+    path = csv_file(tmp_path, f"a,b,c\n1,x,2\n{record}\n")
+    with pytest.raises(Exception, match=f"not as many fields as the header: {record}"):
+        scan_csv_columns(spark, path, StructType.fromDDL("c int"), multiline=multiline).count()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("a\nx\n \n\ny\n", ["x", " ", "y"]),
+        ("a,b\nx,1\n \n\n\t\ny,2\n , \n,\n ", ["x", "y", " ", None]),
+        ("\na,b\r\nx,1\r\n \r\n", ["x"]),
+    ],
+)
+def test_both_modes_treat_blank_lines_alike(spark, tmp_path, multiline, text, values):
+    table = scan_csv(spark, csv_file(tmp_path, text), StructType(), multiline=multiline)
+    assert [row.a for row in table.collect()] == values
+
+
+@pytest.mark.parametrize("kind, value", [("int", 1), ("string", " ")])
+def test_a_sole_column_keeps_its_nulls(spark, tmp_path, kind, value):
+    rows = [(value,), (None,), (value,)]
+    table = local_table(spark, rows, f"x {kind}").coalesce(1)
+    write_csv(table, str(tmp_path))
+    assert scan_csv(spark, str(tmp_path), table.schema).collect() == rows
+
+
+def test_the_case_of_the_header_can_be_kept(spark, tmp_path):
+    path = csv_file(tmp_path, "ID,Note\n1,x\n")
+    table = scan_csv(spark, path, StructType.fromDDL("id int"), required=["note"], keep_case=True)
+    assert table.first().asDict() == {"ID": 1, "Note": "x"}
+    assert scan_csv_columns(spark, path, ["id"], keep_case=True).first().asDict() == {"ID": 1}
 
 
 def test_columns_are_read_by_name(spark, tmp_path):

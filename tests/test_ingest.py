@@ -19,6 +19,7 @@ SOUND = {
     '" a,""b""\\\nc ",1,-5,2.5e5': (' a,"b"\\\nc ', 1, -5, 250000),
     '"NA",+2,"-2147483648",-inf': (None, 2, -(2**31), -inf),
     "XNA,3,N/A,Infinity": ("XNA", 3, None, inf),
+    "XNA,3,N/A,-Infinity": ("XNA", 3, None, -inf),
     '"",004,null,.5': (None, 4, None, 0.5),
     "na,5,,NaN": ("na", 5, None, None),
     '"' + LONG_NOTE.replace('"', '""') + '",6,7,8.': (LONG_NOTE, 6, 7, 8),
