@@ -1,77 +1,47 @@
 """Group means that a few absurd values cannot distort."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present, as_double, is_finite
 from riskloom.operators.joins import Lookup
-from riskloom.operators.user_functions import COPIES, Group, apply_per_tallied_group
 from riskloom.session import checkpoint
 
-_CLIPPED_SCHEMA = "kept_count bigint, clipped_mean double, kept_max double"
-
 
 def clipped_means(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    sigmas: float = 3.0,
-    max_passes: int = 30,
-    task_limit: int = 50_000,
+    df: DataFrame, keys: Sequence[str], column: str, sigmas: float = 3.0, max_passes: int = 30
 ) -> DataFrame:
     """Each group's mean of its finite values, before and after repeatedly removing outliers.
 
     A pass removes the remaining values that lie over ``sigmas`` sample standard deviations from
-    their mean. A group with at most ``task_limit`` distinct values takes all its passes inside
-    one task; for the larger ones, each pass is a Spark aggregation.
+    their mean. Each pass is one Spark aggregation over the groups that still have outliers.
     """
-    value, copies = F.col("value"), F.col(COPIES)
+    value, copies = F.col("value"), F.col("copies")
     tallies = checkpoint(
         df.select(*keys, as_double(column).alias("value"))
         .where(all_present(keys) & is_finite(value))
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias(COPIES))
+        .agg(F.count("*").alias("copies"))
     )
     groups = Lookup.of(
         tallies.groupBy(*keys).agg(
             F.sum(copies).alias("value_count"),
             (F.sum(value * copies) / F.sum(copies)).alias("raw_mean"),
             F.percentile_approx(value, 0.5, 100).alias("pivot"),
-            (F.count("*") > task_limit).alias("large"),
         )
     )
-    small = groups.part(lambda table: table.where("NOT large").select(*keys))
-    large = groups.part(lambda table: table.where("large").select(*keys, "pivot"))
-
-    rule = {"sigmas": sigmas, "max_passes": max_passes}
-    clipped = apply_per_tallied_group(
-        small.attach(tallies, keys, "inner"), keys, _clip_in_task, _CLIPPED_SCHEMA, rule
-    )
-    if not large.table.isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(tallies, large, keys, **rule))
-    return groups.table.drop("pivot", "large").join(clipped, list(keys))
-
-
-def _clip_in_task(group: Group, sigmas: float, max_passes: int) -> dict[str, Any]:
-    values, copies = group["value"], group[COPIES]
-    for _ in range(max_passes):
-        squares = (values - values @ copies / copies.sum()) ** 2
-        kept = squares * (copies.sum() - 1) <= sigmas**2 * (squares @ copies)
-        if kept.all():
-            break
-        values, copies = values[kept], copies[kept]
-    count = copies.sum()
-    return {"kept_count": count, "clipped_mean": values @ copies / count, "kept_max": values.max()}
+    pivots = groups.part(lambda table: table.select(*keys, "pivot"))
+    clipped = _clip_in_passes(tallies, pivots, keys, sigmas, max_passes)
+    return groups.table.drop("pivot").join(clipped, list(keys))
 
 
 def _clip_in_passes(
     tallies: DataFrame, groups: Lookup, keys: Sequence[str], sigmas: float, max_passes: int
 ) -> DataFrame:
     """What remains of a group is always a range, so its state between passes is a single row."""
-    value, copies = F.col("value"), F.col(COPIES)
+    value, copies = F.col("value"), F.col("copies")
     # Sums are taken around the median, so that they stay precise once the outliers are gone.
     offset, count = value - F.col("pivot"), F.sum(copies)
     shift = F.sum(offset * copies) / count

@@ -1,6 +1,7 @@
 """Extension points that run a user's own Python functions on Arrow batches."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
@@ -19,6 +20,17 @@ COPIES = "copies"
 Group = Mapping[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Split:
+    """Lets a group function see groups in pieces, one for each value of the columns ``by``.
+
+    ``merge`` has the SQL aggregates that make a group's features from those of its pieces.
+    """
+
+    by: Sequence[str]
+    merge: Sequence[str]
+
+
 def map_values(
     column: ColumnOrName, func: Callable[[Any], Any], return_type: DataType | str
 ) -> Column:
@@ -43,46 +55,54 @@ def apply_per_group(
     func: Callable[..., Mapping[str, Any]],
     schema: StructType | str,
     parameters: Mapping[str, Any] | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """One row per group: its keys and the features that ``func(group, **parameters)`` returns.
 
-    ``group`` holds the group's distinct rows, in no order, and a ``COPIES`` column that
-    says how often each occurs. Spark does that counting, so a group of any length counts in full
-    while its task sees no more rows than the columns have combinations. Pass only the columns
-    that ``func`` reads, and bin continuous ones. Rows with a null key form no group.
-    """
-    tallies = df.where(all_present(keys)).groupBy(*df.columns).agg(F.count("*").alias(COPIES))
-    return apply_per_tallied_group(tallies, keys, func, schema, parameters)
-
+    ``group`` holds the group's distinct rows, in no order, and a ``COPIES`` column that says how
+    often each occurs. Columns keep their type; one that has nulls in this group is a masked array.
+    Rows with a null key form no group.
 
-def apply_per_tallied_group(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    func: Callable[..., Mapping[str, Any]],
-    schema: StructType | str,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """``apply_per_group`` for rows that are distinct already and have their ``COPIES``."""
+    Spark does the counting, so a group of any length counts in full while its task sees no more
+    rows than the columns have combinations. Pass only the columns that ``func`` reads. If one of
+    them, such as an id or an amount, has ever more values, ``split`` the groups by it.
+    """
     feature_fields = _data_type(schema)
     feature_type = to_arrow_type(feature_fields)
     arguments = dict(parameters or {})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.column("_rows")
-            rows = pa.RecordBatch.from_struct_array(groups.values)
-            arrays = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
-            results = [
-                func({name: array[start:stop] for name, array in arrays.items()}, **arguments)
-                for start, stop in pairwise(groups.offsets.to_pylist())
-            ]
+            results = [func(group, **arguments) for group in _groups(batch.column("_rows"))]
             features = pa.array(results, feature_type, from_pandas=True)
             yield batch.drop_columns("_rows").append_column("_features", features)
 
-    columns = [name for name in tallies.columns if name not in keys]
-    grouped = tallies.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias("_rows"))
+    tallies = df.where(all_present(keys)).groupBy(*df.columns).agg(F.count("*").alias(COPIES))
+    rows = F.collect_list(F.struct(*(name for name in tallies.columns if name not in keys)))
+    grouped = tallies.groupBy(*keys, *(split.by if split else ())).agg(rows.alias("_rows"))
     output = StructType([tallies.schema[key] for key in keys]).add("_features", feature_fields)
-    return grouped.mapInArrow(apply, output).select(*keys, "_features.*")
+    results = grouped.select(*keys, "_rows").mapInArrow(apply, output).select(*keys, "_features.*")
+    return results.groupBy(*keys).agg(*map(F.expr, split.merge)) if split else results
+
+
+def _groups(lists: pa.ListArray) -> Iterator[Group]:
+    """Each list of rows as arrays, whose types and masks do not depend on the other lists."""
+    rows = pa.RecordBatch.from_struct_array(lists.values)
+    columns = {name: _values(rows[name]) for name in rows.column_names}
+    nulls = {name: _values(rows[name].is_null()) for name in columns if rows[name].null_count}
+    for start, stop in pairwise(lists.offsets.to_pylist()):
+        group = {name: values[start:stop] for name, values in columns.items()}
+        for name, mask in nulls.items():
+            if mask[start:stop].any():
+                group[name] = np.ma.masked_array(group[name], mask[start:stop])
+        yield group
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    """A column as NumPy has it without nulls, which would turn integers into floats."""
+    if pa.types.is_integer(column.type) or pa.types.is_boolean(column.type):
+        column = column.fill_null(pa.scalar(0).cast(column.type))
+    return column.to_numpy(zero_copy_only=False)
 
 
 def _data_type(declared: DataType | str) -> DataType:
