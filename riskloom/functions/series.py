@@ -103,12 +103,18 @@ class TalliedSeries(_Values):
         return F.when(self.is_complete(), quartiles[2] - quartiles[0])
 
     def power_sum(self, power: int) -> Column:
-        """The exact sum of the values raised to ``power``, null without values."""
+        """The exact sum of the values raised to ``power``, null without values.
+
+        A sum beyond 64 bits stops the job, whether or not the session is in ANSI mode.
+        """
         if power not in self._power_sums:
-            term = self._weight if power else F.when(self._value.isNotNull(), self._weight)
+            term = self._weight
             for _ in range(power):
-                term = term * self._value
-            self._power_sums[power] = F.sum(term)
+                term = F.try_multiply(term, self._value)
+            overflow = F.raise_error(f"values too large for an exact sum of power {power}")
+            present = self._value.isNotNull() & self._weight.isNotNull()
+            total = F.try_sum(F.when(present, F.coalesce(term, overflow)))
+            self._power_sums[power] = F.when(F.bool_or(present), F.coalesce(total, overflow))
         return self._power_sums[power]
 
     def _quartiles(self) -> Column:

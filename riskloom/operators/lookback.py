@@ -2,7 +2,7 @@
 
 Rows carry an integer month ``offset``, larger being more recent. A period of k covers every
 offset from -k upwards. An entity keeps its row even if a period holds nothing, with sums and
-counts of 0 and nulls elsewhere. Where ``weight`` is given, a row stands for that many equal rows.
+counts of 0 and nulls elsewhere. ``weight`` and ``exact`` are as in ``statistics.summarise``.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from riskloom.functions.columns import sum_where, without_nan
+from riskloom.functions.columns import INFINITY, sum_where, without_nan
 from riskloom.functions.moments import EXACT_INTEGER
 from riskloom.functions.scalar import ratio
 from riskloom.operators.ordering import SLICE, throughout, up_to_here, with_slices
-from riskloom.operators.statistics import Measure, Specs, entity_stats, prefixed_measures, summarise
+from riskloom.operators.statistics import Measure, Specs, prefixed_measures, summarise
 from riskloom.operators.tables import nan_to_null
 
+# The period that covers every row, those without an offset included.
+ALL_HISTORY = INFINITY
 ALL_HISTORY_PREFIX = "all_installment_"
 
 
@@ -26,9 +28,11 @@ def in_lookback(offset: str, period: int) -> Column:
     return F.col(offset) >= -period
 
 
-def filter_lookback(df: DataFrame, offset: str, period: int) -> DataFrame:
-    """The rows of the period."""
-    return df.where(in_lookback(offset, period))
+def filter_lookback(
+    df: DataFrame, offset: str, period: int, also: Column | bool = False
+) -> DataFrame:
+    """The rows of the period, and any others that meet ``also``."""
+    return df.where(in_lookback(offset, period) | also)
 
 
 def period_start(offset: str, periods: Sequence[int]) -> Column:
@@ -39,32 +43,38 @@ def period_start(offset: str, periods: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(in_lookback(offset, k), -k) for k in sorted(periods)))
 
 
-def lookback_measures(offset: str, periods: Sequence[int], specs: Specs) -> list[Measure]:
-    """The measures of ``specs`` in each period, named ``last_{k}_{column}_{statistic}``."""
-    return [
-        measure
-        for k in dict.fromkeys(periods)
-        for measure in prefixed_measures(specs, f"last_{k}_", in_lookback(offset, k))
-    ]
+def lookback_measures(offset: str, periods: Sequence[float], specs: Specs) -> list[Measure]:
+    """The measures of ``specs`` in each period, named ``last_{k}_{column}_{statistic}``.
+
+    Those of ``ALL_HISTORY`` begin with ``ALL_HISTORY_PREFIX`` instead.
+    """
+    measures = []
+    for k in dict.fromkeys(periods):
+        if k == ALL_HISTORY:
+            measures += prefixed_measures(specs, ALL_HISTORY_PREFIX)
+        else:
+            measures += prefixed_measures(specs, f"last_{k}_", in_lookback(offset, k))
+    return measures
 
 
 def lookback_stats(
     df: DataFrame,
     key: str,
     offset: str,
-    periods: Sequence[int],
+    periods: Sequence[float],
     specs: Specs,
     weight: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
-    """The statistics of ``specs`` for every period, in one aggregation."""
-    return summarise(df, [key], lookback_measures(offset, periods, specs), weight)
+    """The statistics of ``specs`` for every period, ``ALL_HISTORY`` too, in one aggregation."""
+    return summarise(df, [key], lookback_measures(offset, periods, specs), weight, exact)
 
 
 def all_history_stats(
-    df: DataFrame, key: str, specs: Specs, weight: str | None = None
+    df: DataFrame, key: str, specs: Specs, weight: str | None = None, exact: bool = False
 ) -> DataFrame:
-    """The statistics of ``specs`` over all rows, those without an offset included."""
-    return entity_stats(df, key, specs, ALL_HISTORY_PREFIX, weight)
+    """The statistics of ``specs`` over all rows, for a table that need not have offsets."""
+    return summarise(df, [key], prefixed_measures(specs, ALL_HISTORY_PREFIX), weight, exact)
 
 
 def lookback_trend(

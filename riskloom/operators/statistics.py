@@ -61,21 +61,33 @@ def prefixed_measures(specs: Specs, prefix: str, where: Column | None = None) ->
 
 
 def entity_stats(
-    df: DataFrame, key: str, specs: Specs, prefix: str = "", weight: str | None = None
+    df: DataFrame,
+    key: str,
+    specs: Specs,
+    prefix: str = "",
+    weight: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """One row per entity, with each statistic of ``specs`` as ``{prefix}{column}_{statistic}``."""
-    return summarise(df, [key], prefixed_measures(specs, prefix), weight)
+    return summarise(df, [key], prefixed_measures(specs, prefix), weight, exact)
 
 
 def summarise(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], weight: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure],
+    weight: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """One row per group with the outputs of all ``measures``. Rows with a null key form no group.
 
-    With a ``weight`` column, this is ``summarise_tallies``.
+    With a ``weight`` column, or ``exact``, this is ``summarise_tallies``: for small integers only,
+    but a skewness of zero is then exactly 0, as it must be before it becomes a divisor.
     """
     if weight:
         return summarise_tallies(df, keys, measures, weight)
+    if exact:
+        return summarise_tallies(df.withColumn("_rows", F.lit(1)), keys, measures, "_rows")
     columns = [*keys, *(measure.column for measure in measures)]
     require_columns(df, columns)
     rows = nan_to_null(df, columns).where(all_present(keys))

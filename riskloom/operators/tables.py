@@ -40,8 +40,8 @@ def sentinel_to_null(df: DataFrame, sentinels: Mapping[str, object]) -> DataFram
 
 
 def fill_missing(df: DataFrame, value: float) -> DataFrame:
-    """Fill every gap with a number; text columns get the number as text."""
-    return df.fillna(value).fillna(str(value))
+    """Fill every gap with a number: as text in text columns, and as its truth in boolean ones."""
+    return df.fillna(value).fillna(str(value)).fillna(bool(value))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,11 +11,11 @@ from riskloom.functions.series import Series
 from riskloom.operators.association import area_under_curve, pairwise_correlations
 from riskloom.operators.clipping import clipped_means
 from riskloom.operators.cohorts import Recipe, cohort_features, group_aggregate
-from riskloom.operators.lookback import lookback_stats, period_fractions
+from riskloom.operators.lookback import ALL_HISTORY, lookback_stats, period_fractions
 from riskloom.operators.statistics import STATISTICS, entity_stats
-from riskloom.operators.tables import drop_columns
+from riskloom.operators.tables import drop_columns, fill_missing
 from riskloom.sources.inputs import local_table
-from tests.support import assert_same_rows, rows_by
+from tests.support import assert_same_rows, physical_plan, rows_by, session_settings
 
 # How often each level occurs.
 TALLIES = {
@@ -139,12 +139,11 @@ def test_auc_counts_ties_half(spark, at_scale):
 
 
 @pytest.mark.parametrize("max_passes, kept", [(0, 43), (2, 41), (30, 40)])
-@pytest.mark.parametrize("task_limit", [2, 100])
-def test_clipping_removes_one_layer_of_outliers_per_pass(spark, task_limit, max_passes, kept):
+def test_clipping_removes_one_layer_of_outliers_per_pass(spark, max_passes, kept):
     layered = [("layered", value) for value in [*range(40), 1e4, 1e9, 1e15]]
     on_the_limit = [("edge", value) for value in [4, *[5] * 17, 6]]
     table = local_table(spark, [*layered, *on_the_limit, ("single", 3)], "key string, x double")
-    found = rows_by(clipped_means(table, ["key"], "x", 3, max_passes, task_limit), "key")
+    found = rows_by(clipped_means(table, ["key"], "x", 3, max_passes), "key")
     assert {key: row["kept_count"] for key, row in found.items()} == {
         "layered": kept,
         "edge": 19,
@@ -152,3 +151,35 @@ def test_clipping_removes_one_layer_of_outliers_per_pass(spark, task_limit, max_
     }
     remaining = [value for _, value in layered[:kept]]
     assert found["layered"]["clipped_mean"] == pytest.approx(np.mean(remaining))
+
+
+def test_exact_moments_of_unweighted_rows_give_an_infinite_fraction(spark):
+    rows = [(1, 0, 0), (1, -1, 0), (1, -2, 1), (1, -9, 1)]
+    table = local_table(spark, rows, "key int, month int, x int").coalesce(1)
+    features = lookback_stats(table, "key", "month", [3, 12], {"x": ["skew"]}, exact=True)
+    fractions = period_fractions(features, [(3, 12)])
+    assert features.select("last_12_x_skew", *fractions).first() == (0, inf)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("values", [[0, 1, 365000], [50000, 50001, 50002]])
+def test_exact_moments_refuse_values_that_would_overflow(spark, ansi, values):
+    table = local_table(spark, [(1, value, 1) for value in values], "key int, x int, n int")
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="too large for an exact sum of power 4"):
+            entity_stats(table, "key", {"x": ["kurt"]}, weight="n").collect()
+
+
+def test_all_history_and_finite_periods_share_one_aggregation(spark):
+    rows = [(1, 0, 1), (1, -7, 2), (1, None, 4), (2, -50, 8)]
+    table = local_table(spark, rows, "key int, month int, x int")
+    features = lookback_stats(table, "key", "month", [6, ALL_HISTORY], {"x": ["sum"]})
+    assert physical_plan(features).count("Exchange") == 1
+    assert features.columns == ["key", "last_6_x_sum", "all_installment_x_sum"]
+    assert sorted(features.collect()) == [(1, 1, 7), (2, 0, 8)]
+
+
+def test_the_fill_covers_numbers_text_and_booleans(spark):
+    rows = [(None, None, None, None), (1, float("nan"), "a", True)]
+    table = local_table(spark, rows, "a int, b double, c string, d boolean")
+    assert fill_missing(table, 0).collect() == [(0, 0.0, "0", False), (1, 0.0, "a", True)]
