@@ -1,6 +1,6 @@
 """Cohort statistics described by recipes, and each row's deviation from them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,9 @@ MEMBERS = "members"
 # The statistics that are on the scale of a single value, so that a row can be compared with them.
 COMPARABLE_STATISTICS = ("mean", "median", "max", "min")
 
+# The statistics of a cohort that follow from ``subtotals`` of its parts.
+ADDITIVE_STATISTICS = ("count", "sum", "mean", "max", "min")
+
 # A column and the name of a statistic.
 Spec = tuple[str, str]
 
@@ -121,6 +124,32 @@ def cohort_statistics(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     )
 
 
+def subtotals(specs: Iterable[Spec]) -> list[Column]:
+    """Aggregates over a part of a cohort: its ``MEMBERS``, and all that ``rolled_up`` needs."""
+    aggregates = {MEMBERS: "count(*)"}
+    for column, statistic in specs:
+        if statistic not in ADDITIVE_STATISTICS:
+            raise ValueError(f"the {statistic} of a cohort does not follow from those of its parts")
+        if statistic == "mean":
+            aggregates[_column_name((column, "total"))] = f"sum(double({quoted(column)}))"
+            statistic = "count"
+        aggregates[_column_name((column, statistic))] = f"{statistic}({quoted(column)})"
+    return [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()]
+
+
+def rolled_up(outputs: Mapping[str, Spec]) -> list[Column]:
+    """Aggregates over ``subtotals``: the whole cohort's ``MEMBERS`` and its named statistics."""
+    aggregates = [F.sum(MEMBERS).alias(MEMBERS)]
+    for name, (column, statistic) in outputs.items():
+        parts = (statistic, "total", "count")
+        own, total, count = (quoted(_column_name((column, part))) for part in parts)
+        formulas = {"mean": f"try_divide(sum({total}), sum({count}))"}
+        formulas |= {extreme: f"{extreme}({own})" for extreme in ("max", "min")}
+        formula = formulas.get(statistic, f"zeroifnull(sum({own}))")
+        aggregates.append(F.expr(f"{formula} AS {quoted(name)}"))
+    return aggregates
+
+
 def aggregate_key_sets(
     df: DataFrame, key_sets: Sequence[Sequence[str]], aggregates: Sequence[Column]
 ) -> DataFrame:
@@ -156,10 +185,17 @@ def _recipe_inputs(df: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
 
 def _cohort_table(inputs: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     """A row per cohort of any recipe, with a column for each distinct spec."""
-    aggregates = [column for spec in _all_specs(recipes) for column in _measure(spec).aggregates()]
     key_sets = [recipe.keys for recipe in recipes]
-    table = aggregate_key_sets(inputs, key_sets, [F.count("*").alias(MEMBERS), *aggregates])
-    if not any(statistic in QUANTILE_STATISTICS for _, statistic in _all_specs(recipes)):
+    specs = [spec for spec in _all_specs(recipes) if spec[1] not in QUANTILE_STATISTICS]
+    if len(key_sets) > 1 and all(statistic in ADDITIVE_STATISTICS for _, statistic in specs):
+        # Each row is then aggregated once, and only subtotals are copied for every key set.
+        rows = inputs.groupBy(*_all_keys(recipes)).agg(*subtotals(specs))
+        aggregates = rolled_up({_column_name(spec): spec for spec in specs})
+    else:
+        rows, aggregates = inputs, [F.count("*").alias(MEMBERS)]
+        aggregates += [column for spec in specs for column in _measure(spec).aggregates()]
+    table = aggregate_key_sets(rows, key_sets, aggregates)
+    if specs == _all_specs(recipes):
         return table
     quantiles = _cohort_quantiles(inputs, recipes)
     return null_safe_left_join(table, quantiles, [GROUPED_BY, *_all_keys(recipes)])

@@ -93,9 +93,11 @@ def _carries(
     """What a group holds in its earlier slices and in all its other slices.
 
     Only a slice's first and last group can go on elsewhere, so there are at most two rows per
-    shuffle partition, however large the table is.
+    shuffle partition, however large the table is. The groups between them are not even summed.
     """
-    subtotals = sliced.groupBy(*keys, SLICE).agg(
+    ends = sliced.groupBy(SLICE).agg(F.explode(F.array(F.min(keys[0]), F.max(keys[0]))))
+    at_the_ends = sliced.join(F.broadcast(ends.drop(SLICE).toDF(keys[0])), keys[0], "left_semi")
+    subtotals = at_the_ends.groupBy(*keys, SLICE).agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
     slices = Window.partitionBy(*keys).orderBy(SLICE)
