@@ -15,14 +15,14 @@ from riskloom.operators.lookback import in_lookback
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.statistics import STATISTICS, entity_stats
 from riskloom.operators.tables import distinct_keys, union_by_name
-from riskloom.operators.user_functions import COPIES, Group, apply_per_group
+from riskloom.operators.user_functions import COPIES, Group, Split, apply_per_group
 from riskloom.plans.applications import read_applications
 from riskloom.plans.history import (
     LEVEL,
     REPORT_ORDER,
     ROWS,
+    UNKNOWN_FLAG,
     history_rows,
-    read_balances,
     read_history_rows,
     read_period_history,
     recent_balances,
@@ -135,8 +135,8 @@ def monthly_worst_level_trend(spark: SparkSession, data_dir: str, period: int =
     It needs no order among loans. A positive slope means getting worse.
     """
     recent = in_lookback(MONTH, period)
-    balances = read_balances(spark, data_dir)
-    needed = balances.where(recent | ~F.col(STATUS).isin(UNKNOWN, CLOSED, "0"))
+    late = ~F.col(STATUS).isin(UNKNOWN, CLOSED, "0")
+    needed = recent_balances(read_table(spark, data_dir, "bureau_balance"), period, also=late)
     return (
         history_rows(read_table(spark, data_dir, "bureau"), needed, padded=True)
         .groupBy(APPLICANT, MONTH)
@@ -165,9 +165,9 @@ def lookback_backfill(
     if first_month > last_month:
         raise ValueError("first_month must not be after last_month")
     month = F.col(MONTH)
-    balances = read_balances(spark, data_dir).where(
-        month.between(first_month - LONG_PERIOD, last_month)
-    )
+    stored = read_table(spark, data_dir, "bureau_balance")
+    not_later = stored.where((month <= last_month) | (month.isNull() & (last_month >= 0)))
+    balances = recent_balances(not_later, LONG_PERIOD - first_month)
     seen_in = F.sequence(
         F.greatest(month, F.lit(first_month)), F.least(month + LONG_PERIOD, F.lit(last_month))
     )
@@ -260,7 +260,69 @@ def user_group_function(
     func: Callable[..., Mapping[str, Any]] = recent_conduct,
     columns: str = CONDUCT_COLUMNS,
     parameters: Mapping[str, Any] | None = None,
+    inputs: Sequence[str] = (MONTH, LEVEL),
+    padded: bool = False,
+    split: Split | None = None,
+) -> DataFrame:
+    """Run a user's feature function on each history, given as ``inputs`` and their copies.
+
+    The inputs can be any columns of the prepared history. With ``padded``, a loan without reports
+    is a row without month, status and level. See ``apply_per_group`` for the rest.
+    """
+    history = read_history_rows(spark, data_dir, padded=padded).select(APPLICANT, *inputs)
+    return apply_per_group(history, [APPLICANT], func, columns, parameters, split)
+
+
+SILENCE_COLUMNS = (
+    "padded_rows bigint, row_count bigint, unknown_sum bigint,"
+    " longest_silence int, silent_loan bigint"
+)
+SILENCE_BY_LOAN = Split(
+    by=[LOAN],
+    merge=[
+        "sum(padded_rows) AS padded_rows",
+        "sum(unknown_sum) AS unknown_sum",
+        "try_divide(sum(unknown_sum), sum(row_count)) AS unknown_mean",
+        "max(longest_silence) AS longest_silence",
+        "min_by(silent_loan, struct(-longest_silence, silent_loan)) AS silent_loan",
+    ],
+)
+
+
+def loan_silence(loan: Group, period: int) -> dict[str, Any]:
+    """An example of a function that sees a history loan by loan: its reports of unknown status.
+
+    A loan is silent in a month if it has reports there and all are unknown.
+    """
+    recent = np.ma.filled(loan[MONTH] >= -period, False)
+    months, copies = np.ma.getdata(loan[MONTH])[recent], loan[COPIES][recent]
+    unknown = loan[UNKNOWN_FLAG][recent] == 1
+    runs = {}
+    for month in sorted(set(months[unknown].tolist()) - set(months[~unknown].tolist())):
+        runs[month] = runs.get(month - 1, 0) + 1
+    return {
+        "padded_rows": loan[COPIES][np.ma.getmaskarray(loan[MONTH])].sum(),
+        "row_count": copies.sum(),
+        "unknown_sum": copies[unknown].sum(),
+        "longest_silence": max(runs.values(), default=0),
+        "silent_loan": loan[LOAN][0] if runs else None,
+    }
+
+
+def user_function_unknown_statuses(
+    spark: SparkSession, data_dir: str, period: int = LONG_PERIOD
 ) -> DataFrame:
-    """Run a user's feature function on each history, given as months, levels and their copies."""
-    history = read_history_rows(spark, data_dir).select(APPLICANT, MONTH, LEVEL)
-    return apply_per_group(history, [APPLICANT], func, columns, parameters)
+    """How long each borrower's loans went without a known status, as a user's function finds it.
+
+    The function reads loan ids, so histories are split by loan and no task holds a large one.
+    """
+    return user_group_function(
+        spark,
+        data_dir,
+        loan_silence,
+        SILENCE_COLUMNS,
+        {"period": period},
+        inputs=[LOAN, MONTH, UNKNOWN_FLAG],
+        padded=True,
+        split=SILENCE_BY_LOAN,
+    )

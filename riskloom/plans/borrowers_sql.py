@@ -112,3 +112,20 @@ SELECT sk_id_curr, count(level) AS row_count,
        first(level ORDER BY frequency DESC, level) AS usual_level
 FROM (SELECT DISTINCT sk_id_curr FROM history WHERE level IS NOT NULL)
 LEFT JOIN recent USING (sk_id_curr) GROUP BY sk_id_curr"""
+
+UNKNOWN_STATUSES = f"""
+WITH {HISTORY},
+silent AS (
+    SELECT sk_id_curr, sk_id_bureau, months_balance - row_number() OVER w AS run
+    FROM history WHERE months_balance >= -12
+    GROUP BY sk_id_curr, sk_id_bureau, months_balance HAVING min(unknown) = 1
+    WINDOW w AS (PARTITION BY sk_id_curr, sk_id_bureau ORDER BY months_balance)),
+longest AS (
+    SELECT sk_id_curr, count(*) AS months, sk_id_bureau AS silent_loan
+    FROM silent GROUP BY sk_id_curr, sk_id_bureau, run
+    QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY months DESC, silent_loan) = 1)
+SELECT sk_id_curr, count(*) - count(months_balance) AS padded_rows,
+       count(*) FILTER (unknown = 1 AND months_balance >= -12) AS unknown_sum,
+       avg(unknown) FILTER (months_balance >= -12) AS unknown_mean,
+       coalesce(months, 0)::INTEGER AS longest_silence, silent_loan
+FROM history LEFT JOIN longest USING (sk_id_curr) GROUP BY sk_id_curr, months, silent_loan"""

@@ -14,13 +14,13 @@ of a loan that is listed very often.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import equals_flag
 from riskloom.functions.status import STATUS_CODES, UNKNOWN, decode_status
 from riskloom.operators.joins import attach_owner, salted_join
-from riskloom.operators.lookback import in_lookback, period_start
+from riskloom.operators.lookback import filter_lookback, period_start
 from riskloom.operators.ordering import recency_index
 from riskloom.operators.tables import fill_missing
 from riskloom.session import output_folder
@@ -58,9 +58,13 @@ def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
 
 
-def recent_balances(balances: DataFrame, period: int) -> DataFrame:
-    """The filled reports of a period. The filter comes first, so that it reaches the scan."""
-    return fill_missing(balances.where(in_lookback(MONTH, period) | F.col(MONTH).isNull()), 0)
+def recent_balances(balances: DataFrame, period: int, also: Column | bool = False) -> DataFrame:
+    """The filled reports of a period, and earlier ones that meet ``also`` as they arrived.
+
+    The filter comes before the filling, so that it reaches the scan.
+    """
+    undated = F.col(MONTH).isNull() & (period >= 0)
+    return fill_missing(filter_lookback(balances, MONTH, period, undated | also), 0)
 
 
 def balances_by_period(balances: DataFrame, periods: Sequence[int]) -> DataFrame:

@@ -17,6 +17,7 @@ from riskloom.plans.history import (
     LEVEL,
     ROWS,
     UNKNOWN_FLAG,
+    read_balances,
     read_period_history,
     recent_balances,
     tallied_history,
@@ -40,9 +41,7 @@ def engineer_history(applicants: DataFrame, loans: DataFrame, balances: DataFram
     decoded, in any month, fails the job. The balances are read once.
     """
     suspect = ~F.col(STATUS).isin(*STATUS_CODES)
-    needed = fill_missing(balances.select(LOAN, MONTH, STATUS), 0).where(
-        lookback.in_lookback(MONTH, LONG_PERIOD) | suspect
-    )
+    needed = recent_balances(balances.select(LOAN, MONTH, STATUS), LONG_PERIOD, also=suspect)
     # Only the trend tells months apart, so the earlier ones are tallied as one.
     month = F.when(lookback.in_lookback(MONTH, SHORT_PERIOD), F.col(MONTH)).otherwise(
         lookback.period_start(MONTH, PERIODS)
@@ -75,6 +74,27 @@ def all_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback.all_history_stats(history, APPLICANT, HISTORY_SPECS, ROWS)
 
 
+def recent_vs_lifetime_delinquency(
+    spark: SparkSession, data_dir: str, periods: Sequence[float] = (*PERIODS, lookback.ALL_HISTORY)
+) -> DataFrame:
+    """Each borrower's statistics over look-backs and their whole history, from one aggregation.
+
+    If ``periods`` include ``ALL_HISTORY``, each look-back also gets the shift of its mean level
+    from the lifetime mean; a positive one means paying worse than usual.
+    """
+    finite = [period for period in dict.fromkeys(periods) if period != lookback.ALL_HISTORY]
+    # The months before all look-backs count only for the whole history, so they are tallied as one.
+    month = lookback.period_start(MONTH, finite or [0])
+    balances = read_balances(spark, data_dir).withColumn(MONTH, month)
+    history = tallied_history(read_table(spark, data_dir, "bureau"), balances, padded=True)
+    features = lookback.lookback_stats(history, APPLICANT, MONTH, periods, HISTORY_SPECS, ROWS)
+    lifetime = F.col(f"{lookback.ALL_HISTORY_PREFIX}{LEVEL}_mean")
+    compared = finite if lookback.ALL_HISTORY in periods else []
+    return features.withColumns(
+        {f"last_{k}_level_shift": F.col(f"last_{k}_{LEVEL}_mean") - lifetime for k in compared}
+    )
+
+
 def lookback_order_stats(
     spark: SparkSession, data_dir: str, periods: Sequence[int] = PERIODS
 ) -> DataFrame:

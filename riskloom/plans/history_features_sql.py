@@ -73,6 +73,15 @@ SELECT * FROM (SELECT sk_id_curr FROM applications) LEFT JOIN (
 ALL_HISTORY_STATS = f"""
 WITH {HISTORY} SELECT * FROM {statistics_where({"all_installment": "true"}, STANDARD)}"""
 
+_LOOKBACKS = {f"last_{k}": f"months_balance >= -{k}" for k in (6, 12)}
+_MEAN = "bureau_balance_dpd_level_mean"
+
+RECENT_VS_LIFETIME_DELINQUENCY = f"""
+WITH {HISTORY}
+SELECT *, last_6_{_MEAN} - all_installment_{_MEAN} AS last_6_level_shift,
+       last_12_{_MEAN} - all_installment_{_MEAN} AS last_12_level_shift
+FROM {statistics_where(_LOOKBACKS | {"all_installment": "true"}, STANDARD)}"""
+
 LOOKBACK_ORDER_STATS = f"""
 WITH {HISTORY}
 SELECT * FROM {period_statistics([6, 12], {"level": ("min", "count", "median", "iqr")})}"""

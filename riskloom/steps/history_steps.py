@@ -19,6 +19,7 @@ from riskloom.plans.history import (
     read_balances,
     read_history_rows,
     read_period_history,
+    recent_balances,
     with_levels,
 )
 from riskloom.plans.history_features import HISTORY_SPECS, LONG_PERIOD, PERIODS, SHORT_PERIOD
@@ -40,7 +41,7 @@ def unknown_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_period_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled reports of the six-month look-back."""
-    return lookback.filter_lookback(read_balances(spark, data_dir), MONTH, SHORT_PERIOD)
+    return recent_balances(read_table(spark, data_dir, "bureau_balance"), SHORT_PERIOD)
 
 
 def owned_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +158,11 @@ def loan_level_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_level_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trends of each recently reported loan on its own, rather than pooled per borrower."""
-    reports = lookback.filter_lookback(read_balances(spark, data_dir), MONTH, LONG_PERIOD)
-    return lookback.lookback_trend(with_levels(reports), LOAN, MONTH, LEVEL, PERIODS, [])
+    """The trends of each reported loan on its own; null if its reports are all older."""
+    balances = read_table(spark, data_dir, "bureau_balance")
+    reports = with_levels(recent_balances(balances, LONG_PERIOD))
+    trends = lookback.lookback_trend(reports, LOAN, MONTH, LEVEL, PERIODS, [])
+    return assemble_features(distinct_keys(balances, LOAN), [trends], LOAN)
 
 
 def tidy_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +172,11 @@ def tidy_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usual_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borrower's commonest loan type, as a user's group function finds it."""
-    loans = read_table(spark, data_dir, "bureau").select(APPLICANT, "credit_type").dropna()
+    """Each borrower's commonest loan type, as a user's group function finds it.
+
+    Loans without a type count as a type of their own, null, which loses ties.
+    """
+    loans = read_table(spark, data_dir, "bureau").select(APPLICANT, "credit_type")
     return apply_per_group(loans, [APPLICANT], _usual_type, "usual_type string, loans bigint")
 
 
@@ -191,5 +197,6 @@ def _level_statistic(spark: SparkSession, data_dir: str, statistic: str) -> Data
 
 
 def _usual_type(loans: Group) -> dict[str, Any]:
-    fewest, kind = min(zip(-loans[COPIES], loans["credit_type"], strict=True))
-    return {"usual_type": kind, "loans": -fewest}
+    tallies = zip(loans[COPIES], loans["credit_type"].tolist(), strict=True)
+    copies, kind = min(tallies, key=lambda tally: (-tally[0], tally[1] is None, tally[1]))
+    return {"usual_type": kind, "loans": copies}

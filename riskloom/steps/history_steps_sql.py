@@ -88,7 +88,7 @@ WITH {_LEVELS}
 SELECT sk_id_bureau, {trend_columns([6, 12])}
 FROM (SELECT *,
              row_number() OVER (PARTITION BY sk_id_bureau ORDER BY months_balance DESC, level) AS x
-      FROM levels WHERE months_balance >= -12)
+      FROM levels)
 GROUP BY sk_id_bureau"""
 
 TIDY_LOAN_TYPES = """
@@ -97,5 +97,6 @@ FROM bureau"""
 
 USUAL_LOAN_TYPES = """
 SELECT sk_id_curr, credit_type AS usual_type, count(*) AS loans
-FROM bureau WHERE credit_type IS NOT NULL GROUP BY sk_id_curr, credit_type
-QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY loans DESC, credit_type) = 1"""
+FROM bureau GROUP BY sk_id_curr, credit_type
+QUALIFY row_number() OVER (
+    PARTITION BY sk_id_curr ORDER BY loans DESC, credit_type NULLS LAST) = 1"""

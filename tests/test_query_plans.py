@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskloom.operators.cohorts import cohort_statistics
+from riskloom.plans import borrowers
 from riskloom.plans.applications import (
     RECIPES,
     application_features,
@@ -21,6 +22,7 @@ from riskloom.plans.history_features import (
 from riskloom.plans.loans import status_roll_rates
 from riskloom.plans.peers import cohort_top_deviators
 from riskloom.sources.inputs import read_table
+from riskloom.steps.history_steps import loan_level_trends, short_period_balances
 from tests.support import physical_plan, session_settings
 
 
@@ -61,9 +63,27 @@ def test_spark_can_split_a_loan_that_is_listed_very_often(spark, at_scale, build
     assert "skew=true" in physical_plan(history)
 
 
-def test_a_lookback_filter_reaches_the_scan(spark, small_dir):
-    plan = physical_plan(multi_period_fractions(spark, small_dir))
-    assert "PushedFilters: [Or(GreaterThanOrEqual(months_balance,-60)" in plan
+@pytest.mark.parametrize(
+    "job, earliest",
+    [
+        (multi_period_fractions, -60),
+        (history_features, -12),
+        (short_period_balances, -6),
+        (loan_level_trends, -12),
+        (borrowers.monthly_worst_level_trend, -24),
+        (borrowers.lookback_backfill, -36),
+    ],
+)
+def test_a_lookback_filter_reaches_the_scan(spark, small_dir, monkeypatch, job, earliest):
+    monkeypatch.setattr(borrowers, "replace_partitions", lambda features, *_: features)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(job(spark, small_dir))
+    assert re.search(rf"PushedFilters: [^\]]*GreaterThanOrEqual\(months_balance,{earliest}\)", plan)
+
+
+def test_only_subtotals_are_copied_for_each_key_set(spark, small_dir):
+    plan = physical_plan(cohort_statistics(read_applications(spark, small_dir), RECIPES))
+    assert "HashAggregate" in plan.partition("Expand")[2]
 
 
 def test_roll_rates_shuffle_loans_once(spark, small_dir):

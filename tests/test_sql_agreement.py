@@ -84,6 +84,11 @@ JOBS = [
     (borrowers.lookback_backfill, borrowers_sql.LOOKBACK_BACKFILL),
     (borrowers.delinquency_known_at_submission, borrowers_sql.DELINQUENCY_KNOWN_AT_SUBMISSION),
     (borrowers.user_group_function, borrowers_sql.RECENT_CONDUCT),
+    (borrowers.user_function_unknown_statuses, borrowers_sql.UNKNOWN_STATUSES),
+    (
+        history_features.recent_vs_lifetime_delinquency,
+        history_features_sql.RECENT_VS_LIFETIME_DELINQUENCY,
+    ),
     (loans.user_value_function, loans_sql.STATUS_BANDS),
     (loans.delinquency_spells, loans_sql.DELINQUENCY_SPELLS),
     (loans.status_roll_rates, loans_sql.STATUS_ROLL_RATES),
@@ -186,3 +191,15 @@ def test_job_on_awkward_tables_at_scale(spark, at_scale, awkward_dir, query, sql
 @each(STEPS)
 def test_step_on_awkward_tables(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+@pytest.mark.parametrize(
+    "query, key, table",
+    [
+        (history_steps.loan_level_trends, "sk_id_bureau", "bureau_balance"),
+        (history_steps.usual_loan_types, "sk_id_curr", "bureau"),
+    ],
+)
+def test_no_entity_is_left_out(spark, medium_dir, query, key, table):
+    entities = query(spark, medium_dir).select(key)
+    assert_matches_sql(entities, medium_dir, f"SELECT DISTINCT {key} FROM {table}")

@@ -1,11 +1,13 @@
 """A user's own value and group functions."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from riskloom.operators.statistics import entity_stats
-from riskloom.operators.user_functions import COPIES, apply_per_group, map_values
+from riskloom.operators.user_functions import COPIES, Split, apply_per_group, map_values
 from riskloom.plans.borrowers import user_group_function
+from riskloom.plans.history import UNKNOWN_FLAG
 from riskloom.plans.history_features import multi_period_lookback_stats
 from riskloom.sources.inputs import local_table
 from tests.support import assert_same_rows, session_settings
@@ -43,3 +45,42 @@ def test_parameters_reach_the_history_function(spark, awkward_dir):
     actual = conduct.select("sk_id_curr", "row_count", F.col("decayed_level").alias("level_mean"))
     expected = multi_period_lookback_stats(spark, awkward_dir, [3]).select(*actual.columns)
     assert_same_rows(*(table.where("row_count > 0").toArrow() for table in (actual, expected)))
+
+
+def test_integers_keep_type_and_value_beside_nulls(spark):
+    big = 2**53 + 1
+    rows = [(1, big, True), (2, None, None), (3, big, False), (3, None, None)]
+    table = local_table(spark, rows, "key int, x bigint, flag boolean").coalesce(1)
+
+    def describe(group):
+        x, flag = group["x"], group["flag"]
+        return {"seen": f"{x.dtype} {flag.dtype} {np.ma.isMA(x)} {sorted(x.tolist(), key=str)}"}
+
+    assert dict(apply_per_group(table, ["key"], describe, "seen string").collect()) == {
+        1: "int64 bool False [9007199254740993]",
+        2: "int64 bool True [None]",
+        3: "int64 bool True [9007199254740993, None]",
+    }
+
+
+def test_a_split_keeps_the_pieces_of_a_huge_group_small(spark):
+    rows = spark.range(30000).selectExpr("int(id > 0) AS key", "id", "id div 100 AS piece")
+
+    def total(group):
+        return {"total": group["id"].sum(), "seen": len(group["id"])}
+
+    split = Split(["piece"], ["sum(total) AS total", "max(seen) AS seen"])
+    merged = apply_per_group(rows, ["key"], total, "total bigint, seen int", split=split)
+    assert sorted(merged.collect()) == [(0, 0, 1), (1, 449985000, 100)]
+
+
+def test_the_history_function_gets_the_columns_it_asks_for(spark, awkward_dir):
+    def unknowns(history):
+        copies = history[COPIES] * np.ma.filled(history["months_balance"] >= -12, False)
+        total, rows = copies @ history[UNKNOWN_FLAG], copies.sum()
+        return {"unknown_sum": total, "unknown_mean": total / rows if rows else None}
+
+    columns, inputs = "unknown_sum bigint, unknown_mean double", ["months_balance", UNKNOWN_FLAG]
+    actual = user_group_function(spark, awkward_dir, unknowns, columns, inputs=inputs, padded=True)
+    expected = multi_period_lookback_stats(spark, awkward_dir, [12]).select(*actual.columns)
+    assert_same_rows(actual.toArrow(), expected.toArrow())
