@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.cohorts import MEMBERS, Recipe, group_aggregate
+from riskloom.functions.columns import all_present
+from riskloom.operators.cohorts import MEMBERS, Recipe, rolled_up, subtotals
 from riskloom.operators.joins import Lookup, rows_matching
 from riskloom.operators.lookback import lookback_stats
 from riskloom.operators.tables import distinct_keys, sentinel_to_null
@@ -61,38 +62,49 @@ _REPORT_SCHEMA = fields_of("balance_updates", *_LOAN_MONTH, STATUS, *REPORT_ORDE
 
 @dataclass(frozen=True)
 class CohortStore:
-    """Stored statistics of one recipe, with the latest version of each applicant behind them."""
+    """Stored statistics of one recipe, with the latest version of each applicant behind them.
+
+    Beside its statistics, a cohort's row holds its subtotals in each bucket of applicants.
+    """
 
     recipe: Recipe
     members: KeyedTable
-    statistics: KeyedTable
+    cohorts: KeyedTable
 
     @classmethod
     def open(cls, folder: str, recipe: Recipe, updates: DataFrame) -> "CohortStore":
         """The store in ``folder`` for updates that are shaped like ``updates``."""
         spark = updates.sparkSession
-        members = updates.select(APPLICANT, *UPDATE_ORDER, *recipe.columns())
-        statistics = group_aggregate(members, recipe)
-        return cls(
-            recipe,
-            KeyedTable(spark, f"{folder}/members", members.schema, [APPLICANT]),
-            KeyedTable(spark, f"{folder}/statistics", statistics.schema, recipe.keys),
-        )
+        rows = updates.select(APPLICANT, *UPDATE_ORDER, *recipe.columns())
+        members = KeyedTable(spark, f"{folder}/members", rows.schema, [APPLICANT], bucketed=True)
+        schema = _roll_up(_bucket_subtotals(rows, members, recipe), recipe).schema
+        return cls(recipe, members, KeyedTable(spark, f"{folder}/statistics", schema, recipe.keys))
+
+    def statistics(self) -> DataFrame:
+        """One row per cohort: its keys, its number of members and the recipe's statistics."""
+        return self.cohorts.read().drop("subtotals")
+
+    def start(self, applications: DataFrame) -> None:
+        """Make ``applications`` the members, each older than any update."""
+        self.members.replace(applications)
+        parts = _bucket_subtotals(self.members.read(), self.members, self.recipe)
+        self.cohorts.replace(_roll_up(parts, self.recipe))
 
     def merge(self, updates: DataFrame) -> None:
-        """Recompute the cohorts that the updates enter or leave, and remove the emptied ones.
+        """Recompute the subtotals of the buckets that the updates touch, and read no others.
 
         They are recomputed rather than adjusted because a maximum can fall.
         """
-        keys, before = list(self.recipe.keys), self.members.read()
-        changes = checkpoint(self.members.newer(updates.select(*before.columns), UPDATE_ORDER))
-        replaced = rows_matching(before, changes, [APPLICANT])
-        touched = Lookup.of(distinct_keys(replaced.unionByName(changes), *keys))
-        after = self.members.overlay(before, changes)
-        recomputed = group_aggregate(touched.attach(after, keys, "inner"), self.recipe)
-        untouched = self.statistics.read().join(touched.table, keys, "left_anti")
+        updates = updates.select(*self.members.schema.names)
+        changes = checkpoint(self.members.newer(updates, UPDATE_ORDER))
+        touched = self.members.buckets_of(changes)
+        after = self.members.overlay(self.members.read(touched), changes)
+        stored = self.cohorts.read().select(*self.recipe.keys, F.inline("subtotals"))
+        parts = stored.where(~F.col("bucket").isin(touched)).unionByName(
+            _bucket_subtotals(after, self.members, self.recipe)
+        )
         # The members go last: until they are stored, a restart finds the same changes again.
-        self.statistics.replace(untouched.unionByName(recomputed))
+        self.cohorts.replace(_roll_up(parts, self.recipe))
         self.members.upsert(changes)
 
 
@@ -170,11 +182,10 @@ def cohort_statistics_refresh(
     recipe = REFRESHED_RECIPE
     updates = sentinel_to_null(read_table(spark, data_dir, "application_updates"), PLACEHOLDERS)
     store = CohortStore.open(folder, recipe, updates)
-    original = KeyedTable(spark, f"{folder}/original", store.statistics.schema, recipe.keys)
-    if not store.statistics.exists():
-        store.members.replace(read_clean_applications(spark, data_dir))
-        original.replace(group_aggregate(store.members.read(), recipe))
-        store.statistics.replace(original.read())
+    original = KeyedTable(spark, f"{folder}/original", store.statistics().schema, recipe.keys)
+    if not original.exists():
+        store.start(read_clean_applications(spark, data_dir))
+        original.replace(store.statistics())
     store.merge(updates)
 
     def suffixed(statistics: DataFrame, suffix: str) -> DataFrame:
@@ -182,11 +193,21 @@ def cohort_statistics_refresh(
         return statistics.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
     both = suffixed(original.read(), "before").join(
-        suffixed(store.statistics.read(), "after"), list(recipe.keys), "full"
+        suffixed(store.statistics(), "after"), list(recipe.keys), "full"
     )
     return both.fillna(0, [name for name in both.columns if name.startswith((MEMBERS, "sum_"))])
 
 
+def _bucket_subtotals(rows: DataFrame, members: KeyedTable, recipe: Recipe) -> DataFrame:
+    grain = [*recipe.keys, members.bucket().alias("bucket")]
+    return rows.where(all_present(recipe.keys)).groupBy(*grain).agg(*subtotals(recipe.specs))
+
+
+def _roll_up(parts: DataFrame, recipe: Recipe) -> DataFrame:
+    kept = F.collect_list(F.struct(*parts.drop(*recipe.keys).columns)).alias("subtotals")
+    return parts.groupBy(*recipe.keys).agg(*rolled_up(recipe.features()), kept)
+
+
 def _corrected_balances(loans: DataFrame, balances: DataFrame, reports: DataFrame) -> DataFrame:
     """``reports``, plus the balances of ``loans`` in the months that have no report."""
     reported = reports.groupBy(LOAN).agg(F.collect_list(MONTH).alias("reported"))

@@ -1,10 +1,11 @@
 """Parquet tables that jobs keep between runs. Each table expects one writer at a time."""
 
-from collections.abc import Iterable, Sequence
+import secrets
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,10 @@ from riskloom.session import checkpoint
 from riskloom.sources import folders
 from riskloom.sources.inputs import local_table
 
+# How many key buckets a new ``KeyedTable`` gets. Aim at a few hundred megabytes in each.
+BUCKETS_SETTING = "spark.riskloom.stateBuckets"
+DEFAULT_BUCKETS = 16
+
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the table at ``path`` and return it as read back."""
@@ -43,7 +48,7 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     if folders.exists(spark, path):
         stored = _read(spark, df.schema, [path]).select(*keys)
         fresh = df.join(stored, list(keys), "left_anti").select(*df.columns)
-    fresh.write.mode("append").parquet(path)
+    _appending(fresh).parquet(path)
     return _read(spark, df.schema, [path])
 
 
@@ -61,18 +66,21 @@ class EventLog:
     key: str
     timestamp: str
 
-    def days_of(self, events: DataFrame) -> list[date]:
-        """The days on which ``events`` fall."""
-        return [day for (day,) in events.select(F.to_date(self.timestamp)).distinct().collect()]
-
-    def append(self, events: DataFrame) -> None:
-        """Store the new ones among ``events``, which have distinct keys. Safe to repeat."""
-        if folders.listing(self.spark, self.path):
-            events = checkpoint(events)
-            stored = self.read(self.days_of(events)).select(self.key)
-            events = events.join(rows_matching(stored, events, [self.key]), self.key, "left_anti")
-        by_day = events.select(*self.schema.names, F.to_date(self.timestamp).alias("day"))
-        by_day.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """Those of ``events`` that the table does not hold yet."""
+        if not folders.listing(self.spark, self.path):
+            return events
+        events, days = checkpoint(events), F.collect_set(F.to_date(self.timestamp))
+        days, low, high = events.agg(days, F.min(self.key), F.max(self.key)).first()
+        # Keys mostly rise with time, so their range lets the scan skip most files of a day.
+        stored = self.read(days).select(self.key).where(F.col(self.key).between(low, high))
+        return events.join(rows_matching(stored, events, [self.key]), self.key, "left_anti")
+
+    def append(self, events: DataFrame, all_unseen: bool = False) -> None:
+        """Store the ``unseen`` ones among ``events``, which have distinct keys. Safe to repeat."""
+        fresh = events if all_unseen else self.unseen(events)
+        by_day = fresh.select(*self.schema.names, F.to_date(self.timestamp).alias("day"))
+        _appending(by_day.hint("rebalance", "day")).partitionBy("day").parquet(self.path)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All events, or those of the given days."""
@@ -89,7 +97,8 @@ class KeyedTable:
     once Spark has committed it. Readers see the newest snapshot with the later changes applied,
     never a half-written state. Nothing is deleted here; see ``superseded``.
 
-    Set ``repeats_keys`` if a snapshot can hold a key many times.
+    Set ``repeats_keys`` if a snapshot can hold a key many times. A ``bucketed`` table splits every
+    write by a hash of the key, so that a job with few keys reads only the buckets that hold them.
     """
 
     spark: SparkSession
@@ -98,6 +107,7 @@ class KeyedTable:
     keys: Sequence[str]
     repeats_keys: bool = False
     max_change_sets: int = 32
+    bucketed: bool = False
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -106,7 +116,20 @@ class KeyedTable:
     def last_tag(self) -> str | None:
         """The tag of the latest write, by which a job can tell that it need not repeat it."""
         current = self._current()
-        return current[-1].split("-", 2)[2] if current else None
+        return current[-1].split("-", 3)[3] if current else None
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key. Their number is fixed by the table's first write."""
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), self._bucket_count()).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall into."""
+        return rows.agg(F.collect_set(self.bucket())).first()[0] if self.bucketed else [0]
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``."""
+        return rows_matching(self.read(self.buckets_of(wanted)), wanted, self.keys)
 
     def replace(self, df: DataFrame, tag: str = "") -> None:
         """Make ``df`` the whole table, with nulls for columns that it lacks."""
@@ -132,7 +155,7 @@ class KeyedTable:
         latest = latest_per_key(updates, self.keys, order)
         if not self.exists():
             return latest
-        versions = self.read().where(F.col(order[0]).isNotNull())
+        versions = self.read(self.buckets_of(updates)).where(F.col(order[0]).isNotNull())
         stored = versions.select(*self.keys, F.struct(*order).alias("_stored"))
         return (
             latest.join(stored, list(self.keys), "left")
@@ -140,14 +163,15 @@ class KeyedTable:
             .select(*updates.columns)
         )
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not affect the returned rows."""
-        paths = [f"{self.path}/{name}" for name in self._current()]
-        snapshot = _read(self.spark, self.schema, paths[:1])
-        if len(paths) < 2:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its buckets, as it is now. Later writes do not affect the rows."""
+        writes = [self._folders(name, buckets) for name in self._current()]
+        snapshot = _read(self.spark, self.schema, writes[0] if writes else [])
+        change_sets = [paths for paths in writes[1:] if paths]
+        if not change_sets:
             return snapshot
-        changes = _read(self.spark, self.schema, paths[1:])
-        if len(paths) > 2:
+        changes = _read(self.spark, self.schema, [path for paths in change_sets for path in paths])
+        if len(change_sets) > 1:
             numbered = changes.withColumn("_file", F.col("_metadata.file_path"))
             changes = latest_per_key(numbered, self.keys, ["_file"]).drop("_file")
         return self.overlay(snapshot, changes)
@@ -170,6 +194,22 @@ class KeyedTable:
         current = self._current()
         return [f"{self.path}/{name}" for name in self._writes() if current and name < current[0]]
 
+    def _bucket_count(self) -> int:
+        if not self.bucketed:
+            return 1
+        if writes := self._writes():
+            return int(writes[-1].split("-")[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _folders(self, write: str, buckets: Collection[int] | None) -> list[str]:
+        """Where one write keeps its rows of ``buckets``, or all its rows."""
+        path = f"{self.path}/{write}"
+        if not self.bucketed:
+            return [path]
+        stored = {entry.name for entry in folders.listing(self.spark, path)}
+        wanted = stored if buckets is None else {f"bucket={bucket}" for bucket in buckets}
+        return [f"{path}/{name}" for name in sorted(stored & wanted)]
+
     def _writes(self) -> list[str]:
         """The folder names of all writes, finished or not, oldest first."""
         return [entry.name for entry in folders.listing(self.spark, self.path)]
@@ -186,10 +226,23 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, kind: str, tag: str) -> None:
         number = 1 + max((int(name.split("-")[0]) for name in self._writes()), default=0)
-        path = f"{self.path}/{number:09d}-{kind}-{tag}"
-        df.select(*self.schema.names).write.parquet(path)
+        path = f"{self.path}/{number:09d}-{kind}-{self._bucket_count()}-{tag}"
+        rows = df.select(*self.schema.names)
+        if self.bucketed:
+            rows = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        rows.write.parquet(path, partitionBy="bucket" if self.bucketed else None)
         folders.mark_committed(self.spark, path)
 
 
+def _appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds whole files to a table, staging them in a folder of its own.
+
+    By default all jobs stage in one folder, so the next would also publish the finished tasks of a
+    killed one, whose rows it has just written again.
+    """
+    attempt = 1 + secrets.randbits(30)
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)

@@ -61,4 +61,4 @@ def stream_cohort_statistics(
     feed = pace.read(spark, data_dir, "application_updates")
     store = CohortStore.open(folder, LIVE_RECIPE, feed)
     pace.run(feed.select(*store.members.schema.names), folder, lambda batch, _: store.merge(batch))
-    return store.statistics.read()
+    return store.statistics()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import rows_matching
 from riskloom.operators.lookback import lookback_measures
 from riskloom.operators.statistics import summarise_tallies
 from riskloom.plans.history import ROWS, balances_by_period, tallied_history
 from riskloom.plans.history_features import HISTORY_SPECS, PERIODS
 from riskloom.session import checkpoint, output_folder
+from riskloom.sources.folders import version_of
 from riskloom.sources.inputs import read_table
-from riskloom.sources.schemas import APPLICANT, MONTH
+from riskloom.sources.schemas import APPLICANT, LOAN, MONTH
 from riskloom.sources.stored import KeyedTable
 from riskloom.streaming.feeds import CATCH_UP, Pace
 
@@ -23,30 +23,41 @@ def stream_lookback_features(
     """Keep the 16 look-back statistics of every borrower with a report in the long period.
 
     Beside its statistics, a stored row counts the borrower's reports per period and level. New
-    reports are added to those few counts, so no earlier report is ever read again.
+    reports are added to those few counts, so no earlier report is ever read again. A batch reads
+    only the buckets of its own loans and borrowers.
     """
     folder = f"{output_folder(spark, output_dir)}/lookback_features"
-    loans = read_table(spark, data_dir, "bureau")
+    owners = _stored_owners(spark, data_dir, f"{folder}/owners")
     feed = balances_by_period(pace.read(spark, data_dir, "bureau_balance"), PERIODS)
-    schema = _summarise(tallied_history(loans, feed)).schema
-    features = KeyedTable(spark, f"{folder}/features", schema, [APPLICANT])
+    schema = _summarise(tallied_history(owners.read([]), feed)).schema
+    features = KeyedTable(spark, f"{folder}/features", schema, [APPLICANT], bucketed=True)
 
     def store(batch: DataFrame, number: int) -> None:
         # Adding is not safe to repeat, so a batch that was stored just before a stop is skipped.
         tag = f"batch{number}"
         if features.last_tag() == tag:
             return
-        tallies = _add_up(tallied_history(loans, batch))
+        tallies = _add_up(tallied_history(owners.read(owners.buckets_of(batch)), batch))
         if features.exists():
             tallies = checkpoint(tallies)
-            concerned = rows_matching(features.read(), tallies, [APPLICANT])
-            tallies = _add_up(tallies.unionByName(concerned.select(APPLICANT, F.inline("tallies"))))
+            stored = features.lookup(tallies).select(APPLICANT, F.inline("tallies"))
+            tallies = _add_up(tallies.unionByName(stored))
         features.upsert(_summarise(tallies), tag)
 
     pace.run(feed, folder, store)
     return features.read().drop("tallies")
 
 
+def _stored_owners(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
+    """The owners of each loan in buckets, copied anew only when the loan list's files change."""
+    loans = read_table(spark, data_dir, "bureau").select(LOAN, APPLICANT)
+    owners = KeyedTable(spark, path, loans.schema, [LOAN], repeats_keys=True, bucketed=True)
+    version = version_of(spark, [f"{data_dir}/bureau.parquet"])
+    if owners.last_tag() != version:
+        owners.replace(loans, version)
+    return owners
+
+
 def _summarise(tallies: DataFrame) -> DataFrame:
     measures = lookback_measures(MONTH, PERIODS, HISTORY_SPECS)
     kept = F.collect_list(F.struct(*_TALLY_KEYS, ROWS)).alias("tallies")

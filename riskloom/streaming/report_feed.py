@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.status import STATUS_CODES, decode_status
-from riskloom.operators.joins import rows_matching
 from riskloom.operators.ordering import before_here
 from riskloom.operators.tables import fill_missing
 from riskloom.plans.history import invalid_reports, valid_reports, with_levels
-from riskloom.session import output_folder
-from riskloom.sources.inputs import read_table
-from riskloom.sources.schemas import LOAN, STATUS, fields_of
+from riskloom.session import checkpoint, output_folder
+from riskloom.sources.inputs import local_table, read_table
+from riskloom.sources.schemas import LOAN, STATUS
 from riskloom.sources.stored import EventLog, KeyedTable
 from riskloom.streaming.feeds import CATCH_UP, Pace
 
@@ -37,19 +36,26 @@ def stream_balance_ingest(
 def stream_daily_delinquency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Monitor the feed by reporting day. A late report corrects the stored row of its day."""
+    """Monitor the feed by reporting day. A late report corrects the stored row of its day.
+
+    Only new reports are counted, and their counts are added to the stored ones.
+    """
     folder = f"{output_folder(spark, output_dir)}/daily_delinquency"
     feed = pace.read(spark, data_dir, "balance_updates")
     feed = fill_missing(feed.select(REPORT, STATUS, "reported_at", "received_at"), 0)
-    seen = EventLog(spark, f"{folder}/reports", feed.schema, REPORT, "reported_at")
-    days = KeyedTable(spark, f"{folder}/days", _daily_figures(feed).schema, ["report_date"])
+    arrivals = feed.select(REPORT, "received_at").schema
+    seen = EventLog(spark, f"{folder}/reports", arrivals, REPORT, "received_at")
+    days = KeyedTable(spark, f"{folder}/days", _by_day(_counts(feed)).schema, ["report_date"])
 
-    def store(batch: DataFrame, _: int) -> None:
-        seen.append(batch.distinct())
-        days.upsert(_daily_figures(seen.read(seen.days_of(batch))))
+    def store(batch: DataFrame, number: int) -> None:
+        fresh, tag = checkpoint(seen.unseen(batch.distinct())), f"batch{number}"
+        # Reports count as seen only after they are added, and the tag keeps that from repeating.
+        if days.last_tag() != tag:
+            days.replace(_by_day(_counts(fresh).unionByName(days.read().drop("level_mean"))), tag)
+        seen.append(fresh, all_unseen=True)
 
     pace.run(feed, folder, store)
-    return days.read()
+    return days.read().drop("level_sum")
 
 
 def stream_worsening_alerts(
@@ -57,60 +63,63 @@ def stream_worsening_alerts(
 ) -> DataFrame:
     """Alert whenever a report takes a loan to a worse level than it has ever had.
 
-    Files must arrive in the order in which their reports were received. Replays need no
-    bookkeeping, since a report cannot exceed a level that it has already set.
+    Only a loan's first report of each level can raise an alert, so its stored row holds just those,
+    six at most, each with the worst level before it. A batch merges its reports into the rows of
+    its loans. Replays and the order of files therefore make no difference: a file that comes late
+    corrects the alerts that it should have preceded.
     """
     folder = f"{output_folder(spark, output_dir)}/worsening_alerts"
     level = decode_status(STATUS).alias("level")
-    stored_levels = _worst_levels(read_table(spark, data_dir, "bureau_balance").select(LOAN, level))
-    baseline = KeyedTable(spark, f"{folder}/baseline", stored_levels.schema, [LOAN])
-    if not baseline.exists():
-        baseline.replace(stored_levels)
-    schema = fields_of("balance_updates", REPORT, LOAN)
-    schema = schema.add("level", "integer").add("previous_worst", "integer")
-    alerts = KeyedTable(spark, f"{folder}/alerts", schema, [REPORT])
+    feed = valid_reports(pace.read(spark, data_dir, "balance_updates"))
+    feed = feed.select(LOAN, "received_at", REPORT, level).where("level > 0")
+    nothing = local_table(spark, [], feed.schema)
+    schema = _milestones(nothing).schema
+    loans = KeyedTable(spark, f"{folder}/alerts", schema, [LOAN], bucketed=True)
+    if not loans.exists():
+        history = read_table(spark, data_dir, "bureau_balance").select(LOAN, level)
+        worst = history.where("level > 0").groupBy(LOAN).agg(F.max("level").alias("level"))
+        loans.replace(_milestones(nothing.unionByName(worst, allowMissingColumns=True)))
 
     def store(batch: DataFrame, _: int) -> None:
-        known = baseline.read().union(alerts.read().select(LOAN, "level"))
-        alerts.upsert(_new_highs(batch, _worst_levels(rows_matching(known, batch, [LOAN]))))
+        known = loans.lookup(batch).select(LOAN, F.inline("firsts")).drop("previous_worst")
+        loans.upsert(_milestones(batch.unionByName(known)))
 
-    feed = valid_reports(pace.read(spark, data_dir, "balance_updates"))
-    pace.run(feed.select(REPORT, LOAN, "received_at", level).where("level > 0"), folder, store)
-    return alerts.read()
+    pace.run(feed, folder, store)
+    firsts = loans.read().select(LOAN, F.inline("firsts"))
+    alerts = firsts.where(F.isnotnull(REPORT) & (F.col("level") > F.col("previous_worst")))
+    return alerts.select(REPORT, LOAN, "level", "previous_worst")
 
 
-def _daily_figures(reports: DataFrame) -> DataFrame:
+def _counts(reports: DataFrame) -> DataFrame:
+    """What each report adds to the figures of its day."""
     level = F.when(F.col(STATUS).isin(*STATUS_CODES), decode_status(STATUS))
     delayed = F.col("received_at") > F.col("reported_at") + F.expr("INTERVAL 24 HOURS")
-    return (
-        reports.withColumn("level", level)
-        .groupBy(F.to_date("reported_at").alias("report_date"))
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_if(delayed).alias("delayed_reports"),
-            F.count_if(F.col("level").isNull()).alias("invalid_reports"),
-            F.count_if(F.col("level") > 0).alias("overdue_reports"),
-            F.avg("level").alias("level_mean"),
-        )
+    counts = {
+        "reports": F.lit(1),
+        "delayed_reports": delayed,
+        "invalid_reports": level.isNull(),
+        "overdue_reports": level > 0,
+        "level_sum": level,
+    }
+    return reports.select(
+        F.to_date("reported_at").alias("report_date"),
+        *(F.zeroifnull(count.cast("long")).alias(name) for name, count in counts.items()),
     )
 
 
-def _worst_levels(levels: DataFrame) -> DataFrame:
-    """The highest level of each loan that has ever been late."""
-    return levels.where("level > 0").groupBy(LOAN).agg(F.max("level").alias("level"))
+def _by_day(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("report_date").agg(*(F.sum(n).alias(n) for n in counts.columns[1:]))
+    return sums.withColumn("level_mean", F.expr("try_divide(level_sum, reports - invalid_reports)"))
 
 
-def _new_highs(reports: DataFrame, worst: DataFrame) -> DataFrame:
-    """The late reports above both their loan's ``worst`` level and its earlier reports.
+def _milestones(reports: DataFrame) -> DataFrame:
+    """Per loan, its first report of each level with the worst level before that, as ``firsts``.
 
-    Only a loan's first report of each level can qualify, which leaves a window five rows at most.
+    The stored history takes part as a report without time or id, which sorts before all others.
     """
     arrival = F.struct("received_at", REPORT)
     firsts = reports.groupBy(LOAN, "level").agg(F.min(arrival).alias("arrival"))
     earlier = F.max("level").over(before_here(Window.partitionBy(LOAN).orderBy("arrival")))
-    previous_worst = F.greatest(earlier, "known", F.lit(0)).alias("previous_worst")
-    return (
-        firsts.join(worst.withColumnRenamed("level", "known"), LOAN, "left")
-        .select(f"arrival.{REPORT}", LOAN, "level", previous_worst)
-        .where("level > previous_worst")
-    )
+    judged = firsts.withColumn("previous_worst", F.zeroifnull(earlier))
+    first = F.struct("arrival.received_at", f"arrival.{REPORT}", "level", "previous_worst")
+    return judged.groupBy(LOAN).agg(F.collect_list(first).alias("firsts"))

@@ -2,12 +2,16 @@
 
 import os
 import shutil
+from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import updates, updates_sql
+from riskloom.plans import ingest, updates, updates_sql
+from riskloom.sources import stored
 from riskloom.sources.stored import EventLog, KeyedTable
 from riskloom.streaming import (
     application_feed,
@@ -59,23 +63,27 @@ def each(cases):
 class Delivery:
     """A copy of a data folder in which one table arrives in thirds."""
 
-    def __init__(self, source: str, folder: Path, name: str, order=()):
+    def __init__(self, source: str, folder: Path, name: str):
         ignored = shutil.ignore_patterns(f"{name}.parquet")
         self.data_dir = str(shutil.copytree(source, folder / "data", ignore=ignored))
         self.output_dir = str(folder / "output")
         self._rows = pq.read_table(f"{source}/{name}.parquet")
-        if order:
-            self._rows = self._rows.sort_by([(column, "ascending") for column in order])
         self._files = Path(self.data_dir, f"{name}.parquet")
         self._files.mkdir()
 
     def deliver(self, *thirds: int) -> None:
         size = len(self._rows) // 3 + 1
         for third in thirds:
-            number = len(list(self._files.iterdir()))
-            path = self._files / f"{number}.parquet"
-            pq.write_table(self._rows.slice(third * size, size), path)
-            os.utime(path, (1e9 + number, 1e9 + number))
+            self._add(self._rows.slice(third * size, size))
+
+    def deliver_one_row(self, **changes) -> None:
+        self._add(pa.Table.from_pylist([self._rows.to_pylist()[0] | changes], self._rows.schema))
+
+    def _add(self, rows: pa.Table) -> None:
+        number = len(list(self._files.iterdir()))
+        path = self._files / f"{number}.parquet"
+        pq.write_table(rows, path)
+        os.utime(path, (1e9 + number, 1e9 + number))
 
 
 class Stop(Exception):
@@ -115,8 +123,7 @@ def test_merging_in_instalments_equals_a_full_rebuild(
 def test_a_stream_resumes_without_losing_or_repeating_rows(
     spark, awkward_dir, tmp_path, monkeypatch, job, feed, sql
 ):
-    order = ("received_at", "report_id") if job is report_feed.stream_worsening_alerts else ()
-    delivery = Delivery(awkward_dir, tmp_path, feed, order)
+    delivery = Delivery(awkward_dir, tmp_path, feed)
     arguments = (spark, delivery.data_dir, delivery.output_dir, Pace(files_per_batch=1))
     delivery.deliver(0)
     assert_matches_sql(job(*arguments), delivery.data_dir, sql)
@@ -136,5 +143,61 @@ def test_invalid_reports_are_quarantined_once(spark, awkward_dir, tmp_path, job,
     for _ in range(2):
         job(spark, awkward_dir, str(tmp_path))
     reports = {(row["report_id"], row["status"]) for row in read_rows(awkward_dir, REPORTS)}
-    stored = spark.read.parquet(str(tmp_path / table)).select("report_id", "status").collect()
-    assert sorted(stored) == sorted(report for report in reports if report[1] in INVALID_STATUSES)
+    kept = spark.read.parquet(str(tmp_path / table)).select("report_id", "status").collect()
+    assert sorted(kept) == sorted(report for report in reports if report[1] in INVALID_STATUSES)
+
+
+def test_alerts_do_not_depend_on_the_order_of_files(spark, medium_dir, tmp_path):
+    delivery = Delivery(medium_dir, tmp_path, REPORTS)
+    delivery.deliver(2, 0, 1)
+    arguments = (spark, delivery.data_dir, delivery.output_dir, Pace(files_per_batch=1))
+    alerts = report_feed.stream_worsening_alerts(*arguments)
+    assert_matches_sql(alerts, medium_dir, report_feed_sql.WORSENING_ALERTS)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (report_feed.stream_balance_ingest, "balance_ingest/reports"),
+        (report_feed.stream_daily_delinquency, "daily_delinquency/reports"),
+        (application_feed.stream_application_features, "application_features/features"),
+        (ingest.application_csv_ingest, "loaded_applications"),
+        (updates.balance_updates_upsert, "invalid_reports"),
+    ],
+)
+def test_files_of_a_killed_append_are_never_published(spark, small_dir, tmp_path, job, table):
+    whole, killed = tmp_path / "whole", tmp_path / "killed"
+    expected = job(spark, small_dir, str(whole)).count()
+    # What a job leaves behind if it is killed after a task has finished and before it commits.
+    shutil.copytree(whole / table, killed / table / "_temporary/0/task_202501010000_0001_m_000000")
+    assert job(spark, small_dir, str(killed)).count() == expected
+    assert pq.read_table(killed / table).num_rows == pq.read_table(whole / table).num_rows > 0
+
+
+@each([STREAMS[2], *STREAMS[4:]])
+def test_a_small_batch_reads_only_the_buckets_it_touches(
+    spark, small_dir, tmp_path, monkeypatch, job, feed, sql
+):
+    delivery = Delivery(small_dir, tmp_path, feed)
+    delivery.deliver(0, 1, 2)
+    job(spark, delivery.data_dir, delivery.output_dir)
+    news = {"status": "5", "months_balance": 0, "submitted_at": datetime(2100, 1, 1)}
+    delivery.deliver_one_row(report_id=-1, update_id=-1, amt_credit=1.0, **news)
+
+    buckets_read, read, run = defaultdict(set), stored._read, Pace.run
+
+    def noting_read(session, schema, paths):
+        for path in (Path(path) for path in paths if "bucket=" in path):
+            buckets_read[path.parents[1]].add(path.name)
+        return read(session, schema, paths)
+
+    def watched_run(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(stored, "_read", noting_read)
+            run(*arguments)
+
+    monkeypatch.setattr(Pace, "run", watched_run)
+    assert_matches_sql(job(spark, delivery.data_dir, delivery.output_dir), delivery.data_dir, sql)
+    assert buckets_read
+    for table, buckets in buckets_read.items():
+        assert len(buckets) == 1 and len({path.name for path in table.glob("*/bucket=*")}) > 8
