@@ -1,38 +1,35 @@
 """Ridge regression on categorical keys: one additive effect per key value."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import permutations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present
 from riskloom.operators.joins import Lookup
 from riskloom.session import checkpoint
-from riskloom.sources.inputs import local_table
-
-_RESULT_SCHEMA = "key_name string, key_value string, members bigint, effect double"
-_RELATIVE_RESIDUAL = 1e-9
-_MAX_STEPS = 1000
 
 
 def additive_effects(
-    df: DataFrame, keys: Sequence[str], column: str, penalty: float, direct_limit: int = 1000
+    df: DataFrame, keys: Sequence[str], column: str, penalty: float, tolerance: float = 1e-10
 ) -> DataFrame:
     """The effects whose sums best explain how ``column`` differs from its overall mean.
 
     They minimise the squared errors plus ``penalty`` times the squared effects. One scan reduces
-    the rows to the normal equations. Up to ``direct_limit`` key values these are solved directly;
-    beyond it they stay in Spark and are solved by conjugate gradients.
+    the rows to the normal equations, which stay in Spark and are solved by conjugate gradients
+    until no effect can be off by more than ``tolerance``.
     """
+    if len(keys) < 2 or penalty <= 0 or tolerance <= 0:
+        raise ValueError("effects need two or more keys, and a positive penalty and tolerance")
     cells = checkpoint(
         df.where(all_present([*keys, column]))
         .groupBy(*keys)
         .agg(F.count("*").alias("members"), F.sum(column).alias("total"))
     )
     mean = cells.agg(F.sum("total") / F.sum("members")).scalar()
-    levels = checkpoint(
+    levels = Lookup.of(
         cells.withColumn("excess", F.col("total") - F.col("members") * mean)
         .withColumn("level", F.explode(F.array(*map(_level, keys))))
         .groupBy("level")
@@ -42,55 +39,47 @@ def additive_effects(
         F.struct(_level(first).alias("level"), _level(second).alias("other"))
         for first, second in permutations(keys, 2)
     ]
-    overlaps = (
+    overlaps = checkpoint(
         cells.select("members", F.inline(F.array(*crossings)))
         .groupBy("level", "other")
         .agg(F.sum("members").alias("shared"))
     )
-    if levels.count() <= direct_limit:
-        return _solve_directly(levels, overlaps, penalty)
-    return _solve_iteratively(levels, checkpoint(overlaps), penalty)
+    return _solve(levels, overlaps, penalty, tolerance).select("level.*", "members", "effect")
 
 
 def _level(key: str) -> Column:
     return F.struct(F.lit(key).alias("key_name"), F.col(key).cast("string").alias("key_value"))
 
 
-def _solve_directly(levels: DataFrame, overlaps: DataFrame, penalty: float) -> DataFrame:
-    unknowns = levels.collect()
-    position = {row.level: index for index, row in enumerate(unknowns)}
-    matrix = np.diag([float(row.members + penalty) for row in unknowns])
-    for level, other, shared in overlaps.collect():
-        matrix[position[level], position[other]] = shared
-    effects = np.linalg.solve(matrix, [row.excess for row in unknowns])
-    rows = ((*row.level, row.members, effects[position[row.level]]) for row in unknowns)
-    return local_table(levels.sparkSession, rows, _RESULT_SCHEMA)
-
+def _solve(levels: Lookup, overlaps: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients, preconditioned with the diagonal, with one join and one sum per step.
 
-def _solve_iteratively(levels: DataFrame, overlaps: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients, preconditioned with the diagonal; each step is a join and a sum."""
-    diagonal = F.col("members") + penalty
-    residual, direction = F.col("excess"), F.col("direction")
-    residual_size = F.sum(residual * residual / diagonal)
+    That is the arrangement of Chronopoulos and Gear (1989). No eigenvalue is below ``penalty``, so
+    the length of the residual divided by it bounds the error.
+    """
+    residual = F.col("excess")
+    guess = residual / (F.col("members") + penalty)
+    guess_image = residual + F.col("pull")
+    sums = [F.sum(residual * residual), F.sum(guess * residual), F.sum(guess * guess_image)]
 
-    state = levels.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    size = initial_size = state.agg(residual_size).first()[0]
-    for _ in range(_MAX_STEPS):
-        if size <= _RELATIVE_RESIDUAL**2 * initial_size:
-            return state.select("level.*", "members", "effect")
-        pull = (
-            Lookup.of(state.select(F.col("level").alias("other"), direction))
-            .attach(overlaps, ["other"], "inner")
-            .groupBy("level")
-            .agg(F.sum(F.col("shared") * direction).alias("pull"))
+    state = levels.table.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
+    previous_size = length = float("inf")
+    while True:
+        guesses = state.select(F.col("level").alias("other"), guess.alias("x"))
+        pulls = replace(levels, table=guesses).attach(overlaps, ["other"], "inner").groupBy("level")
+        state = checkpoint(state.join(pulls.agg(F.expr("sum(shared * x) AS pull")), "level"))
+        squares, size, curvature = state.agg(*sums).first()
+        if not (squares or 0.0) > (tolerance * penalty) ** 2:
+            return state
+        carried = size / previous_size
+        previous_size, length = size, size / (curvature - carried * size / length)
+        direction = guess + carried * F.col("direction")
+        image = guess_image + carried * F.col("image")
+        state = state.select(
+            "level",
+            "members",
+            (residual - length * image).alias("excess"),
+            (F.col("effect") + length * direction).alias("effect"),
+            direction.alias("direction"),
+            image.alias("image"),
         )
-        image = diagonal * direction + F.col("pull")
-        state = checkpoint(state.join(pull, "level"))
-        length = size / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + length * direction, "excess": residual - length * image}
-        ).drop("pull")
-        previous_size, size = size, state.agg(residual_size).first()[0]
-        carried = size / previous_size * direction
-        state = state.withColumn("direction", residual / diagonal + carried)
-    raise RuntimeError(f"the effects did not settle in {_MAX_STEPS} steps")

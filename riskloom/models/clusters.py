@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import as_double, is_finite
 from riskloom.models.scaling import Scaler, feature_array
 from riskloom.sources.inputs import local_table
 from riskloom.sources.stored import replace_table
@@ -36,7 +35,7 @@ class Clustering:
     def fit(cls, df: DataFrame, columns: Sequence[str], cohorts: int) -> "Clustering":
         """Learn ``cohorts`` cohorts, or one per distinct point if there are fewer of those."""
         scaler = Scaler.fit(df.select(feature_array(columns)), columns)
-        points = df.select(_point(scaler))
+        points = df.select(scaler.standardised().alias("point"))
         if points.isEmpty():
             origin = [0.0] * len(columns)
             return cls(scaler, [origin], [origin])
@@ -69,7 +68,7 @@ class Clustering:
         centre = F.lit([list(centre) for centre in self.centres])[F.col("cohort_id")]
         axes = range(len(self.scaler.names))
         return (
-            df.select("*", _point(self.scaler))
+            df.select("*", self.scaler.standardised().alias("point"))
             .withColumn("cohort_id", _nearest(self.anchors)["cohort_id"])
             .withColumn("centre_distance", _distance([centre[axis] for axis in axes]))
             .drop("point")
@@ -88,14 +87,6 @@ class Clustering:
         return cls(Scaler(*scaling), anchors, centres)
 
 
-def _point(scaler: Scaler) -> Column:
-    coordinates = []
-    for name, mean, deviation in zip(scaler.names, scaler.means, scaler.deviations, strict=True):
-        scaled = F.try_divide(as_double(name) - mean, F.lit(deviation))
-        coordinates.append(F.when(is_finite(scaled), scaled).otherwise(0.0))
-    return F.array(*coordinates).alias("point")
-
-
 def _distance(target: Sequence[float | Column]) -> Column:
     gaps = [F.col("point")[axis] - coordinate for axis, coordinate in enumerate(target)]
     return F.sqrt(sum(gap * gap for gap in gaps))

@@ -4,7 +4,8 @@ On a large table the cost of a fit is its number of scans. Newton's method needs
 all the models of a cross-validation or search share them.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import is_finite
 from riskloom.models.scaling import VALUES, Scaler
 from riskloom.models.sums import sum_over_batches
 from riskloom.sources.inputs import local_table
@@ -70,15 +72,32 @@ class LogisticModel:
         return cls(Scaler(names, means, deviations, limit), intercept, np.array(weights))
 
 
-def probabilities(models: Sequence[LogisticModel]) -> Column:
-    """Each model's chance of label 1 for a row's ``VALUES``, as an array. They share a scaler."""
+def probability(models: Sequence[LogisticModel], which: Column | int = 0) -> Column:
+    """The chance of label 1 for a row's ``VALUES``, by model number ``which``.
 
-    def predict(values: pa.Array) -> pa.Array:
-        scaled = models[0].scaler.transform(values)
-        chances = _sigmoid(np.column_stack([model.log_odds(scaled) for model in models]))
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(models), chances.ravel())
-
-    return F.arrow_udf(predict, "array<double>")(VALUES)
+    The models share a scaler. They enter the plan as one constant, so no Python runs per row.
+    """
+    scaler = models[0].scaler
+    described = [
+        {"intercept": m.intercept, "terms": list(zip(scaler.means, scaler.deviations, m.weights))}
+        for m in models
+    ]
+    schema = "array<struct<intercept double, terms array<array<double>>>>"
+    model = F.get(F.from_json(F.lit(json.dumps(described)), schema), which)
+
+    def contribution(value: Column, term: Column) -> Column:
+        scaled = F.try_divide(value - term[0], term[1])
+        clipped = F.least(F.greatest(scaled, F.lit(-scaler.limit)), F.lit(scaler.limit))
+        return F.when(is_finite(value) & (term[1] > 0), clipped * term[2]).otherwise(0.0)
+
+    terms = F.zip_with(VALUES, model["terms"], contribution)
+    log_odds = F.aggregate(terms, model["intercept"], lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The chances that go with log odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -96,12 +115,12 @@ def fit_models(
     """Fit every trial on ``examples``, which have ``VALUES``, a 0/1 ``LABEL`` and a ``FOLD``.
 
     A fit ends with the step that moves no weight by more than ``tolerance``, which leaves an
-    error of about its square. A similar model as ``start`` saves scans.
+    error of about its square. Each starts from the mean label of its own training rows, so no
+    held-out label reaches it. A similar model as ``start`` saves scans.
     """
     if start is None:
-        rate = np.clip(examples.agg(F.avg(LABEL)).first()[0] or 0.0, 1e-9, 1 - 1e-9)
-        start = LogisticModel(scaler, np.log(rate / (1 - rate)), np.zeros(len(scaler.names)))
-    fits = [_Fit(trial, start) for trial in trials]
+        folds = examples.groupBy(FOLD).agg(F.sum(LABEL), F.count(LABEL)).collect()
+    fits = [_Fit(trial, start or _base_rate(scaler, folds, trial.held_out)) for trial in trials]
     for _ in range(_MAX_SCANS):
         active = [fit for fit in fits if not fit.done]
         if not active:
@@ -111,27 +130,6 @@ def fit_models(
     raise RuntimeError(f"the models did not settle in {_MAX_SCANS} scans")
 
 
-def extend_models(
-    examples: DataFrame, trials: Sequence[Trial], starts: Mapping[int | None, LogisticModel]
-) -> list[LogisticModel]:
-    """Approximate many trials in one scan, each by a Newton step from the start of its fold.
-
-    That is accurate if a trial has the features of its start and a few more. One Hessian over
-    all features is summed per fold, so the cost does not grow with the number of trials.
-    """
-    scaler = next(iter(starts.values())).scaler
-    wide = [_Fit(Trial(scaler.names, 0.0, fold), start) for fold, start in starts.items()]
-    derivatives = {
-        fit.held_out: fit.derivatives(summary)
-        for fit, summary in zip(wide, _scan(examples, scaler, wide), strict=True)
-    }
-    fits = [_Fit(trial, starts[trial.held_out]) for trial in trials]
-    for fit in fits:
-        loss, gradient, hessian = derivatives[fit.held_out]
-        fit.advance(loss, gradient[fit.columns], hessian[np.ix_(fit.columns, fit.columns)], 0.0)
-    return [fit.model(scaler) for fit in fits]
-
-
 def held_out_losses(
     examples: DataFrame, trials: Sequence[Trial], models: Sequence[LogisticModel]
 ) -> np.ndarray:
@@ -155,6 +153,14 @@ def held_out_losses(
     return sums[1:] / max(sums[0], 1)
 
 
+def _base_rate(scaler: Scaler, folds: Sequence[tuple], held_out: int | None) -> LogisticModel:
+    """The model without weights, from each fold's number, sum of labels and count of rows."""
+    defaults = sum(total for fold, total, _ in folds if fold != held_out)
+    rows = sum(count for fold, _, count in folds if fold != held_out)
+    rate = np.clip(defaults / max(rows, 1), 1e-9, 1 - 1e-9)
+    return LogisticModel(scaler, np.log(rate / (1 - rate)), np.zeros(len(scaler.names)))
+
+
 class _Fit:
     """One trial on its way to the optimum. Coefficient 0 is the intercept."""
 
@@ -174,7 +180,7 @@ class _Fit:
         """Row count, loss, gradient and half the Hessian; ``design`` has a row per feature."""
         inputs = design[self.columns]
         log_odds = self.coefficients @ inputs
-        chances = _sigmoid(log_odds)
+        chances = sigmoid(log_odds)
         weighted = inputs * np.sqrt(chances * (1 - chances))
         return np.concatenate(
             [
@@ -230,7 +236,3 @@ def _summarise(scaler: Scaler, fits: Sequence[_Fit], batch: pa.RecordBatch) -> n
         rows = folds != held_out
         training[held_out] = np.ascontiguousarray(design[:, rows]), labels[rows]
     return np.concatenate([fit.summarise(*training[fit.held_out]) for fit in fits])
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

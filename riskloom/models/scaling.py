@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import INFINITY, double_array, is_finite
+from riskloom.functions.columns import INFINITY, as_double, double_array, is_finite
 from riskloom.functions.series import Series
 
 VALUES = "values"
@@ -35,17 +35,34 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str], limit: float = INFINITY) -> "Scaler":
         """Measure the ``VALUES`` of ``rows`` in one aggregation."""
+        return cls.fit_groups(rows.select(F.lit(0), VALUES), 1, names, limit)[0]
+
+    @classmethod
+    def fit_groups(
+        cls, rows: DataFrame, groups: int, names: Sequence[str], limit: float = INFINITY
+    ) -> list["Scaler"]:
+        """A scaler for each group, from rows of a group's number and an array of values."""
         value = Series("value")
         moments = (
-            rows.select(F.posexplode(VALUES).alias("position", "value"))
+            rows.toDF("group", VALUES)
+            .select("group", F.posexplode_outer(VALUES).alias("position", "value"))
             .where(is_finite("value"))
-            .groupBy("position")
+            .groupBy("group", "position")
             .agg(value.mean(), F.when(value.is_constant(), 0.0).otherwise(value.std()))
         )
-        means, deviations = [0.0] * len(names), [0.0] * len(names)
-        for position, mean, deviation in moments.collect():
-            means[position], deviations[position] = mean, deviation
-        return cls(list(names), means, deviations, limit)
+        means, deviations = np.zeros((2, groups, len(names))).tolist()
+        for group, position, mean, deviation in moments.collect():
+            means[group][position], deviations[group][position] = mean, deviation
+        return [cls(list(names), *pair, limit) for pair in zip(means, deviations, strict=True)]
+
+    def standardised(self) -> Column:
+        """A row's standardised features, read from the columns of their names, as an array."""
+        coordinates = []
+        for name, mean, deviation in zip(self.names, self.means, self.deviations, strict=True):
+            scaled = F.try_divide(as_double(name) - mean, F.lit(deviation))
+            clipped = F.least(F.greatest(scaled, F.lit(-self.limit)), F.lit(self.limit))
+            coordinates.append(F.when(is_finite(scaled), clipped).otherwise(0.0))
+        return F.array(*coordinates)
 
     def transform(self, values: pa.ListArray) -> np.ndarray:
         """A batch of ``VALUES`` as a standardised matrix."""

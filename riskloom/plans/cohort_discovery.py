@@ -1,29 +1,38 @@
 """Finding cohorts and recipes from the data instead of picking them by hand."""
 
+import math
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations, product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import all_present, double_array, quoted
 from riskloom.models.clusters import Clustering
-from riskloom.models.logistic import Trial, extend_models, fit_models, held_out_losses
-from riskloom.models.scaling import Scaler
-from riskloom.operators.cohorts import Recipe, cohort_deviations, cohort_features
-from riskloom.plans.applications import (
-    EDUCATION,
-    EMPLOYER,
-    GENDER,
-    OCCUPATION,
-    read_clean_applications,
+from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses
+from riskloom.models.scaling import Scaler, feature_array
+from riskloom.models.selection import CANDIDATES, GROUP, estimated_gains
+from riskloom.operators.cohorts import (
+    COMPARABLE_STATISTICS,
+    Recipe,
+    Spec,
+    cohort_deviations,
+    cohort_features,
+    group_aggregate,
 )
+from riskloom.operators.joins import Lookup
+from riskloom.operators.neighbours import NEIGHBOURS, POINT, nearest_neighbours
+from riskloom.plans.applications import COHORT_KEYS, SCORES, read_clean_applications, row_features
 from riskloom.plans.default_models import WIDE_LIMIT, WIDE_TOLERANCE, model_inputs
-from riskloom.session import output_folder
+from riskloom.session import checkpoint, output_folder
 from riskloom.sources.inputs import local_table
 from riskloom.sources.schemas import APPLICANT, NUMERIC_COLUMNS, TARGET
 
-SEARCH_KEY_SETS = ((OCCUPATION,), (EMPLOYER,), (GENDER, EDUCATION), (EDUCATION, OCCUPATION))
-SEARCH_COLUMNS = ("amt_income_total", "amt_credit", "days_birth", "ext_source_2", "ext_source_3")
+ALL_KEY_SETS = tuple(
+    keys for size in range(len(COHORT_KEYS)) for keys in combinations(COHORT_KEYS, size + 1)
+)
+RECIPE_STATISTICS = (*COMPARABLE_STATISTICS, "sum")
 
 _SEARCH_FOLDS = 3
 _SEARCH_PENALTY = 0.003
@@ -46,49 +55,75 @@ def learned_cohorts(
     return clustering.assign(applications).drop(*columns)
 
 
+def neighbour_default_rate(spark: SparkSession, data_dir: str, neighbours: int = 100) -> DataFrame:
+    """The default rate of each applicant's most similar training applicants, never themselves.
+
+    That is a cohort of their own, free of hand-picked keys. Similarity is Euclidean distance over
+    the three outside scores and the loan's length in instalments, standardised on the training
+    rows.
+    """
+    term = row_features("credit_to_annuity_ratio")
+    applications = read_clean_applications(spark, data_dir).withColumns(term)
+    names, labelled = [*SCORES, *term], F.isnotnull(TARGET)
+    scaler = Scaler.fit(applications.where(labelled).select(feature_array(names)), names)
+    points = applications.select(APPLICANT, TARGET, scaler.standardised().alias(POINT))
+    found = nearest_neighbours(points, points.where(labelled), APPLICANT, neighbours)
+    defaults = F.size(F.array_remove(F.col(NEIGHBOURS)[TARGET], 0))
+    return found.select(
+        APPLICANT,
+        F.size(NEIGHBOURS).alias("neighbour_count"),
+        F.try_divide(defaults, F.size(NEIGHBOURS)).alias("default_rate"),
+        F.array_max(F.col(NEIGHBOURS)["distance"]).alias("max_distance"),
+    )
+
+
 def cohort_recipe_search(
     spark: SparkSession,
     data_dir: str,
-    key_sets: Sequence[Sequence[str]] = SEARCH_KEY_SETS,
-    columns: Sequence[str] = SEARCH_COLUMNS,
-    statistics: Sequence[str] = ("mean", "max"),
-    max_recipes: int = 5,
+    key_sets: Sequence[Sequence[str]] = ALL_KEY_SETS,
+    columns: Sequence[str] = NUMERIC_COLUMNS,
+    statistics: Sequence[str] = RECIPE_STATISTICS,
     min_gain: float = 1e-4,
 ) -> DataFrame:
     """Add, one at a time, the cohort statistic that most improves a cross-validated default model.
 
     Step 0 is the model on the raw numeric columns. A candidate brings its statistic and the
-    applicant's distance from it. The search ends when none lowers the log loss by ``min_gain``.
-    A step takes two scans, however many candidates there are.
+    applicant's distance from it. By default there are 3,410: every combination of the cohort keys
+    with every numeric column and statistic. Each step weighs them all in one scan and refits the
+    model with the best.
+
+    The search ends only when that lowers the log loss by less than ``min_gain``, or by less than
+    the luckiest of as many useless candidates would: the logarithm of their number, per applicant.
     """
-    recipes = [Recipe(keys, list(product(columns, statistics))) for keys in key_sets]
+    specs = list(product(columns, statistics))
+    inputs = list(dict.fromkeys([*(key for keys in key_sets for key in keys), *columns]))
     applications = read_clean_applications(spark, data_dir)
-    wide = cohort_deviations(cohort_features(applications, recipes), recipes)
-    candidates = {
-        ("+".join(recipe.keys), *spec): [n for n in (name, f"{name}_abs_diff") if n in wide.columns]
-        for recipe in recipes
-        for name, spec in recipe.features().items()
-    }
-    names = [*NUMERIC_COLUMNS, *(name for added in candidates.values() for name in added)]
-    train = model_inputs(wide.where(F.col(TARGET).isNotNull()), names, _SEARCH_FOLDS)
-    scaler = Scaler.fit(train, names, WIDE_LIMIT)
-
-    kept = list(NUMERIC_COLUMNS)
-    trials = _cross_validation([kept])
-    models = fit_models(train, scaler, trials, WIDE_TOLERANCE)
-    steps = [(0, None, None, None, held_out_losses(train, trials, models).sum(), None)]
-    while candidates and len(steps) <= max_recipes:
-        trials = _cross_validation([kept + added for added in [*candidates.values(), []]])
-        extended = extend_models(train, trials, dict(enumerate(models)))
-        fold_losses = held_out_losses(train, trials, extended).reshape(-1, _SEARCH_FOLDS)
-        *losses, loss_without = fold_losses.sum(axis=1)
-        best = losses.index(min(losses))
-        if loss_without - losses[best] < min_gain:
+    applications = applications.select(*sorted({APPLICANT, TARGET, *NUMERIC_COLUMNS, *inputs}))
+    everything = Recipe(["cohort"], specs)
+    table = group_aggregate(_memberships(applications, key_sets), everything)
+    cohorts = Lookup.of(table.select("cohort", double_array(everything.features()).alias("stats")))
+
+    features, taken = list(NUMERIC_COLUMNS), np.zeros((len(key_sets), len(specs)), bool)
+    train, model, loss = _validated_model(applications, features, inputs)
+    min_gain = max(min_gain, math.log(taken.size) / max(train.count(), 1))
+    offered = _offers(train, key_sets, specs, cohorts).select(GROUP, CANDIDATES)
+    names = [name + suffix for name in everything.features() for suffix in ("", "_abs_diff")]
+    scalers = Scaler.fit_groups(offered, len(key_sets), names, WIDE_LIMIT)
+
+    steps = [(0, None, None, None, loss, None)]
+    while not taken.all():
+        offers = _offers(train, key_sets, specs, cohorts)
+        gains = estimated_gains(offers, model, scalers, _SEARCH_FOLDS, _SEARCH_PENALTY)
+        best = np.unravel_index(np.where(taken, -np.inf, gains).argmax(), gains.shape)
+        taken[best], winner = True, Recipe(key_sets[best[0]], [specs[best[1]]])
+        wider = cohort_deviations(cohort_features(applications, [winner]), [winner])
+        (name,), applications = winner.features(), checkpoint(wider)
+        features += [added for added in (name, f"{name}_abs_diff") if added in wider.columns]
+        loss_before = loss
+        train, model, loss = _validated_model(applications, features, inputs)
+        if (gain := loss_before - loss) < min_gain:
             break
-        winner = list(candidates)[best]
-        steps.append((len(steps), *winner, losses[best], loss_without - losses[best]))
-        kept = kept + candidates.pop(winner)
-        models = extended[best * _SEARCH_FOLDS : (best + 1) * _SEARCH_FOLDS]
+        steps.append((len(steps), "+".join(winner.keys), *winner.specs[0], loss, gain))
     return local_table(
         spark,
         steps,
@@ -97,6 +132,33 @@ def cohort_recipe_search(
     )
 
 
-def _cross_validation(feature_sets: Sequence[Sequence[str]]) -> list[Trial]:
-    folds = range(_SEARCH_FOLDS)
-    return [Trial(features, _SEARCH_PENALTY, fold) for features in feature_sets for fold in folds]
+def _validated_model(
+    applications: DataFrame, features: Sequence[str], keep: Sequence[str]
+) -> tuple[DataFrame, LogisticModel, float]:
+    """The training rows, the model on all of them, and its cross-validated log loss."""
+    train = model_inputs(applications.where(F.isnotnull(TARGET)), features, _SEARCH_FOLDS, keep)
+    trials = [Trial(features, _SEARCH_PENALTY, fold) for fold in (*range(_SEARCH_FOLDS), None)]
+    scaler = Scaler.fit(train, features, WIDE_LIMIT)
+    *fold_models, model = fit_models(train, scaler, trials, WIDE_TOLERANCE)
+    return train, model, held_out_losses(train, trials[:-1], fold_models).sum()
+
+
+def _memberships(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per key set, with its ``cohort`` there, which is null if a key is."""
+    cohorts = (
+        F.when(all_present(keys), F.array(F.lit(str(n)), *(F.col(k).cast("string") for k in keys)))
+        for n, keys in enumerate(key_sets)
+    )
+    return rows.select("*", F.posexplode(F.array(*cohorts)).alias(GROUP, "cohort"))
+
+
+def _offers(
+    train: DataFrame, key_sets: Sequence[Sequence[str]], specs: Sequence[Spec], cohorts: Lookup
+) -> DataFrame:
+    """The memberships with each statistic of their cohort, followed by their distance from it."""
+    compared = (quoted(c) if stat in COMPARABLE_STATISTICS else "NULL" for c, stat in specs)
+    own = F.expr(f"array({', '.join(f'double({value})' for value in compared)})")
+    stats = F.coalesce("stats", F.array().cast("array<double>"))
+    pairs = F.zip_with(stats, own, lambda stat, value: F.array(stat, F.abs(value - stat)))
+    members = cohorts.attach(_memberships(train, key_sets), ["cohort"])
+    return members.withColumn(CANDIDATES, F.flatten(pairs))

@@ -20,7 +20,7 @@ from riskloom.models.logistic import (
     fit_models,
     held_out_losses,
     log_loss,
-    probabilities,
+    probability,
 )
 from riskloom.models.scaling import VALUES, Scaler, feature_array
 from riskloom.models.sums import sum_over_batches
@@ -48,13 +48,16 @@ WIDE_TOLERANCE = 0.02
 _log = logging.getLogger(__name__)
 
 
-def model_inputs(applications: DataFrame, features: Sequence[str], folds: int = FOLDS) -> DataFrame:
+def model_inputs(
+    applications: DataFrame, features: Sequence[str], folds: int = FOLDS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each applicant's label, fold and features, computed once for the scans of a fit."""
     rows = applications.select(
         APPLICANT,
         F.col(TARGET).alias(LABEL),
         F.pmod(APPLICANT, F.lit(folds)).cast("int").alias(FOLD),
         feature_array(features),
+        *keep,
     )
     return checkpoint(rows.repartition(APPLICANT))
 
@@ -140,12 +143,12 @@ def feature_family_cross_validation(
         for count in range(1, len(feature_sets) + 1)
     ]
     scaler = Scaler.fit(train, list(families), WIDE_LIMIT)
-    chances = probabilities(fit_models(train, scaler, trials, WIDE_TOLERANCE))
+    models = fit_models(train, scaler, trials, WIDE_TOLERANCE)
 
-    out_of_fold = F.slice(chances, F.col(FOLD) * len(feature_sets) + 1, len(feature_sets))
-    by_set = F.explode(F.map_from_arrays(F.lit(feature_sets), out_of_fold))
+    by_set = train.select("*", F.posexplode(F.lit(feature_sets)).alias("number", "feature_set"))
+    out_of_fold = probability(models, F.col(FOLD) * len(feature_sets) + F.col("number"))
     predictions = checkpoint(
-        train.select(APPLICANT, FOLD, LABEL, by_set.alias("feature_set", PROBABILITY))
+        by_set.select(APPLICANT, FOLD, LABEL, "feature_set", out_of_fold.alias(PROBABILITY))
     )
     accuracy = area_under_curve(predictions, ["feature_set", FOLD], PROBABILITY, LABEL)
     replace_table(accuracy, f"{output_folder(spark, output_dir)}/family_auc")
@@ -204,4 +207,4 @@ def _fit_without_holdout(rows: DataFrame, features: Sequence[str]) -> LogisticMo
 
 def _score(rows: DataFrame, model_path: str) -> DataFrame:
     model = LogisticModel.load(rows.sparkSession, model_path)
-    return rows.withColumn(PROBABILITY, probabilities([model])[0])
+    return rows.withColumn(PROBABILITY, probability([model]))

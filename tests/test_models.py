@@ -6,8 +6,9 @@ import pytest
 
 from riskloom.models.additive import additive_effects
 from riskloom.models.clusters import Clustering
-from riskloom.models.logistic import LogisticModel, Trial, extend_models, fit_models
+from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses, probability
 from riskloom.models.scaling import Scaler
+from riskloom.models.selection import CANDIDATES, GROUP, estimated_gains
 from riskloom.plans import default_models
 from riskloom.plans.applications import SCORES, read_applications
 from riskloom.plans.cohort_discovery import cohort_recipe_search, learned_cohorts
@@ -15,7 +16,7 @@ from riskloom.plans.cohort_fits import cohort_additive_effects
 from riskloom.plans.inputs_sql import APPLICATIONS, HISTORY, LEVEL_MEANS
 from riskloom.sources.inputs import local_table
 from riskloom.sources.schemas import NUMERIC_COLUMNS
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, physical_plan, run_sql, write_table
 
 EXAMPLES = "values array<double>, label int, fold int"
 
@@ -167,16 +168,63 @@ def test_the_recipe_search_finds_a_planted_recipe(spark, tmp_path):
     assert kept[0].validation_log_loss < baseline.validation_log_loss - 0.1
 
 
-def test_extending_a_model_comes_close_to_refitting_it(spark):
+def test_the_recipe_search_goes_on_while_recipes_gain(spark, tmp_path):
+    # Made up so that each of six columns raises the risk where it is unusual for a cohort.
+    rng = np.random.default_rng(7)
+    planted = {
+        "amt_income_total": "occupation_type",
+        "amt_annuity": "reg_city_not_work_city",
+        "own_car_age": "organization_type",
+        "elevators_avg": "occupation_type",
+        "ext_source_1": "organization_type",
+        "days_registration": "occupation_type",
+    }
+    rows = []
+    for i, oddness in enumerate(rng.normal(size=(3000, len(planted)))):
+        levels = {key: int(rng.integers(2)) for key in sorted(set(planted.values()))}
+        row = {key: n if key.startswith("reg") else f"kind {n}" for key, n in levels.items()}
+        row |= {c: 10 * levels[key] + odd for (c, key), odd in zip(planted.items(), oddness)}
+        defaults = rng.logistic() < 1.2 * np.abs(oddness).sum() - 6
+        rows.append(row | {"sk_id_curr": i, "target": int(defaults)})
+    write_table(tmp_path, "application_train", rows)
+    write_table(tmp_path, "application_test", [])
+    key_sets = [[key] for key in sorted(set(planted.values()))]
+    _, *kept = cohort_recipe_search(spark, str(tmp_path), key_sets, statistics=["mean"]).collect()
+    assert sorted((step.column_name, step.cohort_keys) for step in kept) == sorted(planted.items())
+
+
+def logistic_examples(spark, flipped_fold=None):
     rng = np.random.default_rng(6)
-    values = rng.normal(size=(2000, 3))
-    labels = rng.random(2000) < 1 / (1 + np.exp(1 - values @ [1.0, 0.3, 0.0]))
-    examples = local_table(spark, zip(values, labels.astype(int), np.arange(2000) % 4), EXAMPLES)
-    scaler = Scaler.fit(examples, ["a", "b", "c"])
-    trials = [Trial(features, 0.01, 0) for features in (["a"], ["a", "b"], ["c", "a"])]
-    start, *refitted = fit_models(examples, scaler, trials)
-    for quick, exact in zip(extend_models(examples, trials[1:], {0: start}), refitted, strict=True):
-        np.testing.assert_allclose(quick.weights, exact.weights, atol=0.03)
+    values, folds = rng.normal(size=(2000, 5)), np.arange(2000) % 4
+    labels = rng.random(2000) < 1 / (1 + np.exp(1 - values @ [1.0, 0.3, 0.2, 0.0, 0.0]))
+    rows = zip(values, (labels ^ (folds == flipped_fold)).astype(int), folds)
+    return local_table(spark, rows, EXAMPLES).coalesce(1)
+
+
+def test_estimated_gains_come_close_to_those_of_refitting(spark):
+    examples = logistic_examples(spark)
+    trials = [Trial(list(names), 0.01, fold) for names in ("a", "abc", "ade") for fold in range(4)]
+    models = fit_models(examples, Scaler.fit(examples, list("abcde")), trials)
+    before, *after = held_out_losses(examples, trials, models).reshape(-1, 4).sum(axis=1)
+
+    known, offered = "slice(values, 1, 1) AS values", f"slice(values, 2, 4) AS {CANDIDATES}"
+    offers = examples.selectExpr(offered, known, "label", "fold", f"0 AS {GROUP}")
+    (model,) = fit_models(offers, Scaler.fit(offers, ["a"]), [Trial(["a"], 0.01)])
+    scalers = Scaler.fit_groups(offers.select(GROUP, CANDIDATES), 1, list("bcde"))
+    gains = estimated_gains(offers, model, scalers, 4, 0.01)
+    np.testing.assert_allclose(gains[0], before - after, atol=1e-3)
+
+
+def test_held_out_labels_do_not_reach_a_model_that_stops_early(spark):
+    def scores_of_fold_0(examples):
+        trials = [Trial(list("abcde"), 0.03, fold) for fold in range(4)]
+        models = fit_models(examples, Scaler.fit(examples, list("abcde")), trials, tolerance=0.5)
+        scores = examples.where("fold = 0").select(probability(models, examples.fold))
+        assert "Python" not in physical_plan(scores)
+        return [score for (score,) in scores.collect()]
+
+    flipped = logistic_examples(spark, flipped_fold=0)
+    assert scores_of_fold_0(flipped) == scores_of_fold_0(logistic_examples(spark))
 
 
 @pytest.mark.parametrize("labels", [[], [0, 0, 0, 0], [1, 1, 1, 1], [0, 0, 1, 1], [1, 0, 0, 0]])
@@ -228,9 +276,14 @@ def test_additive_effects_solve_the_ridge_problem(spark, medium_dir):
     np.testing.assert_allclose(found.effect[design.columns], effects, atol=1e-10)
 
 
-def test_both_solvers_find_the_same_effects(spark):
-    rows = spark.range(300).selectExpr(
-        "string(id % 3) AS a", "nullif(pmod(hash(id), 3), 2) AS b", "id % 3 + sin(id) AS y"
+def test_additive_effects_of_many_levels(spark, at_scale):
+    rows = spark.range(6000).selectExpr(
+        "string(id % 1200) AS a", "nullif(pmod(hash(id), 3), 2) AS b", "id % 3 + sin(id) AS y"
     )
-    direct, iterative = (additive_effects(rows, ["a", "b"], "y", 10, limit) for limit in (100, 0))
-    assert_same_rows(iterative.toArrow(), direct.toArrow(), tolerance=1e-7)
+    table = rows.dropna().toArrow().to_pandas().astype({"b": str})
+    design = pd.get_dummies(table[["a", "b"]], prefix_sep="=", dtype=float)
+    gram = design.T @ design + 10 * np.eye(design.shape[1])
+    effects = np.linalg.solve(gram, design.T @ (table.y - table.y.mean()))
+    found = {f"{a}={b}": x for a, b, _, x in additive_effects(rows, ["a", "b"], "y", 10).collect()}
+    np.testing.assert_allclose([found[name] for name in design.columns], effects, atol=1e-9)
+    assert additive_effects(rows.limit(0), ["a", "b"], "y", 10).collect() == []
