@@ -17,7 +17,9 @@ from riskloom.plans import (
     ingest,
     loans,
     peers,
+    pruning,
     quality,
+    scorecard,
     screening,
     training_table,
     updates,
@@ -34,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history_features.history_features,
         training_table.training_table,
         history_features.all_history_stats,
+        history_features.recent_vs_lifetime_delinquency,
         history_features.lookback_order_stats,
         history_features.multi_period_lookback_stats,
         history_features.multi_period_trends,
@@ -67,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         borrowers.lookback_backfill,
         borrowers.delinquency_known_at_submission,
         borrowers.user_group_function,
+        borrowers.user_function_unknown_statuses,
         loans.user_value_function,
         loans.delinquency_spells,
         loans.status_roll_rates,
@@ -95,6 +99,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         default_models.default_model_tuning,
         default_models.feature_family_cross_validation,
         default_models.feature_importance_ranking,
+        pruning.redundant_feature_pruning,
+        scorecard.credit_scorecard,
+        cohort_discovery.neighbour_default_rate,
         cohort_discovery.learned_cohorts,
         cohort_discovery.cohort_recipe_search,
     )

@@ -45,12 +45,14 @@ def area_under_curve(df: DataFrame, keys: Sequence[str], score: str, label: str)
     )
 
 
-def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pairwise_correlations(
+    df: DataFrame, columns: Sequence[str], constant_span: float = 0.0
+) -> DataFrame:
     """Pearson's coefficient for each two columns, over the rows on which both are finite.
 
-    ``column_a`` sorts before ``column_b``. The ``correlation`` is null if either is constant on
-    those rows, and columns that never occur together get no row. Each task reduces its rows to
-    a few moments per two columns by matrix products, and only those moments are shuffled.
+    ``column_a`` sorts before ``column_b``. The ``correlation`` is null if either spans no more than
+    ``constant_span`` on those rows, and columns that never occur together get no row. Each task
+    reduces its rows to a few moments per two columns, and only those moments are shuffled.
     """
     names = sorted(columns)
     moments = df.select(double_array(names)).mapInArrow(partial(_moments, names), _MOMENT_SCHEMA)
@@ -65,7 +67,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(F.col("product") + rows * a * b),
         F.sqrt(F.sum(F.col("square_a") + rows * a * a) * F.sum(F.col("square_b") + rows * b * b)),
     )
-    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    spans = (F.max(f"max_{side}") - F.min(f"min_{side}") for side in "ab")
+    both_vary = F.least(*spans) > constant_span
     return (
         moments.withColumns(offsets)
         .groupBy("column_a", "column_b")
