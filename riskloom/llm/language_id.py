@@ -15,7 +15,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm import ragged
 from riskloom.llm.documents import stow, unstow
 from riskloom.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from riskloom.llm.texts import ROW_OVERHEAD, text_chunks
