@@ -1,7 +1,6 @@
 """A points scorecard: a default model that a loan officer can add up by hand."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
