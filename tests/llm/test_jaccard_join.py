@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pytest
 
-from riskloom.llm import ragged
+from riskloom.llm import jaccard_join as join_module
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from riskloom.llm.queries import near_duplicate_groups
@@ -62,9 +62,7 @@ def test_overlaps_derived_from_pivots_are_exact():
 
     def family():
         pivot, *members = (np.flatnonzero(rng.random(6000) < 0.5) for _ in range(6))
-        changes = [np.setxor1d(pivot, member) for member in members]
-        bounds = ragged.bounds_of([len(change) for change in changes])
-        return Family(pivot, np.concatenate(changes), bounds), [set(m) for m in members]
+        return Family.around(pivot, members, np.full(5, 6000)), [set(m) for m in members]
 
     (left, left_sets), (right, right_sets) = family(), family()
     assert left.overlaps(right).tolist() == [[len(a & b) for b in right_sets] for a in left_sets]
@@ -78,6 +76,31 @@ def test_agrees_with_brute_force(spark, at_scale, size, percent, family_size):
     assert corpora.in_any_order(joined.collect()) == corpora.in_any_order(expected)
 
 
+def test_components_alone_agree_with_brute_force(spark):
+    rows = drifting_corpus(3)
+    joined = jaccard_join(corpora.documents(spark, rows), family_size=8, count_links=False)
+    expected = (row[:3] for row in brute_force(rows))
+    assert corpora.in_any_order(joined.collect()) == corpora.in_any_order(expected)
+
+
+def test_families_of_a_huge_group_of_near_copies_are_not_all_compared(spark, monkeypatch):
+    rng, rows, compared, candidates = random.Random(4), [], [], join_module._candidates
+    for doc_id in range(3000):
+        words = [f"w{i}" for i in range(250)]
+        for place in rng.sample(range(250), 2):
+            words[place] = "edited"
+        rows.append((doc_id, " ".join(words)))
+
+    def counted_candidates(entries):
+        compared.append(candidates(entries).count())
+        return candidates(entries)
+
+    monkeypatch.setattr(join_module, "_candidates", counted_candidates)
+    kept = drop_near_duplicates(corpora.documents(spark, rows), family_size=20)
+    assert kept.collect() == rows[:1]
+    assert compared[0] < 5 * 3000 / 20
+
+
 def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words = [f"w{i}" for i in range(100_004)]
     template = " ".join(f"t{i}" for i in range(21))
