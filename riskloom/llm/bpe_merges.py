@@ -18,7 +18,7 @@ from riskloom.llm import ragged
 from riskloom.llm.texts import Texts
 
 BYTES = 256
-_REMEMBERED_WORDS = 1 << 17
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 17, 48
 
 
 class Merges:
@@ -114,7 +114,7 @@ class Merges:
 
 
 class WordEncoder:
-    """Speculate and verify, remembering a bounded number of the words that needed merging."""
+    """Speculate and verify, remembering a bounded number of short words that needed merging."""
 
     def __init__(self, merges: Merges):
         self.merges = merges
@@ -128,7 +128,10 @@ class WordEncoder:
         holds = self.merges.compatible(tokens[borders], tokens[borders + 1])
         failed = np.flatnonzero(np.bincount(owners[borders[~holds]]))
 
-        merged = list(map(self.merge, words.take(failed).cast(pa.binary()).to_numpy(False)))
+        merged = [
+            self.merge(word) if len(word) <= _LONGEST_REMEMBERED else self.merges.merge(word)
+            for word in words.take(failed).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ]
         starts, counts = bounds[:-1].copy(), np.diff(bounds)
         counts[failed] = np.fromiter(map(len, merged), np.int64)
         starts[failed] = len(tokens) + ragged.bounds_of(counts[failed])[:-1]

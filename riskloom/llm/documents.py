@@ -23,10 +23,10 @@ def stow(df: DataFrame, **used: str) -> DataFrame:
 
     An operator can then name its working columns freely, whatever the caller's are called.
     """
-    others = [as_column(name).alias(f"c{i}") for i, name in _others(df, used)]
-    return df.select(
+    others = {i: f"c{i}" for i, _ in _others(df, used)}
+    return df.toDF(*(others.get(i, name) for i, name in enumerate(df.columns))).select(
         *(F.col(name).cast(kind).alias(name) for name, kind in used.items()),
-        F.struct(*others or [F.lit(True).alias("nothing")]).alias("stowed"),
+        F.struct(*others.values() or [F.lit(True).alias("nothing")]).alias("stowed"),
     )
 
 

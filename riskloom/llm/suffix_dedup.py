@@ -31,10 +31,12 @@ from riskloom.llm.texts import GOLDEN, Texts, spans_by_text
 _PARTS_PER_BLOCK = 8
 # Seeds are chosen for this many positions at a time, which fit the processor's cache.
 _STRIDE = 1 << 15
+# A block spells out this many fragments at a time, however repetitive its text is.
+_FRAGMENTS_AT_ONCE = 1 << 17
 # A task gathers this many spans before it reports them, so that each block's row is well filled.
 _SPANS_PER_REPORT = 1 << 20
 
-_FRAGMENTS = "part int, doc_id long, block int, place int, strings int, bytes binary"
+_FRAGMENTS = "part int, doc_id long, block int, places array<int>, strings int, bytes binary"
 _MATCHES = "block int, starts array<int>, ends array<int>"
 
 
@@ -42,14 +44,14 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 50,
     block_bytes: int = BLOCK_BYTES,
-    batch_fragments: int = 2048,
+    batch_strings: int = 32_768,
     hot_seed_count: int = 10_000,
 ) -> DataFrame:
     """Cut out every byte inside ``length`` bytes of UTF-8 that also occur under a smaller id.
 
     Strings never cross documents, are judged on the input and are compared byte for byte. What a
     document repeats of itself stays. Strings whose seed occurs over ``hot_seed_count`` times are
-    dealt one by one, so that no part outgrows a task. Like ``block_bytes`` and ``batch_fragments``,
+    dealt one by one, so that no part outgrows a task. Like ``block_bytes`` and ``batch_strings``,
     this has no effect on the result.
 
     Every input row comes back. Added are ``n_bytes``, ``n_removed``, ``removed_spans`` (half-open
@@ -70,7 +72,7 @@ def remove_repeated_bytes(
     matches = (
         fragments.repartition("part")
         .sortWithinPartitions("part", "doc_id")
-        .mapInArrow(partial(_match_parts, length, batch_fragments), _MATCHES)
+        .mapInArrow(partial(_match_parts, length, batch_strings), _MATCHES)
     )
     schema = f"text string, n_bytes long, spans {SPANS}, kept binary"
     results = {
@@ -96,34 +98,21 @@ class _Search:
         """The hash of each fragment's seed."""
         return self._seeded_runs(block.originals())[2]
 
-    def fragments(self, block: Block, seed_counts: pa.Table) -> Columns:
-        """The fragments that may repeat.
-
-        One that an earlier document of this very block holds is settled and travels without bytes.
-        """
+    def fragments(self, block: Block, seed_counts: pa.Table) -> pa.Table:
+        """The fragments that may repeat. Those with a hot seed are cut into single strings."""
         texts = block.originals()
         places, strings, keys = self._seeded_runs(texts)
         counts = KeyCounts(self.blocks).read(seed_counts, keys)
         hot = counts > self.hot_seed_count
-        whole = (counts > 1) & ~hot
-        singles = ragged.ranges(places[hot], strings[hot])
-        places = np.concatenate([places[whole], singles])
-        strings = np.concatenate([strings[whole], np.ones_like(singles)])
-        keys = np.concatenate([keys[whole], texts.hash_slices(singles, singles + self.length)])
-
-        ids = block.ids[ragged.owner_of(texts.bounds, places)]
-        pieces = texts.slices(places, places + strings + self.length - 1)
-        sent = ids == ragged.group_minimum(ragged.group_numbers(pieces), ids)
-        settled, beyond = ragged.merge_spans(places[~sent], (places + strings)[~sent])
-        parts = self.blocks * _PARTS_PER_BLOCK
-        return {
-            "part": np.append(bucket_of(keys[sent], parts), np.full_like(settled, block.number)),
-            "doc_id": np.append(ids[sent], np.zeros_like(settled)),
-            "block": np.full(sent.sum() + len(settled), block.number),
-            "place": np.append(places[sent], settled),
-            "strings": np.append(strings[sent], beyond - settled),
-            "bytes": pa.concat_arrays([pieces.filter(sent), pa.nulls(len(settled), pa.binary())]),
-        }
+        whole, cut_into = (counts > 1) & ~hot, hot * strings
+        tables = []
+        for some in [*ragged.chunks(whole + cut_into, _FRAGMENTS_AT_ONCE)] or [slice(0)]:
+            singles, kept = ragged.ranges(places[some], cut_into[some]), whole[some]
+            single_keys = texts.hash_slices(singles, singles + self.length)
+            pieces = (places, singles), (strings, np.ones_like(singles)), (keys, single_keys)
+            columns = (np.append(runs[some][kept], more) for runs, more in pieces)
+            tables.append(self._distinct_fragments(block, texts, *columns))
+        return pa.concat_tables(tables)
 
     def cut(self, block: Block, matches: pa.Table) -> Columns:
         """The block's texts without the matches. A copy is made of nothing else."""
@@ -144,6 +133,32 @@ class _Search:
             "kept": texts.without(starts, ends),
         }
 
+    def _distinct_fragments(
+        self, block: Block, texts: Texts, places: np.ndarray, strings: np.ndarray, keys: np.ndarray
+    ) -> pa.Table:
+        """Each distinct fragment once, with its places under the least id that has it here.
+
+        Under other ids it is settled as a repeat, and such stretches travel without their bytes.
+        """
+        ids = block.ids[ragged.owner_of(texts.bounds, places)]
+        spelt = texts.slices(places, strings + self.length - 1).dictionary_encode()
+        kinds = spelt.indices.to_numpy()
+        is_open = ids == ragged.group_minimum(kinds, ids)
+        settled, beyond = ragged.merge_spans(places[~is_open], (places + strings)[~is_open])
+        order = np.flatnonzero(is_open)[np.argsort(kinds[is_open])]
+        bounds = ragged.run_bounds(kinds[order])
+        firsts, parts = order[bounds[:-1]], self.blocks * _PARTS_PER_BLOCK
+        bounds = np.append(bounds, len(order) + 1 + np.arange(len(settled)))
+        columns = {
+            "part": np.append(bucket_of(keys[firsts], parts), np.full_like(settled, block.number)),
+            "doc_id": np.append(ids[firsts], np.zeros_like(settled)),
+            "block": np.full(len(bounds) - 1, block.number),
+            "places": ragged.to_lists(bounds, np.append(places[order], settled)),
+            "strings": np.append(strings[firsts], beyond - settled),
+            "bytes": pa.concat_arrays([spelt.dictionary, pa.nulls(len(settled), pa.binary())]),
+        }
+        return pa.table(columns)
+
     def _seeded_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each run of strings that share a seed: its place, its strings and the seed's hash."""
         seed_length = self.length // 2
@@ -178,10 +193,10 @@ def _character_edge(data: np.ndarray, positions: np.ndarray, step: int) -> np.nd
 
 
 def _match_parts(
-    length: int, batch_fragments: int, fragments: Iterator[pa.RecordBatch]
+    length: int, batch_strings: int, fragments: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Run each part's batches through a family of its own, and report the repeated spans."""
-    batches = _batches(fragments, batch_fragments)
+    batches = _batches(fragments, batch_strings)
     found, held = [], 0
     for _, part in groupby(batches, lambda batch: batch["part"][0].as_py()):
         levels = SuffixLevels(length)
@@ -196,11 +211,11 @@ def _match_parts(
 
 
 def _batches(fragments: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The fragments in batches of at most ``size``, each from one part."""
+    """The fragments in batches of about ``size`` strings, each from one part."""
     for rows in fragments:
+        strings = rows["strings"].to_numpy() * np.diff(ragged.list_bounds(rows["places"]))
         for start, end in pairwise(ragged.run_bounds(rows["part"].to_numpy())):
-            for first in range(start, end, size):
-                yield rows[first : min(first + size, end)]
+            yield from (rows[start:end][some] for some in ragged.chunks(strings[start:end], size))
 
 
 def _match_batch(levels: SuffixLevels, batch: pa.RecordBatch) -> np.ndarray:
@@ -212,8 +227,10 @@ def _match_batch(levels: SuffixLevels, batch: pa.RecordBatch) -> np.ndarray:
     ids = np.repeat(batch["doc_id"].to_numpy(), strings)[~repeated]
     repeated[~repeated] = levels.add(texts.data, positions, ids)
 
-    origins = batch["block"].to_numpy().astype(np.int64) << 32 | batch["place"].to_numpy()
-    found = ragged.ranges(origins, strings)[repeated]
+    rows = ragged.owners(ragged.list_bounds(batch["places"]))
+    blocks = batch["block"].to_numpy().astype(np.int64)[rows]
+    everywhere = ragged.ranges(blocks << 32 | ragged.flatten(batch["places"]), strings[rows])
+    found = everywhere[repeated[ragged.ranges(ragged.bounds_of(strings)[rows], strings[rows])]]
     return np.stack(ragged.merge_spans(found, found + levels.depth))
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from riskloom.llm import ragged
 
@@ -16,6 +17,7 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # The bytes that a row counts as besides its text, so that empty rows cannot pile up.
 ROW_OVERHEAD = 64
 
+_HASHED_AT_ONCE = 1 << 19
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -94,17 +96,16 @@ class Texts:
 
     def hash_slices(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """64-bit hashes of slices, none of them empty. Each seed gives an independent hash."""
-        counts = (ends - starts + 7) >> 3
-        steps = ragged.ranges(0, counts)
-        positions = np.repeat(starts, counts) + 8 * steps
-        lengths = np.minimum(np.repeat(ends, counts) - positions, 8)
-        salts = mix(np.arange(9 * counts.max(initial=0), dtype=np.uint64) + np.uint64(seed << 40))
-        pieces = mix((self.octets[positions] & _LOW_BYTES[lengths]) + salts[9 * steps + lengths])
-        return np.add.reduceat(pieces, ragged.bounds_of(counts)[:-1])
-
-    def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        """The bytes of slices, which may overlap."""
-        return ragged.to_binary(self.data[ragged.ranges(starts, ends - starts)], ends - starts)
+        hashes = np.empty(len(starts), np.uint64)
+        for some in ragged.chunks(ends - starts + 8, _HASHED_AT_ONCE):
+            hashes[some] = _hash_octets(self.octets, starts[some], ends[some], seed)
+        return hashes
+
+    def slices(self, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+        """The bytes of short slices, which may overlap."""
+        width = lengths.max(initial=1)
+        rows = sliding_window_view(np.pad(self.data, (0, width)), width)[starts]
+        return ragged.to_binary(rows[np.arange(width) < lengths[:, None]], lengths)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """What is left of each text when these sorted, disjoint spans are cut out."""
@@ -127,3 +128,14 @@ def spans_by_text(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> p
     origins = bounds[ragged.owner_of(bounds, starts)]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return ragged.to_lists(np.searchsorted(starts, bounds), spans)
+
+
+def _hash_octets(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """For each slice, the sum of its eight-byte pieces, each mixed with its place and length."""
+    counts = (ends - starts + 7) >> 3
+    steps = ragged.ranges(0, counts)
+    positions = np.repeat(starts, counts) + 8 * steps
+    lengths = np.minimum(np.repeat(ends, counts) - positions, 8)
+    salts = mix(np.arange(9 * counts.max(), dtype=np.uint64) + np.uint64(seed << 40))
+    pieces = mix((octets[positions] & _LOW_BYTES[lengths]) + salts[9 * steps + lengths])
+    return np.add.reduceat(pieces, ragged.bounds_of(counts)[:-1])

@@ -1,13 +1,16 @@
 """Removal of repeated byte strings, against a brute-force version."""
 
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom.llm.blocks import Block, KeyCounts
 from riskloom.llm.queries import repeated_bytes_report
-from riskloom.llm.suffix_dedup import remove_repeated_bytes
+from riskloom.llm.suffix_dedup import _Search, remove_repeated_bytes
 from riskloom.llm.suffix_levels import SuffixLevels
 from tests.llm import corpora
 from tests.support import read_rows
@@ -52,12 +55,12 @@ def test_levels_merge_like_a_binary_counter_and_store_no_repeats():
 
 
 @pytest.mark.parametrize(
-    "length, batch_fragments, hot_seed_count", [(50, 2048, 10_000), (50, 3, 4), (17, 5, 10_000)]
+    "length, batch_strings, hot_seed_count", [(50, 2048, 10_000), (50, 3, 4), (17, 5, 10_000)]
 )
-def test_agrees_with_brute_force(spark, at_scale, length, batch_fragments, hot_seed_count):
-    rows = corpora.tangled_corpus(batch_fragments)
+def test_agrees_with_brute_force(spark, at_scale, length, batch_strings, hot_seed_count):
+    rows = corpora.tangled_corpus(batch_strings)
     docs = corpora.documents(spark, rows)
-    cut = remove_repeated_bytes(docs, length, 8000, batch_fragments, hot_seed_count)
+    cut = remove_repeated_bytes(docs, length, 8000, batch_strings, hot_seed_count)
     assert outcome(cut) == corpora.in_any_order(brute_force(rows, length))
 
 
@@ -82,6 +85,17 @@ def test_very_long_text_is_handled_whole(spark):
     assert outcome(cut) == corpora.in_any_order(brute_force(rows, 50))
 
 
+def test_a_long_periodic_text_takes_little_more_memory_than_prose():
+    rows = {"block": [0], "doc_id": [1], "row_hash": [1], "is_copy": [False], "text": ["a" * 10**6]}
+    block, search = Block.of(pa.table(rows)), _Search(50, 1, 10_000)
+    seed_counts = pa.table(KeyCounts(1).send(0, search.seed_keys(block)))
+    tracemalloc.start()
+    fragments = search.fragments(block, seed_counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(fragments) < 10 and peak < 100 * 10**6
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(corpora.documents(spark, [])).collect() == []
 
