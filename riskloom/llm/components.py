@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star rounds (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The least node that each node can reach, as ``node`` and ``root``. Roots get no row.
 
     ``edges`` has two columns of one orderable type. Even a long chain takes only a polylogarithmic
-    number of rounds. A node's neighbours are never gathered, so a hub may hold most of the edges.
+    number of steps. A node's neighbours are never gathered, so a hub may hold most of the edges.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

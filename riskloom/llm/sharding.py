@@ -89,7 +89,7 @@ def _preferences(shard: str, slots: int) -> Iterator[int]:
 
 
 def _turns(weights: Mapping[str, float]) -> Iterator[str]:
-    """The shards by name, round after round. A lighter shard sits some rounds out."""
+    """The shards by name, over and over. A lighter shard passes some of its turns."""
     heaviest = max(weights.values())
     credits = dict.fromkeys(sorted(weights), 0.0)
     while True:

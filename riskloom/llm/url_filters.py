@@ -1,4 +1,4 @@
-"""Judging web captures by a dated block list as it stood when they were fetched. All in the JVM.
+"""Screening web captures by a dated block list as it stood at fetch time, entirely in the JVM.
 
 The list is a log of ``entry``, ``action`` and ``listed_on``. An entry is a host with an optional
 path, such as ``example.org/forum``; it covers the host's subdomains and everything below the path.
@@ -43,7 +43,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return daily.withColumn("valid_to", next_change).where("action != 'remove'")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Hold each capture's ``url`` against the entries that were valid at its ``fetched_at``.
 
     The entry with the longest host decides, and among those the one with the longest path. Every
@@ -84,9 +84,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """The captures that ``judge_captures`` does not block, unchanged."""
+    """The captures that ``screen_captures`` does not block, unchanged."""
     rows = stow(captures, url="string", fetched_at=captures.select("fetched_at").dtypes[0][1])
-    allowed = judge_captures(rows, entries).where("NOT blocked")
+    allowed = screen_captures(rows, entries).where("NOT blocked")
     return unstow(allowed, captures, {"url": "url", "fetched_at": "fetched_at"})
 
 
