@@ -33,14 +33,14 @@ def redundant_feature_pruning(
 ) -> DataFrame:
     """Store both jobs' features without the useless ones, and say why each of those went."""
     table = checkpoint(training_table(spark, data_dir))
-    verdicts = judge_features(table, list(feature_families(table)), min_values, max_correlation)
+    verdicts = decide_features(table, list(feature_families(table)), min_values, max_correlation)
     kept = (quoted(name) for name, _, _, verdict, *_ in verdicts if verdict == "kept")
     narrow = table.selectExpr(APPLICANT, f"int({TARGET} IS NOT NULL) AS {TYPE}", *kept)
     replace_table(narrow, f"{output_folder(spark, output_dir)}/pruned_features")
     return local_table(spark, verdicts, _VERDICTS)
 
 
-def judge_features(
+def decide_features(
     table: DataFrame, names: Sequence[str], min_values: int, max_correlation: float
 ) -> list[tuple]:
     """Decide the features in order, by their finite values; one row of ``_VERDICTS`` for each.

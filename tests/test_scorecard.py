@@ -8,7 +8,7 @@ from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.plans import scorecard
 from riskloom.plans.applications import SCORES
 from riskloom.plans.cohort_discovery import neighbour_default_rate
-from riskloom.plans.pruning import judge_features, redundant_feature_pruning
+from riskloom.plans.pruning import decide_features, redundant_feature_pruning
 from riskloom.plans.training_table_sql import TRAINING_TABLE
 from riskloom.sources.inputs import local_table
 from tests.support import run_sql, write_table
@@ -94,7 +94,7 @@ def test_a_dropped_feature_covers_no_other(spark):
         "rare": "if(id < 29, id, double('inf'))",
     }
     table = spark.range(1000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
-    assert [line[2:] for line in judge_features(table, list(columns), 30, 0.95)] == [
+    assert [line[2:] for line in decide_features(table, list(columns), 30, 0.95)] == [
         (1000, "kept", None, None),
         (1000, "redundant", "a", pytest.approx(-np.cos(0.25), abs=1e-3)),
         (1000, "kept", None, None),
