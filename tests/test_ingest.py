@@ -90,10 +90,10 @@ def test_inferred_types(spark, tmp_path):
         ("faulty.csv", "sk_id_curr", 2, "double", 6, 1),
         ("other.csv", "sk_id_curr", 2, "bigint", 2, 0),
         ("other.csv", "target", 1, "bigint", 2, 0),
-        ("sound.csv", "amt_credit", 4, "double", 5, 1),
-        ("sound.csv", "days_birth", 3, "bigint", 3, 3),
-        ("sound.csv", "officer_note", 1, "string", 4, 2),
-        ("sound.csv", "sk_id_curr", 2, "bigint", 6, 0),
+        ("sound.csv", "amt_credit", 4, "double", 6, 1),
+        ("sound.csv", "days_birth", 3, "bigint", 3, 4),
+        ("sound.csv", "officer_note", 1, "string", 5, 2),
+        ("sound.csv", "sk_id_curr", 2, "bigint", 7, 0),
     ]
 
 
