@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import salted_join
-from riskloom.session import checkpoint
+from riskloom.session import broadcast_object, checkpoint
 
 POINT = "point"
 NEIGHBOURS = "neighbours"
@@ -51,7 +51,7 @@ def nearest_neighbours(
     rate = min(max_sample / max(few_copies.count(), 1), 1.0)
     sample = _matrix(few_copies.select(POINT).sample(rate, seed=1).toArrow()[POINT])
     tree = _Tree.fit(sample, max(round(rate * cell_size), _FEWEST_SAMPLED_PER_CELL))
-    tree = rows.sparkSession.sparkContext.broadcast(tree)
+    tree = broadcast_object(rows.sparkSession, tree)
 
     def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(tree.value.cells_of(_matrix(points)))

@@ -1,9 +1,12 @@
 """Session defaults and the shared folder that holds checkpoints and default job outputs."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -63,3 +66,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of one of this package's classes, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithItsClass(value))
+
+
+@dataclass(frozen=True)
+class _WithItsClass:
+    """Unpickles as ``value``. The plain pickle of a broadcast would only name its class."""
+
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)

@@ -1,6 +1,8 @@
 """Comparing query results with DuckDB and with each other."""
 
 import io
+import subprocess
+import sys
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -78,6 +81,13 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def assert_loads_without_the_package(broadcast: Broadcast) -> None:
+    """A Python that cannot import riskloom can still read the broadcast value."""
+    script = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"
+    pickled = Path(broadcast._path).read_bytes()
+    subprocess.run([sys.executable, "-c", script], input=pickled, check=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Apply session settings for the length of a ``with`` block."""

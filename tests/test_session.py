@@ -4,7 +4,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from riskloom.session import output_folder, shared_folder
+from riskloom.models.scaling import Scaler
+from riskloom.session import broadcast_object, output_folder, shared_folder
+from tests.support import assert_loads_without_the_package
 
 
 def session_stub(master, configured=None):
@@ -32,3 +34,9 @@ def test_a_local_session_gets_a_temporary_folder():
     spark = session_stub("local[2]")
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_broadcast_object_brings_its_class_along(spark):
+    broadcast = broadcast_object(spark, Scaler(["a"], [1.0], [2.0]))
+    assert broadcast.value.deviations == [2.0]
+    assert_loads_without_the_package(broadcast)
