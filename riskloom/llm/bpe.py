@@ -8,7 +8,7 @@ fail are merged exactly.
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +24,7 @@ from riskloom.functions.columns import ColumnOrName, as_column
 from riskloom.llm import ragged
 from riskloom.llm.bpe_merges import BYTES, Merges, WordEncoder
 from riskloom.llm.texts import text_chunks
+from riskloom.session import broadcast_object
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -62,7 +63,7 @@ class BpeTokenizer:
         """Read a ``tokenizer.json`` file; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         with open(path, encoding="utf-8") as file:
-            return cls(spark.sparkContext.broadcast(Vocabulary(json.load(file))))
+            return cls(broadcast_object(spark, Vocabulary(json.load(file))))
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a text. None is added, but a special token in the text gets its id."""
@@ -146,7 +147,7 @@ class Vocabulary:
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """The bounds between the texts, and their words. A special token is a word of its own."""
-        find_words = _word_pattern(texts).findall
+        find_words = _word_finder(texts)
         longest_first = sorted(map(regex.escape, self.special), key=len, reverse=True)
         split_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         words, bounds = [], [0]
@@ -157,12 +158,12 @@ class Vocabulary:
         return np.array(bounds), pa.array(words, pa.string()).dictionary_encode()
 
 
-def _word_pattern(texts: pa.Array) -> regex.Pattern:
-    """``WORD_PATTERN``, made to pass over too new characters, which is slower, if there are any."""
+def _word_finder(texts: pa.Array) -> Callable[[str], list[str]]:
+    """Applies ``WORD_PATTERN``; in a slower form without the too new characters if any occur."""
     if not pc.any(pc.match_substring_regex(texts, _TOO_NEW)).as_py():
-        return regex.compile(WORD_PATTERN)
+        return regex.compile(WORD_PATTERN).findall
     narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{_TOO_NEW}]", WORD_PATTERN)
-    return regex.compile(narrowed, regex.VERSION1)
+    return regex.compile(narrowed, regex.VERSION1).findall
 
 
 def _byte_alphabet() -> dict[str, int]:

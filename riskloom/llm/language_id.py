@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import stow, unstow
 from riskloom.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from riskloom.llm.texts import ROW_OVERHEAD, text_chunks
+from riskloom.session import broadcast_object
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -89,7 +90,7 @@ class LanguageModel:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its probability, ``score``, replacing columns of those names."""
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = broadcast_object(docs.sparkSession, self)
 
         def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return model.value._identify(columns)

@@ -15,7 +15,7 @@ from riskloom.llm.bpe_merges import Merges, WordEncoder
 from riskloom.llm.queries import token_report, tokenized
 from riskloom.sources.inputs import local_table
 from tests.llm import corpora
-from tests.support import physical_plan, read_rows
+from tests.support import assert_loads_without_the_package, physical_plan, read_rows
 
 PIECES = [*"aab  \n\t'1.é\0\x1c\x85\xa0\u3000语😀", "'s", "'LL", " the", "ing"]
 PIECES += ["<|endoftext|>", "<|end"]
@@ -105,6 +105,10 @@ def test_empty_table_and_only_null_texts(spark):
     assert [row.token_ids for row in tokenized(docs).collect()] == [[], []]
 
 
+def test_executors_need_not_have_the_package(tokenizer):
+    assert_loads_without_the_package(tokenizer.vocabulary)
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         BpeTokenizer.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
