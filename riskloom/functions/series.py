@@ -1,5 +1,7 @@
 """Aggregate expressions over the values that one group holds in one column."""
 
+from functools import cached_property
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,18 +107,24 @@ class TalliedSeries(_Values):
     def power_sum(self, power: int) -> Column:
         """The exact sum of the values raised to ``power``, null without values.
 
-        A sum beyond 64 bits stops the job, whether or not the session is in ANSI mode.
+        Values so large that it could pass 64 bits stop the job, also outside ANSI mode.
         """
         if power not in self._power_sums:
-            term = self._weight
+            term = self._weight if power else F.when(self._value.isNotNull(), self._weight)
             for _ in range(power):
-                term = F.try_multiply(term, self._value)
-            overflow = F.raise_error(f"values too large for an exact sum of power {power}")
-            present = self._value.isNotNull() & self._weight.isNotNull()
-            total = F.try_sum(F.when(present, F.coalesce(term, overflow)))
-            self._power_sums[power] = F.when(F.bool_or(present), F.coalesce(total, overflow))
+                term = term * self._value
+            total = F.sum(term)
+            if power:
+                bound = F.pow(self._magnitude, power) * self.power_sum(0)
+                refuse = F.raise_error(f"an exact sum of power {power} could overflow")
+                total = F.when(bound >= 2.0**63, refuse).otherwise(total)
+            self._power_sums[power] = total
         return self._power_sums[power]
 
+    @cached_property
+    def _magnitude(self) -> Column:
+        return F.max(F.abs(self._value.cast("double")))
+
     def _quartiles(self) -> Column:
         return F.percentile(self._value, [0.25, 0.5, 0.75], self._weight)
 

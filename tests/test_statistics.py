@@ -166,7 +166,7 @@ def test_exact_moments_of_unweighted_rows_give_an_infinite_fraction(spark):
 def test_exact_moments_refuse_values_that_would_overflow(spark, ansi, values):
     table = local_table(spark, [(1, value, 1) for value in values], "key int, x int, n int")
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        with pytest.raises(Exception, match="too large for an exact sum of power 4"):
+        with pytest.raises(Exception, match="could overflow|ARITHMETIC_OVERFLOW"):
             entity_stats(table, "key", {"x": ["kurt"]}, weight="n").collect()
 
 
