@@ -104,14 +104,20 @@ class _Search:
         places, strings, keys = self._seeded_runs(texts)
         counts = KeyCounts(self.blocks).read(seed_counts, keys)
         hot = counts > self.hot_seed_count
-        whole, cut_into = (counts > 1) & ~hot, hot * strings
+        pieces = np.where(hot, strings, counts > 1)
         tables = []
-        for some in [*ragged.chunks(whole + cut_into, _FRAGMENTS_AT_ONCE)] or [slice(0)]:
-            singles, kept = ragged.ranges(places[some], cut_into[some]), whole[some]
-            single_keys = texts.hash_slices(singles, singles + self.length)
-            pieces = (places, singles), (strings, np.ones_like(singles)), (keys, single_keys)
-            columns = (np.append(runs[some][kept], more) for runs, more in pieces)
-            tables.append(self._distinct_fragments(block, texts, *columns))
+        for some in [*ragged.chunks(pieces, _FRAGMENTS_AT_ONCE)] or [slice(0, 0)]:
+            runs = some.start + np.flatnonzero(pieces[some])
+            whole, to_cut = runs[~hot[runs]], runs[hot[runs]]
+            singles = ragged.ranges(places[to_cut], strings[to_cut])
+            table = self._distinct_fragments(
+                block,
+                texts,
+                places=np.append(places[whole], singles),
+                strings=np.append(strings[whole], np.ones_like(singles)),
+                keys=np.append(keys[whole], texts.hash_slices(singles, singles + self.length)),
+            )
+            tables.append(table)
         return pa.concat_tables(tables)
 
     def cut(self, block: Block, matches: pa.Table) -> Columns:
