@@ -44,7 +44,7 @@ _TOO_NEW = (
     "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -126,6 +126,8 @@ class Vocabulary:
 
     def encode(self, columns: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of all texts, a chunk at a time."""
+        # Workers are reused, and Python objects cannot use what Arrow kept from earlier tasks.
+        pa.default_memory_pool().release_unused()
         encoder = WordEncoder(self.merges)
         special_texts = pa.array(self.special.keys(), pa.string())
         special_ids = np.array(list(self.special.values()), np.int32)
