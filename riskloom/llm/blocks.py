@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from riskloom.llm import ragged
 from riskloom.llm.documents import stow
 from riskloom.llm.texts import ROW_OVERHEAD, Texts
-from riskloom.operators.joins import salted_join
+from riskloom.operators.joins import Lookup, salted_join
 from riskloom.session import checkpoint
 
 # A Python worker needs about 40 times this. Larger blocks make fewer and fuller notes.
@@ -70,36 +70,47 @@ class Block:
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """Documents with the columns ``block``, ``doc_id``, ``text`` and the caller's in ``stowed``."""
+    """Documents with the columns ``block``, ``doc_id``, ``text`` and the caller's in ``stowed``.
+
+    A *crowd* is a row that is repeated, id and text alike, so often that it would overfill a block.
+    """
 
     rows: DataFrame
     blocks: int
+    has_crowds: bool
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, flag_copies: bool = False) -> "BlockedCorpus":
-        """Measure ``docs`` and deal them by a hash of id and text, which spreads out copies."""
+        """Measure ``docs`` and deal them by a hash of id and text, which spreads out copies.
+
+        The rows of a crowd are dealt one by one. Where a row lands has no effect on any result.
+        """
         rows = stow(docs, doc_id="long", text="string")
         rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-        summary = rows.select(
-            "row_hash",
-            F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"),
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD).alias("bytes"),
+        rows = rows.withColumn("lot", F.col("row_hash"))
+        summary = checkpoint(_summary(rows)) if flag_copies else _summary(rows)
+        repeats = summary.groupBy("row_hash").agg(
+            F.sum("bytes").alias("size"),
+            (F.sum("bytes") - F.max("bytes") > block_bytes).alias("is_crowd"),
         )
-        if flag_copies:
-            summary = checkpoint(summary)
-        size = summary.agg(F.sum("bytes")).first()[0] or 0
+        size, crowds = repeats.agg(F.zeroifnull(F.sum("size")), F.count_if("is_crowd")).first()
+        if crowds:
+            crowded = Lookup.of(repeats.where("is_crowd").select("row_hash"))
+            scattered = _with_own_lots(crowded.attach(rows, ["row_hash"], "left_semi"))
+            rows = crowded.attach(rows, ["row_hash"], "left_anti").unionByName(scattered)
+            summary = crowded.attach(summary, ["row_hash"], "left_anti")
+            summary = summary.unionByName(_summary(scattered))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         blocks = max(math.ceil(size / block_bytes), cores)
-        block = F.pmod("row_hash", F.lit(blocks)).cast("int").alias("block")
+        block = F.pmod("lot", F.lit(blocks)).cast("int").alias("block")
 
-        rows = rows.select(block, "*")
+        rows = rows.select(block, "*").drop("lot")
         if not flag_copies:
-            return cls(rows.withColumn("is_copy", F.lit(False)), blocks)
+            return cls(rows.withColumn("is_copy", F.lit(False)), blocks, crowds > 0)
         copies = _copies(summary).groupBy(block).agg(F.collect_set("row_hash").alias("copies"))
         is_copy = F.coalesce(F.array_contains("copies", F.col("row_hash")), F.lit(False))
         flagged = rows.join(copies.hint("shuffle_hash"), "block", "left")
-        return cls(flagged.withColumn("is_copy", is_copy).drop("copies"), blocks)
+        return cls(flagged.withColumn("is_copy", is_copy).drop("copies"), blocks, crowds > 0)
 
     def scan(self, function: Callable[[Block], Columns], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
@@ -184,6 +195,22 @@ def as_table(columns: Columns, fields: StructType) -> pa.Table:
     return pa.table({name: columns[name] for name in fields.names}).cast(to_arrow_schema(fields))
 
 
+def _summary(rows: DataFrame) -> DataFrame:
+    """Each row with a digest and a size in place of its text."""
+    return rows.select(
+        "row_hash",
+        "lot",
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD).alias("bytes"),
+    )
+
+
+def _with_own_lots(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by their order, which is stored so that all passes and retries agree."""
+    return checkpoint(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def _copies(summary: DataFrame) -> DataFrame:
     """The rows whose text also occurs under a smaller id."""
     ids = summary.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

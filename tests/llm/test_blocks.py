@@ -1,10 +1,15 @@
 """Carrying a caller's columns through blocks, and counting keys across them."""
 
+import random
+
 import numpy as np
 
 from riskloom.llm.blocks import BlockedCorpus, KeyCounts
+from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from riskloom.llm.substring_dedup import remove_repeated_windows
+from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.texts import mix
+from tests.llm import corpora, test_substring_dedup, test_suffix_dedup
 from tests.support import session_settings
 
 
@@ -38,3 +43,42 @@ def test_copies_are_spread_over_blocks_and_counted_in_full(spark):
     blocks = corpus.revisit(corpus.count_keys(keys_of), describe, "rows long, hot long, one long")
     rows, hot, unique = np.array(blocks.collect()).T
     assert (hot.sum(), unique.sum()) == (3000, 6000) and rows.max() < 1.3 * rows.mean()
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_blocks(spark):
+    docs = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) doc_id", "'same' text")
+    corpus = BlockedCorpus.of(docs, block_bytes=30_000, flag_copies=True)
+
+    def describe(block):
+        return {"rows": [len(block.rows)], "copies": [block.is_copy.sum()]}
+
+    rows, copies = np.array(corpus.scan(describe, "rows long, copies long").collect()).T
+    assert (rows.sum(), copies.sum()) == (9000, 8999) and rows.max() < 1.3 * rows.mean()
+
+
+def crowded_rows():
+    """Made-up crowds: of an original that repeats itself, of its copy, and of rows without an id."""
+    first, second = (corpora.prose(random.Random(seed), 40) for seed in (1, 2))
+    crowds = [(1, f"{first} {first}"), (3, f"{first} {first}"), (None, second), (None, None)]
+    return [(2, f"new {second}"), (4, "alone"), *crowds * 80]
+
+
+def test_crowds_change_no_cut(spark):
+    rows = crowded_rows()
+    docs = corpora.documents(spark, rows)
+    for operator, check, length in [
+        (remove_repeated_windows, test_substring_dedup, 20),
+        (remove_repeated_bytes, test_suffix_dedup, 50),
+    ]:
+        expected = corpora.in_any_order(check.brute_force(rows, length))
+        assert check.outcome(operator(docs, block_bytes=4000)) == expected
+
+
+def test_crowds_are_linked_in_full_and_leave_one_row(spark):
+    docs = corpora.documents(spark, crowded_rows())
+    linked = jaccard_join(docs, block_bytes=4000).drop("n_shingles").collect()
+    crowds = [(1, 1, 159), (3, 1, 159), (None, 2, 80), (None, None, 0)]
+    expected = [(2, 2, 80), (4, 4, 0), *crowds * 80]
+    assert corpora.in_any_order(linked) == corpora.in_any_order(expected)
+    kept = drop_near_duplicates(docs, block_bytes=4000).select("doc_id").collect()
+    assert corpora.in_any_order(kept) == [(1,), (2,), (4,), (None,)]
