@@ -2,6 +2,9 @@
 
 The benchmark's normalised word windows are hashed into a set that is broadcast. One scan of the
 documents probes it with every window, and the few that pass are verified by their words.
+
+Items shorter than a window are all hashed by as many opening words as the shortest has. A position
+in a document therefore takes two probes at most, however many lengths the items have.
 """
 
 import string
@@ -41,7 +44,7 @@ class BenchmarkIndex:
 
     hashes: Lookup
     windows: Lookup
-    lengths: list[int]
+    widths: list[int]
 
     @classmethod
     def of(cls, benchmark: DataFrame, window: int = 10) -> "BenchmarkIndex":
@@ -55,16 +58,18 @@ class BenchmarkIndex:
         items = benchmark.select(
             F.col("item_id").cast("string"), normalised_words("text").alias("words")
         ).withColumn("length", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1)))
+        grams = _with_starts(items, "length").withColumn("gram", F.concat_ws(" ", _run("length")))
         windows = Lookup.of(
-            _windows(items, "item_id")
-            .groupBy("gram", "hash", "length")
-            .agg(F.collect_set("item_id").alias("items"))
+            grams.groupBy("gram", "length").agg(F.collect_set("item_id").alias("items"))
         )
-        lengths = windows.table.agg(F.collect_set("length")).first()[0]
+        lengths = windows.table.agg(F.collect_set("length")).first()[0] or [window]
+        shortest, longest = min(lengths), max(lengths)
+        width = F.when(F.col("length") == longest, longest).otherwise(shortest)
+        opening = F.xxhash64(F.slice(F.split("gram", " "), 1, width)).alias("hash")
         return cls(
-            Lookup.of(windows.table.select("hash")),
+            Lookup.of(windows.table.select(opening, "length").distinct()),
             windows.part(lambda table: table.select("gram", "items")),
-            sorted(lengths) or [window],
+            sorted({shortest, longest}),
         )
 
     def annotate(self, docs: DataFrame) -> DataFrame:
@@ -105,9 +110,18 @@ class BenchmarkIndex:
     def _hits(self, docs: DataFrame) -> DataFrame:
         """The ``spans`` and ``items`` of each ``row`` that has any."""
         words = _keyed(docs).select("row", normalised_words("text").alias("words"))
-        probes = _windows(words.withColumn("length", F.explode(F.lit(self.lengths))), "row")
-        passed = self.hashes.attach(probes, ["hash"], "left_semi")
-        verified = self.windows.attach(passed, ["gram"], "inner")
+        starts = _with_starts(words.withColumn("width", F.explode(F.lit(self.widths))), "width")
+        # Generated code spells out ``ahead`` only when it is read, which is after the hash passed.
+        probes = starts.select(
+            "row",
+            "start",
+            (F.size("words") - F.col("start")).alias("words_left"),
+            F.xxhash64(_run("width")).alias("hash"),
+            F.concat_ws(" ", _run(F.lit(max(self.widths)))).alias("ahead"),
+        )
+        passed = self.hashes.attach(probes, ["hash"], "inner").where("length <= words_left")
+        grams = passed.withColumn("gram", F.expr("substring_index(ahead, ' ', length)"))
+        verified = self.windows.attach(grams, ["gram"], "inner")
 
         def union(arrays: Column | str) -> Column:
             return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
@@ -125,14 +139,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return stow(docs, doc_id="long", text="string").select("*", row_key())
 
 
-def _windows(texts: DataFrame, owner: str) -> DataFrame:
-    """One row for each run of ``length`` of a row's ``words``.
+def _with_starts(texts: DataFrame, length: str) -> DataFrame:
+    """One row for each ``start`` from which a row's ``words`` go on for ``length``."""
+    last = F.size("words") - F.col(length)
+    return texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
-    Generated code spells out ``gram`` only when it is read, which is after the hash has passed.
-    """
-    last = F.size("words") - F.col("length")
-    starts = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    run = F.slice("words", F.col("start") + 1, F.col("length"))
-    return starts.select(
-        owner, "start", "length", F.xxhash64(run).alias("hash"), F.concat_ws(" ", run).alias("gram")
-    )
+
+def _run(length: Column | str) -> Column:
+    return F.slice("words", F.col("start") + 1, length)

@@ -55,6 +55,17 @@ def test_agrees_with_brute_force(spark, request, settings):
     assert corpora.in_any_order(found) == corpora.in_any_order(brute_force(rows, items))
 
 
+def test_short_items_of_all_lengths_share_one_probe(spark):
+    words = "a b c d e f g h i j k".split()
+    items = [(n, " ".join(words[:n])) for n in range(2, 12)] + [(20, "j k x"), (21, "a b x")]
+    rows = [(n, " ".join(["x", *words[:n]])) for n in range(12)] + [(20, "a b c x a b x j k")]
+    index = index_of(spark, items)
+    found = index.annotate(corpora.documents(spark, rows))
+    found = found.select("doc_id", "n_words", "n_hit", "items").collect()
+    assert index.widths == [2, 10]
+    assert corpora.in_any_order(found) == corpora.in_any_order(brute_force(rows, items))
+
+
 def test_spans_or_documents_are_removed_and_other_columns_kept(spark):
     index = index_of(spark, [(1, "one two three four")], window=3)
     rows = [(1, "(Say) One, two THREE; four! Go: two three four"), (2, "one two"), (3, None)]
