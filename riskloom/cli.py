@@ -16,7 +16,7 @@ from riskloom.sources.stored import replace_table
 from riskloom.streaming.feeds import Pace
 
 _CSV_FLAGS = {
-    "--single-line": "no application field holds a line break, so the files can be split",
+    "--single-line": "no application field holds a line break, so the files are read faster",
     "--keep-case": "spell input columns in the outputs as the input header does",
 }
 

@@ -68,9 +68,9 @@ class Output:
 class CsvStyle:
     """What the caller declares about the application files, and wants of the outputs.
 
-    Unset ``multiline`` if no field holds a line break; Spark can then split the files among tasks,
-    as it always does those of loans and balances. With ``keep_case``, input columns are spelt as in
-    the header, also inside the names of cohort features.
+    Unset ``multiline`` if no field holds a line break; the files are then split among tasks without
+    a search for record boundaries, like those of loans and balances. With ``keep_case``, input
+    columns are spelt as in the header, also inside the names of cohort features.
     """
 
     multiline: bool = True
@@ -160,14 +160,12 @@ def _scan_applications(
     spark: SparkSession, train_csv: str, test_csv: str, style: CsvStyle
 ) -> DataFrame:
     needed = [APPLICANT, *COHORT_KEYS, *NUMERIC_COLUMNS]
-    scan = partial(scan_csv, spark, schema=SCHEMAS["application_train"], multiline=style.multiline)
+    schema = SCHEMAS["application_train"]
+    scan = partial(scan_csv, spark, schema=schema, multiline=style.multiline, split=True)
     train, test = scan(train_csv, required=[*needed, TARGET]), scan(test_csv, required=needed)
     applications = drop_columns(stack_applications(train, test), [TARGET])
-    cores = spark.sparkContext.defaultParallelism
-    if applications.select(APPLICANT).rdd.getNumPartitions() >= cores:
-        return applications
-    # Files that could not be split are parsed once, and the heavier work is spread out.
-    return checkpoint(applications.repartition(cores, APPLICANT))
+    # The job reads its input twice, but the record boundaries need to be found only once.
+    return checkpoint(applications) if style.multiline else applications
 
 
 def _scan_loans(

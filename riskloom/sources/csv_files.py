@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import as_column, quoted
 from riskloom.operators.tables import require_columns
 from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
+from riskloom.sources.csv_splits import read_records, record_fields
 from riskloom.sources.folders import exists, mark_committed, require_replaceable
 
 _DIALECT = {
@@ -46,6 +47,7 @@ def scan_csv(
     *,
     required: Sequence[str] = (),
     multiline: bool = True,
+    split: bool = False,
     keep_case: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header.
@@ -55,10 +57,12 @@ def scan_csv(
     ``keep_case`` is set. A missing file, a missing ``required`` column, a record with too few or
     too many fields and a field that does not fit its type are errors that name the culprit.
 
-    Spark can split a file among tasks only if no field holds a line break. Declare that with
-    ``multiline=False``; the same records are accepted and refused either way.
+    Spark itself splits a file among tasks only if no field holds a line break. Declare that with
+    ``multiline=False``. Otherwise ``split`` has the record boundaries found first, which costs two
+    shuffles and pays for few, large files. The same records are accepted and refused in every way,
+    except that ``split`` also refuses a file that ends inside quotes.
     """
-    text = scan_csv_text(spark, path, multiline=multiline, keep_case=keep_case)
+    text = scan_csv_text(spark, path, multiline=multiline, split=split, keep_case=keep_case)
     require_columns(_lower_case(text), map(str.lower, required), path)
     return _with_types(text, _infer_types(text) if schema is None else _type_names(schema))
 
@@ -82,7 +86,12 @@ def scan_csv_columns(
 
 
 def scan_csv_text(
-    spark: SparkSession, path: str, *, multiline: bool = True, keep_case: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    multiline: bool = True,
+    split: bool = False,
+    keep_case: bool = False,
 ) -> DataFrame:
     """Every column as the text that the files hold; only an empty field is null.
 
@@ -93,13 +102,30 @@ def scan_csv_text(
     reader = spark.read.options(**_DIALECT, **_CHECKS)
     header = reader.csv(path, multiLine=multiline).schema
     # Spark's line-by-line reader would drop a sole column's white-space values.
-    records = reader.schema(StructType([*header]).add(_MALFORMED, "string")).csv(
-        path, multiLine=multiline or len(header) == 1
-    )
+    multiline = multiline or len(header) == 1
+    if multiline and split and header.names:
+        records = _parsed(read_records(spark, path), [name.rstrip("\r") for name in header.names])
+    else:
+        fields = StructType([*header]).add(_MALFORMED, "string")
+        records = reader.schema(fields).csv(path, multiLine=multiline)
     text = _well_formed(records) if header.names else records.drop(_MALFORMED)
     return text if keep_case else _lower_case(text)
 
 
+def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data records' fields, and the text of malformed ones. Another header is an error."""
+    # As a generator's output, the fields are worked out once however many filters read them.
+    records = records.withColumn("fields", F.explode(F.array(record_fields(F.col("record_text")))))
+    header = F.transform("fields", lambda name: F.lower(name))
+    conforms = header.eqNullSafe(F.array(*(F.lower(F.lit(name)) for name in names)))
+    refuse = F.raise_error(F.concat(F.lit("CSV header does not conform: "), "file_name"))
+    data = records.where(F.when(F.col("record_no") > 0, True).when(~conforms, refuse))
+    return data.selectExpr(
+        *(f"nullif(get(fields, {i}), '') AS {quoted(name)}" for i, name in enumerate(names)),
+        f"if(array_size(fields) = {len(names)}, NULL, record_text) AS {_MALFORMED}",
+    )
+
+
 def _well_formed(records: DataFrame) -> DataFrame:
     """Skip the malformed records that are only white space, and fail on any other."""
     raw = F.col(_MALFORMED)
