@@ -207,7 +207,7 @@ def _summary(rows: DataFrame) -> DataFrame:
 
 
 def _with_own_lots(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by their order, which is stored so that all passes and retries agree."""
+    """Tell equal rows apart by their order, which is stored so that passes and retries agree."""
     return checkpoint(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
 
 

@@ -57,7 +57,7 @@ def test_a_crowd_of_equal_rows_is_spread_over_blocks(spark):
 
 
 def crowded_rows():
-    """Made-up crowds: of an original that repeats itself, of its copy, and of rows without an id."""
+    """Made-up crowds: of an original that repeats itself, of its copy, and of rows without ids."""
     first, second = (corpora.prose(random.Random(seed), 40) for seed in (1, 2))
     crowds = [(1, f"{first} {first}"), (3, f"{first} {first}"), (None, second), (None, None)]
     return [(2, f"new {second}"), (4, "alone"), *crowds * 80]
