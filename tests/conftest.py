@@ -25,7 +25,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

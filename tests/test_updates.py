@@ -64,12 +64,14 @@ class Delivery:
     """A copy of a data folder in which one table arrives in thirds."""
 
     def __init__(self, source: str, folder: Path, name: str):
-        ignored = shutil.ignore_patterns(f"{name}.parquet")
-        self.data_dir = str(shutil.copytree(source, folder / "data", ignore=ignored))
-        self.output_dir = str(folder / "output")
+        self.data_dir, self.output_dir = str(folder / "data"), str(folder / "output")
         self._rows = pq.read_table(f"{source}/{name}.parquet")
         self._files = Path(self.data_dir, f"{name}.parquet")
-        self._files.mkdir()
+        self._files.mkdir(parents=True)
+        # Only contents are copied, as the source may be read-only.
+        for table in Path(source).glob("*.parquet"):
+            if table.stem != name:
+                shutil.copyfile(table, Path(self.data_dir, table.name))
 
     def deliver(self, *thirds: int) -> None:
         size = len(self._rows) // 3 + 1
