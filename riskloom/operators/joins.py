@@ -68,40 +68,62 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     key_rows: DataFrame | None = None,
+    *,
+    many_partners: bool = False,
 ) -> DataFrame:
-    """Any equi-join but a full one, spreading the hot keys of ``rows`` over many tasks.
+    """Any equi-join but a full one, spreading each hot key over many tasks.
 
-    Only the partners of hot keys are copied. Those keys are found by probing ``rows``, or
-    ``key_rows`` if that is a cheaper table with the same keys. The probe affects only the balance:
-    every row is joined.
+    A hot key gets a grid of cells. Each of its rows goes to the cells of one line and each of its
+    partners to those of one column, so every pair meets exactly once. The grid has a single column
+    unless ``many_partners`` says that a key can be hot among the partners too.
+
+    Hot keys are found by probing ``rows``, or ``key_rows`` if that is a cheaper table with the same
+    keys. The probe affects only the balance: every row is joined.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
+    if many_partners and how in ("left_semi", "left_anti"):
+        partners, many_partners = partners.select(*keys).distinct(), False
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(rows if key_rows is None else key_rows, keys, pieces))
-    spread = F.coalesce("_pieces", F.lit(1))
-
-    # Null keys match nothing, so they can go anywhere.
-    salt = F.pmod(_scatter(rows, keys), F.when(all_present(keys), spread).otherwise(pieces))
-    salted = rows.join(hot, keys, "left").withColumns({"_salt": salt, "_found": F.lit(True)})
-    copies = partners.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), spread - 1))
-    )
-    joined = salted.drop("_pieces").join(copies, [*keys, "_salt"], how)
-    if how == "right":
-        # A hot key has rows, even if none of them drew this salt.
-        joined = joined.where(F.col("_found").isNotNull() | F.col("_pieces").isNull())
-    return joined.drop("_salt", "_found", "_pieces")
+    probed = _probe(rows if key_rows is None else key_rows, keys, is_partner=False)
+    if many_partners:
+        probed = probed.union(_probe(partners, keys, is_partner=True))
+    grids = _hot_key_grids(probed, keys, pieces)
+    if grids is None:
+        return rows.join(partners, keys, how)
+
+    lines, columns = (F.coalesce(name, F.lit(1)) for name in ("_lines", "_columns"))
+
+    def placed(side: DataFrame, choices: Column) -> DataFrame:
+        # Null keys match nothing, so they can go anywhere.
+        drawn = F.pmod(_scatter(side, keys), F.when(all_present(keys), choices).otherwise(pieces))
+        return side.join(F.broadcast(grids), keys, "left").withColumn("_cell", drawn)
+
+    cell = F.col("_cell")
+    left, right = placed(rows, lines), placed(partners, columns)
+    if many_partners:
+        along_line = F.sequence(cell * columns, (cell + 1) * columns - 1)
+        left = left.withColumn("_cell", F.explode(along_line))
+    down_column = F.sequence(cell, cell + (lines - 1) * columns, columns)
+    right = right.withColumn("_cell", F.explode(down_column))
+    left = left.withColumn("_row_copies", columns).drop("_lines", "_columns")
+    right = right.withColumn("_partner_copies", lines).drop("_lines", "_columns")
+    joined = left.join(right, [*keys, "_cell"], how)
+    if how in ("left", "right"):
+        # Whatever was copied has a match in some cell, even if it has none in this one.
+        matched = all_present(["_row_copies", "_partner_copies"])
+        joined = joined.where(matched | (F.coalesce("_row_copies", "_partner_copies") == 1))
+    return joined.drop("_cell", "_row_copies", "_partner_copies")
 
 
 def attach_owner(history: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
     """Give each history row the columns of its account rows.
 
     History without an account is dropped, and an account without history stays as one row
-    whose history columns are null.
+    whose history columns are null. A key may hold a large share of either table, or of both.
     """
-    return salted_join(history, accounts, [key], "right")
+    return salted_join(history, accounts, [key], "right", many_partners=True)
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,11 +158,34 @@ def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(as_column, others[:2]))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
-    """The keys with over ``1 / pieces`` of the probed rows: fewer than ``pieces`` of them."""
-    probed = rows.select(*keys).sample(_PROBED_SHARE, seed=1)
-    sizes = probed.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    return checkpoint(
-        sizes.select(*keys, F.ceil(share * pieces).alias("_pieces")).where("_pieces > 1")
+def _probe(side: DataFrame, keys: Sequence[str], is_partner: bool) -> DataFrame:
+    """A fixed share of a table's keys."""
+    # PySpark ignores ``seed`` unless the fraction is passed by name as well.
+    probed = side.select(*keys).sample(fraction=_PROBED_SHARE, seed=1)
+    return probed.withColumn("_is_partner", F.lit(is_partner))
+
+
+def _hot_key_grids(probed: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame | None:
+    """The grids of the keys with over ``1 / pieces`` of the work: fewer than ``pieces`` keys.
+
+    A key's work is its rows, its partners and their pairs, so a key that stands out on neither side
+    can still be hot. The shape makes the fewest copies. A side is cut into no more parts than the
+    probe saw rows of it, so no key is copied for rows that it does not have.
+    """
+    seen = probed.groupBy(*keys).agg(
+        F.expr("count_if(NOT _is_partner) AS _rows"), F.expr("count_if(_is_partner) AS _partners")
+    )
+    # One sighting proves just one row, while each further one stands for many.
+    rows, partners = (
+        f"(1 + greatest({side} - 1, 0) / {_PROBED_SHARE}D)" for side in ("_rows", "_partners")
+    )
+    pairs = F.when(all_present(keys), F.expr(f"({rows} - 1) * ({partners} - 1)")).otherwise(0)
+    seen = seen.withColumn("_work", pairs + F.expr(f"(_rows + _partners) / {_PROBED_SHARE}D"))
+    cells = F.ceil(F.col("_work") * pieces / seen.agg(F.sum("_work")).scalar())
+    lines = f"least(ceil(sqrt(_cells * {rows} / {partners})), _cells, greatest(_rows, 1))"
+    columns = f"least(ceil(_cells / {lines}), greatest(_partners, 1))"
+    grids = seen.withColumn("_cells", cells).selectExpr(
+        *map(quoted, keys), f"{lines} AS _lines", f"{columns} AS _columns"
     )
+    hot = grids.where("_lines * _columns > 1").toArrow()
+    return probed.sparkSession.createDataFrame(hot, grids.schema) if len(hot) else None

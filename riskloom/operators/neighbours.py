@@ -49,7 +49,7 @@ def nearest_neighbours(
     few_copies = checkpoint(few_copies.where(F.col("copy") <= wanted).drop("copy"))
 
     rate = min(max_sample / max(few_copies.count(), 1), 1.0)
-    sample = _matrix(few_copies.select(POINT).sample(rate, seed=1).toArrow()[POINT])
+    sample = _matrix(few_copies.select(POINT).sample(fraction=rate, seed=1).toArrow()[POINT])
     tree = _Tree.fit(sample, max(round(rate * cell_size), _FEWEST_SAMPLED_PER_CELL))
     tree = broadcast_object(rows.sparkSession, tree)
 

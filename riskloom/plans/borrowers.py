@@ -96,11 +96,11 @@ def loan_to_applicant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(LOAN)
         .agg(F.avg(decode_status(STATUS)).alias("loan_mean"))
     )
-    loans = distinct_keys(read_table(spark, data_dir, "bureau"), APPLICANT, LOAN)
+    listed = read_table(spark, data_dir, "bureau")
     mean = F.col("loan_mean")
     worst_first = F.when(mean.isNotNull(), F.struct(-mean, LOAN))
     return (
-        loans.join(loan_means, LOAN, "left")
+        salted_join(distinct_keys(listed, APPLICANT, LOAN), loan_means, [LOAN], "left", listed)
         .groupBy(APPLICANT)
         .agg(
             F.count("*").alias("loans"),
@@ -207,7 +207,8 @@ def delinquency_known_at_submission(spark: SparkSession, data_dir: str) -> DataF
     level = decode_status(STATUS).alias("level")
     reports = valid_reports(read_table(spark, data_dir, "balance_updates"))
     reports = reports.where(in_lookback(MONTH, LONG_PERIOD))
-    arrivals = salted_join(reports.distinct(), loans, [LOAN], key_rows=reports).select(
+    owned = salted_join(reports.distinct(), loans, [LOAN], key_rows=reports, many_partners=True)
+    arrivals = owned.select(
         APPLICANT,
         F.col("received_at").alias("moment"),
         F.lit(1).alias("reports"),

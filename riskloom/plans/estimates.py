@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present
+from riskloom.operators.joins import salted_join
 from riskloom.operators.tables import POSITION, name_at_position, to_long
 from riskloom.plans.applications import EDUCATION, GENDER, read_clean_applications
 from riskloom.plans.history import LEVEL, read_history_rows
@@ -77,8 +78,7 @@ def approx_heavy_applicants(
     """
     reports = read_table(spark, data_dir, "bureau_balance").groupBy(LOAN).count()
     sizes = (
-        read_table(spark, data_dir, "bureau")
-        .join(reports, LOAN)
+        salted_join(read_table(spark, data_dir, "bureau"), reports, [LOAN])
         .groupBy(APPLICANT)
         .agg(F.sum("count").alias("estimated_rows"))
     )

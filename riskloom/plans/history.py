@@ -8,8 +8,7 @@ built in one of two ways:
   them. That suits jobs that do not tell all months apart, since every loan shrinks to a few rows.
 * ``history_rows`` keeps a row per report, and salts the join for the busiest loans.
 
-Either way the loan list goes straight into the join, so adaptive execution can split the partition
-of a loan that is listed very often.
+Either way the join is also salted for a loan that is listed very often.
 """
 
 from collections.abc import Sequence
@@ -72,16 +71,20 @@ def balances_by_period(balances: DataFrame, periods: Sequence[int]) -> DataFrame
     return recent_balances(balances, max(periods)).withColumn(MONTH, period_start(MONTH, periods))
 
 
-def tallied_history(loans: DataFrame, balances: DataFrame, *, padded: bool = False) -> DataFrame:
+def tallied_history(
+    loans: DataFrame, balances: DataFrame, *, padded: bool = False, listed: DataFrame | None = None
+) -> DataFrame:
     """Count equal rows of the filled ``balances``, then join them to ``loans`` and decode them.
 
-    With ``padded``, a loan without balances stays as one row without a month, status or level.
+    With ``padded``, a loan without balances stays as one row without a month, status or level. If
+    ``loans`` is costly to compute, ``listed`` is the plain list to probe for hot loans instead.
     """
     tallies = balances.groupBy(*balances.columns).agg(F.count("*").alias(ROWS))
     if not padded:
-        return with_levels(loans.join(tallies, LOAN))
+        return with_levels(salted_join(loans, tallies, [LOAN], "inner", listed))
     # Reports compress so well that their file size would tempt Spark to broadcast the tallies.
-    return with_levels(loans.join(tallies.hint("merge"), LOAN, "left").fillna({ROWS: 1}))
+    joined = salted_join(loans, tallies.hint("merge"), [LOAN], "left", listed)
+    return with_levels(joined.fillna({ROWS: 1}))
 
 
 def read_period_history(
@@ -101,7 +104,7 @@ def history_rows(loans: DataFrame, balances: DataFrame, *, padded: bool = False)
     if padded:
         owned = attach_owner(balances, owners, LOAN)
     else:
-        owned = salted_join(balances, owners, [LOAN])
+        owned = salted_join(balances, owners, [LOAN], many_partners=True)
     return with_levels(owned.select(APPLICANT, LOAN, MONTH, STATUS))
 
 

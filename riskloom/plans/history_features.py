@@ -158,6 +158,7 @@ def _history_segments(loans: DataFrame, balances: DataFrame, keep: Sequence[str]
     many loans spans several slices, and each loan brings a bounded number of tallies.
     """
     listings = loans.where(F.col(APPLICANT).isNotNull()).groupBy(APPLICANT, LOAN).count()
-    history = tallied_history(with_slices(listings, [APPLICANT, LOAN]), balances, padded=True)
+    sliced = with_slices(listings, [APPLICANT, LOAN])
+    history = tallied_history(sliced, balances, padded=True, listed=loans)
     history = history.withColumn(ROWS, F.col(ROWS) * F.col("count"))
     return lookback.trend_segments(history, APPLICANT, MONTH, LEVEL, [LOAN, LEVEL], ROWS, keep)

@@ -3,9 +3,40 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_group_stats, salted_join
+from riskloom.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    attach_owner,
+    join_group_stats,
+    salted_join,
+)
+from riskloom.plans.history import history_rows, tallied_history
 from tests.support import assert_same_rows, physical_plan, session_settings
 
+# Many tasks, and no help from Spark in balancing them.
+UNAIDED = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.skewJoin.enabled": "false"}
+
+
+@pytest.fixture
+def unaided(spark, at_scale):
+    with session_settings(spark, UNAIDED):
+        yield
+
+
+def task_loads(df):
+    return dict(df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def largest_share(df):
+    loads = task_loads(df).values()
+    return max(loads) / sum(loads)
+
+
+def with_hot_key(spark, size, every, name):
+    """``size`` rows, of which one in ``every`` has key 0 and the others a key of their own."""
+    numbers = spark.range(0, size, 1, 8)
+    return numbers.selectExpr(f"if(id % {every} = 0, 0, id) AS key", f"id AS {name}")
+
 
 @pytest.fixture
 def rows(spark):
@@ -36,6 +67,56 @@ def test_salted_join_spreads_hot_and_null_keys(spark, at_scale, rows, partners):
     assert max(loads) < 0.12 * sum(loads)
 
 
+def test_the_probe_draws_the_same_rows_every_time(unaided, rows, partners):
+    first, second = (task_loads(salted_join(rows, partners, ["key"], "left")) for _ in range(2))
+    assert first == second
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+def test_keys_may_be_hot_on_either_side_or_both(spark, unaided, how):
+    """Key 1 is hot on both sides, 2 and 3 on one, and 4, 5 and null are hot without any match."""
+
+    def side(hot, once, name):
+        key = f"if(id % 5 < 4, get(array({hot}), int(id % 5)), if(id = 4, {once}, 9 + id * {once}))"
+        return spark.range(0, 2500, 1, 6).selectExpr(f"{key} AS key", "'x' AS part", f"id {name}")
+
+    left, right = side("1, 2, 4, NULL", 3, "payload"), side("1, 3, 5, NULL", 2, "detail")
+    joined = salted_join(left, right, ["key", "part"], how, many_partners=True)
+    assert "_cell" in physical_plan(joined)
+    assert_same_rows(joined.toArrow(), left.join(right, ["key", "part"], how).toArrow())
+
+
+@pytest.mark.parametrize(
+    "reports_every, listings_every, size",
+    [(60000, 2, 60000), (2, 60000, 60000), (3, 3, 4500), (250, 250, 250000)],
+    ids=["often listed", "often reported", "both", "only the pairs stand out"],
+)
+def test_owners_of_a_hot_loan_are_attached_by_many_tasks(
+    spark, unaided, reports_every, listings_every, size
+):
+    history = with_hot_key(spark, size, reports_every, "report")
+    accounts = with_hot_key(spark, size, listings_every, "owner")
+    owned, plain = attach_owner(history, accounts, "key"), history.join(accounts, "key", "right")
+    assert largest_share(plain) > 1 / 3 and largest_share(owned) < 0.15
+    digest = F.count("*"), F.sum(F.hash("key", "report", "owner"))
+    assert owned.agg(*digest).first() == plain.agg(*digest).first()
+
+
+@pytest.mark.parametrize("padded", [False, True])
+@pytest.mark.parametrize("build", [tallied_history, history_rows])
+def test_a_loan_that_fills_half_the_loan_list_is_spread(spark, unaided, build, padded):
+    loans = with_hot_key(spark, 60000, 2, "sk_id_curr").toDF("sk_id_bureau", "sk_id_curr")
+    balances = spark.range(50).selectExpr("id sk_id_bureau", "0 months_balance", "'1' status")
+    loads = task_loads(build(loans, balances, padded=padded)).values()
+    assert sum(loads) == (60000 if padded else 30025)
+    assert max(loads) < 0.15 * sum(loads)
+
+
+def test_a_join_without_hot_keys_copies_nothing(spark, unaided):
+    few, many = (spark.range(size).toDF("key") for size in (300, 30000))
+    assert "Generate" not in physical_plan(salted_join(many, few, ["key"], many_partners=True))
+
+
 def test_salted_join_refuses_a_full_join(rows, partners):
     with pytest.raises(ValueError, match="full"):
         salted_join(rows, partners, ["key"], "full")

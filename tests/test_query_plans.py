@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.operators import joins
 from riskloom.operators.cohorts import cohort_statistics
 from riskloom.plans import borrowers
 from riskloom.plans.applications import (
@@ -47,7 +48,11 @@ def test_cohort_statistics_do_not_compute_the_history_beside_them(spark, small_d
 
 @pytest.mark.parametrize("padded", [False, True])
 @pytest.mark.parametrize("build", [tallied_history, history_rows])
-def test_spark_can_split_a_loan_that_is_listed_very_often(spark, at_scale, build, padded):
+def test_spark_can_split_a_loan_that_is_listed_very_often(
+    spark, at_scale, monkeypatch, build, padded
+):
+    """Salting leaves no skew, so the probe is blinded here to reach the second line of defence."""
+    monkeypatch.setattr(joins, "_PROBED_SHARE", 1e-12)
     loans = spark.range(0, 60000, 1, 8).selectExpr(
         "if(id % 2 = 0, 0, id) AS sk_id_bureau", "xxhash64(id) AS sk_id_curr"
     )
