@@ -12,12 +12,25 @@ from pyspark.sql import SparkSession
 from riskloom.jobs import JOBS
 from riskloom.plans.build import CsvStyle, build_features, run_application_job, run_history_job
 from riskloom.session import build_session
+from riskloom.sources.csv_fields import MISSING_TOKENS
 from riskloom.sources.stored import replace_table
 from riskloom.streaming.feeds import Pace
 
-_CSV_FLAGS = {
-    "--single-line": "no application field holds a line break, so the files are read faster",
-    "--keep-case": "spell input columns in the outputs as the input header does",
+_CSV_OPTIONS = {
+    "--single-line": {
+        "action": "store_true",
+        "help": "no application field holds a line break, so the files are read faster",
+    },
+    "--keep-case": {
+        "action": "store_true",
+        "help": "spell input columns in the outputs as the input header does",
+    },
+    "--missing": {
+        "nargs": "*",
+        "default": MISSING_TOKENS,
+        "metavar": "TOKEN",
+        "help": "all field texts that stand for a missing value (default: %(default)s)",
+    },
 }
 
 
@@ -47,7 +60,7 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: dict[str, A
             result = replace_table(result, f"{options.output_dir}/{options.job}")
         result.show(truncate=40)
         return
-    style = CsvStyle(multiline=not options.single_line, keep_case=options.keep_case)
+    style = CsvStyle(not options.single_line, options.keep_case, tuple(options.missing))
     if options.command == "build":
         build_features(spark, options.input_dir, options.output_dir, options.resume, style).show()
     elif options.command == "applications":
@@ -66,8 +79,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         for path in paths:
             subparser.add_argument(path)
-        for flag, meaning in _CSV_FLAGS.items() if paths else ():
-            subparser.add_argument(flag, action="store_true", help=meaning)
+        for flag, details in _CSV_OPTIONS.items() if paths else ():
+            subparser.add_argument(flag, **details)
         return subparser
 
     build = command("build", "run both feature jobs on CSV files", "input_dir", "output_dir")

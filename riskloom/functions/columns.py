@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as an SQL literal, however the session treats quotes and backslashes."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the one with exactly this name, dots and all."""
     return F.expr(quoted(value)) if isinstance(value, str) else value

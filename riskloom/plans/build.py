@@ -25,9 +25,16 @@ from riskloom.plans.applications import (
     stack_applications,
 )
 from riskloom.plans.history_features import engineer_history
-from riskloom.session import checkpoint, output_folder
+from riskloom.session import checkpoint, output_folder, side_by_side
 from riskloom.sources import folders
-from riskloom.sources.csv_files import scan_csv, scan_csv_columns, scan_csv_text, write_csv
+from riskloom.sources.csv_fields import MISSING_TOKENS
+from riskloom.sources.csv_files import (
+    read_header,
+    scan_csv,
+    scan_csv_columns,
+    scan_csv_text,
+    write_csv,
+)
 from riskloom.sources.schemas import (
     APPLICANT,
     LOAN,
@@ -59,22 +66,25 @@ class Output:
         return len(self.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The written rows."""
+        """The written rows. One task wrote each part file, so one task can read it."""
         has_text = any(isinstance(field.dataType, StringType) for field in self.schema)
-        return scan_csv(spark, self.path, self.schema, multiline=has_text, keep_case=True)
+        layout = {"multiline": has_text, "split": False, "keep_case": True}
+        return scan_csv(spark, self.path, self.schema, missing=[""], **layout)
 
 
 @dataclass(frozen=True)
 class CsvStyle:
-    """What the caller declares about the application files, and wants of the outputs.
+    """What the caller declares about the input files, and wants of the outputs.
 
-    Unset ``multiline`` if no field holds a line break; the files are then split among tasks without
-    a search for record boundaries, like those of loans and balances. With ``keep_case``, input
-    columns are spelt as in the header, also inside the names of cohort features.
+    Unset ``multiline`` if no application field holds a line break; the files are then split among
+    tasks without a search for record boundaries, like those of loans and balances. With
+    ``keep_case``, input columns are spelt as in the header, also inside the names of cohort
+    features. ``missing`` lists the field texts that stand for a missing value in any input.
     """
 
     multiline: bool = True
     keep_case: bool = False
+    missing: tuple[str, ...] = MISSING_TOKENS
 
 
 def run_application_job(
@@ -95,16 +105,26 @@ def run_history_job(
 ) -> Output:
     """Write the history features of the applicants in ``applications_csv`` as CSV.
 
-    If that is a folder, it must be one that Spark has finished writing.
+    If that is a folder, it must be one that Spark has finished writing. Each of the three inputs
+    may also be a single large file, which many tasks then share.
     """
     if folders.is_folder(spark, applications_csv) and not folders.is_committed(
         spark, applications_csv
     ):
         raise ValueError(f"{applications_csv} is not completely written")
+    inputs = side_by_side(
+        spark,
+        partial(scan_applicants, spark, applications_csv, style),
+        partial(_scan_loans, spark, bureau_csv, style),
+        partial(_scan_balances, spark, balance_csv, style),
+    )
+    return _write(_spelt(engineer_history(*inputs), [applications_csv], style), output)
+
+
+def scan_applicants(spark: SparkSession, path: str, style: CsvStyle = CsvStyle()) -> DataFrame:
+    """The applicant ids of an application file, whatever else it holds."""
     key = fields_of("application_test", APPLICANT)
-    applicants = scan_csv_columns(spark, applications_csv, key, multiline=style.multiline)
-    features = engineer_history(applicants, *_scan_loans(spark, bureau_csv, balance_csv))
-    return _write(_spelt(features, [applications_csv], style), output)
+    return scan_csv_columns(spark, path, key, missing=style.missing, multiline=style.multiline)
 
 
 def build_features(
@@ -123,7 +143,8 @@ def build_features(
     missing = [path for path in (train, test, bureau, balances) if not folders.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"no CSV input at {', '.join(missing)}")
-    _scan_loans(spark, bureau, balances)
+    _scan_loans(spark, bureau, style)
+    _scan_balances(spark, balances, style)
 
     first, second = f"{output_dir}/{APPLICATION_OUTPUT}", f"{output_dir}/{HISTORY_OUTPUT}"
     if resume and folders.exists(spark, _seal(spark, first, [train, test], style)):
@@ -153,7 +174,7 @@ def feature_csv_round_trip(
     path = f"{output_folder(spark, output_dir)}/application_ratios"
     write_csv(features, path)
     wanted = [APPLICANT, TYPE, EMPLOYER, OCCUPATION, "ext_source_1", "officer_note", *ratios]
-    return scan_csv_columns(spark, path, features.select(*wanted).schema)
+    return scan_csv_columns(spark, path, features.select(*wanted).schema, split=False)
 
 
 def _scan_applications(
@@ -161,29 +182,34 @@ def _scan_applications(
 ) -> DataFrame:
     needed = [APPLICANT, *COHORT_KEYS, *NUMERIC_COLUMNS]
     schema = SCHEMAS["application_train"]
-    scan = partial(scan_csv, spark, schema=schema, multiline=style.multiline, split=True)
-    train, test = scan(train_csv, required=[*needed, TARGET]), scan(test_csv, required=needed)
+    scan = partial(scan_csv, spark, schema=schema, missing=style.missing, multiline=style.multiline)
+    train, test = side_by_side(
+        spark,
+        partial(scan, train_csv, required=[*needed, TARGET]),
+        partial(scan, test_csv, required=needed),
+    )
     applications = drop_columns(stack_applications(train, test), [TARGET])
-    # The job reads its input twice, but the record boundaries need to be found only once.
+    # The job reads its input twice, but the records need to be put together only once.
     return checkpoint(applications) if style.multiline else applications
 
 
-def _scan_loans(
-    spark: SparkSession, bureau_csv: str, balance_csv: str
-) -> tuple[DataFrame, DataFrame]:
-    """The loan list and the balances, neither of which holds free text."""
-    return (
-        scan_csv_columns(spark, bureau_csv, fields_of("bureau", LOAN, APPLICANT), multiline=False),
-        scan_csv_columns(spark, balance_csv, SCHEMAS["bureau_balance"], multiline=False),
-    )
+def _scan_loans(spark: SparkSession, path: str, style: CsvStyle) -> DataFrame:
+    """The loan list, which holds no free text."""
+    columns = fields_of("bureau", LOAN, APPLICANT)
+    return scan_csv_columns(spark, path, columns, missing=style.missing, multiline=False)
+
+
+def _scan_balances(spark: SparkSession, path: str, style: CsvStyle) -> DataFrame:
+    """The balances, which hold no free text."""
+    columns = SCHEMAS["bureau_balance"]
+    return scan_csv_columns(spark, path, columns, missing=style.missing, multiline=False)
 
 
 def _spelt(features: DataFrame, inputs: Sequence[str], style: CsvStyle) -> DataFrame:
     """``features`` with their names in the case that the style asks for."""
     if not style.keep_case:
         return features
-    spark = features.sparkSession
-    headers = (scan_csv_text(spark, path, keep_case=True).columns for path in inputs)
+    headers = (read_header(features.sparkSession, path) for path in inputs)
     spellings = {name.lower(): name for header in headers for name in header}
     part = re.compile("|".join([*COHORT_KEYS, *NUMERIC_COLUMNS]))
     for name in features.columns:
@@ -206,7 +232,7 @@ def _seal(spark: SparkSession, output: str, inputs: Sequence[str], style: CsvSty
 
 
 def _describe(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    text = scan_csv_text(spark, path, multiline=multiline)
+    text = scan_csv_text(spark, path, multiline=multiline, split=False)
     numeric = [name for name in text.columns if name not in TEXT_COLUMNS]
     numbers = F.expr(f"array({', '.join(map(quoted, numeric))})")
     per_row = text.select(

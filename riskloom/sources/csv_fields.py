@@ -1,9 +1,11 @@
 """What the text of a CSV field means: missing, an integer, a double or just text."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field texts that stand for a missing value, quoted or not.
+# Field texts that stand for a missing value, quoted or not, unless the caller names others.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
 # Column types from narrowest to widest.
@@ -13,9 +15,9 @@ INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 DOUBLE_TEXT = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf|-?Infinity)\z"
 
 
-def present_text(field: Column) -> Column:
-    """The field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+def present_text(field: Column, missing: Collection[str] = MISSING_TOKENS) -> Column:
+    """The field's text, or null if the whole of it is exactly one of the ``missing`` tokens."""
+    return F.when(~field.isin(list(missing)), field)
 
 
 def parse_number(text: Column, type_name: str) -> Column:

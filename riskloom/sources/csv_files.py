@@ -1,16 +1,16 @@
 """CSV files with a header, in the dialect that pandas and most other tools share (RFC 4180)."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.functions.columns import as_column, quoted
+from riskloom.functions.columns import as_column, quoted, text_literal
 from riskloom.operators.tables import require_columns
 from riskloom.sources.csv_fields import MISSING_TOKENS, inferred_type, present_text
-from riskloom.sources.csv_splits import read_records, record_fields
+from riskloom.sources.csv_splits import SplitFiles, record_fields
 from riskloom.sources.folders import exists, mark_committed, require_replaceable
 
 _DIALECT = {
@@ -46,25 +46,28 @@ def scan_csv(
     schema: StructType | None = None,
     *,
     required: Sequence[str] = (),
+    missing: Collection[str] = MISSING_TOKENS,
     multiline: bool = True,
-    split: bool = False,
+    split: bool = True,
     keep_case: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header.
+    """Read a CSV file, or a folder of files with one header, with many tasks per file.
 
     ``schema`` gives types by name, and columns that it does not list stay text. Without one, an
-    extra pass infers the types from all rows. Names match in any case, and become lower case unless
-    ``keep_case`` is set. A missing file, a missing ``required`` column, a record with too few or
-    too many fields and a field that does not fit its type are errors that name the culprit.
-
-    Spark itself splits a file among tasks only if no field holds a line break. Declare that with
-    ``multiline=False``. Otherwise ``split`` has the record boundaries found first, which costs two
-    shuffles and pays for few, large files. The same records are accepted and refused in every way,
-    except that ``split`` also refuses a file that ends inside quotes.
+    extra pass infers the types from all present fields. Either way a field is null if the whole of
+    it, quoted or not, is exactly one of the ``missing`` tokens. Names match in any case, and become
+    lower case unless ``keep_case`` is set. A missing file, a missing ``required`` column, a record
+    with too few or too many fields and a field that does not fit its type are errors that name the
+    culprit.
+
+    A first scan finds where quoted line breaks cross the splits of a file, and refuses a quote that
+    is never closed. Two declarations save that scan: ``multiline=False`` if no field holds a line
+    break, and ``split=False`` if the files are so many or so small that each can have one task. All
+    three ways accept and refuse the same records, but only the scan notices an unclosed quote.
     """
     text = scan_csv_text(spark, path, multiline=multiline, split=split, keep_case=keep_case)
     require_columns(_lower_case(text), map(str.lower, required), path)
-    return _with_types(text, _infer_types(text) if schema is None else _type_names(schema))
+    return _with_types(text, schema, missing)
 
 
 def scan_csv_columns(
@@ -72,17 +75,19 @@ def scan_csv_columns(
     path: str,
     columns: StructType | Sequence[str],
     *,
+    missing: Collection[str] = MISSING_TOKENS,
     multiline: bool = True,
+    split: bool = True,
     keep_case: bool = False,
 ) -> DataFrame:
     """Like ``scan_csv``, but convert only ``columns``, wherever the header has them."""
-    declared = isinstance(columns, StructType)
-    names = [name.lower() for name in (columns.names if declared else columns)]
-    text = scan_csv_text(spark, path, multiline=multiline, keep_case=keep_case)
+    schema = columns if isinstance(columns, StructType) else None
+    names = [name.lower() for name in (columns if schema is None else schema.names)]
+    text = scan_csv_text(spark, path, multiline=multiline, split=split, keep_case=keep_case)
     require_columns(_lower_case(text), names, path)
     spellings = {name.lower(): name for name in text.columns}
     text = text.selectExpr(*(quoted(spellings[name]) for name in names))
-    return _with_types(text, _type_names(columns) if declared else _infer_types(text))
+    return _with_types(text, schema, missing)
 
 
 def scan_csv_text(
@@ -90,36 +95,48 @@ def scan_csv_text(
     path: str,
     *,
     multiline: bool = True,
-    split: bool = False,
+    split: bool = True,
     keep_case: bool = False,
 ) -> DataFrame:
     """Every column as the text that the files hold; only an empty field is null.
 
     Empty lines are skipped. So are lines of white space, except as values of a sole column.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"no CSV input at {path}")
-    reader = spark.read.options(**_DIALECT, **_CHECKS)
-    header = reader.csv(path, multiLine=multiline).schema
+    names = read_header(spark, path, multiline)
+    if not names:
+        return spark.range(0).select()
     # Spark's line-by-line reader would drop a sole column's white-space values.
-    multiline = multiline or len(header) == 1
-    if multiline and split and header.names:
-        records = _parsed(read_records(spark, path), [name.rstrip("\r") for name in header.names])
+    is_sole = len(names) == 1
+    files = SplitFiles.scan(spark, path) if split and (multiline or is_sole) else None
+    if files and (files.has_line_breaks or is_sole):
+        records = _parsed(files.records(), names)
     else:
-        fields = StructType([*header]).add(_MALFORMED, "string")
-        records = reader.schema(fields).csv(path, multiLine=multiline)
-    text = _well_formed(records) if header.names else records.drop(_MALFORMED)
+        fields = StructType([StructField(name, StringType()) for name in [*names, _MALFORMED]])
+        reader = spark.read.options(**_DIALECT, **_CHECKS).schema(fields)
+        records = reader.csv(path, multiLine=not split and (multiline or is_sole))
+    text = _well_formed(records)
     return text if keep_case else _lower_case(text)
 
 
+def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
+    """The column names as the header spells them."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no CSV input at {path}")
+    header = spark.read.options(**_DIALECT, **_CHECKS).csv(path, multiLine=multiline)
+    # Spark takes a file's first line end for the only kind there is.
+    return [name.rstrip("\r") for name in header.columns]
+
+
 def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The data records' fields, and the text of malformed ones. Another header is an error."""
     # As a generator's output, the fields are worked out once however many filters read them.
     records = records.withColumn("fields", F.explode(F.array(record_fields(F.col("record_text")))))
-    header = F.transform("fields", lambda name: F.lower(name))
-    conforms = header.eqNullSafe(F.array(*(F.lower(F.lit(name)) for name in names)))
-    refuse = F.raise_error(F.concat(F.lit("CSV header does not conform: "), "file_name"))
-    data = records.where(F.when(F.col("record_no") > 0, True).when(~conforms, refuse))
+    header = ", ".join(f"lower({text_literal(name)})" for name in names)
+    data = records.where(
+        f"""CASE WHEN header_of IS NULL THEN true
+                 WHEN transform(fields, name -> lower(name)) != array({header})
+                 THEN raise_error(concat('CSV header does not conform: ', header_of)) END"""
+    )
     return data.selectExpr(
         *(f"nullif(get(fields, {i}), '') AS {quoted(name)}" for i, name in enumerate(names)),
         f"if(array_size(fields) = {len(names)}, NULL, record_text) AS {_MALFORMED}",
@@ -143,21 +160,28 @@ def _type_names(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
-def _infer_types(text: DataFrame) -> dict[str, str]:
+def _infer_types(text: DataFrame, missing: Collection[str]) -> dict[str, str]:
     fields = text.select(F.posexplode(F.array("*")).alias("position", "field"))
-    widest = inferred_type(present_text(F.col("field")))
+    widest = inferred_type(present_text(F.col("field"), missing))
     types = dict(fields.groupBy("position").agg(widest).collect())
     return {name.lower(): types.get(i, "double") for i, name in enumerate(text.columns)}
 
 
-def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.selectExpr(*(_typed(n, types.get(n.lower(), "string")) for n in text.columns))
+def _with_types(text: DataFrame, schema: StructType | None, missing: Collection[str]) -> DataFrame:
+    if isinstance(missing, str):
+        raise TypeError("missing takes a list of tokens, not one string")
+    if "" not in missing:
+        text = text.fillna("")
+    types = _infer_types(text, missing) if schema is None else _type_names(schema)
+    typed = (_typed(name, types.get(name.lower(), "string"), missing) for name in text.columns)
+    return text.selectExpr(*typed)
 
 
-def _typed(name: str, type_name: str) -> str:
+def _typed(name: str, type_name: str, missing: Collection[str]) -> str:
     field = quoted(name)
+    present = f"{field} NOT IN ({', '.join(map(text_literal, missing))})" if missing else "true"
     if type_name == "string":
-        return f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {field} END AS {field}"
+        return f"CASE WHEN {present} THEN {field} END AS {field}"
     text = field
     if type_name.endswith("int"):
         # pandas writes an integer column that has gaps as decimals.
@@ -167,4 +191,4 @@ def _typed(name: str, type_name: str) -> str:
     value = f"coalesce(try_cast({text} AS {type_name}), {failure})"
     if type_name in ("double", "float"):
         value = f"nanvl({value}, NULL)"
-    return f"CASE WHEN {field} NOT IN {MISSING_TOKENS} THEN {value} END AS {field}"
+    return f"CASE WHEN {present} THEN {value} END AS {field}"

@@ -1,110 +1,200 @@
 """The records of CSV files whose quoted fields hold line breaks, read by many tasks per file.
 
-Spark splits a file at any line, and a task cannot see whether its split begins inside quotes. So
-each split first reports how it would end, and how many records it would start, in either case.
-Chaining those few numbers along the file settles every split.
-
-A stretch of text, be it a line or a split, is described by two flags: whether it ends inside quotes
-after beginning outside (``opens``) and after beginning inside (``stays_open``).
+Spark splits a file at any line, and a task cannot see whether its split begins inside quotes. So a
+first scan has each split report how it would end in either case, and chaining those reports along
+the file settles every split. Each task then joins the lines of its own records. No text is shuffled
+but that of the records that a split boundary cuts through, one per boundary at most.
+
+A line is described by two flags: whether it ends inside quotes after beginning outside (``opens``)
+and after beginning inside (``stays_open``). Where they agree, the line *settles* the state whatever
+came before it. Otherwise it swaps the state or, like any line without a quote, leaves it alone.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import before_here, up_to_here
+from riskloom.sources.inputs import local_table
 
 # Only a quote that starts a field opens one. Any other is plain text, as in 5" disk.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_LINE_END = r"(?:\r\n?|\n)"
-_SPLIT = ["file_name", "split"]
 
+_PIECES = "record_text string, header_of string, file_name string, home long, split long"
+
+# A file's name and the byte at which a split of it starts.
+Split = tuple[str, int]
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record of a file or folder as ``file_name``, ``record_no`` and ``record_text``.
 
-    Records are numbered from 0, the header, and empty lines between them are skipped. A quote that
-    is never closed takes the rest of its file. The files are scanned twice and their lines are
-    shuffled. Splits begin after line feeds, so a file that has only carriage returns is one split.
+@dataclass(frozen=True)
+class SplitFiles:
+    """The lines of a file or folder, and where its quoted fields cross split boundaries.
+
+    For each split that begins inside quotes, ``homes`` has the split in which that record starts.
+    Splits begin after line feeds, so a file that has only carriage returns is one split.
     """
-    ended = F.concat("value", F.lit("\n"))
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.explode(F.regexp_extract_all(ended, F.lit(rf"[^\r\n]*+{_LINE_END}"), 0)).alias("line"),
-    )
-    line = F.col("line")
-    lines = lines.withColumns(
-        {
-            "line_no": F.monotonically_increasing_id(),
-            "opens": ~line.rlike(_CLOSED),
-            "stays_open": ~F.concat(F.lit('"'), line).rlike(_CLOSED),
-            "filled": ~line.isin("\n", "\r\n", "\r"),
-        }
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    splits = _settled_splits(_with_turns(lines, in_split))
-
-    entry = F.col("entry")
-    started = F.count_if(_starts_record(entry)).over(up_to_here(in_split))
-    placed = (
-        _with_turns(lines.join(splits.hint("shuffle_hash"), _SPLIT), in_split)
-        .withColumn("record_no", F.col("earlier") + started - 1)
-        .where(F.col("filled") | _begins_quoted(entry))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    text = F.regexp_replace(F.array_join(in_order["line"], ""), rf"{_LINE_END}\z", "")
-    return placed.groupBy("file_name", "record_no").agg(text.alias("record_text"))
+
+    lines: DataFrame
+    homes: Mapping[Split, int]
+    has_line_breaks: bool
+
+    @classmethod
+    def scan(cls, spark: SparkSession, path: str) -> "SplitFiles":
+        """Settle the splits from one small report each. A quote that never closes is refused."""
+        lines = _flagged_lines(spark, path)
+        reports = sorted(_reports(lines).collect(), key=lambda report: report[:2])
+        homes = {}
+        for name, in_file in groupby(reports, lambda report: report.file_name):
+            homes |= {(name, split): home for split, home in _chain(name, in_file)}
+        return cls(lines, homes, any(report.opens for report in reports))
+
+    def records(self) -> DataFrame:
+        """Each ``record_text``, with the file's name as ``header_of`` if it is the file's first.
+
+        Empty lines between records are skipped.
+        """
+        spark = self.lines.sparkSession
+        homes = spark.sparkContext.broadcast(self.homes)
+
+        def pieces(lines: DataFrame) -> DataFrame:
+            return lines.drop("length").mapInArrow(lambda b: _pieces(homes.value, b), _PIECES)
+
+        whole = pieces(self.lines).where("home IS NULL").select("record_text", "header_of")
+        if not self.homes:
+            return whole
+        crossed = {*self.homes, *((name, home) for (name, _), home in self.homes.items())}
+        crossed = F.broadcast(local_table(spark, crossed, "file_name string, split long"))
+        cut = pieces(self.lines.join(crossed, crossed.columns, "left_semi")).dropna(subset="home")
+        in_order = F.sort_array(F.collect_list(F.struct("split", "record_text")))
+        mended = cut.groupBy("file_name", "home").agg(
+            F.array_join(in_order["record_text"], ""), F.max("header_of")
+        )
+        return whole.union(mended.drop("file_name", "home"))
 
 
 def record_fields(text: Column) -> Column:
-    """A record's fields without their quoting, or null if it leaves a quote open."""
+    """A record's fields without their quoting."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+        return F.when(is_quoted, inner).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
-    plain = F.when(~text.contains('"'), F.split(text, ","))
-    return plain.when(text.rlike(_CLOSED), F.transform(raw, unquoted))
-
-
-def _settled_splits(lines: DataFrame) -> DataFrame:
-    """Whether each split's ``entry`` is inside quotes, and the records started ``earlier``."""
-    outside, inside = F.lit(False), F.lit(True)
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by(_ends_quoted(outside), "line_no").alias("opens"),
-        F.max_by(_ends_quoted(inside), "line_no").alias("stays_open"),
-        F.count_if(_starts_record(outside)).alias("from_outside"),
-        F.count_if(_starts_record(inside)).alias("from_inside"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    splits = _with_turns(splits, in_file).withColumn("entry", _begins_quoted(outside))
-    records = F.when(F.col("entry"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    earlier = F.zeroifnull(F.sum(records).over(before_here(in_file)))
-    return splits.select(*_SPLIT, "entry", earlier.alias("earlier"))
+    return F.when(text.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(text, ","))
 
 
-def _with_turns(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Count the stretches before each that open quotes, and so turn the state over.
-
-    One that ends alike however it began makes those before it irrelevant: ``void_turns``.
-    """
-    opens = F.col("opens")
-    counted = stretches.withColumn("turns", F.count_if(opens).over(before_here(order)))
-    void = F.max(F.when(opens == F.col("stays_open"), F.col("turns"))).over(before_here(order))
-    return counted.withColumn("void_turns", void)
-
-
-def _begins_quoted(entry: Column) -> Column:
-    """Whether a stretch begins inside quotes, given whether the first of its window does."""
-    return F.pmod(F.col("turns") - F.coalesce("void_turns", entry.cast("long")), 2) == 1
-
-
-def _ends_quoted(entry: Column) -> Column:
-    return F.when(_begins_quoted(entry), F.col("stays_open")).otherwise(F.col("opens"))
+def _flagged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its line end, its split and its two flags."""
+    text = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS length",
+        "concat(value, chr(10)) AS line",
+    )
+    # Spark sizes splits by the cores it has when a scan is planned. Planning this one just once
+    # gives all passes the same splits, even if executors come or go between them.
+    planned = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
+    line = F.col("line")
+    parted = F.regexp_extract_all(line, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+    lines = F.explode_outer(F.when(line.contains("\r"), parted).otherwise(F.array(line)))
+    has_quote = line.contains('"')
+    flags = {
+        "opens": has_quote & ~line.rlike(_CLOSED),
+        "stays_open": ~(has_quote & F.concat(F.lit('"'), line).rlike(_CLOSED)),
+    }
+    return DataFrame(planned, spark).withColumn("line", lines).withColumns(flags)
+
+
+def _reports(lines: DataFrame) -> DataFrame:
+    """Per split with quotes, the last state that a line ``settled`` and the ``swaps`` since."""
+    turns = lines.where("opens OR NOT stays_open").withColumn("n", F.monotonically_increasing_id())
+    settling = "if(opens = stays_open, n, NULL)"
+    return turns.groupBy("file_name", "split", "length").agg(
+        F.expr(f"max_by(opens, {settling}) AS settled"),
+        F.expr(f"max(n) - coalesce(max({settling}), min(n) - 1) AS swaps"),
+        F.expr("any(opens) AS opens"),
+        F.expr("any(NOT stays_open) AS closes"),
+    )
 
 
-def _starts_record(entry: Column) -> Column:
-    return F.col("filled") & ~_begins_quoted(entry)
+def _chain(name: str, reports: Iterable[Row]) -> Iterator[tuple[int, int]]:
+    """Each split of a file that begins inside quotes, with the split in which its record starts."""
+    inside, home = False, None
+    for report in reports:
+        if inside and report.closes:
+            entered = range(home.split + home.length, report.split + 1, home.length)
+            yield from ((split, home.split) for split in entered)
+        if report.closes or not inside:
+            home = report
+        inside = (inside if report.settled is None else report.settled) != bool(report.swaps % 2)
+    if inside:
+        raise ValueError(f"{name} never closes a quote that opens at or after byte {home.split}")
+
+
+def _pieces(homes: Mapping[Split, int], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """A task's records. Those that go on in another split carry their file and ``home``."""
+    for (name, split), lines in groupby(_within_splits(batches), _split_of):
+        home, header_is_next = homes.get((name, split)), split == 0
+        for texts, finished in _joined_lines(lines, inside=home is not None):
+            if not finished and home is None:
+                home = split
+
+            def on_first(value: object, kind: pa.DataType) -> pa.Array:
+                return pa.concat_arrays([pa.array([value], kind), pa.nulls(len(texts) - 1, kind)])
+
+            yield pa.record_batch(
+                {
+                    "record_text": texts,
+                    "header_of": on_first(name if header_is_next else None, texts.type),
+                    "file_name": on_first(name, texts.type),
+                    "home": on_first(home, pa.int64()),
+                    "split": on_first(split, pa.int64()),
+                }
+            )
+            home, header_is_next = None, False
+
+
+def _joined_lines(batches: Iterator[pa.RecordBatch], inside: bool) -> Iterator[tuple]:
+    """One split's records, some at a time, and whether they are finished: all but a last one."""
+    unfinished = None
+    for batch in batches:
+        quoted = _ends_inside(batch, inside)
+        nothing = pa.array([""], batch["line"].type)
+        lines = pa.concat_arrays([nothing if unfinished is None else unfinished, batch["line"]])
+        bounds = np.concatenate([[0], np.flatnonzero(~quoted) + 2, [len(lines)]])
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), nothing[0])
+        inside, unfinished = quoted[-1], texts[-1:]
+        records = pc.ascii_rtrim(texts[:-1], "\r\n")
+        if len(records := records.filter(pc.not_equal(records, ""))):
+            yield records, True
+    if inside:
+        yield unfinished, False
+
+
+def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes. The state before them counts as a settling line."""
+    opens = np.append(begins_inside, lines["opens"])
+    settles = opens == np.append(begins_inside, lines["stays_open"])
+    turns = np.cumsum(opens)
+    void_turns = np.maximum.accumulate(np.where(settles, turns - opens, 0))
+    return (turns - void_turns)[1:] % 2 == 1
+
+
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where a task goes on to its next split."""
+    for batch in filter(len, batches):
+        moved = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_name", "split"))
+        cuts = np.flatnonzero(pc.or_(*moved)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+
+def _split_of(batch: pa.RecordBatch) -> Split:
+    return batch["file_name"][0].as_py(), batch["split"][0].as_py()

@@ -4,11 +4,15 @@ from math import inf
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.cli import main
 from riskloom.plans import build
 from riskloom.plans.applications_sql import APPLICATION_FEATURES
+from riskloom.plans.history_features import history_features
 from riskloom.plans.history_features_sql import HISTORY_FEATURES
-from tests.support import assert_matches_sql, run_sql
+from riskloom.sources.csv_files import scan_csv
+from tests.support import assert_matches_sql, run_sql, session_settings
 
 
 @pytest.fixture
@@ -41,6 +45,33 @@ def test_each_job_writes_its_features(spark, awkward_dir, inputs):
     assert_matches_sql(second.read(spark), awkward_dir, HISTORY_FEATURES)
 
 
+def all_applications_file(inputs):
+    """The training and test applications as one file, with notes that span lines."""
+    parts = (pd.read_csv(inputs / f"{name}.csv", dtype=str) for name in build.INPUT_TABLES[:2])
+    pd.concat(parts).to_csv(inputs / "applications.csv", index=False)
+    return str(inputs / "applications.csv")
+
+
+def test_many_tasks_share_one_file_of_applicants(spark, awkward_dir, inputs):
+    applications = all_applications_file(inputs)
+    others = [str(inputs / name) for name in ("bureau.csv", "bureau_balance.csv", "out")]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        applicants = build.scan_applicants(spark, applications)
+        loads = [load for _, load in applicants.groupBy(F.spark_partition_id()).count().collect()]
+        written = build.run_history_job(spark, applications, *others)
+    assert sum(loads) == 323 and max(loads) < 323 / 6
+    assert_matches_sql(written.read(spark), awkward_dir, HISTORY_FEATURES)
+
+
+def test_the_command_line_takes_the_missing_tokens(spark, awkward_dir, inputs):
+    balances, output = str(inputs / "bureau_balance.csv"), str(inputs / "out")
+    pd.read_csv(balances, dtype=str).to_csv(balances, index=False, na_rep="#N/A")
+    command = ["history", all_applications_file(inputs), str(inputs / "bureau.csv"), balances]
+    main([*command, output, "--missing", "", "#N/A"])
+    written = scan_csv(spark, output, history_features(spark, awkward_dir).schema)
+    assert_matches_sql(written, awkward_dir, HISTORY_FEATURES)
+
+
 def test_outputs_can_keep_the_case_of_the_input_header(spark, inputs):
     style = build.CsvStyle(keep_case=True)
     build.build_features(spark, str(inputs), str(inputs / "out"), style=style)

@@ -58,14 +58,46 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
     ]
 
 
-@pytest.mark.parametrize("note, multiline", [('a ""b""', False), ('a ""b""\nc', True)])
-def test_a_file_is_split_if_declared_free_of_line_breaks(spark, tmp_path, note, multiline):
+@pytest.mark.parametrize(
+    "note, declared",
+    [
+        ('a ""b""', {"multiline": False}),
+        ('a ""b""', {}),
+        ('a ""b""\nc', {}),
+        ('a ""b""\nc', {"split": False}),
+    ],
+)
+def test_a_file_is_split_unless_declared_otherwise(spark, tmp_path, note, declared):
     path = csv_file(tmp_path, "id,note\n" + "".join(f'{i},"{note}"\n' for i in range(200)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = scan_csv(spark, path, multiline=multiline)
+        table = scan_csv(spark, path, **declared)
         rows = table.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [(i, note.replace('""', '"')) for i in range(200)]
-    assert (len({row.task for row in rows}) == 1) == multiline
+    assert (len({row.task for row in rows}) > 1) == declared.get("split", True)
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+@pytest.mark.parametrize("schema", [None, "count bigint, amount double"])
+def test_the_caller_chooses_the_missing_tokens(spark, tmp_path, schema, note):
+    tokens = ["", "NULL", "#N/A", "it's \\N", "${x}"]
+    kept = ["XNA", "NA", "Null", " NULL", "#N/A?", note]
+    lines = [f'{token},"{token}",{token}' for token in tokens]
+    lines += [f'{2**62 + 1},0.1,"{text}"' for text in kept]
+    path = csv_file(tmp_path, "\n".join(["count,amount,note", *lines]))
+    table = scan_csv(spark, path, schema and StructType.fromDDL(schema), missing=tokens)
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string"]
+    assert table.collect() == [(None,) * 3] * 5 + [(2**62 + 1, 0.1, text) for text in kept]
+
+
+def test_only_the_listed_tokens_are_missing(spark, tmp_path):
+    path = csv_file(tmp_path, "a,b\nNA,\nn/a,1\n")
+    assert scan_csv(spark, path).collect() == [(None, None), ("n/a", 1)]
+    assert scan_csv(spark, path, missing=[]).collect() == [("NA", ""), ("n/a", "1")]
+    assert scan_csv_columns(spark, path, ["a"], missing=["n/a"]).collect() == [("NA",), (None,)]
+    with pytest.raises(Exception, match="column a needs int, not: NA"):
+        scan_csv(spark, path, StructType.fromDDL("a int"), missing=["n/a"]).collect()
+    with pytest.raises(TypeError, match="list of tokens"):
+        scan_csv(spark, path, missing="NULL")
 
 
 @pytest.mark.parametrize("multiline", [False, True])

@@ -1,17 +1,28 @@
 """Splitting CSV files at record boundaries. All file contents are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.csv_files import scan_csv, scan_csv_text
-from riskloom.sources.csv_splits import read_records
-from tests.support import session_settings
+from riskloom.sources.csv_files import scan_csv, scan_csv_columns, scan_csv_text
+from riskloom.sources.csv_splits import SplitFiles
+from tests.support import physical_plan, session_settings
 from tests.test_csv_files import csv_file
 
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "700",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+NOTES = [(i, f'says "{i}",\n{i},like a record,0\n' * (i % 4) + "end") for i in range(90)]
+
+
+def notes_file(folder, fault=""):
+    """A file of ``NOTES``, most of them on several lines, with ``fault`` put in the middle."""
+    records = [f'{i},"' + note.replace('"', '""') + '",x\n' for i, note in NOTES]
+    return csv_file(folder, "".join(["ID,NOTE,OTHER\n", *records[:45], fault, *records[45:]]))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -29,12 +40,63 @@ def test_records_survive_wherever_the_file_is_cut(spark, at_scale, tmp_path, lin
     assert len({row[3] for row in found}) > 1
 
 
-def test_records_are_numbered_within_their_file(spark, tmp_path):
-    csv_file(tmp_path, '\na\r\n\r\n"x\n\ny"\n1', "first.csv")
-    csv_file(tmp_path, 'b\n"never\nclosed\n', "second.csv")
-    records = read_records(spark, str(tmp_path)).orderBy("file_name", "record_no").collect()
-    expected = [(0, "a"), (1, '"x\n\ny"'), (2, "1"), (0, "b"), (1, '"never\nclosed')]
-    assert [row[1:] for row in records] == expected
+def test_each_file_has_one_header(spark, tmp_path):
+    csv_file(tmp_path, '\na\r\n\r\n"x\n\ny"\na', "first.csv")
+    csv_file(tmp_path, '"b\nc"\n1\n', "second.csv")
+    records = SplitFiles.scan(spark, str(tmp_path)).records().collect()
+    found = sorted((text, (name or "").rpartition("/")[2]) for text, name in records)
+    headers = [('"b\nc"', "second.csv"), ("a", "first.csv")]
+    assert found == sorted([*headers, ('"x\n\ny"', ""), ("a", ""), ("1", "")])
+
+
+def test_named_columns_of_one_file_are_read_by_many_tasks(spark, tmp_path):
+    path = notes_file(tmp_path)
+    with session_settings(spark, TINY_SPLITS):
+        columns = scan_csv_columns(spark, path, StructType.fromDDL("id int, note string"))
+    # By now Spark would cut the file elsewhere, as it does after gaining or losing executors.
+    rows = columns.select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == NOTES
+    assert len({row[2] for row in rows}) > 5
+
+
+def test_only_records_that_a_boundary_cuts_are_shuffled(spark, tmp_path):
+    path = notes_file(tmp_path)
+    assert "Exchange" not in physical_plan(scan_csv_text(spark, path))
+    with session_settings(spark, TINY_SPLITS):
+        files = SplitFiles.scan(spark, path)
+    splits = files.lines.select("split").distinct().count()
+    tasks = [task for (task,) in files.records().select(F.spark_partition_id()).collect()]
+    assert 0 < sum(task >= splits for task in tasks) == len(files.homes) < splits
+
+
+def test_a_file_without_quoted_line_breaks_stays_in_the_jvm(spark, tmp_path):
+    table = scan_csv_text(spark, csv_file(tmp_path, 'a,b\n"x,y",5" disk\n'))
+    assert "Arrow" not in physical_plan(table)
+    assert table.collect() == [("x,y", '5" disk')]
+
+
+@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize(
+    "fault, message",
+    [
+        ('7,"a\nb"\n', "not as many fields as the header: 7,"),
+        ('7,"a\nb",x,y\n', "not as many fields as the header: 7,"),
+        ('seven,"a\nb",x\n', "column id needs int, not: seven"),
+    ],
+)
+def test_named_columns_refuse_the_same_split_or_whole(spark, tmp_path, split, fault, message):
+    path = notes_file(tmp_path, fault)
+    with session_settings(spark, TINY_SPLITS), pytest.raises(Exception, match=message):
+        scan_csv_columns(spark, path, StructType.fromDDL("id int"), split=split).collect()
+
+
+@pytest.mark.parametrize("following", [0, 2000])
+def test_an_unclosed_quote_is_refused_before_any_line_is_gathered(spark, tmp_path, following):
+    sound = "a,b\n" + '1,"x\ny"\n' * 300
+    path = csv_file(tmp_path, sound + '2,"cut short\n' + "3,z\n" * following)
+    message = f"input.csv never closes a quote .* byte {len(sound) // 700 * 700}"
+    with session_settings(spark, TINY_SPLITS), pytest.raises(ValueError, match=message):
+        scan_csv(spark, path, StructType())
 
 
 @pytest.mark.parametrize(
@@ -49,34 +111,41 @@ def test_records_are_numbered_within_their_file(spark, tmp_path):
         'a,b\n"x?y",1\nx?y,2\n3,x?y\n'.replace("?", chr(0xFFFF)),
     ],
 )
-def test_odd_files_read_the_same_split_or_whole(spark, tmp_path, text):
+@pytest.mark.parametrize("line_break", [False, True])
+def test_odd_files_read_the_same_split_or_whole(spark, tmp_path, text, line_break):
+    if line_break:
+        line_end, commas = re.search(r"\r\n?|\n", text)[0], text.split()[0].count(",")
+        text += line_end + '"two\nlines"' + "," * commas
     path = csv_file(tmp_path, text)
     whole, split = (scan_csv_text(spark, path, split=way) for way in (False, True))
     assert split.columns == whole.columns
     assert sorted(split.collect(), key=repr) == sorted(whole.collect(), key=repr)
 
 
-def test_line_ends_may_be_mixed(spark, tmp_path):
-    table = scan_csv_text(spark, csv_file(tmp_path, "\na,b\r\nx,1\r\n \r\ny,2\n"), split=True)
-    assert (table.columns, sorted(table.collect())) == (["a", "b"], [("x", "1"), ("y", "2")])
+@pytest.mark.parametrize("note", ["2", "2\r\n3"])
+def test_line_ends_may_be_mixed(spark, tmp_path, note):
+    table = scan_csv_text(spark, csv_file(tmp_path, f'\na,b\r\nx,1\r\n \r\ny,"{note}"\n'))
+    assert (table.columns, sorted(table.collect())) == (["a", "b"], [("x", "1"), ("y", note)])
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_empty_and_repeated_column_names_are_refused(spark, tmp_path, split):
+@pytest.mark.parametrize("split, last", [(False, "4"), (True, "4"), (True, '"4\n5"')])
+def test_empty_and_repeated_column_names_are_refused(spark, tmp_path, split, last):
     with pytest.raises(Exception, match="CSV header does not conform"):
-        scan_csv_text(spark, csv_file(tmp_path, "a,,c,c\n1,2,3,4\n"), split=split).collect()
+        scan_csv_text(spark, csv_file(tmp_path, f"a,,c,c\n1,2,3,{last}\n"), split=split).collect()
 
 
-@pytest.mark.parametrize("record", ["2", "3,y,4,5", '3,y,"cut short'])
-def test_a_wrong_number_of_fields_is_refused(spark, tmp_path, record):
-    path = csv_file(tmp_path, f"a,b,c\n1,x,2\n{record}\n")
+@pytest.mark.parametrize("note", ["x", '"x\ny"'])
+@pytest.mark.parametrize("record", ["2", "3,y,4,5"])
+def test_a_wrong_number_of_fields_is_refused(spark, tmp_path, record, note):
+    path = csv_file(tmp_path, f"a,b,c\n1,{note},2\n{record}\n")
     with pytest.raises(Exception, match=f"not as many fields as the header: {record}"):
-        scan_csv(spark, path, StructType(), split=True).select("c").count()
+        scan_csv(spark, path, StructType()).select("c").count()
 
 
+@pytest.mark.parametrize("last", ["4", '"4\n5"'])
 @pytest.mark.parametrize("other", ["b,a\n2,1\n", "a,b,c\n"])
-def test_files_with_different_headers_are_refused(spark, tmp_path, other):
-    csv_file(tmp_path, "a,b\n1,2\n3,4\n", "first.csv")
+def test_files_with_different_headers_are_refused(spark, tmp_path, other, last):
+    csv_file(tmp_path, f"a,b\n1,2\n3,{last}\n", "first.csv")
     csv_file(tmp_path, other, "second.csv")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        scan_csv_text(spark, str(tmp_path), split=True).collect()
+    with pytest.raises(Exception, match="CSV header does not conform|CSV header is not equal"):
+        scan_csv_text(spark, str(tmp_path)).collect()
