@@ -11,6 +11,7 @@ UNKNOWN = "X"
 CLOSED = "C"
 # Every valid code in rising severity: unknown, closed, on time, then five levels of days past due.
 STATUS_CODES = (UNKNOWN, CLOSED, "0", "1", "2", "3", "4", "5")
+LEVELS = range(6)
 
 
 def decode_status(column: ColumnOrName, zero_codes: Sequence[str] = (UNKNOWN, CLOSED)) -> Column:

@@ -11,6 +11,8 @@ from riskloom.plans import (
     build_sql,
     cohort_fits,
     cohort_fits_sql,
+    exposure,
+    exposure_sql,
     history,
     history_features,
     history_features_sql,
@@ -52,6 +54,7 @@ JOBS = [
     (applications.cohort_statistics_table, applications_sql.COHORT_STATISTICS_TABLE),
     (applications.submission_features, applications_sql.SUBMISSION_FEATURES),
     (build.feature_csv_round_trip, build_sql.FEATURE_CSV_ROUND_TRIP),
+    (exposure.connected_borrower_groups, exposure_sql.CONNECTED_BORROWER_GROUPS),
     (quality.input_integrity_report, quality_sql.INPUT_INTEGRITY_REPORT),
     (quality.application_column_profile, quality_sql.APPLICATION_COLUMN_PROFILE),
     (quality.train_test_feature_drift, quality_sql.TRAIN_TEST_FEATURE_DRIFT),
