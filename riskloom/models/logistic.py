@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_finite
+from riskloom.functions.columns import INFINITY, is_finite
 from riskloom.models.scaling import VALUES, Scaler
 from riskloom.models.sums import sum_over_batches
 from riskloom.sources.inputs import local_table
@@ -34,7 +34,7 @@ _MODEL_SCHEMA = (
 
 @dataclass(frozen=True)
 class Trial:
-    """A model to fit on all rows outside the fold ``held_out``.
+    """A model to fit on all rows outside the fold ``held_out``, and not after ``last_fold``.
 
     It minimises the mean log loss plus ``penalty / 2`` times the sum of the squared weights. The
     intercept is not penalised.
@@ -43,6 +43,11 @@ class Trial:
     features: Sequence[str]
     penalty: float
     held_out: int | None = None
+    last_fold: float = INFINITY
+
+    def learns_from(self, folds: np.ndarray | int) -> np.ndarray | bool:
+        """Whether rows of these folds are among the trial's training rows."""
+        return (folds != self.held_out) & (folds <= self.last_fold)
 
 
 @dataclass(frozen=True)
@@ -120,7 +125,7 @@ def fit_models(
     """
     if start is None:
         folds = examples.groupBy(FOLD).agg(F.sum(LABEL), F.count(LABEL)).collect()
-    fits = [_Fit(trial, start or _base_rate(scaler, folds, trial.held_out)) for trial in trials]
+    fits = [_Fit(trial, start or _base_rate(scaler, folds, trial)) for trial in trials]
     for _ in range(_MAX_SCANS):
         active = [fit for fit in fits if not fit.done]
         if not active:
@@ -153,10 +158,10 @@ def held_out_losses(
     return sums[1:] / max(sums[0], 1)
 
 
-def _base_rate(scaler: Scaler, folds: Sequence[tuple], held_out: int | None) -> LogisticModel:
+def _base_rate(scaler: Scaler, folds: Sequence[tuple], trial: Trial) -> LogisticModel:
     """The model without weights, from each fold's number, sum of labels and count of rows."""
-    defaults = sum(total for fold, total, _ in folds if fold != held_out)
-    rows = sum(count for fold, _, count in folds if fold != held_out)
+    defaults = sum(total for fold, total, _ in folds if trial.learns_from(fold))
+    rows = sum(count for fold, _, count in folds if trial.learns_from(fold))
     rate = np.clip(defaults / max(rows, 1), 1e-9, 1 - 1e-9)
     return LogisticModel(scaler, np.log(rate / (1 - rate)), np.zeros(len(scaler.names)))
 
@@ -165,7 +170,7 @@ class _Fit:
     """One trial on its way to the optimum. Coefficient 0 is the intercept."""
 
     def __init__(self, trial: Trial, start: LogisticModel):
-        self.held_out = trial.held_out
+        self.trial = trial
         self.columns = np.array([0, *(1 + start.scaler.names.index(n) for n in trial.features)])
         self.penalties = np.where(self.columns > 0, trial.penalty, 0.0)
         self.coefficients = np.append(start.intercept, start.weights)[self.columns]
@@ -231,8 +236,10 @@ def _scan(examples: DataFrame, scaler: Scaler, fits: Sequence[_Fit]) -> list[np.
 def _summarise(scaler: Scaler, fits: Sequence[_Fit], batch: pa.RecordBatch) -> np.ndarray:
     design = np.vstack([np.ones(len(batch)), scaler.transform(batch[VALUES]).T])
     labels, folds = batch[LABEL].to_numpy(), batch[FOLD].to_numpy()
-    training = {}
-    for held_out in {fit.held_out for fit in fits}:
-        rows = folds != held_out
-        training[held_out] = np.ascontiguousarray(design[:, rows]), labels[rows]
-    return np.concatenate([fit.summarise(*training[fit.held_out]) for fit in fits])
+    training, summaries = {}, []
+    for fit in fits:
+        if (choice := (fit.trial.held_out, fit.trial.last_fold)) not in training:
+            rows = fit.trial.learns_from(folds)
+            training[choice] = np.ascontiguousarray(design[:, rows]), labels[rows]
+        summaries.append(fit.summarise(*training[choice]))
+    return np.concatenate(summaries)
