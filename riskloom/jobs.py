@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 
 from riskloom.plans import (
     applications,
+    audit,
     borrowers,
     build,
     cohort_discovery,
     cohort_fits,
     default_models,
+    early_warning,
     estimates,
+    exposure,
     history,
     history_features,
     ingest,
@@ -71,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         borrowers.delinquency_known_at_submission,
         borrowers.user_group_function,
         borrowers.user_function_unknown_statuses,
+        exposure.connected_borrower_groups,
         loans.user_value_function,
         loans.delinquency_spells,
         loans.status_roll_rates,
@@ -88,6 +92,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         updates.application_updates_upsert,
         updates.history_features_refresh,
         updates.cohort_statistics_refresh,
+        audit.feature_rebuild_audit,
         report_feed.stream_balance_ingest,
         report_feed.stream_daily_delinquency,
         report_feed.stream_worsening_alerts,
@@ -99,6 +104,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         default_models.default_model_tuning,
         default_models.feature_family_cross_validation,
         default_models.feature_importance_ranking,
+        early_warning.delinquency_early_warning,
         pruning.redundant_feature_pruning,
         scorecard.credit_scorecard,
         cohort_discovery.neighbour_default_rate,
