@@ -35,25 +35,17 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str], limit: float = INFINITY) -> "Scaler":
         """Measure the ``VALUES`` of ``rows`` in one aggregation."""
-        return cls.fit_groups(rows.select(F.lit(0), VALUES), 1, names, limit)[0]
-
-    @classmethod
-    def fit_groups(
-        cls, rows: DataFrame, groups: int, names: Sequence[str], limit: float = INFINITY
-    ) -> list["Scaler"]:
-        """A scaler for each group, from rows of a group's number and an array of values."""
         value = Series("value")
         moments = (
-            rows.toDF("group", VALUES)
-            .select("group", F.posexplode_outer(VALUES).alias("position", "value"))
+            rows.select(F.posexplode_outer(VALUES).alias("position", "value"))
             .where(is_finite("value"))
-            .groupBy("group", "position")
+            .groupBy("position")
             .agg(value.mean(), F.when(value.is_constant(), 0.0).otherwise(value.std()))
         )
-        means, deviations = np.zeros((2, groups, len(names))).tolist()
-        for group, position, mean, deviation in moments.collect():
-            means[group][position], deviations[group][position] = mean, deviation
-        return [cls(list(names), *pair, limit) for pair in zip(means, deviations, strict=True)]
+        means, deviations = np.zeros((2, len(names))).tolist()
+        for position, mean, deviation in moments.collect():
+            means[position], deviations[position] = mean, deviation
+        return cls(list(names), means, deviations, limit)
 
     def standardised(self) -> Column:
         """A row's standardised features, read from the columns of their names, as an array."""
@@ -66,7 +58,11 @@ class Scaler:
 
     def transform(self, values: pa.ListArray) -> np.ndarray:
         """A batch of ``VALUES`` as a standardised matrix."""
-        raw = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.names))
+        raw = values.flatten().to_numpy(zero_copy_only=False)
+        return self.scale(raw.reshape(-1, len(self.names)))
+
+    def scale(self, raw: np.ndarray) -> np.ndarray:
+        """A matrix with a column per feature, standardised."""
         deviations = np.asarray(self.deviations)
         usable = np.isfinite(raw) & (deviations > 0)
         scaled = np.divide(raw - self.means, deviations, out=np.zeros_like(raw), where=usable)

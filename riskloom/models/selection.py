@@ -1,37 +1,63 @@
 """Weighing thousands of candidate features against a logistic model in a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskloom.functions.columns import INFINITY
 from riskloom.models.logistic import FOLD, LABEL, LogisticModel, sigmoid
 from riskloom.models.scaling import VALUES, Scaler
 from riskloom.models.sums import sum_over_batches
 
-GROUP = "candidate_group"
-CANDIDATES = "candidates"
+# Spells out the candidates inside a task, so that they are never stored or sent. From a batch of
+# rows it yields some examples at a time, with a matrix of their values for each group of
+# candidates. Every candidate has two neighbouring columns.
+Offer = Callable[[pa.RecordBatch], Iterable[tuple[pa.RecordBatch, Iterable[np.ndarray]]]]
+
+# A deviation that is this small beside the mean is the rounding error of a constant.
+_ROUNDING_ERROR = 1e-12
+
+
+def candidate_scalers(
+    rows: DataFrame, offer: Offer, groups: int, names: Sequence[str], limit: float = INFINITY
+) -> list[Scaler]:
+    """A scaler for each group of candidates, from two scans so that no large squares cancel."""
+    shape = (groups, 3, len(names))
+
+    def moments(centres: np.ndarray) -> np.ndarray:
+        sums = sum_over_batches(rows, partial(_moments, offer, centres), np.prod(shape))
+        return sums.reshape(shape).swapaxes(0, 1)
+
+    counts, totals, _ = moments(np.zeros((groups, len(names))))
+    means = totals / np.maximum(counts, 1)
+    deviations = np.sqrt(moments(means)[2] / np.maximum(counts - 1, 1))
+    deviations[deviations <= _ROUNDING_ERROR * np.abs(means)] = 0
+    return [Scaler(list(names), *pair, limit) for pair in zip(means, deviations, strict=True)]
 
 
 def estimated_gains(
-    offers: DataFrame, model: LogisticModel, scalers: Sequence[Scaler], folds: int, penalty: float
+    rows: DataFrame,
+    offer: Offer,
+    model: LogisticModel,
+    scalers: Sequence[Scaler],
+    folds: int,
+    penalty: float,
 ) -> np.ndarray:
     """By how much each candidate would lower the cross-validated mean log loss, by group.
 
-    ``offers`` has every example once per ``GROUP``, with two values for each of that group's
-    ``CANDIDATES``, which its scaler standardises. Each fold's loss is taken as quadratic around
-    ``model``. A candidate gets the Newton step of the other folds and is judged on the remaining
-    one. Candidates are not crossed with each other, so the work grows only in proportion to their
+    Each fold's loss is taken as quadratic around ``model``. A candidate, standardised by its
+    group's scaler, gets the Newton step of the other folds and is judged on the remaining one.
+    Candidates are not crossed with each other, so the work grows only in proportion to their
     number.
     """
     known, count = 1 + len(model.weights), len(scalers[0].names) // 2
     shape = (len(scalers), folds, (known + 1) * (known + 2 * count) + 4 * count)
-    summand = partial(_summarise, model, scalers, shape)
-    rows = offers.select(VALUES, LABEL, FOLD, GROUP, CANDIDATES)
+    summand = partial(_summarise, offer, model, scalers, shape)
     total, sums = np.split(sum_over_batches(rows, summand, 1 + np.prod(shape)), [1])
-    examples = max(total[0] / len(scalers), 1)
+    examples = max(total[0], 1)
 
     penalties = np.append(1e-14, np.full(known + 1, penalty)) * (folds - 1) / folds
     coefficients = np.concatenate([[model.intercept], model.weights, [0, 0]])
@@ -47,24 +73,42 @@ def estimated_gains(
     return np.array(gains)
 
 
+def _moments(offer: Offer, centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """For each group, the count, sum and sum of squares of the finite values about ``centres``."""
+    sums = np.zeros((len(centres), 3, centres.shape[1]))
+    for _, matrices in offer(batch):
+        for group, values in enumerate(matrices):
+            finite = np.isfinite(values)
+            gaps = np.where(finite, values - centres[group], 0.0)
+            sums[group] += finite.sum(axis=0), gaps.sum(axis=0), (gaps * gaps).sum(axis=0)
+    return sums.ravel()
+
+
 def _summarise(
-    model: LogisticModel, scalers: Sequence[Scaler], shape: tuple, batch: pa.RecordBatch
+    offer: Offer,
+    model: LogisticModel,
+    scalers: Sequence[Scaler],
+    shape: tuple,
+    batch: pa.RecordBatch,
 ) -> np.ndarray:
-    """The number of rows, and for each group and fold the sums that ``_derivatives`` reads."""
-    sums = np.zeros(shape)
-    cells = batch[GROUP].to_numpy() * shape[1] + batch[FOLD].to_numpy()
-    for cell in np.unique(cells):
-        (group, fold), rows = divmod(cell, shape[1]), batch.filter(cells == cell)
-        scaled = model.scaler.transform(rows[VALUES])
+    """The number of examples, and for each group and fold the sums that ``_derivatives`` reads."""
+    count, sums = 0, np.zeros(shape)
+    for examples, matrices in offer(batch):
+        count += len(examples)
+        scaled = model.scaler.transform(examples[VALUES])
         chances = sigmoid(model.log_odds(scaled))
-        weights, errors = chances * (1 - chances), chances - rows[LABEL].to_numpy()
-        known = np.column_stack([np.ones(len(rows)), scaled])
-        offered = scalers[group].transform(rows[CANDIDATES])
-        crossed = np.vstack([known.T * weights, errors]) @ np.hstack([known, offered])
-        pairs = offered.reshape(len(rows), -1, 2)
-        own = np.einsum("rci,rcj->cij", pairs * weights[:, None, None], pairs)
-        sums[group, fold] = np.append(crossed, own)
-    return np.append(len(batch), sums)
+        weights, errors = chances * (1 - chances), chances - examples[LABEL].to_numpy()
+        known = np.column_stack([np.ones(len(examples)), scaled])
+        weighted, folds = np.vstack([known.T * weights, errors]), examples[FOLD].to_numpy()
+        for group, values in enumerate(matrices):
+            for fold in np.unique(folds):
+                rows = folds == fold
+                offered = scalers[group].scale(values[rows])
+                crossed = weighted[:, rows] @ np.hstack([known[rows], offered])
+                pairs = offered.reshape(len(offered), -1, 2)
+                own = np.einsum("rci,rcj->cij", pairs * weights[rows, None, None], pairs)
+                sums[group, fold] += np.append(crossed, own)
+    return np.append(count, sums)
 
 
 def _derivatives(sums: np.ndarray, known: int, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,18 +1,22 @@
 """Finding cohorts and recipes from the data instead of picking them by hand."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present, double_array, quoted
 from riskloom.models.clusters import Clustering
-from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses
-from riskloom.models.scaling import Scaler, feature_array
-from riskloom.models.selection import CANDIDATES, GROUP, estimated_gains
+from riskloom.models.logistic import FOLD, LABEL, LogisticModel, Trial, fit_models, held_out_losses
+from riskloom.models.scaling import VALUES, Scaler, feature_array
+from riskloom.models.selection import candidate_scalers, estimated_gains
 from riskloom.operators.cohorts import (
     COMPARABLE_STATISTICS,
     Recipe,
@@ -36,6 +40,7 @@ RECIPE_STATISTICS = (*COMPARABLE_STATISTICS, "sum")
 
 _SEARCH_FOLDS = 3
 _SEARCH_PENALTY = 0.003
+_EXAMPLES_PER_PACK = 1024
 
 
 def learned_cohorts(
@@ -83,7 +88,7 @@ def cohort_recipe_search(
     key_sets: Sequence[Sequence[str]] = ALL_KEY_SETS,
     columns: Sequence[str] = NUMERIC_COLUMNS,
     statistics: Sequence[str] = RECIPE_STATISTICS,
-    min_gain: float = 1e-4,
+    min_gain: float | None = None,
 ) -> DataFrame:
     """Add, one at a time, the cohort statistic that most improves a cross-validated default model.
 
@@ -92,28 +97,27 @@ def cohort_recipe_search(
     with every numeric column and statistic. Each step weighs them all in one scan and refits the
     model with the best.
 
-    The search ends only when that lowers the log loss by less than ``min_gain``, or by less than
-    the luckiest of as many useless candidates would: the logarithm of their number, per applicant.
+    The search ends when that lowers the log loss by less than ``min_gain``. The default is what the
+    luckiest of as many useless candidates would gain, the logarithm of their number per applicant,
+    or 0.0001 if that is more.
     """
     specs = list(product(columns, statistics))
     inputs = list(dict.fromkeys([*(key for keys in key_sets for key in keys), *columns]))
     applications = read_clean_applications(spark, data_dir)
     applications = applications.select(*sorted({APPLICANT, TARGET, *NUMERIC_COLUMNS, *inputs}))
-    everything = Recipe(["cohort"], specs)
-    table = group_aggregate(_memberships(applications, key_sets), everything)
-    cohorts = Lookup.of(table.select("cohort", double_array(everything.features()).alias("stats")))
+    candidates, offer = _Candidates.of(applications, key_sets, specs), partial(_offer, len(specs))
 
     features, taken = list(NUMERIC_COLUMNS), np.zeros((len(key_sets), len(specs)), bool)
     train, model, loss = _validated_model(applications, features, inputs)
-    min_gain = max(min_gain, math.log(taken.size) / max(train.count(), 1))
-    offered = _offers(train, key_sets, specs, cohorts).select(GROUP, CANDIDATES)
-    names = [name + suffix for name in everything.features() for suffix in ("", "_abs_diff")]
-    scalers = Scaler.fit_groups(offered, len(key_sets), names, WIDE_LIMIT)
+    if min_gain is None:
+        min_gain = max(math.log(taken.size) / max(train.count(), 1), 1e-4)
+    names = [f"{stat}_{column}{suffix}" for column, stat in specs for suffix in ("", "_abs_diff")]
+    scalers = candidate_scalers(candidates.packs(train), offer, len(key_sets), names, WIDE_LIMIT)
 
     steps = [(0, None, None, None, loss, None)]
     while not taken.all():
-        offers = _offers(train, key_sets, specs, cohorts)
-        gains = estimated_gains(offers, model, scalers, _SEARCH_FOLDS, _SEARCH_PENALTY)
+        packs = candidates.packs(train)
+        gains = estimated_gains(packs, offer, model, scalers, _SEARCH_FOLDS, _SEARCH_PENALTY)
         best = np.unravel_index(np.where(taken, -np.inf, gains).argmax(), gains.shape)
         taken[best], winner = True, Recipe(key_sets[best[0]], [specs[best[1]]])
         wider = cohort_deviations(cohort_features(applications, [winner]), [winner])
@@ -149,16 +153,62 @@ def _memberships(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFram
         F.when(all_present(keys), F.array(F.lit(str(n)), *(F.col(k).cast("string") for k in keys)))
         for n, keys in enumerate(key_sets)
     )
-    return rows.select("*", F.posexplode(F.array(*cohorts)).alias(GROUP, "cohort"))
+    return rows.select("*", F.posexplode(F.array(*cohorts)).alias("key_set", "cohort"))
 
 
-def _offers(
-    train: DataFrame, key_sets: Sequence[Sequence[str]], specs: Sequence[Spec], cohorts: Lookup
-) -> DataFrame:
-    """The memberships with each statistic of their cohort, followed by their distance from it."""
-    compared = (quoted(c) if stat in COMPARABLE_STATISTICS else "NULL" for c, stat in specs)
-    own = F.expr(f"array({', '.join(f'double({value})' for value in compared)})")
-    stats = F.coalesce("stats", F.array().cast("array<double>"))
-    pairs = F.zip_with(stats, own, lambda stat, value: F.array(stat, F.abs(value - stat)))
-    members = cohorts.attach(_memberships(train, key_sets), ["cohort"])
-    return members.withColumn(CANDIDATES, F.flatten(pairs))
+@dataclass(frozen=True)
+class _Candidates:
+    """The candidate statistics of all key sets, for each combination of all keys that occurs.
+
+    Applicants who agree in every key share all their statistics. They travel in packs with one copy
+    of those, so each applicant adds only their own few values.
+    """
+
+    keys: Column
+    compared: Column
+    pack_counts: Lookup
+    statistics: DataFrame
+
+    @classmethod
+    def of(
+        cls, applications: DataFrame, key_sets: Sequence[Sequence[str]], specs: Sequence[Spec]
+    ) -> "_Candidates":
+        everything = Recipe(["cohort"], specs)
+        table = group_aggregate(_memberships(applications, key_sets), everything)
+        as_array = double_array(everything.features()).alias("own")
+        cohorts = Lookup.of(table.select("cohort", as_array))
+        keys = F.struct(*sorted({key for keys in key_sets for key in keys})).alias("keys")
+        packs = F.ceil(F.count(TARGET) / _EXAMPLES_PER_PACK).alias("packs")
+        pack_counts = Lookup.of(applications.groupBy(keys).agg(packs).where("packs > 0"))
+
+        members = _memberships(pack_counts.table.select("*", "keys.*"), key_sets)
+        own = F.coalesce("own", F.array_repeat(F.lit(None), len(specs))).alias("own")
+        in_order = F.sort_array(F.collect_list(F.struct("key_set", own)))
+        statistics = cohorts.attach(members, ["cohort"]).groupBy("keys", "packs")
+        statistics = checkpoint(statistics.agg(F.flatten(in_order["own"]).alias("statistics")))
+        values = (quoted(c) if stat in COMPARABLE_STATISTICS else "NULL" for c, stat in specs)
+        compared = F.expr(f"array({', '.join(f'double({value})' for value in values)}) AS compared")
+        return cls(keys, compared, pack_counts, statistics)
+
+    def packs(self, train: DataFrame) -> DataFrame:
+        """The training rows as ``examples``, beside the ``statistics`` that they share."""
+        dealt = self.pack_counts.attach(train.select("*", self.keys), ["keys"])
+        examples = F.collect_list(F.struct(VALUES, LABEL, FOLD, self.compared)).alias("examples")
+        pack = F.pmod(F.xxhash64(APPLICANT), "packs").alias("pack")
+        copies = self.statistics.withColumn("pack", F.expr("explode(sequence(0, packs - 1))"))
+        packed = dealt.groupBy("keys", pack).agg(examples).join(copies, ["keys", "pack"])
+        return packed.select("examples", "statistics")
+
+
+def _offer(specs: int, packs: pa.RecordBatch) -> Iterator[tuple]:
+    """The examples, and by key set each statistic of their cohort and their distance from it."""
+    statistics = packs["statistics"].flatten().to_numpy(zero_copy_only=False)
+    by_key_set = statistics.reshape(len(packs), -1, specs).swapaxes(0, 1)
+    examples = pa.RecordBatch.from_struct_array(packs["examples"].flatten())
+    pack_of = pc.list_parent_indices(packs["examples"]).to_numpy()
+    for start in range(0, len(examples), _EXAMPLES_PER_PACK):
+        some = slice(start, start + _EXAMPLES_PER_PACK)
+        own = examples["compared"][some].flatten().to_numpy(zero_copy_only=False).reshape(-1, specs)
+        shared = (of_packs[pack_of[some]] for of_packs in by_key_set)
+        pairs = (np.dstack([stats, np.abs(own - stats)]).reshape(len(own), -1) for stats in shared)
+        yield examples[some], pairs

@@ -8,7 +8,7 @@ from riskloom.models.additive import additive_effects
 from riskloom.models.clusters import Clustering
 from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses, probability
 from riskloom.models.scaling import Scaler
-from riskloom.models.selection import CANDIDATES, GROUP, estimated_gains
+from riskloom.models.selection import candidate_scalers, estimated_gains
 from riskloom.plans import default_models
 from riskloom.plans.applications import SCORES, read_applications
 from riskloom.plans.cohort_discovery import cohort_recipe_search, learned_cohorts
@@ -193,6 +193,13 @@ def test_the_recipe_search_goes_on_while_recipes_gain(spark, tmp_path):
     assert sorted((step.column_name, step.cohort_keys) for step in kept) == sorted(planted.items())
 
 
+def test_the_caller_can_ask_for_less_gain_than_chance_gives(spark, awkward_dir):
+    few = ([["code_gender"]], ["amt_credit"], ["mean", "sum"])
+    _, *kept = cohort_recipe_search(spark, awkward_dir, *few, min_gain=-1.0).collect()
+    assert sorted(step.statistic for step in kept) == ["mean", "sum"]
+    assert min(step.gain for step in kept) < np.log(2) / 263
+
+
 def logistic_examples(spark, flipped_fold=None):
     rng = np.random.default_rng(6)
     values, folds = rng.normal(size=(2000, 5)), np.arange(2000) % 4
@@ -207,11 +214,16 @@ def test_estimated_gains_come_close_to_those_of_refitting(spark):
     models = fit_models(examples, Scaler.fit(examples, list("abcde")), trials)
     before, *after = held_out_losses(examples, trials, models).reshape(-1, 4).sum(axis=1)
 
-    known, offered = "slice(values, 1, 1) AS values", f"slice(values, 2, 4) AS {CANDIDATES}"
-    offers = examples.selectExpr(offered, known, "label", "fold", f"0 AS {GROUP}")
-    (model,) = fit_models(offers, Scaler.fit(offers, ["a"]), [Trial(["a"], 0.01)])
-    scalers = Scaler.fit_groups(offers.select(GROUP, CANDIDATES), 1, list("bcde"))
-    gains = estimated_gains(offers, model, scalers, 4, 0.01)
+    known, offered = "slice(values, 1, 1) AS values", "slice(values, 2, 4) AS offered"
+    rows = examples.selectExpr(offered, known, "label", "fold")
+
+    def offer(batch):
+        return [(batch, [batch["offered"].flatten().to_numpy().reshape(-1, 4)])]
+
+    (model,) = fit_models(rows, Scaler.fit(rows, ["a"]), [Trial(["a"], 0.01)])
+    scalers = candidate_scalers(rows, offer, 1, list("bcde"))
+    np.testing.assert_allclose(scalers[0].deviations, models[0].scaler.deviations[1:])
+    gains = estimated_gains(rows, offer, model, scalers, 4, 0.01)
     np.testing.assert_allclose(gains[0], before - after, atol=1e-3)
 
 
