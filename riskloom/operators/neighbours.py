@@ -1,6 +1,7 @@
 """Exact nearest neighbours in a few dimensions.
 
-A k-d tree over a bounded sample cuts the space into cells of similar population. A point first
+A k-d tree over a bounded sample cuts the space into cells of similar population. Cells that are
+still too full are halved by Spark, level by level, with the cuts kept in tables. A point first
 searches its own cell, which bounds how far its neighbours can be, and then just the cells within
 that distance. Equal points are searched once, so a point may hold most of the rows.
 """
@@ -12,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import salted_join
+from riskloom.operators.joins import Lookup, salted_join
 from riskloom.session import broadcast_object, checkpoint
 
 POINT = "point"
 NEIGHBOURS = "neighbours"
 
 _FEWEST_SAMPLED_PER_CELL = 16
+# A cell is too full beyond this many times the intended size.
+_FULL = 4
 _DISTANCES_AT_ONCE = 1 << 20
 _POINT_TYPE = pa.list_(pa.float64())
 _VISITS = f"{POINT} array<double>, cell long, reach double"
@@ -39,8 +42,9 @@ def nearest_neighbours(
 
     Both tables have a unique ``key`` and a ``POINT``, an array of finite doubles. A neighbour is a
     struct of its Euclidean ``distance`` and the candidate's other columns. Only points and keys
-    decide among ties. Cells hold about ``cell_size`` candidates or up to twice that, and are cut on
-    a sample of about ``max_sample`` at most; neither affects the distances found.
+    decide among ties. Cells hold one to four times ``cell_size`` candidates however many there
+    are, and the first cuts come from a sample of about ``max_sample`` at most; neither affects the
+    distances found.
     """
     # One more than asked for is kept throughout, since one may be the row itself.
     wanted, by_key = count + 1, Window.partitionBy(POINT).orderBy(key)
@@ -56,11 +60,20 @@ def nearest_neighbours(
     def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(tree.value.cells_of(_matrix(points)))
 
-    cell = F.arrow_udf(cell_of, "long")(POINT).alias("cell")
+    cell = _cell_name(F.arrow_udf(cell_of, "long")(POINT)).alias("cell")
     # Without an alias of its own, Spark takes this point for that of ``rows`` and prunes theirs.
-    cells = few_copies.select(F.col(POINT).alias(POINT), "details", cell).groupBy("cell")
-    homes = rows.select(POINT).distinct().select("*", cell).groupBy("cell").cogroup(cells)
-    visits = homes.applyInArrow(partial(_plan_visits, tree, wanted), _VISITS)
+    placed = checkpoint(few_copies.select(F.col(POINT).alias(POINT), "details", cell))
+    homes, levels = rows.select(POINT).distinct().select("*", cell), []
+    while not (cuts := _cuts_of_full_cells(placed, _FULL * cell_size)).table.isEmpty():
+        placed, homes = _descend(placed, cuts), _descend(homes, cuts)
+        levels.append(cuts)
+
+    cells = placed.groupBy("cell")
+    at_home = homes.groupBy("cell").cogroup(cells)
+    visits = at_home.applyInArrow(partial(_plan_visits, tree, wanted), _VISITS)
+    visits = visits.withColumn("cell", _cell_name(F.col("cell")))
+    for cuts in levels:
+        visits = _descend(visits, cuts, F.col("reach"))
     fields = ", ".join(field.simpleString() for field in few_copies.schema["details"].dataType)
     schema = f"{POINT} array<double>, found array<struct<distance: double, {fields}>>"
     found = visits.groupBy("cell").cogroup(cells).applyInArrow(partial(_search, wanted), schema)
@@ -71,6 +84,40 @@ def nearest_neighbours(
     return joined.select(*rows.columns, F.slice(others, 1, count).alias(NEIGHBOURS))
 
 
+def _cell_name(node: Column) -> Column:
+    """A cell of the tree. Its halves append a digit, as do theirs."""
+    return F.concat(node.cast("string"), F.lit("/"))
+
+
+def _cuts_of_full_cells(placed: DataFrame, limit: int) -> Lookup:
+    """For each cell with over ``limit`` points, its widest ``axis`` and the median ``cut`` there.
+
+    Width is measured between the outer deciles, of which ``high`` is the upper. They go to
+    different halves whatever the ties, so neither half is left with less than a tenth.
+    """
+    full = Lookup.of(placed.groupBy("cell").count().where(F.col("count") > limit).select("cell"))
+    coordinates = full.attach(placed, ["cell"], "left_semi").select(
+        "cell", F.posexplode(POINT).alias("axis", "value")
+    )
+    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 200)
+    spreads = coordinates.groupBy("cell", "axis").agg(
+        (deciles[2] - deciles[0]).alias("width"), deciles[1].alias("cut"), deciles[2].alias("high")
+    )
+    widest = F.max(F.struct("width", "axis", "cut", "high")).alias("split")
+    return Lookup.of(spreads.where("width > 0").groupBy("cell").agg(widest))
+
+
+def _descend(rows: DataFrame, cuts: Lookup, reach: Column | float = -1.0) -> DataFrame:
+    """Move the rows of cut cells to their half, and also to the other if it is within ``reach``."""
+    split = F.col("split")
+    value = F.get(POINT, split["axis"])
+    side = ((value > split["cut"]) | (value >= split["high"])).cast("int")
+    sides = F.when(F.abs(value - split["cut"]) <= reach, F.lit([0, 1])).otherwise(F.array(side))
+    halves = cuts.attach(rows, ["cell"]).withColumn("side", F.explode(sides))
+    moved = halves.withColumn("cell", F.concat_ws("", "cell", "side"))
+    return checkpoint(moved.select(*rows.columns))
+
+
 @dataclass(frozen=True)
 class _Tree:
     """Node ``n`` sends a point on to ``children[n]``, or to the node after that one if the point's

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.operators import neighbours
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.plans import scorecard
 from riskloom.plans.applications import SCORES
@@ -53,6 +54,24 @@ def test_a_lone_training_applicant_has_no_score_and_no_neighbours(spark, tmp_pat
     assert sorted(rates.collect()) == [(1, 0, None, None), (2, 1, 1.0, 0.0)]
 
 
+def test_cells_stay_small_however_small_the_sample(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1500, 3)) * (rng.random((1500, 3)) < 0.7)
+    rows = local_table(spark, enumerate(points), "id long, point array<double>")
+    search = neighbours._search
+
+    def checked_search(count, visits, candidates):
+        if len(candidates) > 4 * 60:
+            raise MemoryError(f"a cell of {len(candidates)} candidates")
+        return search(count, visits, candidates)
+
+    monkeypatch.setattr(neighbours, "_search", checked_search)
+    found = nearest_neighbours(rows, rows, "id", 6, cell_size=60, max_sample=40).orderBy("id")
+    distances = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:7]
+    reported = [row.distance for row in found.select("neighbours.distance").collect()]
+    np.testing.assert_allclose(reported, distances, atol=1e-12)
+
+
 @pytest.mark.parametrize("count, max_sample", [(5, 400), (40, 5000)])
 def test_neighbours_are_exact_among_ties_and_a_hot_point(spark, at_scale, count, max_sample):
     rng = np.random.default_rng(count)
