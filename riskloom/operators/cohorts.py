@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from riskloom.functions.columns import all_present, quoted
 from riskloom.operators.joins import Lookup, null_safe_left_join
@@ -19,6 +20,7 @@ from riskloom.operators.tables import nan_to_null, require_columns
 
 GROUPED_BY = "grouped_by"
 MEMBERS = "members"
+IS_EXACT = "is_exact"
 
 # The statistics that are on the scale of a single value, so that a row can be compared with them.
 COMPARABLE_STATISTICS = ("mean", "median", "max", "min")
@@ -137,6 +139,34 @@ def subtotals(specs: Iterable[Spec]) -> list[Column]:
     return [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()]
 
 
+def add_subtotals(parts: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Merge the ``subtotals`` that agree in ``grain``. Those without members are dropped."""
+    names = parts.drop(*grain).columns
+    merged = (F.expr(f"{_merged_by(name)}({quoted(name)}) AS {quoted(name)}") for name in names)
+    return parts.groupBy(*grain).agg(*merged).where(F.col(MEMBERS) > 0)
+
+
+def subtract_subtotals(whole: DataFrame, part: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The ``subtotals`` of ``whole`` without the members behind ``part``, and ``IS_EXACT``.
+
+    That is false if they held an extreme, which may now be another, or the greater part of a sum,
+    whose rounding errors would then weigh on the rest.
+    """
+    rests, exact = [], ["true"]
+    names = whole.drop(*grain).columns
+    for name in names:
+        held, gone = quoted(name), f"_part.{quoted(name)}"
+        if _merged_by(name) == "sum":
+            rests.append(f"{held} - zeroifnull({gone}) AS {held}")
+            if not isinstance(whole.schema[name].dataType, IntegralType):
+                exact.append(f"({gone} IS NULL OR abs({gone}) <= nanvl(abs({held} - {gone}), 0))")
+        else:
+            rests.append(held)
+            exact.append(f"({gone} IS NULL OR {gone} != {held})")
+    both = whole.join(part.select(*grain, F.struct(*names).alias("_part")), list(grain), "left")
+    return both.selectExpr(*map(quoted, grain), *rests, f"{' AND '.join(exact)} AS {IS_EXACT}")
+
+
 def rolled_up(outputs: Mapping[str, Spec]) -> list[Column]:
     """Aggregates over ``subtotals``: the whole cohort's ``MEMBERS`` and its named statistics."""
     aggregates = [F.sum(MEMBERS).alias(MEMBERS)]
@@ -257,6 +287,11 @@ def _column_name(spec: Spec) -> str:
     return "_" + "_".join(spec)
 
 
+def _merged_by(subtotal: str) -> str:
+    statistic = subtotal.rpartition("_")[2]
+    return statistic if statistic in ("max", "min") else "sum"
+
+
 def _measure(spec: Spec, where: Column | None = None) -> Measure:
     column, statistic = spec
     return Measure(column, {_column_name(spec): statistic}, where)

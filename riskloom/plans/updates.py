@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present
-from riskloom.operators.cohorts import MEMBERS, Recipe, rolled_up, subtotals
+from riskloom.operators.cohorts import (
+    IS_EXACT,
+    MEMBERS,
+    Recipe,
+    add_subtotals,
+    rolled_up,
+    subtotals,
+    subtract_subtotals,
+)
 from riskloom.operators.joins import Lookup, rows_matching
 from riskloom.operators.lookback import lookback_stats
 from riskloom.operators.tables import distinct_keys, sentinel_to_null
@@ -87,26 +95,40 @@ class CohortStore:
     def start(self, applications: DataFrame) -> None:
         """Make ``applications`` the members, each older than any update."""
         self.members.replace(applications)
-        parts = _bucket_subtotals(self.members.read(), self.members, self.recipe)
-        self.cohorts.replace(_roll_up(parts, self.recipe))
+        self.cohorts.replace(_roll_up(self._subtotals(self.members.read()), self.recipe))
 
     def merge(self, updates: DataFrame) -> None:
-        """Recompute the subtotals of the buckets that the updates touch, and read no others.
+        """Take the updated applicants' old rows out of the subtotals, and add their new ones.
 
-        They are recomputed rather than adjusted because a maximum can fall.
+        Only those applicants are read, unless taking them out would not be exact. The subtotals of
+        such a bucket are computed anew.
         """
         updates = updates.select(*self.members.schema.names)
         changes = checkpoint(self.members.newer(updates, UPDATE_ORDER))
-        touched = self.members.buckets_of(changes)
-        after = self.members.overlay(self.members.read(touched), changes)
-        stored = self.cohorts.read().select(*self.recipe.keys, F.inline("subtotals"))
-        parts = stored.where(~F.col("bucket").isin(touched)).unionByName(
-            _bucket_subtotals(after, self.members, self.recipe)
-        )
-        # The members go last: until they are stored, a restart finds the same changes again.
-        self.cohorts.replace(_roll_up(parts, self.recipe))
+        # The members go last. If this tag is there already, a merge stopped just before that.
+        tag = f"after{self.members.version()}"
+        if self.cohorts.last_tag() in (None, tag):
+            parts = self._subtotals(self.members.overlay(self.members.read(), changes))
+        else:
+            parts = self._adjusted_subtotals(changes)
+        self.cohorts.replace(_roll_up(parts, self.recipe), tag)
         self.members.upsert(changes)
 
+    def _subtotals(self, rows: DataFrame) -> DataFrame:
+        return _bucket_subtotals(rows, self.members, self.recipe)
+
+    def _adjusted_subtotals(self, changes: DataFrame) -> DataFrame:
+        grain = [*self.recipe.keys, "bucket"]
+        stored = self.cohorts.read().select(*self.recipe.keys, F.inline("subtotals"))
+        leaving = self._subtotals(self.members.lookup(changes))
+        staying = checkpoint(subtract_subtotals(stored, leaving, grain))
+        inexact = staying.where(~F.col(IS_EXACT)).agg(F.collect_set("bucket")).first()[0]
+        anew = F.col("bucket").isin(inexact)
+        arriving = self._subtotals(changes)
+        adjusted = add_subtotals(staying.drop(IS_EXACT).unionByName(arriving), grain)
+        recomputed = self._subtotals(self.members.overlay(self.members.read(inexact), changes))
+        return adjusted.where(~anew).unionByName(recomputed.where(anew))
+
 
 def balance_updates_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

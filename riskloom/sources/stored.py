@@ -19,6 +19,14 @@ from riskloom.sources.inputs import local_table
 BUCKETS_SETTING = "spark.riskloom.stateBuckets"
 DEFAULT_BUCKETS = 16
 
+# A bucket is sorted by a hash of the key, in Parquet pages so short that lookups read little else.
+_PLACE = "_place"
+_PAGE_ROWS = 256
+# Up to this many keys are spelt out for the scan. More would cost too much planning.
+_MOST_PUSHED_KEYS = 2000
+# Spark gives Parquet a list of up to this length as single values, by which it can skip pages.
+_KEYS_PER_LIST = 10
+
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the table at ``path`` and return it as read back."""
@@ -98,7 +106,8 @@ class KeyedTable:
     never a half-written state. Nothing is deleted here; see ``superseded``.
 
     Set ``repeats_keys`` if a snapshot can hold a key many times. A ``bucketed`` table splits every
-    write by a hash of the key, so that a job with few keys reads only the buckets that hold them.
+    write by a hash of the key and sorts each bucket, so that a job with few keys reads only the
+    pages that hold them.
     """
 
     spark: SparkSession
@@ -118,18 +127,30 @@ class KeyedTable:
         current = self._current()
         return current[-1].split("-", 3)[3] if current else None
 
+    def version(self) -> int:
+        """A number that rises with every committed write."""
+        current = self._current()
+        return int(current[-1].split("-")[0]) if current else 0
+
     def bucket(self) -> Column:
         """The bucket of a row's key. Their number is fixed by the table's first write."""
-        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), self._bucket_count()).cast("int")
+        return F.pmod(self._hash(), self._bucket_count()).cast("int")
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of ``rows`` fall into."""
         return rows.agg(F.collect_set(self.bucket())).first()[0] if self.bucketed else [0]
 
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``, and any others that the scan cannot skip."""
+        if self.bucketed:
+            few = wanted.select(self._place()).distinct().take(_MOST_PUSHED_KEYS + 1)
+            if len(places := sorted(place for (place,) in few)) <= _MOST_PUSHED_KEYS:
+                return self.read({place >> 32 for place in places}, places)
+        return self.read(self.buckets_of(wanted))
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
-        return rows_matching(self.read(self.buckets_of(wanted)), wanted, self.keys)
+        return rows_matching(self.near(wanted), wanted, self.keys) if self.exists() else self.read()
 
     def replace(self, df: DataFrame, tag: str = "") -> None:
         """Make ``df`` the whole table, with nulls for columns that it lacks."""
@@ -155,7 +176,7 @@ class KeyedTable:
         latest = latest_per_key(updates, self.keys, order)
         if not self.exists():
             return latest
-        versions = self.read(self.buckets_of(updates)).where(F.col(order[0]).isNotNull())
+        versions = self.near(updates).where(F.col(order[0]).isNotNull())
         stored = versions.select(*self.keys, F.struct(*order).alias("_stored"))
         return (
             latest.join(stored, list(self.keys), "left")
@@ -163,18 +184,23 @@ class KeyedTable:
             .select(*updates.columns)
         )
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+    def read(self, buckets: Collection[int] | None = None, places: Sequence[int] = ()) -> DataFrame:
         """The table, or some of its buckets, as it is now. Later writes do not affect the rows."""
+        schema = StructType([*self.schema]).add(_PLACE, "long")
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            return _read(self.spark, schema, paths).where(_is_among(places) if places else "true")
+
         writes = [self._folders(name, buckets) for name in self._current()]
-        snapshot = _read(self.spark, self.schema, writes[0] if writes else [])
+        snapshot = scan(writes[0] if writes else []).drop(_PLACE)
         change_sets = [paths for paths in writes[1:] if paths]
         if not change_sets:
             return snapshot
-        changes = _read(self.spark, self.schema, [path for paths in change_sets for path in paths])
+        changes = scan([path for paths in change_sets for path in paths])
         if len(change_sets) > 1:
-            numbered = changes.withColumn("_file", F.col("_metadata.file_path"))
+            numbered = changes.withColumn("_file", F.col("_metadata.file_path")).drop(_PLACE)
             changes = latest_per_key(numbered, self.keys, ["_file"]).drop("_file")
-        return self.overlay(snapshot, changes)
+        return self.overlay(snapshot, changes.drop(_PLACE))
 
     def overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """``changes``, plus the ``rows`` whose key has no change."""
@@ -194,6 +220,13 @@ class KeyedTable:
         current = self._current()
         return [f"{self.path}/{name}" for name in self._writes() if current and name < current[0]]
 
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+
+    def _place(self) -> Column:
+        """A key's bucket followed by 32 bits of its hash, so that only one page can hold it."""
+        return F.shiftleft(self.bucket().cast("long"), 32) + F.shiftrightunsigned(self._hash(), 32)
+
     def _bucket_count(self) -> int:
         if not self.bucketed:
             return 1
@@ -229,11 +262,32 @@ class KeyedTable:
         path = f"{self.path}/{number:09d}-{kind}-{self._bucket_count()}-{tag}"
         rows = df.select(*self.schema.names)
         if self.bucketed:
-            rows = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
-        rows.write.parquet(path, partitionBy="bucket" if self.bucketed else None)
+            rows = rows.withColumns({"bucket": self.bucket(), _PLACE: self._place()})
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", _PLACE)
+            writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            writer.parquet(path, partitionBy="bucket")
+        else:
+            rows.write.parquet(path)
         folders.mark_committed(self.spark, path)
 
 
+def _is_among(places: Sequence[int]) -> str:
+    """An SQL test for some places, stated twice: as one list to test rows, and in short lists.
+
+    The short lists form a balanced tree, since a chain of thousands would overflow the stack.
+    """
+
+    def listed(some: Sequence[int]) -> str:
+        return f"{_PLACE} IN ({', '.join(map(str, some))})"
+
+    def tree(some: Sequence[int]) -> str:
+        if len(some) <= _KEYS_PER_LIST:
+            return listed(some)
+        return f"({tree(some[: len(some) // 2])} OR {tree(some[len(some) // 2 :])})"
+
+    return f"{listed(places)} AND {tree(places)}"
+
+
 def _appending(df: DataFrame) -> DataFrameWriter:
     """A writer that adds whole files to a table, staging them in a folder of its own.
 

@@ -24,7 +24,7 @@ def stream_lookback_features(
 
     Beside its statistics, a stored row counts the borrower's reports per period and level. New
     reports are added to those few counts, so no earlier report is ever read again. A batch reads
-    only the buckets of its own loans and borrowers.
+    only the stored pages of its own loans and borrowers.
     """
     folder = f"{output_folder(spark, output_dir)}/lookback_features"
     owners = _stored_owners(spark, data_dir, f"{folder}/owners")
@@ -37,7 +37,7 @@ def stream_lookback_features(
         tag = f"batch{number}"
         if features.last_tag() == tag:
             return
-        tallies = _add_up(tallied_history(owners.read(owners.buckets_of(batch)), batch))
+        tallies = _add_up(tallied_history(owners.near(batch), batch))
         if features.exists():
             tallies = checkpoint(tallies)
             stored = features.lookup(tallies).select(APPLICANT, F.inline("tallies"))

@@ -8,13 +8,17 @@ from riskloom.operators.ordering import before_here
 from riskloom.operators.tables import fill_missing
 from riskloom.plans.history import invalid_reports, valid_reports, with_levels
 from riskloom.session import checkpoint, output_folder
+from riskloom.sources.folders import exists
 from riskloom.sources.inputs import local_table, read_table
 from riskloom.sources.schemas import LOAN, STATUS
-from riskloom.sources.stored import EventLog, KeyedTable
+from riskloom.sources.stored import EventLog, KeyedTable, append_new
 from riskloom.streaming.feeds import CATCH_UP, Pace
 
 REPORT = "report_id"
 
+_ALERT = (REPORT, LOAN, "level", "previous_worst")
+_ALERT_LOG = f"{REPORT} long, {LOAN} long, level int, previous_worst int, change long"
+
 
 def stream_balance_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -63,31 +67,55 @@ def stream_worsening_alerts(
 ) -> DataFrame:
     """Alert whenever a report takes a loan to a worse level than it has ever had.
 
-    Only a loan's first report of each level can raise an alert, so its stored row holds just those,
-    six at most, each with the worst level before it. A batch merges its reports into the rows of
-    its loans. Replays and the order of files therefore make no difference: a file that comes late
-    corrects the alerts that it should have preceded.
+    Each batch appends its alerts to the Parquet table ``worsening_alerts/alerts``, with ``change``
+    1. A file that comes late can void alerts that it should have preceded; those are appended again
+    with ``change`` -1. Replays and the order of files thus do not affect the ``standing_alerts``.
+
+    Only a loan's first report of each level can raise an alert, so its state holds just those, six
+    at most, each with the worst level before it.
     """
-    folder = f"{output_folder(spark, output_dir)}/worsening_alerts"
+    output_dir = output_folder(spark, output_dir)
+    folder = f"{output_dir}/worsening_alerts"
     level = decode_status(STATUS).alias("level")
     feed = valid_reports(pace.read(spark, data_dir, "balance_updates"))
     feed = feed.select(LOAN, "received_at", REPORT, level).where("level > 0")
     nothing = local_table(spark, [], feed.schema)
     schema = _milestones(nothing).schema
-    loans = KeyedTable(spark, f"{folder}/alerts", schema, [LOAN], bucketed=True)
+    loans = KeyedTable(spark, f"{folder}/loans", schema, [LOAN], bucketed=True)
     if not loans.exists():
         history = read_table(spark, data_dir, "bureau_balance").select(LOAN, level)
         worst = history.where("level > 0").groupBy(LOAN).agg(F.max("level").alias("level"))
         loans.replace(_milestones(nothing.unionByName(worst, allowMissingColumns=True)))
 
-    def store(batch: DataFrame, _: int) -> None:
-        known = loans.lookup(batch).select(LOAN, F.inline("firsts")).drop("previous_worst")
-        loans.upsert(_milestones(batch.unionByName(known)))
+    def store(batch: DataFrame, number: int) -> None:
+        before = checkpoint(loans.lookup(batch))
+        known = before.select(LOAN, F.inline("firsts")).drop("previous_worst")
+        after = checkpoint(_milestones(batch.unionByName(known)))
+        changes = _net_changes(_alerts(after, 1).union(_alerts(before, -1)))
+        # The state goes last: until it is stored, a restart finds the same changes again.
+        append_new(changes, f"{folder}/alerts/batch={number}", _ALERT)
+        loans.upsert(after)
 
     pace.run(feed, folder, store)
-    firsts = loans.read().select(LOAN, F.inline("firsts"))
-    alerts = firsts.where(F.isnotnull(REPORT) & (F.col("level") > F.col("previous_worst")))
-    return alerts.select(REPORT, LOAN, "level", "previous_worst")
+    return standing_alerts(spark, output_dir)
+
+
+def standing_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts raised so far and not retracted. They can be read while the stream runs."""
+    path = f"{output_dir}/worsening_alerts/alerts"
+    if not exists(spark, path):
+        return local_table(spark, [], _ALERT_LOG).drop("change")
+    return _net_changes(spark.read.schema(_ALERT_LOG).parquet(path)).drop("change")
+
+
+def _alerts(loans: DataFrame, change: int) -> DataFrame:
+    firsts = loans.select(LOAN, F.inline("firsts"))
+    worse = firsts.where(F.isnotnull(REPORT) & (F.col("level") > F.col("previous_worst")))
+    return worse.select(*_ALERT, F.lit(change).alias("change"))
+
+
+def _net_changes(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_ALERT).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def _counts(reports: DataFrame) -> DataFrame:

@@ -81,6 +81,16 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the scans deliver when ``df`` is computed, after skipping what they can."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = df.select("*")
+        computed.collect()
+    leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_loads_without_the_package(broadcast: Broadcast) -> None:
     """A Python that cannot import riskloom can still read the broadcast value."""
     script = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"

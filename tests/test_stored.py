@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources.inputs import local_table
 from riskloom.sources.stored import EventLog, KeyedTable
+from tests.support import rows_scanned
 
 SCHEMA = "key int, value string, version int"
 EVENTS = "id int, at timestamp_ntz"
@@ -74,6 +75,18 @@ def test_an_unfinished_write_is_never_seen(spark, table, tmp_path):
     assert contents(table.read()) == [(1, "a"), (2, "d")]
 
 
+def test_a_thousand_keys_read_a_small_share_of_a_large_table(spark, tmp_path):
+    state = spark.range(4_000_000).selectExpr("id AS key", "0 AS value")
+    large = KeyedTable(spark, str(tmp_path), state.schema, ["key"], bucketed=True)
+    large.replace(state)
+    large.upsert(state.where("key < 5000").withColumn("value", F.lit(1)))
+    keys = range(7, 4_000_000, 4000)
+    found = large.near(local_table(spark, [(None,), *((key,) for key in keys)], "key long"))
+    assert contents(found) == [(key, int(key < 5000)) for key in keys]
+    assert rows_scanned(found) < 0.08 * 4_000_000
+    assert large.lookup(state.where("key % 1000 = 0")).count() == 4000
+
+
 def test_an_event_log_holds_each_event_once(spark, tmp_path):
     log = EventLog(spark, str(tmp_path / "log"), StructType.fromDDL(EVENTS), "id", "at")
     events = [(number, datetime(2025, 3, 1 + number // 2, 23, 59)) for number in range(6)]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.operators.cohorts import group_aggregate
 from riskloom.plans import ingest, updates, updates_sql
 from riskloom.sources import stored
 from riskloom.sources.stored import EventLog, KeyedTable
@@ -23,7 +24,7 @@ from riskloom.streaming import (
 )
 from riskloom.streaming.feeds import Pace
 from tests.awkward import INVALID_STATUSES
-from tests.support import assert_matches_sql, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_table
 
 REPORTS, SUBMISSIONS = "balance_updates", "application_updates"
 
@@ -149,6 +150,71 @@ def test_invalid_reports_are_quarantined_once(spark, awkward_dir, tmp_path, job,
     assert sorted(kept) == sorted(report for report in reports if report[1] in INVALID_STATUSES)
 
 
+def test_alerts_are_appended_batch_by_batch_and_only_once(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "bureau_balance", [{"sk_id_bureau": 1, "status": "1"}])
+    write_table(tmp_path, REPORTS, [{"sk_id_bureau": 1}])
+    delivery = Delivery(str(tmp_path), tmp_path / "run", REPORTS)
+    arguments = (spark, delivery.data_dir, delivery.output_dir)
+    log = Path(delivery.output_dir, "worsening_alerts/alerts")
+
+    def arrive(number, status):
+        moment = datetime(2025, 3, number)
+        delivery.deliver_one_row(report_id=number, status=status, received_at=moment)
+
+    def stop(*_):
+        raise Stop("stopped by the test")
+
+    arrive(5, "3")
+    assert report_feed.stream_worsening_alerts(*arguments).collect() == [(5, 1, 3, 1)]
+    first_files = set(log.rglob("*.parquet"))
+    arrive(2, "4")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(KeyedTable, "upsert", stop)
+        report_feed.stream_worsening_alerts(*arguments)
+    assert report_feed.standing_alerts(spark, delivery.output_dir).collect() == [(2, 1, 4, 1)]
+    assert report_feed.stream_worsening_alerts(*arguments).collect() == [(2, 1, 4, 1)]
+    appended = spark.read.parquet(str(log)).select("batch", "report_id", "change").collect()
+    assert sorted(appended) == [(0, 5, 1), (1, 2, 1), (1, 5, -1)]
+    assert first_files < set(log.rglob("*.parquet"))
+
+
+def test_cohorts_are_read_again_only_where_subtracting_is_not_exact(spark, tmp_path, monkeypatch):
+    def applications(where, number, credit="1000 + id % 7", annuity="id"):
+        chosen = spark.range(4000).where(where)
+        return chosen.selectExpr(
+            "id AS sk_id_curr",
+            f"timestamp_seconds({number}) AS submitted_at",
+            f"{number} AS update_id",
+            "string(id % 2) AS name_education_type",
+            "'Clerk' AS occupation_type",
+            f"double({credit}) AS amt_credit",
+            f"double({annuity}) AS amt_annuity",
+            "double(NULL) AS ext_source_2",
+        )
+
+    def buckets_read_whole(changes):
+        whole, read = set(), KeyedTable.read
+
+        def noting_read(table, buckets=None, places=()):
+            if table.bucketed and not places:
+                whole.update(range(16) if buckets is None else buckets)
+            return read(table, buckets, places)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "read", noting_read)
+            store.merge(changes)
+        rebuilt = group_aggregate(store.members.read(), store.recipe)
+        assert_same_rows(store.statistics().toArrow(), rebuilt.toArrow())
+        return len(whole)
+
+    everyone = applications("true", 0, credit="if(id = 3000, 1e22, 1000 + id % 7)")
+    store = updates.CohortStore.open(str(tmp_path), application_feed.LIVE_RECIPE, everyone)
+    store.start(everyone)
+    assert buckets_read_whole(applications("id < 1000", 1, credit="0.1")) == 0
+    assert buckets_read_whole(applications("id = 3999", 2, annuity="0")) == 1
+    assert buckets_read_whole(applications("id = 3000", 3)) == 1
+
+
 def test_alerts_do_not_depend_on_the_order_of_files(spark, medium_dir, tmp_path):
     delivery = Delivery(medium_dir, tmp_path, REPORTS)
     delivery.deliver(2, 0, 1)
