@@ -1,13 +1,13 @@
 """A corpus dealt into blocks of a few megabytes, for operators that pass over it several times.
 
 The texts are shuffled once. Every pass groups by the same column, so Spark reads that one shuffle
-again, and only short notes about a block travel between the passes. A note holds arrays, one row
-for all that one block has to tell one bucket, which costs a few bytes for each hash.
+again, and only short notes about a block travel between the passes; see ``key_exchange``. Passes
+that need less than the text work on a stored ``Digest`` of each block instead.
 """
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.llm import ragged
 from riskloom.llm.documents import stow
+from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, pack, unpack
 from riskloom.llm.texts import ROW_OVERHEAD, Texts
 from riskloom.operators.joins import Lookup, salted_join
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, checkpoint_and_release
 
 # A Python worker needs about 40 times this. Larger blocks make fewer and fuller notes.
 BLOCK_BYTES = 4 << 20
@@ -68,6 +69,25 @@ class Block:
         return pc.if_else(self.rows["text"].is_valid(), values, pa.scalar(None, values.type))
 
 
+@dataclass(frozen=True)
+class Digest:
+    """A block reduced to named arrays of integers, and its ``rows`` without their texts."""
+
+    number: int
+    rows: pa.Table
+    packed: Mapping[str, bytes]
+
+    @classmethod
+    def of(cls, stored: pa.Table) -> "Digest":
+        """Open the one row that holds a block."""
+        number, rows, names, arrays = (column[0] for column in stored.columns)
+        packed = dict(zip(names.as_py(), arrays.as_py(), strict=True))
+        return cls(number.as_py(), pa.Table.from_struct_array(rows.values), packed)
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return unpack(self.packed[name])[0]
+
+
 @dataclass(frozen=True)
 class BlockedCorpus:
     """Documents with the columns ``block``, ``doc_id``, ``text`` and the caller's in ``stowed``.
@@ -78,6 +98,7 @@ class BlockedCorpus:
     rows: DataFrame
     blocks: int
     has_crowds: bool
+    kind: type[Block] | type[Digest] = Block
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int, flag_copies: bool = False) -> "BlockedCorpus":
@@ -112,82 +133,95 @@ class BlockedCorpus:
         flagged = rows.join(copies.hint("shuffle_hash"), "block", "left")
         return cls(flagged.withColumn("is_copy", is_copy).drop("copies"), blocks, crowds > 0)
 
-    def scan(self, function: Callable[[Block], Columns], schema: str) -> DataFrame:
+    def scan(self, function: Callable[..., Columns], schema: str | StructType) -> DataFrame:
         """The rows that ``function`` makes of each block."""
-        fields = StructType.fromDDL(schema)
+        fields, kind = _fields(schema), self.kind
         return self.rows.groupBy("block").applyInArrow(
-            lambda rows: as_table(function(Block.of(rows)), fields), fields
+            lambda rows: as_table(function(kind.of(rows)), fields), fields
         )
 
     def revisit(
-        self,
-        notes: DataFrame,
-        function: Callable[[Block, pa.Table], Columns],
-        schema: str | StructType,
+        self, notes: DataFrame, function: Callable[..., Columns], schema: str | StructType
     ) -> DataFrame:
         """The rows that ``function`` makes of each block and the ``notes`` addressed to it."""
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields, kind = _fields(schema), self.kind
         both = self.rows.groupBy("block").cogroup(notes.groupBy("block"))
         return both.applyInArrow(
-            lambda rows, told: as_table(function(Block.of(rows), told), fields), fields
+            lambda rows, told: as_table(function(kind.of(rows), told), fields), fields
         )
 
     def annotate(
-        self, notes: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: str
+        self, notes: DataFrame, function: Callable[..., Columns], schema: str
     ) -> DataFrame:
         """As ``revisit``, for one value per row, which is put beside ``doc_id`` and ``stowed``."""
-        carried = ["doc_id", "stowed"]
-        fields = StructType([*(self.rows.schema[c] for c in carried), *StructType.fromDDL(schema)])
+        carried = self._carried()
         return self.revisit(
             notes,
-            lambda block, told: {c: block.rows[c] for c in carried} | dict(function(block, told)),
-            fields,
+            lambda block, told: {c: block.rows[c] for c in carried.names} | function(block, told),
+            StructType([*carried, *_fields(schema)]),
         )
 
+    def digested(self, function: Callable[[Block], Columns], schema: str = "") -> "BlockedCorpus":
+        """Store what ``function`` makes of each block, and let go of the texts.
+
+        The results named in ``schema`` are further columns of the rows. All others are arrays of
+        integers, of any length.
+        """
+        carried = StructType([*self._carried(), *(_fields(schema) if schema else [])])
+
+        def store(block: Block) -> Columns:
+            made = {name: block.rows[name] for name in ("doc_id", "stowed")} | function(block)
+            rows = as_table(made, carried).to_struct_array().combine_chunks()
+            names = [name for name in made if name not in carried.names]
+            return {
+                "block": [block.number],
+                "rows": ragged.to_lists([0, len(rows)], rows),
+                "names": [names],
+                "arrays": [[pack(made[name].astype(np.int64)[None]) for name in names]],
+            }
+
+        fields = _fields("block int").add("rows", ArrayType(carried))
+        fields = StructType([*fields, *_fields("names array<string>, arrays array<binary>")])
+        return replace(self, rows=checkpoint_and_release(self.scan(store, fields)), kind=Digest)
+
     def count_keys(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Count 64-bit hashes over the corpus. ``KeyCounts`` reads the notes that this returns.
 
-        Each block counts its own keys first, so a frequent key is sent once per block. The upper
-        half of a key picks its bucket and only the lower half is sent. Keys that agree in both are
-        counted together: about one count in 5,000 is too high, and none is too low.
+        Only the upper bits of a key are sent, more of them the more blocks there are. Keys that
+        agree in those are counted together: about one count in 5,000 is too high, none too low.
         """
-        counts = KeyCounts(self.blocks)
-        schema = "bucket int, block int, keys array<int>, counts array<long>"
-        sent = self.scan(lambda block: counts.send(block.number, keys_of(block)), schema)
-        return sent.groupBy("bucket").applyInArrow(_repeated_keys, schema)
+        counter, exchange = KeyCounts(self.blocks), KeyExchange(self.blocks)
+
+        def send(block: Block) -> pa.Table:
+            distinct, counts = np.unique(counter.shorten(keys_of(block)), return_counts=True)
+            return exchange.send(block.number, distinct[None], counts[None])
+
+        return exchange.answers(self.scan(send, NOTES))
+
+    def _carried(self) -> StructType:
+        if self.kind is Digest:
+            return self.rows.schema["rows"].dataType.elementType
+        return self.rows.select("doc_id", "stowed").schema
 
 
 @dataclass(frozen=True)
 class KeyCounts:
     """A block's side of ``BlockedCorpus.count_keys``."""
 
-    buckets: int
-
-    def send(self, block: int, keys: np.ndarray) -> Columns:
-        """The block's distinct keys and their counts, by bucket."""
-        distinct, counts = np.unique(self._shorten(keys), return_counts=True)
-        bounds = ragged.run_bounds(distinct >> 32)
-        return {
-            "bucket": distinct[bounds[:-1]] >> 32,
-            "block": np.full(len(bounds) - 1, block),
-            "keys": ragged.to_lists(bounds, distinct.astype(np.int32)),
-            "counts": ragged.to_lists(bounds, counts),
-        }
+    blocks: int
 
     def read(self, notes: pa.Table, keys: np.ndarray) -> np.ndarray:
         """How often each of the block's ``keys`` occurs in the corpus."""
-        buckets = np.repeat(notes["bucket"].to_numpy(), np.diff(ragged.list_bounds(notes["keys"])))
-        repeated = buckets.astype(np.int64) << 32 | ragged.flatten(notes["keys"]).view(np.uint32)
-        found = pc.index_in(self._shorten(keys), pa.array(repeated)).fill_null(len(repeated))
-        return np.append(ragged.flatten(notes["counts"]), 1)[found.to_numpy()]
-
-    def _shorten(self, keys: np.ndarray) -> np.ndarray:
-        return bucket_of(keys, self.buckets) << 32 | keys.astype(np.uint32)
-
+        keys, (totals,) = self.shorten(keys), Answers.of(notes).values
+        rising = np.sort(keys)
+        repeated = rising[ragged.run_bounds(rising)[:-1][totals > 1]]
+        found = pc.index_in(keys, pa.array(repeated)).fill_null(len(repeated))
+        return np.append(totals[totals > 1], 1)[found.to_numpy()]
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """One of ``buckets`` numbers, picked evenly by the upper half of each unsigned 64-bit hash."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    def shorten(self, keys: np.ndarray) -> np.ndarray:
+        """The keys with zeros in the bits that are not sent."""
+        spare = max(32 - self.blocks.bit_length(), 0)
+        return keys >> spare << spare
 
 
 def as_table(columns: Columns, fields: StructType) -> pa.Table:
@@ -195,6 +229,10 @@ def as_table(columns: Columns, fields: StructType) -> pa.Table:
     return pa.table({name: columns[name] for name in fields.names}).cast(to_arrow_schema(fields))
 
 
+def _fields(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _summary(rows: DataFrame) -> DataFrame:
     """Each row with a digest and a size in place of its text."""
     return rows.select(

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import SPANS, checkpoint_and_release
+from riskloom.llm.documents import SPANS
 from riskloom.operators.joins import salted_join
 from riskloom.operators.ordering import running_totals
+from riskloom.session import checkpoint_and_release
 
 # The rolling hash is this many running sums of 32-bit hashes of a turn and its position.
 _LANES = [f"lane{number}" for number in range(4)]

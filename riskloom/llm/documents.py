@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import as_column
-from riskloom.session import checkpoint
 
 SPANS = "array<struct<start: long, end: long>>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``{name}.parquet`` of a data folder."""
@@ -49,19 +46,6 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row_hash")).alias("row")
 
 
-def checkpoint_and_release(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and have Spark free the shuffles behind it at once."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        releasing = df.select("*")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
-    return checkpoint(releasing)
-
-
 def total_length(spans: Column | str) -> Column:
     """The summed length of an array of ``SPANS``."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)

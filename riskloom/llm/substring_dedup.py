@@ -6,7 +6,7 @@ the same distance of less than a period, both land in the set. Anchors are the r
 equal anchor at the same offset, wherever they stand in their documents.
 
 1. Only the anchors are hashed and counted over the corpus: 4 positions in 13 for 20 words.
-2. Each repeated anchor is extended to the windows around it, and equal windows meet in a bucket.
+2. Each repeated anchor is extended to the windows around it, and equal windows meet in an exchange.
 3. All but the earliest of them are cut from their documents.
 """
 
@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.llm import ragged
-from riskloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, KeyCounts, bucket_of
+from riskloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, KeyCounts
 from riskloom.llm.documents import SPANS, total_length, unstow
+from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, Merged, by_topic, of_topic
 from riskloom.llm.texts import Words, hash_windows, spans_by_text
 
 # Perfect difference sets by period: the sparsest covers there are.
@@ -35,10 +36,6 @@ DIFFERENCE_COVERS = {
 # Shorter anchors would too often repeat by chance.
 _SHORTEST_ANCHOR = 8
 
-_WINDOWS = """bucket int, block int, keys array<long>, ids array<long>, starts array<int>,
-    places array<int>, settled array<int>"""
-_REPEATS = "block int, places array<int>"
-
 
 def remove_repeated_windows(
     docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES
@@ -61,12 +58,12 @@ def remove_repeated_windows(
         raise ValueError("a window needs at least one word")
     corpus = BlockedCorpus.of(docs, block_bytes, flag_copies=True)
     period = max(p for p in DIFFERENCE_COVERS if p == 1 or window - p + 1 >= _SHORTEST_ANCHOR)
-    search = _Search(window, period, corpus.blocks)
+    search = _Search(window, period, KeyExchange(corpus.blocks, _earliest))
 
     anchor_counts = corpus.count_keys(search.anchor_keys)
-    windows = corpus.revisit(anchor_counts, search.extend, _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(_later_windows, _REPEATS)
-    cut = corpus.annotate(repeats, search.cut, f"text string, n_words long, spans {SPANS}")
+    earliest = search.exchange.answers(corpus.revisit(anchor_counts, search.ask, NOTES))
+    notes = by_topic(anchor_counts, earliest)
+    cut = corpus.annotate(notes, search.cut, f"text string, n_words long, spans {SPANS}")
     results = {
         "doc_id": "doc_id",
         "text": "text",
@@ -83,7 +80,7 @@ class _Search:
 
     window: int
     period: int
-    buckets: int
+    exchange: KeyExchange
 
     def anchor_keys(self, block: Block) -> np.ndarray:
         """The hashes of the block's anchors."""
@@ -91,49 +88,22 @@ class _Search:
         words = texts.words()
         return self._anchors(words, texts.hash_slices(words.starts, words.ends))[1]
 
-    def extend(self, block: Block, anchor_counts: pa.Table) -> Columns:
-        """The windows around repeated anchors, by bucket.
-
-        A window that occurs earlier in this very block is settled, and travels as a place alone.
-        """
-        texts = block.originals()
-        words = texts.words()
-        hashes = texts.hash_slices(words.starts, words.ends)
-        anchors, anchor_keys = self._anchors(words, hashes)
-        anchors = anchors[KeyCounts(self.buckets).read(anchor_counts, anchor_keys) > 1]
-
-        rows = ragged.owner_of(words.bounds, anchors)
-        first, beyond = ragged.merge_spans(
-            np.maximum(anchors - self.period + 1, words.bounds[rows]),
-            np.minimum(anchors, words.bounds[rows + 1] - self.window) + 1,
-        )
-        places = ragged.ranges(first, beyond - first)
-        rows = ragged.owner_of(words.bounds, places)
-        ids, starts = block.ids[rows], places - words.bounds[rows]
-        keys = hash_windows(hashes, places, self.window).view(np.int64)
-        settled = _is_later(keys, ids, starts)
-
-        second_hashes = texts.hash_slices(words.starts, words.ends, seed=1)
-        buckets = bucket_of(hash_windows(second_hashes, places, self.window), self.buckets)
-        order = np.argsort(buckets)
-        bounds = ragged.run_bounds(buckets[order])
-        settled_bounds = ragged.bounds_of(settled[order])[bounds]
-        open_ones = order[~settled[order]]
-        sent = {"keys": keys, "ids": ids, "starts": starts, "places": places}
-        return {
-            "bucket": buckets[order[bounds[:-1]]],
-            "block": np.full(len(bounds) - 1, block.number),
-            "settled": ragged.to_lists(settled_bounds, places[order[settled[order]]]),
-            **{n: ragged.to_lists(bounds - settled_bounds, v[open_ones]) for n, v in sent.items()},
-        }
+    def ask(self, block: Block, anchor_counts: pa.Table) -> pa.Table:
+        """Each distinct window that may repeat, with its earliest occurrence in this block."""
+        windows = self._extend(block, anchor_counts)[2]
+        return self.exchange.send(block.number, windows.keys, windows.values)
 
-    def cut(self, block: Block, repeats: pa.Table) -> Columns:
+    def cut(self, block: Block, notes: pa.Table) -> Columns:
         """The block's texts without the repeated windows. A copy is made of nothing else."""
+        places, occurrences, windows = self._extend(block, of_topic(notes, 0))
+        earliest = Answers.of(of_topic(notes, 1), len(occurrences)).values
+        repeats = places[(occurrences != earliest[:, windows.groups]).any(axis=0)]
+
         texts = block.texts()
         words = texts.words()
         counts = np.diff(words.bounds)
         copies = np.flatnonzero(block.is_copy & (counts >= self.window))
-        places = np.append(ragged.flatten(repeats["places"]), words.bounds[copies])
+        places = np.append(repeats, words.bounds[copies])
         lengths = np.append(np.full(len(places) - len(copies), self.window), counts[copies])
         # Leaving a gap after each text keeps the spans of neighbouring texts apart.
         spaced_bounds = words.bounds + np.arange(len(words.bounds))
@@ -148,6 +118,27 @@ class _Search:
             "spans": spans_by_text(spaced_bounds, first, beyond),
         }
 
+    def _extend(self, block: Block, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, Merged]:
+        """The windows around repeated anchors: places, ids and starts, and the distinct ones."""
+        texts, counter = block.originals(), KeyCounts(self.exchange.blocks)
+        words = texts.words()
+        hashes = texts.hash_slices(words.starts, words.ends)
+        anchors, anchor_keys = self._anchors(words, hashes)
+        anchors = anchors[counter.read(counts, anchor_keys) > 1]
+
+        rows = ragged.owner_of(words.bounds, anchors)
+        first, beyond = ragged.merge_spans(
+            np.maximum(anchors - self.period + 1, words.bounds[rows]),
+            np.minimum(anchors, words.bounds[rows + 1] - self.window) + 1,
+        )
+        places = ragged.ranges(first, beyond - first)
+        rows = ragged.owner_of(words.bounds, places)
+        occurrences = np.stack([block.ids[rows], places - words.bounds[rows]])
+        second_hashes = texts.hash_slices(words.starts, words.ends, seed=1)
+        keys = np.stack([hash_windows(of, places, self.window) for of in (second_hashes, hashes)])
+        keys[0] = keys[0] >> 32 << 32
+        return places, occurrences, self.exchange.merge(keys, occurrences)
+
     def _anchors(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and hashes of the anchors in all texts that are long enough for a window."""
         length = self.window - self.period + 1
@@ -161,21 +152,10 @@ class _Search:
         return places, hash_windows(hashes, places, length)
 
 
-def _is_later(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether each window's key also occurs at a smaller (id, start)."""
-    groups = ragged.group_numbers(keys)
-    later_document = ids > ragged.group_minimum(groups, ids)
-    starts = np.where(later_document, np.iinfo(starts.dtype).max, starts)
-    return later_document | (starts > ragged.group_minimum(groups, starts))
-
-
-def _later_windows(windows: pa.Table) -> pa.Table:
-    """Answer each block with the places of its windows that are not the earliest of their kind."""
-    later = _is_later(*(ragged.flatten(windows[name]) for name in ("keys", "ids", "starts")))
-    bounds = ragged.bounds_of(later)[ragged.list_bounds(windows["places"])]
-    found = ragged.to_lists(bounds, ragged.flatten(windows["places"])[later])
-    answers = pa.concat_tables(
-        pa.table({"block": windows["block"], "places": places})
-        for places in (found, windows["settled"].cast(found.type))
-    )
-    return answers.filter(np.diff(ragged.list_bounds(answers["places"])) > 0)
+def _earliest(occurrences: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The least id and start in each run of occurrences."""
+    ids, starts = occurrences
+    least = np.minimum.reduceat(ids, firsts)
+    is_later = ids > np.repeat(least, np.diff(firsts, append=len(ids)))
+    starts = np.where(is_later, np.iinfo(starts.dtype).max, starts)
+    return np.stack([least, np.minimum.reduceat(starts, firsts)])

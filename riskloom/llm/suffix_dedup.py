@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskloom.llm import ragged
-from riskloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, KeyCounts, bucket_of
+from riskloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, KeyCounts
 from riskloom.llm.documents import SPANS, total_length, unstow
+from riskloom.llm.key_exchange import bucket_of
 from riskloom.llm.suffix_levels import SuffixLevels
 from riskloom.llm.texts import GOLDEN, Texts, spans_by_text
 
