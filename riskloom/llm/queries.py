@@ -7,11 +7,14 @@ from riskloom.llm.bpe import BpeTokenizer
 from riskloom.llm.chat_formatting import format_chats
 from riskloom.llm.decontamination import BenchmarkIndex
 from riskloom.llm.documents import read_corpus_table
+from riskloom.llm.fill_in_middle import FillInMiddle
 from riskloom.llm.jaccard_join import jaccard_join
 from riskloom.llm.language_id import LanguageModel
+from riskloom.llm.lm_scoring import score_documents
 from riskloom.llm.sharding import ShardTable, shard_names
 from riskloom.llm.substring_dedup import remove_repeated_windows
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
+from riskloom.llm.token_alignment import TokenAligner
 from riskloom.session import output_folder
 
 
@@ -95,6 +98,39 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fluency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scores under a trigram model that never saw the ``held_out`` seventh.
+
+    That seventh is chosen by the checksum of the id. A row without an id is held out.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
+    docs = _texts(spark, data_dir).withColumn("held_out", held_out)
+    return score_documents(docs, training=~F.col("held_out"))
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of that and of its undoing."""
+    infilling = FillInMiddle()
+    return infilling.transform(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256("text").alias("output_sha256"),
+        _sha256(infilling.restore()).alias("restored_sha256"),
+    )
+
+
+def alignment_report(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    weighed = TokenAligner.load(spark, a_file, b_file).weigh_links(_texts(spark, data_dir))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return weighed.select("doc_id", *counts, "groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
