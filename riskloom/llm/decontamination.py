@@ -1,25 +1,32 @@
 """Finding and removing benchmark text in training documents, entirely in the JVM.
 
 The benchmark's normalised word windows are hashed into a set that is broadcast. One scan of the
-documents probes it with every window, and the few that pass are verified by their words.
+documents probes it with every window, and the few that pass are verified by their words. A very
+large benchmark is dealt into several sets, each with a scan of its own, so that at every size only
+the windows that pass are ever shuffled.
 
-Items shorter than a window are all hashed by as many opening words as the shortest has. A position
-in a document therefore takes two probes at most, however many lengths the items have.
+Items shorter than a window are also hashed by as many opening words as the shortest has. A position
+in a document therefore takes two probes, and more only where such an opening occurs.
 """
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import SPANS, row_key, stow, total_length, unstow
 from riskloom.operators.joins import Lookup
+from riskloom.session import checkpoint
 
 # Every ASCII character but the letters and digits separates words.
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _SEPARATOR_RANGES = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
+# A set has at most this many rows. A hash's low bits pick the row, which lists its upper half.
+_SET_ROWS = 1 << 17
+
 
 def normalised_words(text: Column | str) -> Column:
     """The words of a text with A to Z lower-cased. Null has none."""
@@ -42,35 +49,46 @@ class BenchmarkIndex:
     null or repeated. Texts of any length are scanned whole, and an empty table gives an empty one.
     """
 
-    hashes: Lookup
+    hash_sets: list[DataFrame]
     windows: Lookup
-    widths: list[int]
+    lengths: list[int]
 
     @classmethod
-    def of(cls, benchmark: DataFrame, window: int = 10) -> "BenchmarkIndex":
+    def of(
+        cls, benchmark: DataFrame, window: int = 10, windows_per_scan: int = 4_000_000
+    ) -> "BenchmarkIndex":
         """Index a table of ``item_id`` and ``text``. A shorter item is one window.
 
-        Items without words are ignored. One without an id hits documents but is not listed. Both
-        parts of the index are measured, and are shuffled if they exceed the broadcast limit.
+        Items without words are ignored. One without an id hits documents but is not listed. A set
+        takes 4 bytes per window, or 8 per short item, beyond its fixed rows, so that
+        ``windows_per_scan`` bounds the broadcast. It changes no result.
         """
         if window < 1:
             raise ValueError("a window needs at least one word")
         items = benchmark.select(
             F.col("item_id").cast("string"), normalised_words("text").alias("words")
         ).withColumn("length", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1)))
-        grams = _with_starts(items, "length").withColumn("gram", F.concat_ws(" ", _run("length")))
+        grams = _with_starts(items, "length").withColumn("gram", F.concat_ws(" ", _run()))
         windows = Lookup.of(
             grams.groupBy("gram", "length").agg(F.collect_set("item_id").alias("items"))
         )
-        lengths = windows.table.agg(F.collect_set("length")).first()[0] or [window]
-        shortest, longest = min(lengths), max(lengths)
-        width = F.when(F.col("length") == longest, longest).otherwise(shortest)
-        opening = F.xxhash64(F.slice(F.split("gram", " "), 1, width)).alias("hash")
-        return cls(
-            Lookup.of(windows.table.select(opening, "length").distinct()),
-            windows.part(lambda table: table.select("gram", "items")),
-            sorted({shortest, longest}),
+        count, lengths = windows.table.agg(F.count("*"), F.collect_set("length")).first()
+        scans, lengths = 1 + count // windows_per_scan, sorted(lengths) or [window]
+        words = F.split("gram", " ")
+        width = F.when(F.col("length") < lengths[-1], lengths[0]).otherwise(F.col("length"))
+        whole_and_opening = F.array(F.xxhash64(words), F.xxhash64(F.slice(words, 1, width)))
+        hashes = windows.table.select(
+            F.pmod(F.hash("gram"), scans).alias("scan"), F.explode(whole_and_opening).alias("hash")
         )
+        rows = hashes.groupBy("scan", _set_row().alias("set_row"))
+        sets = checkpoint(rows.agg(F.collect_set(_upper_half()).alias("listed")))
+        hash_sets = [sets.where(F.col("scan") == scan) for scan in range(scans)]
+        return cls(hash_sets, windows.part(lambda table: table.drop("length")), lengths)
+
+    @property
+    def widths(self) -> list[int]:
+        """The numbers of words by which every position of a document is probed."""
+        return sorted({self.lengths[0], self.lengths[-1]})
 
     def annotate(self, docs: DataFrame) -> DataFrame:
         """Every row with ``n_words``, ``n_hit``, ``hit_spans`` (half-open word positions) and
@@ -110,18 +128,12 @@ class BenchmarkIndex:
     def _hits(self, docs: DataFrame) -> DataFrame:
         """The ``spans`` and ``items`` of each ``row`` that has any."""
         words = _keyed(docs).select("row", normalised_words("text").alias("words"))
-        starts = _with_starts(words.withColumn("width", F.explode(F.lit(self.widths))), "width")
-        # Generated code spells out ``ahead`` only when it is read, which is after the hash passed.
-        probes = starts.select(
-            "row",
-            "start",
-            (F.size("words") - F.col("start")).alias("words_left"),
-            F.xxhash64(_run("width")).alias("hash"),
-            F.concat_ws(" ", _run(F.lit(max(self.widths)))).alias("ahead"),
-        )
-        passed = self.hashes.attach(probes, ["hash"], "inner").where("length <= words_left")
-        grams = passed.withColumn("gram", F.expr("substring_index(ahead, ' ', length)"))
-        verified = self.windows.attach(grams, ["gram"], "inner")
+        starts = _with_starts(words.withColumn("length", F.explode(F.lit(self.widths))), "length")
+        passed = [self._passed(starts, hashes) for hashes in self.hash_sets]
+        if len(passed) > 1 or not self.windows.fits_broadcast:
+            # Only one set is then in memory at a time, and salting does not scan the corpus again.
+            passed = [checkpoint(grams) for grams in passed]
+        verified = self.windows.attach(reduce(DataFrame.union, passed), ["gram"], "inner")
 
         def union(arrays: Column | str) -> Column:
             return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
@@ -134,6 +146,30 @@ class BenchmarkIndex:
         spans = F.arrays_zip(F.array_except("hit", following), F.array_except(following, "hit"))
         return hits.select("row", spans.cast(SPANS).alias("spans"), "items")
 
+    def _passed(self, starts: DataFrame, hashes: DataFrame) -> DataFrame:
+        """The runs of words whose hash is in the set. Only these are spelt out, as ``gram``."""
+        passed = _in_set(starts, hashes)
+        if len(self.lengths) > 2:
+            is_opening = F.col("length") < self.lengths[-1]
+            tried = F.when(is_opening, F.lit(self.lengths[:-1])).otherwise(F.array("length"))
+            longer = passed.withColumn("length", F.explode(tried))
+            passed = _in_set(longer.where("start + length <= size(words)"), hashes)
+        return passed.select("row", "start", "length", F.concat_ws(" ", _run()).alias("gram"))
+
+
+def _in_set(runs: DataFrame, hashes: DataFrame) -> DataFrame:
+    is_listed = (_set_row() == F.col("set_row")) & F.array_contains("listed", _upper_half())
+    hashed = runs.withColumn("hash", F.xxhash64(_run()))
+    return hashed.join(F.broadcast(hashes), is_listed).select(*runs.columns)
+
+
+def _set_row() -> Column:
+    return F.col("hash").bitwiseAND(_SET_ROWS - 1)
+
+
+def _upper_half() -> Column:
+    return F.shiftright("hash", 32).cast("int")
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return stow(docs, doc_id="long", text="string").select("*", row_key())
@@ -145,5 +181,5 @@ def _with_starts(texts: DataFrame, length: str) -> DataFrame:
     return texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
-def _run(length: Column | str) -> Column:
-    return F.slice("words", F.col("start") + 1, length)
+def _run() -> Column:
+    return F.slice("words", F.col("start") + 1, "length")

@@ -4,11 +4,13 @@ import random
 import re
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 
 from riskloom.llm.decontamination import BenchmarkIndex
 from riskloom.llm.queries import contamination_report
+from riskloom.operators.joins import Lookup
 from riskloom.sources.inputs import local_table
 from tests.llm import corpora
 from tests.llm.test_jaccard_join import LOWER
@@ -37,12 +39,12 @@ def brute_force(rows, items, window=10):
         yield doc_id, len(words), len(hit), sorted(map(str, found - {None}))
 
 
-def index_of(spark, items, window=10):
-    return BenchmarkIndex.of(local_table(spark, items, "item_id long, text string"), window)
+def index_of(spark, items, **options):
+    return BenchmarkIndex.of(local_table(spark, items, "item_id long, text string"), **options)
 
 
-@pytest.mark.parametrize("settings", ["spark", "at_scale"])
-def test_agrees_with_brute_force(spark, request, settings):
+@pytest.mark.parametrize("settings, per_scan", [("spark", 9000), ("at_scale", 9000), ("spark", 40)])
+def test_agrees_with_brute_force(spark, request, settings, per_scan):
     request.getfixturevalue(settings)
     rows = corpora.tangled_corpus(1)
     long = corpora.prose(random.Random(2), 50_000)
@@ -50,9 +52,34 @@ def test_agrees_with_brute_force(spark, request, settings):
     quoted = [text[5:150].replace(" ", ", ").replace("w", "W") for _, text in rows[:12] if text]
     items = [*enumerate(quoted, 5), (2, quoted[0]), (2, quoted[0]), (None, "a a a"), (30, None)]
     items += [(31, "?!"), (32, "Été"), (33, "été CHAUD😀"), (34, long[-200:]), (35, "w1 w2")]
-    found = index_of(spark, items).annotate(corpora.documents(spark, rows))
+    index = index_of(spark, items, windows_per_scan=per_scan)
+    assert (len(index.hash_sets) > 1) == (per_scan == 40)
+    found = index.annotate(corpora.documents(spark, rows))
+    found = found.select("doc_id", "n_words", "n_hit", "items").collect()
+    assert corpora.in_any_order(found) == corpora.in_any_order(brute_force(rows, items))
+
+
+def test_only_hits_are_shuffled_for_two_million_benchmark_windows(spark, medium_dir):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in read_rows(medium_dir, "benchmark")]
+    made_up = "array_join(transform(sequence(0, 108), n -> concat(id, 'x', n)), ' ') AS text"
+    padding = spark.range(10_000, 30_000).selectExpr("string(id) AS item_id", made_up)
+    items.append(padding.first())
+    rows.append((-1, items[-1].text[:150]))
+    index = BenchmarkIndex.of(padding.union(spark.read.parquet(f"{medium_dir}/benchmark.parquet")))
+    assert index.windows.table.count() > 2_000_000 and not index.windows.fits_broadcast
+
+    hits, verify = [], Lookup.attach
+
+    def counting_verify(windows, grams, *arguments):
+        hits.append(grams.count())
+        return verify(windows, grams, *arguments)
+
+    with patch.object(Lookup, "attach", counting_verify):
+        found = index.annotate(corpora.documents(spark, rows))
     found = found.select("doc_id", "n_words", "n_hit", "items").collect()
     assert corpora.in_any_order(found) == corpora.in_any_order(brute_force(rows, items))
+    assert 0 < sum(hits) <= sum(row.n_hit for row in found)
 
 
 def test_short_items_of_all_lengths_share_one_probe(spark):
