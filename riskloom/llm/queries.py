@@ -25,9 +25,14 @@ def repeated_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 80% Jaccard similarity of 5-word shingles."""
-    return jaccard_join(_texts(spark, data_dir))
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, count_links: bool = False
+) -> DataFrame:
+    """Each document's group, linked by 80% Jaccard similarity of 5-word shingles.
+
+    ``count_links`` adds each one's number of links, which takes time in the square of a group.
+    """
+    return jaccard_join(_texts(spark, data_dir), count_links=count_links)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import jaccard_join as join_module
 from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -83,13 +84,31 @@ def test_components_alone_agree_with_brute_force(spark):
     assert corpora.in_any_order(joined.collect()) == corpora.in_any_order(expected)
 
 
-def test_families_of_a_huge_group_of_near_copies_are_not_all_compared(spark, monkeypatch):
-    rng, rows, compared, candidates = random.Random(4), [], [], join_module._candidates
-    for doc_id in range(3000):
+def near_copies(count):
+    rng, rows = random.Random(4), []
+    for doc_id in range(count):
         words = [f"w{i}" for i in range(250)]
         for place in rng.sample(range(250), 2):
             words[place] = "edited"
         rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+def test_pairs_of_families_are_compared_by_many_tasks(spark, monkeypatch):
+    loads, map_rows = [], join_module._map_rows
+
+    def watched(df, *arguments):
+        if df.columns == ["left", "right"]:
+            loads.extend(load for _, load in df.groupBy(F.spark_partition_id()).count().collect())
+        return map_rows(df, *arguments)
+
+    monkeypatch.setattr(join_module, "_map_rows", watched)
+    jaccard_join(corpora.documents(spark, near_copies(400)), family_size=20)
+    assert len(loads) == 8 and max(loads) < sum(loads) / 4
+
+
+def test_families_of_a_huge_group_of_near_copies_are_not_all_compared(spark, monkeypatch):
+    rows, compared, candidates = near_copies(3000), [], join_module._candidates
 
     def counted_candidates(entries):
         compared.append(candidates(entries).count())
@@ -132,7 +151,9 @@ def test_empty_table(spark):
     assert jaccard_join(corpora.documents(spark, [])).collect() == []
 
 
-def test_groups_of_the_sample_corpus(spark, medium_dir):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_of_the_sample_corpus(spark, medium_dir, count_links):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
-    groups = near_duplicate_groups(spark, medium_dir)
-    assert corpora.in_any_order(groups.collect()) == corpora.in_any_order(brute_force(rows))
+    groups = near_duplicate_groups(spark, medium_dir, count_links)
+    expected = (row[: 3 + count_links] for row in brute_force(rows))
+    assert corpora.in_any_order(groups.collect()) == corpora.in_any_order(expected)
