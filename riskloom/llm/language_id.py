@@ -12,16 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm import ragged
 from riskloom.llm.documents import stow, unstow
 from riskloom.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from riskloom.llm.texts import ROW_OVERHEAD, text_chunks
-from riskloom.session import broadcast_object
+from riskloom.operators.ordering import before_here
+from riskloom.session import broadcast_object, checkpoint
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 18
@@ -29,6 +30,8 @@ _FEATURES = 1 << _FEATURE_BITS
 # A chunk has so few rows that a row's number and a feature fit 32 bits together.
 _CHUNK_BYTES = ROW_OVERHEAD << (31 - _FEATURE_BITS)
 _CALIBRATE_ON_EVERY = 5
+# A longer text is counted in overlapping pieces of this many characters.
+_PIECE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,33 +56,38 @@ class LanguageModel:
         max_examples: int = 4000,
         max_sample_bytes: int = 32 << 20,
         learner: Ftrl = Ftrl(),
+        max_languages: int = 256,
     ) -> "LanguageModel":
         """Learn from the rows that have both ``text`` and ``lang``.
 
-        The weights are fitted on at most ``max_examples`` distinct texts, chosen by hash so that
-        languages get equal shares and the texts come to about ``max_sample_bytes`` at most. A fifth
-        of each language's are set aside to calibrate the temperature.
+        The weights are fitted on a sample. Each language gives its distinct texts with the least
+        hashes, however often they are repeated, until it has filled an equal share of
+        ``max_examples`` or of ``max_sample_bytes``, and always at least one. A fifth of them are
+        set aside to calibrate the temperature.
+
+        Fitting takes about 4 MB of memory per language. More than ``max_languages`` are refused, as
+        they mostly mean that ``lang`` is the wrong column.
         """
         labelled = labelled.selectExpr("string(text)", "string(lang)")
         labelled = labelled.where("text != '' AND lang IS NOT NULL")
-        sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")))
-        sizes = sizes.orderBy("lang").take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        labelled = labelled.withColumn("draw", F.xxhash64("text"))
+        # An example holds each feature once at most, which bounds the room that a long text takes.
+        size = F.least(F.octet_length("text"), F.lit(_FEATURES // _LONGEST_NGRAM)).alias("size")
+        distinct = checkpoint(labelled.groupBy("lang", "draw", size).count())
+        sizes = distinct.groupBy("lang").sum("count").orderBy("lang").take(max_languages + 1)
+        if len(sizes) > max_languages:
+            raise ValueError(f"lang has more than max_languages = {max_languages} values")
         if not sizes:
             return cls([], np.ones(_FEATURES, np.float32), np.zeros(0, int), np.zeros((0, 0)), 1.0)
 
-        languages = [lang for lang, _, _ in sizes]
-        idf = _inverse_frequencies(labelled, sum(rows for _, rows, _ in sizes))
-        rates = {
-            lang: min(max_examples / rows, max_sample_bytes / size) / len(sizes)
-            for lang, rows, size in sizes
-        }
-        sample = _sample(labelled, rates, max_examples)
+        languages = [lang for lang, _ in sizes]
+        idf = _inverse_frequencies(labelled, sum(rows for _, rows in sizes))
+        shares = (max(limit // len(sizes), 1) for limit in (max_examples, max_sample_bytes))
+        sample = _sample(labelled, distinct, *shares)
         training, held_out = [], []
         for label, lang in enumerate(languages):
-            texts = sample["text"].filter(pc.equal(sample["lang"], lang))
-            for number, example in enumerate(_examples(texts, label, idf), 1):
+            own = sample.filter(pc.equal(sample["lang"], lang)).sort_by("draw")
+            for number, example in enumerate(_examples(own, label, idf), 1):
                 (training if number % _CALIBRATE_ON_EVERY else held_out).append(example)
 
         weights = learner.fit(training, _FEATURES, len(languages))
@@ -118,7 +126,7 @@ class LanguageModel:
         for texts in text_chunks(columns, _CHUNK_BYTES):
             best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
             if self.languages:
-                bounds, features, values = _vectors(texts, self.idf)
+                bounds, features, values = _vectors(*_ngram_counts(texts), self.idf)
                 used = column_of[features]
                 logits = [np.add.reduceat(row[used] * values, bounds[:-1]) for row in by_language]
                 chances = softmax(np.column_stack(logits).astype(float) / self.temperature)
@@ -133,30 +141,46 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Texts are lower-cased and get a space on both sides, so that each has n-grams.
     """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    keys, counts = np.unique(_ngram_keys([text[:_PIECE] for text in padded]), return_counts=True)
+    for row, text in enumerate(padded):
+        for start in range(_PIECE, len(text), _PIECE):
+            lead = _LONGEST_NGRAM - 1
+            more = _ngram_keys([text[start - lead : start + _PIECE]], lead) | row << _FEATURE_BITS
+            more, more_counts = np.unique(more, return_counts=True)
+            keys, merged = np.unique(np.append(keys, more), return_inverse=True)
+            counts = np.bincount(merged, np.append(counts, more_counts))
     row_keys = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
-    rows = np.repeat(row_keys[:-1], [len(text) for text in padded])
+    features = (keys & (_FEATURES - 1)).astype(np.int32)
+    return np.searchsorted(keys, row_keys), features, counts.astype(np.float32)
+
+
+def _ngram_keys(texts: list[str], lead: int = 0) -> np.ndarray:
+    """The text's number and the hash of every n-gram, but those within the ``lead`` characters."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, [*map(len, texts)])
     keys, hashes = [], np.ones(len(points) + 1, np.uint32)
     for last in range(_LONGEST_NGRAM):
         hashes = hashes[:-1]
         hashes = (hashes ^ (hashes >> 15) ^ points[last:]) * np.uint32(0x9E3779B1)
-        in_one_text = rows[: len(hashes)] == rows[last:]
-        keys.append((rows[last:] | hashes >> (32 - _FEATURE_BITS))[in_one_text])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return np.searchsorted(keys, row_keys), (keys & (_FEATURES - 1)).astype(np.int32), counts
+        counted = rows[: len(hashes)] == rows[last:]
+        counted[: max(lead - last, 0)] = False
+        keys.append((rows[last:] | hashes >> (32 - _FEATURE_BITS))[counted])
+    return np.concatenate(keys)
 
 
-def _vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``_ngram_counts``, with log-scaled TF-IDF values that give each text length 1."""
-    bounds, features, counts = _ngram_counts(texts)
-    values = (1 + np.log(counts.astype(np.float32))) * idf[features]
+def _vectors(
+    bounds: np.ndarray, features: np.ndarray, counts: np.ndarray, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram counts as log-scaled TF-IDF values that give each text length 1."""
+    values = (1 + np.log(counts)) * idf[features]
     lengths = np.sqrt(np.add.reduceat(values**2, bounds[:-1]))
     return bounds, features, values / np.repeat(lengths, np.diff(bounds))
 
 
-def _examples(texts: pa.ChunkedArray, label: int, idf: np.ndarray) -> Iterator[Example]:
-    for chunk in text_chunks(texts.chunks, _CHUNK_BYTES):
-        bounds, features, values = _vectors(chunk, idf)
+def _examples(counted: pa.Table, label: int, idf: np.ndarray) -> Iterator[Example]:
+    for some in counted.to_batches(max_chunksize=256):
+        columns = (ragged.flatten(some[name]) for name in ("features", "counts"))
+        bounds, features, values = _vectors(ragged.list_bounds(some["counts"]), *columns, idf)
         yield from (Example(features[a:b], values[a:b], label) for a, b in pairwise(bounds))
 
 
@@ -177,9 +201,23 @@ def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, rates: dict[str, float], limit: int) -> pa.Table:
-    """At most ``limit`` distinct labelled texts, the same ones however the table is split."""
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("lang")]
-    draw = (F.xxhash64("text") / 2.0**64 + 0.5) / rate
-    drawn = labelled.withColumn("draw", draw).where("draw <= 1").distinct()
-    return drawn.orderBy("draw", "lang").limit(limit).toArrow()
+def _sample(labelled: DataFrame, distinct: DataFrame, examples: int, size: int) -> pa.Table:
+    """The n-gram counts of each language's first ``examples`` texts, as far as ``size`` allows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy() + ROW_OVERHEAD
+            for some in (batch[rows] for rows in ragged.chunks(sizes, _CHUNK_BYTES)):
+                bounds, *counted = _ngram_counts(some["text"])
+                lists = (ragged.to_lists(bounds, values) for values in counted)
+                names = ["lang", "draw", "features", "counts"]
+                yield pa.record_batch([some["lang"], some["draw"], *lists], names)
+
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    # Spark applies this rank limit in every map task too, so no language meets in one task.
+    first = distinct.withColumn("n", F.row_number().over(by_draw)).where(F.col("n") <= examples)
+    used = F.zeroifnull(F.sum("size").over(before_here(by_draw)))
+    chosen = F.broadcast(first.withColumn("used", used).where(F.col("used") < size))
+    texts = labelled.join(chosen, ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
+    schema = "lang string, draw long, features array<int>, counts array<float>"
+    return texts.mapInArrow(count, schema).toArrow()

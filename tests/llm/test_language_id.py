@@ -1,13 +1,18 @@
 """Language identification, on held-out rows. The languages of the small tables are made up."""
 
+import math
 import random
+import tracemalloc
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.llm import language_id
 from riskloom.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from riskloom.llm.language_id import LanguageModel
 from riskloom.llm.queries import language_report
@@ -35,6 +40,94 @@ def model(labelled):
     return LanguageModel.fit(labelled, max_examples=240)
 
 
+def plain_features(text):
+    """How often each hashed run of one to three characters occurs."""
+    padded, counts = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        hashed = 1
+        for character in padded[start : start + 3]:
+            hashed = (hashed ^ hashed >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 14] += 1
+    return counts
+
+
+def test_counting_in_pieces_misses_and_repeats_no_ngram(monkeypatch):
+    monkeypatch.setattr(language_id, "_PIECE", 7)
+    texts = ["", *("Ab語😀 aab"[: size % 9] * (1 + size // 9) for size in range(40))]
+    bounds, features, counts = language_id._ngram_counts(pa.array(texts))
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        assert dict(zip(features[start:end], counts[start:end])) == plain_features(text)
+
+
+def test_a_huge_text_is_scored_in_little_more_memory_than_its_own(model):
+    text = pa.array([speak(random.Random(1), "bb", 15_000) * 1000])
+    tracemalloc.start()
+    (guess,) = model._identify(iter([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert guess[0]["lang"].as_py() == "bb" and 25e6 < text.nbytes and peak < 4 * text.nbytes
+
+
+def test_scores_follow_from_plain_tf_idf(spark, labelled, model):
+    texts = [row.text for row in labelled.collect() if row.text and row.lang]
+    holders = Counter(feature for text in texts for feature in plain_features(text))
+    mixed = "kalo akol 语 KAMI imim"
+    vector = {
+        feature: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + holders[feature])))
+        for feature, count in plain_features(mixed).items()
+    }
+    logits = sum(vector.get(f, 0) * weights for f, weights in zip(model.features, model.weights))
+    odds = np.exp(logits / math.hypot(*vector.values()) / model.temperature)
+    guess = model.predict(corpora.documents(spark, [(1, mixed)])).first()
+    assert guess.lang_pred == model.languages[odds.argmax()]
+    assert guess.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_the_learner_takes_the_published_steps():
+    learner, rng = Ftrl(epochs=1), np.random.default_rng(4)
+    examples = [Example(rng.permutation(6)[:3], rng.random(3), n % 2) for n in range(30)]
+    pulls, squares = Counter(), Counter()
+
+    def weight(key):
+        shrunk = math.copysign(max(abs(pulls[key]) - learner.l1, 0), pulls[key])
+        return -shrunk / ((learner.smoothing + math.sqrt(squares[key])) / learner.rate + learner.l2)
+
+    for number in np.random.default_rng(0).permutation(30):
+        pairs, label = list(zip(*examples[number][:2])), examples[number].label
+        odds = [math.exp(sum(x * weight((f, kind)) for f, x in pairs)) for kind in (0, 1)]
+        for key, x in [((f, kind), x) for f, x in pairs for kind in (0, 1)]:
+            gradient = x * (odds[key[1]] / sum(odds) - (key[1] == label))
+            inertia = math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])
+            pulls[key] += gradient - inertia / learner.rate * weight(key)
+            squares[key] += gradient**2
+    expected = [[weight((feature, kind)) for kind in (0, 1)] for feature in range(6)]
+    np.testing.assert_allclose(learner.fit(examples, 6, 2), expected, atol=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=model.weights * 0)
+    guess = undecided.predict(corpora.documents(spark, [(1, "akol")])).first()
+    assert guess[2:] == ("aa", pytest.approx(1 / 3))
+
+
+def test_copies_of_one_text_do_not_crowd_out_its_language(spark):
+    rng = random.Random(5)
+    rows = [(speak(rng, lang), lang) for lang in ["aa"] * 300 + ["bb"] * 30]
+    copies = spark.range(500_000).selectExpr(f"'{rows[-1][0]}'", "'bb'")
+    fitted = LanguageModel.fit(local_table(spark, rows, "text string, lang string").union(copies))
+    unseen = corpora.documents(spark, [(number, speak(rng, "bb")) for number in range(20)])
+    assert fitted.keep(unseen, ["bb"], above=0.9).count() == 20
+
+
+def test_the_number_of_languages_is_the_callers_choice(spark):
+    own_letter = "decode(unhex(hex(id + 20000)), 'UTF-16BE')"
+    many = spark.range(260).selectExpr(f"repeat({own_letter}, 9) AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="max_languages = 256"):
+        LanguageModel.fit(many)
+    fitted = LanguageModel.fit(many, max_examples=10, max_sample_bytes=10, max_languages=260)
+    assert fitted.predict(many).where("lang_pred = lang").count() == 260
+
+
 def test_l1_penalty_zeroes_the_weights_of_noise():
     rng = np.random.default_rng(1)
     examples = [
