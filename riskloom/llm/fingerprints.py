@@ -51,9 +51,12 @@ def delete(lanes: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """An estimate from 0 to 1 of the Jaccard similarity of two fingerprints' paragraphs.
+    """An estimate from 0 to 1 of the Tanimoto similarity of two texts' paragraph counts.
 
-    It is 1 for equal fingerprints, and its standard error is about 0.07 at most.
+    For counts ``a`` and ``b`` that is ``sum(ab) / sum(a² + b² - ab)``. It is the Jaccard similarity
+    of the paragraphs only if none is repeated. A repeated one weighs by the square of its count, so
+    remove rules and other boilerplate first, or texts that merely share those will look alike. The
+    estimate is 1 for equal fingerprints, and its standard error is about 0.09 at most.
     """
     first, second = as_column(first), as_column(second)
 

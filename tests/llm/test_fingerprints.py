@@ -1,7 +1,11 @@
 """The algebra of multiset fingerprints. The texts are made up for the tests."""
 
+from collections import Counter
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from riskloom.llm import fingerprints as fp
 from riskloom.sources.inputs import local_table
@@ -20,6 +24,35 @@ def of_pairs(spark, pairs, column):
     return [value for _, value in sorted(table.select("n", column).collect())]
 
 
+def brute_force(text):
+    """A text's fingerprint in hexadecimal digits."""
+    paragraphs = (line.strip(" \t\r\f\v") for line in (text or "").split("\n"))
+    digests = [sha256(paragraph.encode()).digest() for paragraph in paragraphs if paragraph]
+    lanes = []
+    for lane in range(fp.LANES):
+        seed = xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+        nine_bits = [xxh64_intdigest(digest, seed) >> 55 for digest in digests]
+        lanes.append(sum((bits if bits < 256 else bits - 512) | 1 for bits in nine_bits))
+    return "".join(f"{total % 2**32:08x}" for total in lanes)
+
+
+def test_agrees_with_brute_force(spark):
+    texts = [text for _, text in corpora.tangled_corpus(1)] + [lines(0, 300) + "\n---" * 40]
+    found = of_pairs(spark, [(text, None) for text in texts], fp.to_hex(fp.fingerprint("a")))
+    assert found == [brute_force(text) for text in texts]
+
+
+def test_likeness_weighs_a_repeated_paragraph_by_the_square_of_its_count(spark):
+    def tanimoto(*texts):
+        a, b = (Counter(text.split("\n")) for text in texts)
+        return sum(a[p] * b[p] for p in a) / sum(a[p] ** 2 + b[p] ** 2 - a[p] * b[p] for p in a | b)
+
+    rules = [(20, 20), (5, 5), (20, 5), (20, 0)]
+    pairs = [(lines(0, 50) + "\n---" * a, lines(50, 100) + "\n---" * b) for a, b in rules]
+    near = of_pairs(spark, pairs, fp.likeness(fp.fingerprint("a"), fp.fingerprint("b")))
+    assert near == pytest.approx([tanimoto(*pair) for pair in pairs], abs=0.15)
+
+
 def test_equal_exactly_for_equal_multisets_of_paragraphs(spark):
     same = [("a\nb\nb", "b\na\nb"), (" a \r\n\n\nb", "b\na\n"), (None, ""), (None, " \n\t")]
     different = [("a\nb", "a\nb\nb"), ("a b", "a\nb"), ("a", "A"), ("a\n" * 65_536, "")]

@@ -1,10 +1,13 @@
 """The shard lookup table and placement through it."""
 
 from collections import Counter
+from hashlib import sha256
+from itertools import cycle
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from riskloom.llm.queries import sharded_documents
 from riskloom.llm.sharding import MAX_SLOTS, ShardTable, shard_names
@@ -48,6 +51,25 @@ def test_rows_go_to_their_slots_owner_without_a_shuffle(spark, at_scale):
     assert "Exchange hash" not in physical_plan(placed)
 
 
+def test_placement_agrees_with_brute_force(spark):
+    shards, owners = shard_names(5), [None] * 101
+    for shard, _ in zip(cycle(shards), range(101)):
+        digest = sha256(shard.encode()).hexdigest()
+        slot, step = int(digest[:16], 16) % 101, int(digest[16:32], 16) % 100 + 1
+        while owners[slot]:
+            slot = (slot + step) % 101
+        owners[slot] = shard
+
+    def plain_shard(key):
+        hashed = xxh64_intdigest(b"" if key is None else str(key).encode(), 42)
+        return owners[(hashed if hashed < 2**63 else hashed - 2**64) % 101]
+
+    rows = corpora.tangled_corpus(2)
+    placed = ShardTable.fill(shards, slots=101).place(corpora.documents(spark, rows)).collect()
+    expected = ((doc_id, text, plain_shard(doc_id)) for doc_id, text in rows)
+    assert corpora.in_any_order(placed) == corpora.in_any_order(expected)
+
+
 def test_empty_table_and_no_overwriting(spark, tmp_path):
     table, path = ShardTable.fill(["a"], slots=7), str(tmp_path / "shards")
     assert table.write(corpora.documents(spark, []), path).collect() == []
