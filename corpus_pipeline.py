@@ -4,16 +4,19 @@ Every stage takes the session, what the stage before kept, and the data folder.
 return the columns they were given, extra ones included. An empty table passes through as empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import BenchmarkIndex
-from riskloom.llm.documents import read_corpus_table, stow, unstow
+from riskloom.llm.documents import read_corpus_table, stored_once, stow, unstow
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.language_id import LanguageModel
 from riskloom.llm.queries import tokenized
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.session import output_folder
+from riskloom.sources.folders import version_of
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +37,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what a document with a smaller id holds for 50 bytes or more, and renew ``n_chars``.
+    """Cut out what a document with a smaller id holds for 50 bytes or more.
 
     A document that is cut down to white space goes. One that loses nothing, such as a null or empty
-    text, stays as it is. Rows that share an id do not count against each other.
+    text, stays as it is. Rows that share an id do not count against each other. A column
+    ``n_chars``, if there is one, is renewed.
     """
-    cut = remove_repeated_bytes(stow(docs, doc_id="long", text="string", n_chars="long"))
+    counted = {"n_chars": "long"} if "n_chars" in docs.columns else {}
+    cut = remove_repeated_bytes(stow(docs, doc_id="long", text="string", **counted))
     untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+    renewed = {name: F.when(untouched, F.col(name)).otherwise(F.length("text")) for name in counted}
     kept = cut.where(untouched | F.col("text").rlike(r"\S"))
-    return unstow(kept, docs, {"doc_id": "doc_id", "text": "text", "n_chars": n_chars})
+    return unstow(kept, docs, {"doc_id": "doc_id", "text": "text"} | renewed)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,11 +79,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet for the next to read.
 
-    The results go to new folders in ``output_dir``, by default within ``spark.checkpoint.dir``.
+    The results go to ``output_dir``, by default a new folder within ``spark.checkpoint.dir``. After
+    a stop, a run into the same ``output_dir`` goes on behind the last finished stage, unless the
+    input files have changed.
     """
     folder = output_folder(spark, output_dir)
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    version = version_of(spark, inputs, [name for name, _ in STAGES])[:16]
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_once(spark, f"{folder}/{name}", version, partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,11 +1,13 @@
 """Reading corpus tables, and carrying a caller's own columns through an operator."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import as_column
+from riskloom.sources import folders
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -15,6 +17,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_once(
+    spark: SparkSession, path: str, version: str, make: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table that an earlier run finished for this ``version``, or else what ``make`` gives.
+
+    Each attempt writes a new Parquet folder inside ``path``, so nothing is ever overwritten.
+    """
+    for attempt in count(1):
+        folder = f"{path}/{version}-{attempt}"
+        if not folders.exists(spark, folder):
+            make().write.parquet(folder)
+            folders.mark_committed(spark, folder)
+        if folders.is_committed(spark, folder):
+            return spark.read.parquet(folder)
+
+
 def stow(df: DataFrame, **used: str) -> DataFrame:
     """Cast the ``used`` columns to the given types and put all others in the struct ``stowed``.
 

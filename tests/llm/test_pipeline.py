@@ -6,6 +6,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpora
@@ -33,7 +34,12 @@ def run_on(spark, folder, docs, item):
 
 
 @pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
+def planted_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("pipeline")
+
+
+@pytest.fixture(scope="module")
+def planted(spark, planted_dir):
     rng = random.Random(1)
     docs = [(n, speak(rng, lang, 800), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
     item = speak(rng, "aa", 100)
@@ -42,7 +48,7 @@ def planted(spark, tmp_path_factory):
     docs += [(300, f"{speak(rng, 'aa', 400)}<{docs[4][1][:300]}>", None)]
     docs += [(301, docs[6][1][:300], "aa"), (400, f"{speak(rng, 'aa', 400)} {item}", "aa")]
     docs += [(None, speak(rng, "bb", 400), None), (500, speak(rng, "aa", 200_000), "aa")]
-    return docs, *run_on(spark, tmp_path_factory.mktemp("pipeline"), docs, item)
+    return docs, *run_on(spark, planted_dir, docs, item)
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(planted):
@@ -71,3 +77,38 @@ def test_tokens_decode_to_the_cleaned_texts(planted):
 
 def test_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, [], "an item")[0] == []
+
+
+def test_a_run_that_stops_in_the_third_stage_goes_on_from_there(
+    spark, planted, planted_dir, tmp_path, monkeypatch
+):
+    started = []
+
+    def watched(name, stage):
+        def run_stage(*arguments):
+            started.append(name)
+            kept = stage(*arguments)
+            return kept.where(F.raise_error("stopped").isNull()) if len(started) == 3 else kept
+
+        return name, run_stage
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(planted_dir), str(tmp_path))
+    resumed = corpus_pipeline.run(spark, str(planted_dir), str(tmp_path)).collect()
+    assert started == names[:3] + names[2:]
+    assert corpora.in_any_order(resumed) == corpora.in_any_order(planted[1])
+
+
+def test_finished_stages_are_not_reused_for_other_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _, docs, __: docs)])
+    for docs in ([(1, "a", None)], [(1, "a", None), (2, "b", None)]):
+        assert len(run_on(spark, tmp_path, docs, "an item")[0]) == len(docs)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_keep_null_and_empty_texts(spark, small_dir, name, stage):
+    rows = [(1, None), (2, None), (3, ""), (4, ""), (None, " "), (5, "some words")]
+    kept = stage(spark, corpora.documents(spark, rows), small_dir).collect()
+    assert sorted((row.doc_id for row in kept), key=str) == [1, 2, 3, 4, 5, None]
