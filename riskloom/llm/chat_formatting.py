@@ -11,19 +11,22 @@ Repeated rows count once. A null role is ``unknown`` and a null text is empty. T
 count whole, and an empty table gives an empty one.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import SPANS
-from riskloom.operators.joins import salted_join
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.joins import Lookup
+from riskloom.operators.ordering import running_totals, throughout, up_to_here
 from riskloom.session import checkpoint_and_release
 
 # The rolling hash is this many running sums of 32-bit hashes of a turn and its position.
 _LANES = [f"lane{number}" for number in range(4)]
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -53,65 +56,120 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
 
     Of equal ones, that with the least id stays. Returns ``conv_id``, ``n_turns`` and ``n_copies``.
     """
-    return _maximal(_prefixes(_turns(log)))
+    return _Outline.of(_turns(log, ChatTemplate()), TURNS_PER_PART).maximal
 
 
 def format_chats(
-    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render the ``maximal_conversations``, adding ``part``, ``text`` and ``trained_spans``.
+    """Render the ``maximal_conversations`` as ``text``, with ``trained_spans``.
+
+    The spans are the half-open character positions in ``text`` of the trained roles' texts and end
+    markers: the mask for the training loss.
 
-    A conversation with over ``turns_per_part`` turns goes on in further rows, numbered from 0 by
-    ``part``, so that no row is unbounded and no turn is lost. The spans are the half-open character
-    positions of the trained roles' texts and end markers: the mask for the training loss.
+    So that no row is unbounded, a conversation with over ``turns_per_part`` turns takes ``n_parts``
+    rows, numbered from 0 by ``part``. Their texts in that order are the whole text, in which a part
+    and its spans start at ``char_offset``. A later part lacks its context, so join the parts, or
+    window them, before training on them.
     """
-    turns = _turns(log)
-    prefixes = _prefixes(turns)
-    kept = salted_join(prefixes.drop("prefix", "n_turns"), _maximal(prefixes), ["conv_id"])
-    piece = F.struct(
-        "position",
-        template.header(F.col("role")).alias("header"),
-        template.body(F.col("text")).alias("body"),
-        F.col("role").isin(list(template.trained_roles)).alias("trained"),
-    )
-    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    parts = (
-        kept.join(turns, ["conv_id", "key"])
-        .groupBy("conv_id", "n_turns", "n_copies", part)
-        .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+    turns = _turns(log, template)
+    outline = _Outline.of(turns, turns_per_part)
+    whole = {"part": F.lit(0).cast("long"), "char_offset": F.lit(0).cast("long")}
+    placed = outline.short(turns).withColumns(whole)
+    if outline.long_turns is not None:
+        part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+        places = Lookup.of(outline.long_turns.select("conv_id", "key", part, "char_offset"))
+        long = outline.long_ids.attach(turns, ["conv_id"], "left_semi")
+        placed = placed.unionByName(places.attach(long, ["conv_id", "key"], "inner"))
+
+    # Repeated rows are merged before this shuffle, which is the only one that most texts see.
+    row = F.struct("conv_id", "part").alias("row")
+    parts = placed.groupBy(row).agg(
+        F.min("char_offset").alias("char_offset"),
+        F.sort_array(F.collect_set(F.struct("key", "header", "body", "trained"))).alias("pieces"),
     )
+    wanted = outline.maximal.withColumn("n_parts", F.ceil(F.col("n_turns") / turns_per_part))
+    wanted = wanted.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     rendered = F.transform("pieces", lambda p: F.concat(p.header, p.body, F.lit("\n")))
-    return parts.withColumns(
-        {"text": F.array_join(rendered, ""), "trained_spans": _trained_spans("pieces")}
-    ).drop("pieces")
+    return parts.join(wanted.select("*", row).hint("shuffle_hash"), "row").select(
+        *outline.maximal.columns,
+        "part",
+        "n_parts",
+        "char_offset",
+        F.array_join(rendered, "").alias("text"),
+        _trained_spans("pieces").alias("trained_spans"),
+    )
 
 
-def _turns(log: DataFrame) -> DataFrame:
+def _turns(log: DataFrame, template: ChatTemplate) -> DataFrame:
     """The turns, each with a ``key`` that identifies and orders it within its conversation."""
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256))
-    key = F.struct(F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest"))
-    present = log.where(F.isnotnull("conv_id"))
-    return present.select("conv_id", key.alias("key"), role.alias("role"), text.alias("text"))
-
+    digest = F.unhex(F.substring(F.sha2(F.concat(F.sha2(role, 256), text), 256), 1, 32))
+    return log.where(F.isnotnull("conv_id")).select(
+        "conv_id",
+        F.struct(F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest")).alias("key"),
+        template.header(role).alias("header"),
+        template.body(text).alias("body"),
+        role.isin(list(template.trained_roles)).alias("trained"),
+    )
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position`` from 1, and the hash of its conversation up to there as ``prefix``.
 
-    No text is moved for this, and a long conversation is spread over many tasks.
-    """
-    distinct = turns.select("conv_id", "key").distinct().withColumn("n", F.lit(1))
-    numbered = running_totals(distinct, ["conv_id"], ["key"], ["n"]).selectExpr(
+@dataclass(frozen=True)
+class _Outline:
+    """What is worked out without moving any text: which conversations are ``maximal`` and, if some
+    are too long for one task, their ids and where each of their turns stands."""
+
+    maximal: DataFrame
+    long_ids: Lookup
+    long_turns: DataFrame | None
+
+    @classmethod
+    def of(cls, turns: DataFrame, longest: int) -> "_Outline":
+        chars = (F.length("header") + F.length("body") + 1).alias("chars")
+        distinct = checkpoint_and_release(turns.select("conv_id", "key", chars).distinct())
+        sizes = distinct.groupBy("conv_id").count()
+        long_ids = Lookup.of(sizes.where(F.col("count") > longest).select("conv_id"))
+        if long_ids.table.isEmpty():
+            long, prefixes = None, _prefixes(distinct, _totals_in_one_task)
+        else:
+            long = _prefixes(long_ids.attach(distinct, ["conv_id"], "left_semi"), running_totals)
+            short = long_ids.attach(distinct, ["conv_id"], "left_anti")
+            prefixes = _prefixes(short, _totals_in_one_task).union(long)
+        return cls(checkpoint_and_release(_maximal(prefixes)), long_ids, long)
+
+    def short(self, turns: DataFrame) -> DataFrame:
+        """The turns of all other conversations."""
+        if self.long_turns is None:
+            return turns
+        return self.long_ids.attach(turns, ["conv_id"], "left_anti")
+
+
+def _prefixes(turns: DataFrame, accumulate: Callable[..., DataFrame]) -> DataFrame:
+    """Each turn's ``position`` from 1, and the hash of its conversation so far as ``prefix``."""
+    counted = accumulate(turns.withColumn("n", F.lit(1)), ["conv_id"], ["key"], ["n", "chars"])
+    numbered = counted.selectExpr(
         "conv_id",
         "key",
         "n_so_far AS position",
         "n_total AS n_turns",
+        "chars_so_far - chars AS char_offset",
         *(f"shiftright(xxhash64('{lane}', n_so_far, key.digest), 32) AS {lane}" for lane in _LANES),
     )
     prefix = F.struct("position", *(f"{lane}_so_far" for lane in _LANES)).alias("prefix")
-    rolled = running_totals(numbered, ["conv_id"], ["position"], _LANES)
-    return checkpoint_and_release(rolled.select("conv_id", "position", "key", "n_turns", prefix))
+    rolled = accumulate(numbered, ["conv_id"], ["key"], _LANES)
+    return rolled.select("conv_id", "key", "position", "n_turns", "char_offset", prefix)
+
+
+def _totals_in_one_task(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to be small."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    frames = {"so_far": up_to_here(window), "total": throughout(window)}
+    return df.withColumns(
+        {f"{name}_{kind}": F.sum(name).over(frames[kind]) for name in sums for kind in frames}
+    )
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Collapsing and rendering chat logs. All turns are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 from riskloom.llm.chat_formatting import format_chats, maximal_conversations
 from riskloom.llm.queries import chat_training_texts
 from riskloom.sources.inputs import local_table
 from tests.llm import corpora
-from tests.support import read_rows
+from tests.support import physical_plan, read_rows
 
 LOG = "conv_id long, turn long, role string, text string"
 
@@ -57,6 +58,34 @@ def test_odd_turns_are_rendered_whole_in_bounded_parts(spark):
     assert (second.n_turns, second.part, tied.conv_id, tied.n_copies) == (5, 1, 2, 2)
 
 
+def test_the_parts_rebuild_the_whole_text_and_mask(spark, at_scale):
+    roles = ["user", "assistant", "assistant"]
+    rows = [(1, turn, roles[turn % 3], "😀<|im_end|>" * (turn % 4)) for turn in range(50)]
+    log = local_table(spark, rows + rows[:1] * 3000 + [(2, *row[1:]) for row in rows[:5]], LOG)
+    (whole,) = format_chats(log).collect()
+    parts = format_chats(log, turns_per_part=7).orderBy("part").collect()
+    assert [(part.part, part.n_parts) for part in parts] == [(number, 8) for number in range(8)]
+    assert "".join(part.text for part in parts) == whole.text and whole.n_parts == 1
+    spans = [(p.char_offset + a, p.char_offset + b) for p in parts for a, b in p.trained_spans]
+    assert spans == whole.trained_spans
+
+
+def test_a_log_of_snapshots_gives_back_its_conversations(spark, medium_dir, tmp_path):
+    """Each sample conversation is logged anew after every turn, as a chat service would."""
+    rows = [tuple(row.values()) for row in read_rows(medium_dir, "conversations")]
+    logged = [
+        (conv_id * 1000 + last, *turn)
+        for conv_id, last, *_ in rows
+        for other, *turn in rows
+        if other == conv_id and turn[0] <= last
+    ]
+    local_table(spark, logged, LOG).write.parquet(str(tmp_path / "conversations.parquet"))
+    texts = chat_training_texts(spark, str(tmp_path))
+    assert len(re.findall("Exchange hash|FileScan", physical_plan(texts))) == 3
+    assert sorted(row.text for row in texts.collect()) == sorted(r[3] for r in brute_force(rows))
+    assert len({row[0] for row in logged}) > 3 * texts.count()
+
+
 def test_empty_table(spark):
     assert format_chats(local_table(spark, [], LOG)).collect() == []
 
