@@ -7,10 +7,13 @@ other token and costs the back-off weight (Allauzen, Mohri and Roark, 2003).
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
+from riskloom.llm import ragged
 from riskloom.llm.texts import GOLDEN, mix
 
 # The token that ends a text. As a history it stands for the start of the next.
@@ -23,18 +26,69 @@ _STRETCH = 128
 
 @dataclass(frozen=True)
 class Grams:
-    """A block's distinct n-grams of one order, numbered by rising hash.
+    """A block's distinct n-grams of one order, numbered by rising hash when they are first needed.
 
-    ``prefixes`` and ``suffixes`` are the n-grams of the order below that lack the last or the first
-    token. ``counts`` are occurrences in the block's training texts.
+    ``tokens`` are those of the block after one ``END``, and ``trained`` marks the ones that count.
+    An n-gram ends at each of the places ``ends``, with the hash that ``hash_at`` has there.
     """
 
-    hashes: np.ndarray
-    prefixes: np.ndarray
-    suffixes: np.ndarray
-    last_tokens: np.ndarray
-    counts: np.ndarray
-    opens_text: np.ndarray
+    length: int
+    tokens: np.ndarray
+    trained: np.ndarray
+    ends: np.ndarray
+    hash_at: np.ndarray
+    shorter: "Grams | None" = None
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The hash of each n-gram."""
+        return self._ranked[0]
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """How often each occurs in the block's training texts."""
+        return np.bincount(self._ranked[1][self.trained[self.ends]], minlength=len(self.hashes))
+
+    @cached_property
+    def prefixes(self) -> np.ndarray:
+        """The number that each has among the ``shorter`` ones, without its last token."""
+        return self._of_each(self._shorter_at, back=1)
+
+    @cached_property
+    def suffixes(self) -> np.ndarray:
+        """The same without its first token."""
+        return self._of_each(self._shorter_at)
+
+    @property
+    def last_tokens(self) -> np.ndarray:
+        """The token that each ends with."""
+        return self._of_each(self.tokens)
+
+    @property
+    def opens_text(self) -> np.ndarray:
+        """Whether its history begins with the start of a text."""
+        return self._of_each(self.tokens == END, back=self.length - 1) & (self.length > 1)
+
+    @cached_property
+    def _ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        if self.shorter:
+            return ragged.rank_hashes(self.hash_at[self.ends])
+        words = np.zeros(self.tokens.max() + 1, np.uint64)
+        words[self.tokens] = self.hash_at
+        return words, self.tokens[1:]
+
+    @cached_property
+    def _shorter_at(self) -> np.ndarray:
+        numbers = np.zeros_like(self.tokens)
+        if self.shorter:
+            numbers[self.shorter.ends] = self.shorter._ranked[1]
+        return numbers
+
+    def _of_each(self, at_places: np.ndarray, back: int = 0) -> np.ndarray:
+        """For each n-gram, what stands ``back`` places before its end wherever it occurs."""
+        values = np.empty(len(self.hashes), at_places.dtype)
+        values[self._ranked[1]] = at_places[self.ends - back]
+        return values
 
 
 def grams_of(words: np.ndarray, tokens: np.ndarray, trained: np.ndarray, order: int) -> list[Grams]:
@@ -43,21 +97,12 @@ def grams_of(words: np.ndarray, tokens: np.ndarray, trained: np.ndarray, order:
     ``tokens`` are numbers into the rising hashes ``words``, and ``trained`` marks those that count.
     """
     tokens, trained = np.append(END, tokens).astype(np.int32), np.append(False, trained)
-    nothing, singles = np.zeros(len(words), np.int32), np.arange(len(words), dtype=np.int32)
-    counts = np.bincount(tokens[trained], minlength=len(words))
-    orders = [Grams(words, nothing, nothing, singles, counts, nothing != 0)]
-    ends, gram_at = np.arange(1, len(tokens), dtype=np.int32), tokens
-    for back in range(1, order):
-        hashes = mix(orders[-1].hashes[gram_at[ends - 1]] * GOLDEN + words[tokens[ends]])
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        found_at = np.empty(len(distinct), np.int32)
-        found_at[numbers] = ends
-        counts = np.bincount(numbers[trained[ends]], minlength=len(distinct))
-        parts = gram_at[found_at - 1], gram_at[found_at], tokens[found_at]
-        orders.append(Grams(distinct, *parts, counts, tokens[found_at - back] == END))
-        gram_at = np.zeros_like(tokens)
-        gram_at[ends] = numbers
-        ends = ends[tokens[ends - back] != END]
+    word_at, ends = words.take(tokens), np.arange(1, len(tokens))
+    orders = [Grams(1, tokens, trained, ends, word_at)]
+    for length in range(2, order + 1):
+        hash_at = mix(np.roll(orders[-1].hash_at, 1) * GOLDEN + word_at)
+        orders.append(Grams(length, tokens, trained, ends, hash_at, orders[-1]))
+        ends = ends[tokens[ends - length + 1] != END]
     return orders
 
 
@@ -77,14 +122,14 @@ class Evidence:
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """Arcs sorted by ``state * alphabet + token``, and a failure arc per state, with log10 weights.
+    """Arcs found by ``state * alphabet + token``, and a failure arc per state, with log10 weights.
 
     The root has no history. Its failure arc consumes an unknown token and leads back to it.
     """
 
     order: int
     alphabet: int
-    arc_keys: np.ndarray
+    arc_keys: pd.Index
     arc_targets: np.ndarray
     arc_weights: np.ndarray
     failure_targets: np.ndarray
@@ -112,13 +157,11 @@ class BackoffAutomaton:
             tokens = grams.last_tokens[seen]
             keys = (first_states[length] + grams.prefixes[seen]) * alphabet + tokens
             targets = shorter[seen] if grams is orders[-1] else first_states[length + 1] + seen
-            by_key = np.argsort(keys)
-            parts = keys, np.where(tokens == END, start, targets), np.log10(chances[seen])
-            arcs.append([part[by_key] for part in parts])
-        # An arc that nothing takes, so that every search ends on one.
-        arcs.append([[np.iinfo(np.int64).max], [_ROOT], [0.0]])
-        columns = (*zip(*arcs, strict=True), *zip(*failures, strict=True))
-        return cls(len(orders), alphabet, *map(np.concatenate, columns))
+            arcs.append((keys, np.where(tokens == END, start, targets), np.log10(chances[seen])))
+        # An arc that nothing takes, for the searches that find none to point at.
+        arcs.append(([-1], [_ROOT], [0.0]))
+        keys, *columns = map(np.concatenate, (*zip(*arcs), *zip(*failures)))
+        return cls(len(orders), alphabet, pd.Index(keys), *columns)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Consume a token in each of many states: the next states, and the weights of the paths."""
@@ -126,9 +169,8 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             here = states[waiting]
-            keys = here * self.alphabet + tokens[waiting]
-            arcs = np.searchsorted(self.arc_keys, keys)
-            found = self.arc_keys[arcs] == keys
+            arcs = self.arc_keys.get_indexer(here * self.alphabet + tokens[waiting])
+            found = arcs >= 0
             weights[waiting] += np.where(found, self.arc_weights[arcs], self.failure_weights[here])
             states[waiting] = np.where(found, self.arc_targets[arcs], self.failure_targets[here])
             waiting = waiting[~found & (here != _ROOT)]

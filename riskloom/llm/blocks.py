@@ -6,7 +6,7 @@ that need less than the text work on a stored ``Digest`` of each block instead.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -136,9 +136,18 @@ class BlockedCorpus:
     def scan(self, function: Callable[..., Columns], schema: str | StructType) -> DataFrame:
         """The rows that ``function`` makes of each block."""
         fields, kind = _fields(schema), self.kind
-        return self.rows.groupBy("block").applyInArrow(
-            lambda rows: as_table(function(kind.of(rows)), fields), fields
-        )
+
+        def of_block(rows: pa.Table) -> pa.Table:
+            return as_table(function(kind.of(rows)), fields)
+
+        def of_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from of_block(pa.table(batch.slice(row, 1))).to_batches()
+
+        if kind is Digest:
+            return self.rows.mapInArrow(of_digests, fields)
+        return self.rows.groupBy("block").applyInArrow(of_block, fields)
 
     def revisit(
         self, notes: DataFrame, function: Callable[..., Columns], schema: str | StructType

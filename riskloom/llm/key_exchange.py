@@ -161,11 +161,17 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """A matrix of 64-bit integers, compressed. Bytes of like significance are put side by side."""
-    rows = [row.astype(np.min_scalar_type(row.max(initial=0))) for row in matrix.view(np.uint64)]
-    header = bytes([len(rows), *(row.itemsize for row in rows)])
-    planes = (row.view(np.uint8).reshape(-1, row.itemsize).T.tobytes() for row in rows)
-    return zstandard.compress(b"".join([header, *planes]), 1)
+    """A matrix of 64-bit integers, with each row's bytes of like significance compressed apart."""
+    rows = np.ascontiguousarray(matrix).view(np.uint64)
+    widths = [math.ceil(int(most).bit_length() / 8) for most in rows.max(axis=1, initial=1)]
+    header = bytes([len(rows), *widths])
+    stream = zstandard.ZstdCompressor(1).compressobj(len(header) + sum(widths) * rows.shape[1])
+    parts = [stream.compress(header)]
+    for row, width in zip(rows.view(np.uint8), widths, strict=True):
+        for place in range(width):
+            plane = stream.compress(np.ascontiguousarray(row[place::8]))
+            parts += [plane, stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -86,7 +86,7 @@ def _tokenise(block: Block) -> Columns:
     found = texts.words()
     # The end has hash 0, and thus the lowest number.
     hashes = np.insert(texts.hash_slices(found.starts, found.ends), found.bounds[1:], END)
-    words, tokens = np.unique(hashes, return_inverse=True)
+    words, tokens = ragged.rank_hashes(hashes)
     return {
         "word_gaps": np.diff(words, prepend=np.uint64(0)),
         "tokens": tokens,

@@ -54,6 +54,25 @@ def group_numbers(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy()
 
 
+def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in rising order, and each one's number among them.
+
+    Sorting values is several times faster than sorting indices. So each index takes the place of
+    its hash's low bits, and the few hashes that differ only in those are put right afterwards.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = tagged.view(np.int64) & (1 << bits) - 1
+    rising = hashes.take(order)
+    if (rising[1:] < rising[:-1]).any():
+        order = order[np.argsort(rising, kind="stable")]
+        rising = hashes.take(order)
+    is_new, numbers = np.ones(len(order), bool), np.empty(len(order), np.int32)
+    is_new[1:] = rising[1:] != rising[:-1]
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return rising[is_new], numbers
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as sorted spans that neither overlap nor touch."""
     order = np.argsort(starts)
