@@ -101,7 +101,7 @@ def _split(records: DataFrame, *from_header: Column) -> DataFrame:
     return (
         Lookup.of(layouts)
         .attach(records.where("record_no != 0"), ["file_name"])
-        .withColumn("fields", F.transform(_fields(text), present_text))
+        .withColumn("fields", F.transform(_fields(text), lambda field: present_text(field)))
         .withColumn("well_formed", text.rlike(_RECORD) & as_wide_as_header)
     )
 
