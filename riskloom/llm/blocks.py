@@ -202,8 +202,7 @@ class BlockedCorpus:
         counter, exchange = KeyCounts(self.blocks), KeyExchange(self.blocks)
 
         def send(block: Block) -> pa.Table:
-            distinct, counts = np.unique(counter.shorten(keys_of(block)), return_counts=True)
-            return exchange.send(block.number, distinct[None], counts[None])
+            return exchange.send(block.number, *counter.tally(keys_of(block)))
 
         return exchange.answers(self.scan(send, NOTES))
 
@@ -219,15 +218,20 @@ class KeyCounts:
 
     blocks: int
 
+    def tally(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block's distinct keys and their counts, as a ``KeyExchange`` takes them."""
+        distinct, counts = np.unique(self._shorten(keys), return_counts=True)
+        return distinct[None], counts[None]
+
     def read(self, notes: pa.Table, keys: np.ndarray) -> np.ndarray:
         """How often each of the block's ``keys`` occurs in the corpus."""
-        keys, (totals,) = self.shorten(keys), Answers.of(notes).values
+        keys, (totals,) = self._shorten(keys), Answers.of(notes).values
         rising = np.sort(keys)
         repeated = rising[ragged.run_bounds(rising)[:-1][totals > 1]]
         found = pc.index_in(keys, pa.array(repeated)).fill_null(len(repeated))
         return np.append(totals[totals > 1], 1)[found.to_numpy()]
 
-    def shorten(self, keys: np.ndarray) -> np.ndarray:
+    def _shorten(self, keys: np.ndarray) -> np.ndarray:
         """The keys with zeros in the bits that are not sent."""
         spare = max(32 - self.blocks.bit_length(), 0)
         return keys >> spare << spare

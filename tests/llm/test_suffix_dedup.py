@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm.blocks import Block, KeyCounts
+from riskloom.llm.key_exchange import KeyExchange
 from riskloom.llm.queries import repeated_bytes_report
 from riskloom.llm.suffix_dedup import _Search, remove_repeated_bytes
 from riskloom.llm.suffix_levels import SuffixLevels
@@ -88,7 +89,8 @@ def test_very_long_text_is_handled_whole(spark):
 def test_a_long_periodic_text_takes_little_more_memory_than_prose():
     rows = {"block": [0], "doc_id": [1], "row_hash": [1], "is_copy": [False], "text": ["a" * 10**6]}
     block, search = Block.of(pa.table(rows)), _Search(50, 1, 10_000)
-    seed_counts = pa.table(KeyCounts(1).send(0, search.seed_keys(block)))
+    exchange = KeyExchange(1)
+    seed_counts = exchange._answer(exchange.send(0, *KeyCounts(1).tally(search.seed_keys(block))))
     tracemalloc.start()
     fragments = search.fragments(block, seed_counts)
     peak = tracemalloc.get_traced_memory()[1]
