@@ -85,8 +85,8 @@ def salted_join(
     keys = list(keys)
     if many_partners and how in ("left_semi", "left_anti"):
         partners, many_partners = partners.select(*keys).distinct(), False
-    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = _probe(rows if key_rows is None else key_rows, keys, is_partner=False)
+    pieces = _pieces(rows)
+    probed = _probe(rows if key_rows is None else key_rows, keys)
     if many_partners:
         probed = probed.union(_probe(partners, keys, is_partner=True))
     grids = _hot_key_grids(probed, keys, pieces)
@@ -117,6 +117,14 @@ def salted_join(
     return joined.drop("_cell", "_row_copies", "_partner_copies")
 
 
+def has_hot_value(df: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether the probe finds a value, in any one of ``columns``, that could overload a task."""
+    hashes = F.array(*(F.xxhash64(F.lit(name), as_column(name)) for name in columns))
+    seen = _probe(df, columns).select(F.explode(hashes).alias("hash")).groupBy("hash").count()
+    most, total = seen.agg(F.max("count"), F.sum("count")).collect()[0]
+    return bool(total) and most > max(total / len(columns) / _pieces(df), 1)
+
+
 def attach_owner(history: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
     """Give each history row the columns of its account rows.
 
@@ -158,7 +166,11 @@ def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(as_column, others[:2]))
 
 
-def _probe(side: DataFrame, keys: Sequence[str], is_partner: bool) -> DataFrame:
+def _pieces(df: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _probe(side: DataFrame, keys: Sequence[str], is_partner: bool = False) -> DataFrame:
     """A fixed share of a table's keys."""
     # PySpark ignores ``seed`` unless the fraction is passed by name as well.
     probed = side.select(*keys).sample(fraction=_PROBED_SHARE, seed=1)

@@ -11,7 +11,7 @@ built in one of two ways:
 Either way the join is also salted for a loan that is listed very often.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,19 +72,21 @@ def balances_by_period(balances: DataFrame, periods: Sequence[int]) -> DataFrame
 
 
 def tallied_history(
-    loans: DataFrame, balances: DataFrame, *, padded: bool = False, listed: DataFrame | None = None
+    loans: DataFrame,
+    balances: DataFrame,
+    *,
+    padded: bool = False,
+    join: Callable[..., DataFrame] = salted_join,
 ) -> DataFrame:
-    """Count equal rows of the filled ``balances``, then join them to ``loans`` and decode them.
+    """Count equal rows of the filled ``balances``, then ``join`` them to ``loans`` and decode them.
 
-    With ``padded``, a loan without balances stays as one row without a month, status or level. If
-    ``loans`` is costly to compute, ``listed`` is the plain list to probe for hot loans instead.
+    With ``padded``, a loan without balances stays as one row without a month, status or level.
     """
     tallies = balances.groupBy(*balances.columns).agg(F.count("*").alias(ROWS))
     if not padded:
-        return with_levels(salted_join(loans, tallies, [LOAN], "inner", listed))
+        return with_levels(join(loans, tallies, [LOAN], "inner"))
     # Reports compress so well that their file size would tempt Spark to broadcast the tallies.
-    joined = salted_join(loans, tallies.hint("merge"), [LOAN], "left", listed)
-    return with_levels(joined.fillna({ROWS: 1}))
+    return with_levels(join(loans, tallies.hint("merge"), [LOAN], "left").fillna({ROWS: 1}))
 
 
 def read_period_history(

@@ -1,6 +1,7 @@
 """The history features: look-back statistics, trends and short-to-long-period fractions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.series import TalliedSeries
 from riskloom.functions.status import STATUS_CODES
 from riskloom.operators import lookback
-from riskloom.operators.joins import assemble_features
-from riskloom.operators.ordering import with_slices
+from riskloom.operators.joins import assemble_features, has_hot_value, salted_join
+from riskloom.operators.ordering import SLICE, with_slices
 from riskloom.operators.statistics import Measure, summarise_tallies
 from riskloom.operators.tables import fill_missing
 from riskloom.plans.applications import read_applications
@@ -154,11 +155,17 @@ def read_level_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def _history_segments(loans: DataFrame, balances: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The trend segments of the padded history, whose months are ordered by loan, then level.
 
-    Slices are cut on the list of loans, which is far shorter than the history. An owner of very
-    many loans spans several slices, and each loan brings a bounded number of tallies.
+    Without a hot owner or loan, each history goes to one task, and one shuffle serves all that
+    follows. Otherwise slices are cut on the list of loans, which is far shorter than the history.
+    An owner of very many loans spans several, and each loan brings a bounded number of tallies.
     """
-    listings = loans.where(F.col(APPLICANT).isNotNull()).groupBy(APPLICANT, LOAN).count()
-    sliced = with_slices(listings, [APPLICANT, LOAN])
-    history = tallied_history(sliced, balances, padded=True, listed=loans)
-    history = history.withColumn(ROWS, F.col(ROWS) * F.col("count"))
+    loans = loans.select(APPLICANT, LOAN).where(F.col(APPLICANT).isNotNull())
+    if has_hot_value(loans, [APPLICANT, LOAN]):
+        sliced = with_slices(loans.groupBy(APPLICANT, LOAN).count(), [APPLICANT, LOAN])
+        join = partial(salted_join, key_rows=loans)
+        history = tallied_history(sliced, balances, padded=True, join=join)
+        history = history.withColumn(ROWS, F.col(ROWS) * F.col("count"))
+    else:
+        history = tallied_history(loans, balances, padded=True, join=type(loans).join)
+        history = history.repartition(APPLICANT).withColumn(SLICE, F.lit(0))
     return lookback.trend_segments(history, APPLICANT, MONTH, LEVEL, [LOAN, LEVEL], ROWS, keep)

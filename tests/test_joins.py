@@ -7,6 +7,7 @@ from riskloom.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     Lookup,
     attach_owner,
+    has_hot_value,
     join_group_stats,
     salted_join,
 )
@@ -112,6 +113,12 @@ def test_a_loan_that_fills_half_the_loan_list_is_spread(spark, unaided, build, p
     assert max(loads) < 0.15 * sum(loads)
 
 
+def test_a_hot_value_is_found_in_any_column(spark):
+    table = with_hot_key(spark, 30000, 10, "other")
+    assert has_hot_value(table, ["other", "key"])
+    assert not has_hot_value(table, ["other"]) and not has_hot_value(table.limit(0), ["key"])
+
+
 def test_a_join_without_hot_keys_copies_nothing(spark, unaided):
     few, many = (spark.range(size).toDF("key") for size in (300, 30000))
     assert "Generate" not in physical_plan(salted_join(many, few, ["key"], many_partners=True))

@@ -20,11 +20,12 @@ from riskloom.plans.history_features import (
     history_features,
     multi_period_fractions,
 )
+from riskloom.plans.history_features_sql import HISTORY_FEATURES
 from riskloom.plans.loans import status_roll_rates
 from riskloom.plans.peers import cohort_top_deviators
 from riskloom.sources.inputs import read_table
 from riskloom.steps.history_steps import loan_level_trends, short_period_balances
-from tests.support import physical_plan, session_settings
+from tests.support import assert_matches_sql, physical_plan, session_settings
 
 
 def test_applications_are_never_shuffled(spark, small_dir):
@@ -40,6 +41,16 @@ def test_the_history_job_reads_each_table_once_and_stays_in_the_jvm(spark, at_sc
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Arrow|amt_credit", plan)
 
 
+@pytest.mark.parametrize("is_hot, shuffles", [(False, 5), (True, 8)])
+def test_histories_are_sliced_only_for_a_hot_owner_and_agree_either_way(
+    spark, at_scale, awkward_dir, monkeypatch, is_hot, shuffles
+):
+    monkeypatch.setattr("riskloom.plans.history_features.has_hot_value", lambda *_: is_hot)
+    features = history_features(spark, awkward_dir)
+    assert len(re.findall("Exchange (hash|range)", physical_plan(features))) == shuffles
+    assert_matches_sql(features, awkward_dir, HISTORY_FEATURES)
+
+
 def test_cohort_statistics_do_not_compute_the_history_beside_them(spark, small_dir):
     tables = (read_table(spark, small_dir, name) for name in ("bureau", "bureau_balance"))
     with_history = engineer_history(read_applications(spark, small_dir), *tables)
