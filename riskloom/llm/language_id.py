@@ -74,16 +74,18 @@ class LanguageModel:
         # An example holds each feature once at most, which bounds the room that a long text takes.
         size = F.least(F.octet_length("text"), F.lit(_FEATURES // _LONGEST_NGRAM)).alias("size")
         distinct = checkpoint(labelled.groupBy("lang", "draw", size).count())
-        sizes = distinct.groupBy("lang").sum("count").orderBy("lang").take(max_languages + 1)
+        sizes = distinct.groupBy("lang").agg(F.sum("count"), F.count("*"))
+        sizes = sizes.orderBy("lang").take(max_languages + 1)
         if len(sizes) > max_languages:
             raise ValueError(f"lang has more than max_languages = {max_languages} values")
         if not sizes:
             return cls([], np.ones(_FEATURES, np.float32), np.zeros(0, int), np.zeros((0, 0)), 1.0)
 
-        languages = [lang for lang, _ in sizes]
-        idf = _inverse_frequencies(labelled, sum(rows for _, rows in sizes))
-        shares = (max(limit // len(sizes), 1) for limit in (max_examples, max_sample_bytes))
-        sample = _sample(labelled, distinct, *shares)
+        languages = [lang for lang, _, _ in sizes]
+        idf = _inverse_frequencies(labelled, sum(rows for _, rows, _ in sizes))
+        examples, room = (max(limit // len(sizes), 1) for limit in (max_examples, max_sample_bytes))
+        likely = _low_draws(distinct, {lang: texts for lang, _, texts in sizes}, examples)
+        sample = _sample(labelled, likely, examples, room)
         training, held_out = [], []
         for label, lang in enumerate(languages):
             own = sample.filter(pc.equal(sample["lang"], lang)).sort_by("draw")
@@ -201,6 +203,13 @@ def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
+def _low_draws(distinct: DataFrame, texts: dict[str, int], wanted: int) -> DataFrame:
+    """Each language's least hashes, amply more than ``wanted``, found without ranking them all."""
+    counts = F.lit([float(count) for count in texts.values()])
+    of_language = F.map_from_arrays(F.lit(list(texts)), counts)[F.col("lang")]
+    return distinct.where((F.col("draw") / 2.0**64 + 0.5) * of_language <= 2 * wanted + 64)
+
+
 def _sample(labelled: DataFrame, distinct: DataFrame, examples: int, size: int) -> pa.Table:
     """The n-gram counts of each language's first ``examples`` texts, as far as ``size`` allows."""
 
@@ -214,7 +223,6 @@ def _sample(labelled: DataFrame, distinct: DataFrame, examples: int, size: int)
                 yield pa.record_batch([some["lang"], some["draw"], *lists], names)
 
     by_draw = Window.partitionBy("lang").orderBy("draw")
-    # Spark applies this rank limit in every map task too, so no language meets in one task.
     first = distinct.withColumn("n", F.row_number().over(by_draw)).where(F.col("n") <= examples)
     used = F.zeroifnull(F.sum("size").over(before_here(by_draw)))
     chosen = F.broadcast(first.withColumn("used", used).where(F.col("used") < size))
