@@ -266,19 +266,3 @@ def _copies(summary: DataFrame) -> DataFrame:
     """The rows whose text also occurs under a smaller id."""
     ids = summary.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return salted_join(summary, ids.where("low < high"), ["digest"]).where("doc_id > low")
-
-
-def _repeated_keys(sent: pa.Table) -> pa.Table:
-    """Answer each block with those of its keys that the bucket has twice or more."""
-    keys = ragged.flatten(sent["keys"])
-    groups = ragged.group_numbers(keys)
-    totals = np.bincount(groups, ragged.flatten(sent["counts"])).astype(np.int64)[groups]
-    repeated = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(repeated, ragged.list_bounds(sent["keys"]))
-    answers = {
-        "bucket": sent["bucket"],
-        "block": sent["block"],
-        "keys": ragged.to_lists(bounds, keys[repeated]),
-        "counts": ragged.to_lists(bounds, totals[repeated]),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)

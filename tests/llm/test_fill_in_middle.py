@@ -44,12 +44,14 @@ def brute_force(doc_id, text, style=FillInMiddle()):
 )
 def test_agrees_with_brute_force_and_can_be_undone(spark, style):
     rng = random.Random(1)
-    odd = ["<P>", "a <S> b", "x<M>", "<P <S <M", "P>S>M>", " ", " \n", "a ", "ÿ\xa0😀 \x85é", "\\0 \0"]
+    odd = ["<P>", "a <S> b", "x<M>", "<P <S <M", "P>S>M>", " ", " \n", "a "]
+    odd += ["ÿ\xa0😀 \x85é", "\\0 \0"]
     odd += ["".join(rng.choices("<>PSM \n", k=rng.randrange(9))) for _ in range(200)]
     long = [corpora.prose(rng, 150_000), "x" * 100_000, " " * 100_000]
     rows = corpora.tangled_corpus(2) + list(enumerate(odd * 4 + long * 2, 1000))
     made = style.transform(corpora.documents(spark, rows)).withColumn("undone", style.restore())
-    found = made.select("doc_id", "n_units", "form", "prefix_chars", "middle_chars", "text", "undone")
+    figures = ["n_units", "form", "prefix_chars", "middle_chars"]
+    found = made.select("doc_id", *figures, "text", "undone")
     expected = [(doc_id, *brute_force(doc_id, text, style), text) for doc_id, text in rows]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
