@@ -1,7 +1,7 @@
 """CSV files with a header, in the dialect that pandas and most other tools share (RFC 4180)."""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
