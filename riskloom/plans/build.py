@@ -122,9 +122,15 @@ def run_history_job(
 
 
 def scan_applicants(spark: SparkSession, path: str, style: CsvStyle = CsvStyle()) -> DataFrame:
-    """The applicant ids of an application file, whatever else it holds."""
+    """The applicant ids of an application file, or of a folder that Spark has written.
+
+    Files are split at their records, unless there are so many that all cores get a fair share.
+    """
+    sizes = [entry.size for entry in folders.listing(spark, path)]
+    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    layout = {"multiline": style.multiline, "split": len(sizes) < 2 or max(sizes) > 2 * fair_share}
     key = fields_of("application_test", APPLICANT)
-    return scan_csv_columns(spark, path, key, missing=style.missing, multiline=style.multiline)
+    return scan_csv_columns(spark, path, key, missing=style.missing, **layout)
 
 
 def build_features(

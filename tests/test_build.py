@@ -11,8 +11,8 @@ from riskloom.plans import build
 from riskloom.plans.applications_sql import APPLICATION_FEATURES
 from riskloom.plans.history_features import history_features
 from riskloom.plans.history_features_sql import HISTORY_FEATURES
-from riskloom.sources.csv_files import scan_csv
-from tests.support import assert_matches_sql, run_sql, session_settings
+from riskloom.sources.csv_files import scan_csv, write_csv
+from tests.support import assert_matches_sql, physical_plan, run_sql, session_settings
 
 
 @pytest.fixture
@@ -63,6 +63,15 @@ def test_many_tasks_share_one_file_of_applicants(spark, awkward_dir, inputs):
     assert_matches_sql(written.read(spark), awkward_dir, HISTORY_FEATURES)
 
 
+@pytest.mark.parametrize("parts, is_split", [(1, True), (2, True), (16, False)])
+def test_part_files_are_split_only_if_they_are_too_few(spark, tmp_path, parts, is_split):
+    rows = spark.range(0, 160, 1, parts).selectExpr("id AS sk_id_curr", "'two\\nlines' AS note")
+    write_csv(rows, str(tmp_path))
+    applicants = build.scan_applicants(spark, str(tmp_path))
+    assert ("FileScan csv" not in physical_plan(applicants)) == is_split
+    assert sorted(applicants.collect()) == [(number,) for number in range(160)]
+
+
 def test_the_command_line_takes_the_missing_tokens(spark, awkward_dir, inputs):
     balances, output = str(inputs / "bureau_balance.csv"), str(inputs / "out")
     pd.read_csv(balances, dtype=str).to_csv(balances, index=False, na_rep="#N/A")
