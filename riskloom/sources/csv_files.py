@@ -131,10 +131,12 @@ def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The data records' fields, and the text of malformed ones. Another header is an error."""
     # As a generator's output, the fields are worked out once however many filters read them.
     records = records.withColumn("fields", F.explode(F.array(record_fields(F.col("record_text")))))
-    header = ", ".join(f"lower({text_literal(name)})" for name in names)
+    spelt, lowered = (", ".join(map(text_literal, of)) for of in (names, map(str.lower, names)))
+    # The exact spelling is tried first, as a JVM's first lower() spends a second loading tables.
     data = records.where(
         f"""CASE WHEN header_of IS NULL THEN true
-                 WHEN transform(fields, name -> lower(name)) != array({header})
+                 WHEN fields = array({spelt}) THEN false
+                 WHEN transform(fields, name -> lower(name)) != array({lowered})
                  THEN raise_error(concat('CSV header does not conform: ', header_of)) END"""
     )
     return data.selectExpr(

@@ -149,3 +149,9 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, other, last):
     csv_file(tmp_path, other, "second.csv")
     with pytest.raises(Exception, match="CSV header does not conform|CSV header is not equal"):
         scan_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_headers_may_differ_in_case(spark, tmp_path):
+    csv_file(tmp_path, 'a,É\n1,"2\n3"\n', "first.csv")
+    csv_file(tmp_path, "A,é\n4,5\n", "second.csv")
+    assert sorted(scan_csv_text(spark, str(tmp_path)).collect()) == [("1", "2\n3"), ("4", "5")]
