@@ -2,17 +2,20 @@
 
 Spark splits a file at any line, and a task cannot see whether its split begins inside quotes. So a
 first scan has each split report how it would end in either case, and chaining those reports along
-the file settles every split. Each task then joins the lines of its own records. No text is shuffled
-but that of the records that a split boundary cuts through, one per boundary at most.
+the file settles every split. Where a boundary cuts through a record, the lines around it are
+brought together as a *seam*, and no other text is shuffled. The seams and what is left of the
+splits all begin and end between records, so one pass over both joins the lines of each record.
 
 A line is described by two flags: whether it ends inside quotes after beginning outside (``opens``)
 and after beginning inside (``stays_open``). Where they agree, the line *settles* the state whatever
 came before it. Otherwise it swaps the state or, like any line without a quote, leaves it alone.
+A line that settles or swaps is a *turn*.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,56 +30,64 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_PIECES = "record_text string, header_of string, file_name string, home long, split long"
+_MARKS = "file_name string, split long, old_seam long, seam_end long, new_seam long"
 
-# A file's name and the byte at which a split of it starts.
-Split = tuple[str, int]
+
+class Marks(NamedTuple):
+    """Which lines of a split belong to seams. A seam is known by the number of its first line.
+
+    The lines up to ``seam_end`` continue ``old_seam``, which began in an earlier split. Those from
+    ``new_seam`` onwards go on in a later one.
+    """
+
+    file_name: str
+    split: int
+    old_seam: int | None
+    seam_end: int | None
+    new_seam: int | None
 
 
 @dataclass(frozen=True)
 class SplitFiles:
-    """The lines of a file or folder, and where its quoted fields cross split boundaries.
-
-    For each split that begins inside quotes, ``homes`` has the split in which that record starts.
-    Splits begin after line feeds, so a file that has only carriage returns is one split.
-    """
+    """The numbered lines of a file or folder, where its headers begin, and where its seams lie."""
 
     lines: DataFrame
-    homes: Mapping[Split, int]
+    headers: Sequence[int]
+    marks: Sequence[Marks]
     has_line_breaks: bool
 
     @classmethod
     def scan(cls, spark: SparkSession, path: str) -> "SplitFiles":
         """Settle the splits from one small report each. A quote that never closes is refused."""
-        lines = _flagged_lines(spark, path)
+        lines = _numbered_lines(spark, path)
         reports = sorted(_reports(lines).collect(), key=lambda report: report[:2])
-        homes = {}
-        for name, in_file in groupby(reports, lambda report: report.file_name):
-            homes |= {(name, split): home for split, home in _chain(name, in_file)}
-        return cls(lines, homes, any(report.opens for report in reports))
+        by_file = groupby(reports, lambda report: report.file_name)
+        marks = [marks for name, in_file in by_file for marks in _chain(name, in_file)]
+        headers = [report.header for report in reports if report.header is not None]
+        return cls(lines, headers, marks, any(report.opens for report in reports))
+
+    @property
+    def seams(self) -> int:
+        """The number of records that a split boundary cuts through."""
+        return sum(marks.new_seam is not None for marks in self.marks)
 
     def records(self) -> DataFrame:
         """Each ``record_text``, with the file's name as ``header_of`` if it is the file's first.
 
         Empty lines between records are skipped.
         """
-        spark = self.lines.sparkSession
-        homes = spark.sparkContext.broadcast(self.homes)
-
-        def pieces(lines: DataFrame) -> DataFrame:
-            return lines.drop("length").mapInArrow(lambda b: _pieces(homes.value, b), _PIECES)
-
-        whole = pieces(self.lines).where("home IS NULL").select("record_text", "header_of")
-        if not self.homes:
-            return whole
-        crossed = {*self.homes, *((name, home) for (name, _), home in self.homes.items())}
-        crossed = F.broadcast(local_table(spark, crossed, "file_name string, split long"))
-        cut = pieces(self.lines.join(crossed, crossed.columns, "left_semi")).dropna(subset="home")
-        in_order = F.sort_array(F.collect_list(F.struct("split", "record_text")))
-        mended = cut.groupBy("file_name", "home").agg(
-            F.array_join(in_order["record_text"], ""), F.max("header_of")
-        )
-        return whole.union(mended.drop("file_name", "home"))
+        is_header = F.expr(f"n IN ({', '.join(map(str, self.headers)) or 'NULL'})")
+        lines = self.lines.withColumn("header_of", F.when(is_header, F.col("file_name")))
+        if self.marks:
+            # At most one short row per split, like the list of splits that Spark itself holds.
+            marks = F.broadcast(local_table(lines.sparkSession, self.marks, _MARKS))
+            seam = F.expr("if(n >= new_seam, new_seam, if(n <= seam_end, old_seam, NULL))")
+            lines = lines.join(marks, ["file_name", "split"], "left").withColumn("seam", seam)
+            seams = lines.where("seam IS NOT NULL").repartition("seam")
+            in_order = seams.sortWithinPartitions("seam", "split", "n")
+            lines = lines.where("seam IS NULL").union(in_order)
+        flagged = _with_flags(lines.select("line", "header_of"))
+        return flagged.mapInArrow(_joined_lines, "record_text string, header_of string")
 
 
 def record_fields(text: Column) -> Column:
@@ -91,92 +102,103 @@ def record_fields(text: Column) -> Column:
     return F.when(text.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(text, ","))
 
 
-def _flagged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its line end, its split and its two flags."""
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its line end, its split and a unique ``n`` that counts up in the split."""
     text = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
-        "_metadata.file_block_length AS length",
         "concat(value, chr(10)) AS line",
     )
     # Spark sizes splits by the cores it has when a scan is planned. Planning this one just once
-    # gives all passes the same splits, even if executors come or go between them.
+    # gives all passes the same splits and numbers, even if executors come or go between them.
     planned = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
     line = F.col("line")
     parted = F.regexp_extract_all(line, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
     lines = F.explode_outer(F.when(line.contains("\r"), parted).otherwise(F.array(line)))
+    numbers = F.monotonically_increasing_id()
+    return DataFrame(planned, spark).withColumn("line", lines).withColumn("n", numbers)
+
+
+def _with_flags(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
     has_quote = line.contains('"')
     flags = {
         "opens": has_quote & ~line.rlike(_CLOSED),
         "stays_open": ~(has_quote & F.concat(F.lit('"'), line).rlike(_CLOSED)),
     }
-    return DataFrame(planned, spark).withColumn("line", lines).withColumns(flags)
+    return lines.withColumns(flags)
 
 
 def _reports(lines: DataFrame) -> DataFrame:
-    """Per split with quotes, the last state that a line ``settled`` and the ``swaps`` since."""
-    turns = lines.where("opens OR NOT stays_open").withColumn("n", F.monotonically_increasing_id())
-    settling = "if(opens = stays_open, n, NULL)"
-    return turns.groupBy("file_name", "split", "length").agg(
-        F.expr(f"max_by(opens, {settling}) AS settled"),
-        F.expr(f"max(n) - coalesce(max({settling}), min(n) - 1) AS swaps"),
-        F.expr("any(opens) AS opens"),
-        F.expr("any(NOT stays_open) AS closes"),
+    """Per split, the last state that a line ``settled``, the ``swaps`` since, and where turns lie.
+
+    A line *closes* if it ends outside quotes after beginning inside, and is a *stop* if it ends
+    outside them in any case.
+    """
+    # The counter advances only where it is evaluated, so it numbers the turns.
+    turn = F.when(F.expr("opens OR NOT stays_open"), F.monotonically_increasing_id())
+    settling = "if(opens = stays_open, turn, NULL)"
+    figures = (
+        f"max_by(opens, {settling}) AS settled",
+        f"zeroifnull(max(turn) - coalesce(max({settling}), min(turn) - 1)) AS swaps",
+        "any(opens) AS opens",
+        "min(if(split = 0 AND ascii(line) NOT IN (10, 13), n, NULL)) AS header",
+        "min_by(n, turn) AS first_turn",
+        "min(if(stays_open, NULL, n)) AS first_close",
+        "max(if(opens OR stays_open, NULL, n)) AS last_stop",
+        "max_by(n, turn) AS last_turn",
+        "max(n) AS last_line",
     )
+    splits = _with_flags(lines).withColumn("turn", turn).groupBy("file_name", "split")
+    return splits.agg(*map(F.expr, figures))
 
 
-def _chain(name: str, reports: Iterable[Row]) -> Iterator[tuple[int, int]]:
-    """Each split of a file that begins inside quotes, with the split in which its record starts."""
-    inside, home = False, None
+def _chain(name: str, reports: Iterable[Row]) -> Iterator[Marks]:
+    """The marks of each split of a file that begins or ends inside quotes."""
+    seam = home = None
     for report in reports:
-        if inside and report.closes:
-            entered = range(home.split + home.length, report.split + 1, home.length)
-            yield from ((split, home.split) for split in entered)
-        if report.closes or not inside:
-            home = report
-        inside = (inside if report.settled is None else report.settled) != bool(report.swaps % 2)
-    if inside:
-        raise ValueError(f"{name} never closes a quote that opens at or after byte {home.split}")
-
-
-def _pieces(homes: Mapping[Split, int], batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """A task's records. Those that go on in another split carry their file and ``home``."""
-    for (name, split), lines in groupby(_within_splits(batches), _split_of):
-        home, header_is_next = homes.get((name, split)), split == 0
-        for texts, finished in _joined_lines(lines, inside=home is not None):
-            if not finished and home is None:
-                home = split
-
-            def on_first(value: object, kind: pa.DataType) -> pa.Array:
-                return pa.concat_arrays([pa.array([value], kind), pa.nulls(len(texts) - 1, kind)])
-
-            yield pa.record_batch(
-                {
-                    "record_text": texts,
-                    "header_of": on_first(name if header_is_next else None, texts.type),
-                    "file_name": on_first(name, texts.type),
-                    "home": on_first(home, pa.int64()),
-                    "split": on_first(split, pa.int64()),
-                }
-            )
-            home, header_is_next = None, False
-
-
-def _joined_lines(batches: Iterator[pa.RecordBatch], inside: bool) -> Iterator[tuple]:
-    """One split's records, some at a time, and whether they are finished: all but a last one."""
-    unfinished = None
-    for batch in batches:
-        quoted = _ends_inside(batch, inside)
-        nothing = pa.array([""], batch["line"].type)
-        lines = pa.concat_arrays([nothing if unfinished is None else unfinished, batch["line"]])
-        bounds = np.concatenate([[0], np.flatnonzero(~quoted) + 2, [len(lines)]])
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), nothing[0])
-        inside, unfinished = quoted[-1], texts[-1:]
-        records = pc.ascii_rtrim(texts[:-1], "\r\n")
-        if len(records := records.filter(pc.not_equal(records, ""))):
-            yield records, True
-    if inside:
-        yield unfinished, False
+        begins_inside, closes = seam is not None, report.first_close is not None
+        if begins_inside and not closes:
+            yield Marks(name, report.split, seam, report.last_line, None)
+            continue
+        settled = begins_inside if report.settled is None else report.settled
+        seam_end = report.first_close if begins_inside else None
+        new_seam = _seam_start(report, seam_end) if settled != bool(report.swaps % 2) else None
+        if begins_inside or new_seam is not None:
+            yield Marks(name, report.split, seam, seam_end, new_seam)
+        seam, home = new_seam, report.split
+    if seam is not None:
+        raise ValueError(f"{name} never closes a quote that opens at or after byte {home}")
+
+
+def _seam_start(report: Row, seam_end: int | None) -> int:
+    """The last line that surely begins a record, in a split that ends inside quotes.
+
+    A last turn that swaps is the one that opens the cut record. One that settles may lie in the
+    middle of it, so the seam then takes in all since the last known end of a record.
+    """
+    if report.swaps:
+        return report.last_turn
+    ends = [line for line in (seam_end, report.last_stop) if line is not None]
+    return max(ends) + 1 if ends else report.first_turn
+
+
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of a task's lines, of which the first begins one and the last ends one."""
+    inside, unfinished = False, ()
+    for batch in filter(len, batches):
+        lines, headers = batch["line"], batch["header_of"]
+        if inside:
+            lines, headers = map(pa.concat_arrays, zip(unfinished, (lines, headers), strict=True))
+        quoted, nothing = _ends_inside(batch, inside), pa.scalar("", lines.type)
+        starts = np.append(0, np.flatnonzero(~quoted) + 1 + inside)
+        grouped = pa.ListArray.from_arrays(np.append(starts, len(lines)), lines)
+        texts = pc.binary_join(grouped, nothing)
+        headers = headers.take(np.minimum(starts, len(lines) - 1))
+        inside, unfinished = quoted[-1], (texts[-1:], headers[-1:])
+        finished = pc.ascii_rtrim(texts[:-1], "\r\n")
+        records = pa.record_batch({"record_text": finished, "header_of": headers[:-1]})
+        yield records.filter(pc.not_equal(finished, nothing))
 
 
 def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
@@ -186,15 +208,3 @@ def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
     turns = np.cumsum(opens)
     void_turns = np.maximum.accumulate(np.where(settles, turns - opens, 0))
     return (turns - void_turns)[1:] % 2 == 1
-
-
-def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where a task goes on to its next split."""
-    for batch in filter(len, batches):
-        moved = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_name", "split"))
-        cuts = np.flatnonzero(pc.or_(*moved)) + 1
-        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
-
-
-def _split_of(batch: pa.RecordBatch) -> Split:
-    return batch["file_name"][0].as_py(), batch["split"][0].as_py()

@@ -66,7 +66,38 @@ def test_only_records_that_a_boundary_cuts_are_shuffled(spark, tmp_path):
         files = SplitFiles.scan(spark, path)
     splits = files.lines.select("split").distinct().count()
     tasks = [task for (task,) in files.records().select(F.spark_partition_id()).collect()]
-    assert 0 < sum(task >= splits for task in tasks) == len(files.homes) < splits
+    assert 0 < sum(task >= splits for task in tasks) == files.seams < splits
+
+
+def test_every_line_goes_to_python_once_and_without_its_file_name(spark, tmp_path):
+    with session_settings(spark, TINY_SPLITS):
+        files = SplitFiles.scan(spark, notes_file(tmp_path))
+    (sent,) = re.findall(r"MapInArrow \w+\((.*?)\)", physical_plan(files.records()))
+    assert files.seams > 0
+    assert re.findall(r"(\w+)#", sent) == ["line", "header_of", "opens", "stays_open"]
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+@pytest.mark.parametrize("end", ["", "\n"])
+def test_records_with_several_broken_fields_are_joined_across_seams(spark, tmp_path, end, compiled):
+    # With a line break at the end of each second note, no line ends a record for certain.
+    rows = [(str(i), "a" + "\nz" * (1 + i % 7), "b" + "\ny" * (i % 40) + end) for i in range(200)]
+    rows[90] = ("90", "x" + "\n" * 2000 + "z", "b\n" * 900 + "y" + end)
+    path = csv_file(tmp_path, "id,a,b\n" + "".join('{},"{}","{}"\n'.format(*row) for row in rows))
+    engine = {
+        "spark.sql.codegen.wholeStage": str(compiled),
+        "spark.sql.codegen.factoryMode": "FALLBACK" if compiled else "NO_CODEGEN",
+    }
+    with session_settings(spark, TINY_SPLITS | engine):
+        assert sorted(scan_csv_text(spark, path).collect()) == sorted(rows)
+
+
+def test_a_header_can_span_splits(spark, tmp_path):
+    header = 'id,"' + "long\n" * 400 + 'name"'
+    path = csv_file(tmp_path, f"\n{header}\n1,x\n")
+    with session_settings(spark, TINY_SPLITS):
+        records = SplitFiles.scan(spark, path).records().collect()
+    assert sorted((text, bool(name)) for text, name in records) == [("1,x", False), (header, True)]
 
 
 def test_a_file_without_quoted_line_breaks_stays_in_the_jvm(spark, tmp_path):
