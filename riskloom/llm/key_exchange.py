@@ -8,10 +8,13 @@ If every block wrote to every receiver, the notes would grow with the square of
 nobody writes to or hears from more than ``FAN_OUT`` others. A larger corpus gets further levels of
 receivers, which merge equal keys, pass them on, and hand the answers back. A receiver thus holds
 about one block's worth of keys, even if a key occurs in every block.
+
+Each level keeps a copy of the keys on disk until the answers are back. Where that is too much, the
+keys go in *waves*, each a range of the hashes, and one wave is answered before the next is sent.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
@@ -79,6 +82,11 @@ class KeyExchange:
         """How many receivers a key passes through."""
         return max(math.ceil(math.log2(self.blocks) / math.log2(self.fan_out)), 1)
 
+    @property
+    def radix(self) -> int:
+        """To how many receivers each sender writes."""
+        return math.ceil(self.blocks ** (1 / self.levels))
+
     def merge(self, keys: np.ndarray, values: np.ndarray) -> Merged:
         """Combine the values of equal keys."""
         order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
@@ -94,7 +102,7 @@ class KeyExchange:
 
         Each level replaces one digit of the sender's number by that of the hash, highest first.
         """
-        radix = math.ceil(self.blocks ** (1 / self.levels))
+        radix = self.radix
         unit = radix ** (self.levels - level - 1)
         digits = bucket_of(keys[0], radix**self.levels) // unit % radix
         bounds = ragged.run_bounds(digits)
@@ -118,6 +126,15 @@ class KeyExchange:
         both = received.cogroup(self.answers(passed_on, level + 1).groupBy("block"))
         return both.applyInArrow(lambda asked, told: self._answer(asked, told), NOTES)
 
+    def joined(self, waves: Sequence[DataFrame]) -> DataFrame:
+        """The answers to all waves, as if the keys had been sent at once."""
+        receivers = self.radix**self.levels
+        renumbered = (
+            told.withColumn("sender", F.col("sender") + wave * receivers)
+            for wave, told in enumerate(waves)
+        )
+        return reduce(DataFrame.union, renumbered)
+
     def _receive(self, notes: pa.Table) -> tuple[Merged, np.ndarray]:
         """The merged keys of some notes, and the bounds between the notes."""
         keys, values = ([*map(unpack, notes[name].to_pylist())] for name in ("keys", "values"))
@@ -144,6 +161,17 @@ class KeyExchange:
         return _notes(notes["sender"], notes["block"], [None] * len(packed), packed)
 
 
+def in_wave(
+    keys: np.ndarray, values: np.ndarray, wave: int, waves: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One wave's share of rising keys. Their hashes are stretched to reach all receivers."""
+    lowest, highest = (-(-(edge << 64) // waves) for edge in (wave, wave + 1))
+    chosen = (keys[0] >= lowest) & (keys[0] <= highest - 1)
+    stretched = keys[:, chosen]
+    stretched[0] *= np.uint64(waves)
+    return stretched, values[:, chosen]
+
+
 def by_topic(*notes: DataFrame) -> DataFrame:
     """Several sets of notes as one, for a pass that needs them all."""
     numbered = (part.withColumn("topic", F.lit(number)) for number, part in enumerate(notes))

@@ -22,7 +22,7 @@ from riskloom.llm import ragged
 from riskloom.llm.backoff_automaton import END, BackoffAutomaton, Evidence, Grams, grams_of
 from riskloom.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, Digest
 from riskloom.llm.documents import unstow
-from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, by_topic, of_topic
+from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, by_topic, in_wave, of_topic
 from riskloom.llm.texts import Texts
 from riskloom.models.sums import sum_over_batches
 from riskloom.session import checkpoint_and_release
@@ -34,7 +34,11 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 def score_documents(
-    docs: DataFrame, training: Column | bool = True, order: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    training: Column | bool = True,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    waves: int | None = None,
 ) -> DataFrame:
     """Learn an n-gram model from the rows that meet ``training``, and score every row with it.
 
@@ -52,18 +56,26 @@ def score_documents(
     Ids play no part, so they may be null or tied, and repeated rows each count and score alike.
     Texts of any length are handled whole. Without training rows all scores are 0, and an empty
     table gives an empty one. ``block_bytes`` bounds a task's memory and changes no result.
+
+    Neither does the number of ``waves`` in which the n-grams are exchanged. More of them take less
+    scratch disk and more passes. The default is one for each level of the exchange, so that the
+    disk stays in proportion to the corpus.
     """
-    if order < 1:
-        raise ValueError("a model needs an order of at least 1")
+    if order < 1 or (waves is not None and waves < 1):
+        raise ValueError("the order and the number of waves must be at least 1")
     marked = docs.select("*", F.lit(training).eqNullSafe(True).alias("is_training"))
     corpus = BlockedCorpus.of(marked, block_bytes).digested(_tokenise)
-    model = _Model(order, KeyExchange(corpus.blocks))
+    exchange = KeyExchange(corpus.blocks)
+    model = _Model(order, exchange, waves or exchange.levels)
 
     answers = []
     for length in range(order, 0, -1):
-        ask = partial(model.ask, length)
-        notes = corpus.revisit(answers[0], ask, NOTES) if answers else corpus.scan(ask, NOTES)
-        answers.insert(0, checkpoint_and_release(model.exchange.answers(notes)))
+        answered = []
+        for wave in range(model.waves):
+            ask = partial(model.ask, length, wave)
+            notes = corpus.revisit(answers[0], ask, NOTES) if answers else corpus.scan(ask, NOTES)
+            answered.append(checkpoint_and_release(exchange.answers(notes)))
+        answers.insert(0, exchange.joined(answered))
     totals = [model.totals(length, told) for length, told in enumerate(answers, 1)]
 
     scored = corpus.annotate(by_topic(*answers), partial(model.score, totals), _SCORES)
@@ -124,8 +136,9 @@ class _Model:
 
     order: int
     exchange: KeyExchange
+    waves: int
 
-    def ask(self, length: int, block: Digest, told: pa.Table | None = None) -> pa.Table:
+    def ask(self, length: int, wave: int, block: Digest, told: pa.Table | None = None) -> pa.Table:
         """The block's share of the values of its n-grams, given the answers on the longer ones."""
         orders = self._grams(block, min(length + 1, self.order))
         grams = orders[length - 1]
@@ -139,7 +152,8 @@ class _Model:
             contexts = tally(suffixes) + grams.counts * grams.opens_text
             values = [contexts, tally(prefixes), tally(prefixes, weights[counted])]
         values += [grams.counts] * (length == 1)
-        return self.exchange.send(block.number, grams.hashes[None], np.array(values, np.int64))
+        share = in_wave(grams.hashes[None], np.array(values, np.int64), wave, self.waves)
+        return self.exchange.send(block.number, *share)
 
     def totals(self, length: int, told: DataFrame) -> _Totals:
         """Add up the answers on one order, counting each n-gram where it is owned."""

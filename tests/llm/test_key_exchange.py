@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.llm import key_exchange
 from riskloom.llm.jaccard_join import jaccard_join
-from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, pack, unpack
+from riskloom.llm.key_exchange import NOTES, Answers, KeyExchange, in_wave, pack, unpack
 from riskloom.llm.substring_dedup import remove_repeated_windows
 from riskloom.llm.suffix_dedup import remove_repeated_bytes
 from riskloom.llm.texts import mix
@@ -59,6 +59,17 @@ def test_notes_grow_with_the_blocks_and_no_receiver_gets_many(blocks):
             notes = pa.concat_tables(exchange._pass_on(inbox, level) for inbox in inboxes)
 
 
+@pytest.mark.parametrize("waves", [1, 2, 3, 7])
+def test_waves_share_out_the_keys_in_order_and_each_reaches_all_receivers(waves):
+    edges = [(edge << 64) // waves + step for edge in range(waves + 1) for step in (-1, 0, 1)]
+    keys = np.union1d(keys_of(0, 3000), np.array([e for e in edges if 0 <= e < 2**64], np.uint64))
+    shares = [in_wave(keys[None], np.arange(len(keys))[None], n, waves) for n in range(waves)]
+    assert np.hstack([places[0] for _, places in shares]).tolist() == list(range(len(keys)))
+    for stretched, places in shares:
+        assert (stretched[0, 1:] > stretched[0, :-1]).all()
+        assert len(KeyExchange(8).send(0, stretched, places)) == 8
+
+
 def test_further_levels_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(key_exchange, "FAN_OUT", 4)
     rows = corpora.tangled_corpus(3)
