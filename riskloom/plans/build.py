@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from riskloom.functions.columns import quoted
+from riskloom.operators.joins import assemble_features
 from riskloom.operators.tables import drop_columns, sentinel_to_null
 from riskloom.plans.applications import (
     COHORT_KEYS,
@@ -24,7 +25,7 @@ from riskloom.plans.applications import (
     row_features,
     stack_applications,
 )
-from riskloom.plans.history_features import engineer_history
+from riskloom.plans.history_features import borrower_features
 from riskloom.session import checkpoint, output_folder, side_by_side
 from riskloom.sources import folders
 from riskloom.sources.csv_fields import MISSING_TOKENS
@@ -112,13 +113,14 @@ def run_history_job(
         spark, applications_csv
     ):
         raise ValueError(f"{applications_csv} is not completely written")
-    inputs = side_by_side(
+    # Only the last join needs the applicants, so the search for their records holds nothing up.
+    applicants, borrowers = side_by_side(
         spark,
         partial(scan_applicants, spark, applications_csv, style),
-        partial(_scan_loans, spark, bureau_csv, style),
-        partial(_scan_balances, spark, balance_csv, style),
+        partial(_scan_borrowers, spark, bureau_csv, balance_csv, style),
     )
-    return _write(_spelt(engineer_history(*inputs), [applications_csv], style), output)
+    features = assemble_features(applicants, [borrowers], APPLICANT)
+    return _write(_spelt(features, [applications_csv], style), output)
 
 
 def scan_applicants(spark: SparkSession, path: str, style: CsvStyle = CsvStyle()) -> DataFrame:
@@ -199,6 +201,18 @@ def _scan_applications(
     return checkpoint(applications) if style.multiline else applications
 
 
+def _scan_borrowers(
+    spark: SparkSession, bureau_csv: str, balance_csv: str, style: CsvStyle
+) -> DataFrame:
+    """The history features of all who own a loan."""
+    loans, balances = side_by_side(
+        spark,
+        partial(_scan_loans, spark, bureau_csv, style),
+        partial(_scan_balances, spark, balance_csv, style),
+    )
+    return borrower_features(loans, balances)
+
+
 def _scan_loans(spark: SparkSession, path: str, style: CsvStyle) -> DataFrame:
     """The loan list, which holds no free text."""
     columns = fields_of("bureau", LOAN, APPLICANT)

@@ -41,6 +41,11 @@ def engineer_history(applicants: DataFrame, loans: DataFrame, balances: DataFram
     An applicant without loans is null throughout. A listed loan with a status that cannot be
     decoded, in any month, fails the job. The balances are read once.
     """
+    return assemble_features(applicants, [borrower_features(loans, balances)], APPLICANT)
+
+
+def borrower_features(loans: DataFrame, balances: DataFrame) -> DataFrame:
+    """The features of ``engineer_history``, with one row for each owner of a loan."""
     suspect = ~F.col(STATUS).isin(*STATUS_CODES)
     needed = recent_balances(balances.select(LOAN, MONTH, STATUS), LONG_PERIOD, also=suspect)
     # Only the trend tells months apart, so the earlier ones are tallied as one.
@@ -52,8 +57,7 @@ def engineer_history(applicants: DataFrame, loans: DataFrame, balances: DataFram
     measures = lookback.lookback_measures(MONTH, PERIODS, HISTORY_SPECS)
     trend = lookback.trend_aggregates(MONTH, LEVEL, [SHORT_PERIOD], ROWS)
     features = summarise_tallies(segments, [APPLICANT], measures, ROWS, also=trend)
-    features = features.select("*", *lookback.period_fractions(features, [PERIODS]))
-    return assemble_features(applicants, [features], APPLICANT)
+    return features.select("*", *lookback.period_fractions(features, [PERIODS]))
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
