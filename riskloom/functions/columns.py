@@ -26,6 +26,11 @@ def text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def unused_prefix(names: Iterable[str]) -> str:
+    """More underscores than any of ``names`` starts with, to mark an operator's working columns."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for name in names), default=0))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the one with exactly this name, dots and all."""
     return F.expr(quoted(value)) if isinstance(value, str) else value

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.columns import all_present, as_column, quoted
+from riskloom.functions.columns import all_present, as_column, quoted, unused_prefix
 from riskloom.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
@@ -54,12 +54,13 @@ class Lookup:
 def join_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append each group's statistics to its rows. A row with a null key gets nulls."""
     added = [name for name in stats.columns if name not in keys]
-    return Lookup.of(stats).attach(df, keys).select(*df.columns, *added)
+    return Lookup.of(stats).attach(df, keys).selectExpr(*map(quoted, [*df.columns, *added]))
 
 
 def rows_matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``wanted``. For few keys, that is just a scan."""
-    return Lookup.of(wanted.select(*keys).distinct()).attach(table, keys, "left_semi")
+    wanted_keys = wanted.selectExpr(*map(quoted, keys)).distinct()
+    return Lookup.of(wanted_keys).attach(table, keys, "left_semi")
 
 
 def salted_join(
@@ -78,7 +79,7 @@ def salted_join(
     unless ``many_partners`` says that a key can be hot among the partners too.
 
     Hot keys are found by probing ``rows``, or ``key_rows`` if that is a cheaper table with the same
-    keys. The probe affects only the balance: every row is joined.
+    keys. The probe affects only the balance: every row is joined. Columns may have any names.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
@@ -89,38 +90,42 @@ def salted_join(
     probed = _probe(rows if key_rows is None else key_rows, keys)
     if many_partners:
         probed = probed.union(_probe(partners, keys, is_partner=True))
-    grids = _hot_key_grids(probed, keys, pieces)
+    grids = _hot_key_grids(probed, pieces)
     if grids is None:
         return rows.join(partners, keys, how)
 
-    lines, columns = (F.coalesce(name, F.lit(1)) for name in ("_lines", "_columns"))
+    own = unused_prefix([*rows.columns, *partners.columns])
+    salt, shape = f"{own}cell", [f"{own}lines", f"{own}columns"]
+    row_copies, partner_copies = copies = [f"{own}row_copies", f"{own}partner_copies"]
+    grids = grids.toDF(*keys, *shape)
+    lines, columns = (F.coalesce(name, F.lit(1)) for name in shape)
 
     def placed(side: DataFrame, choices: Column) -> DataFrame:
         # Null keys match nothing, so they can go anywhere.
         drawn = F.pmod(_scatter(side, keys), F.when(all_present(keys), choices).otherwise(pieces))
-        return side.join(F.broadcast(grids), keys, "left").withColumn("_cell", drawn)
+        return side.join(F.broadcast(grids), keys, "left").withColumn(salt, drawn)
 
-    cell = F.col("_cell")
+    cell = F.col(salt)
     left, right = placed(rows, lines), placed(partners, columns)
     if many_partners:
         along_line = F.sequence(cell * columns, (cell + 1) * columns - 1)
-        left = left.withColumn("_cell", F.explode(along_line))
+        left = left.withColumn(salt, F.explode(along_line))
     down_column = F.sequence(cell, cell + (lines - 1) * columns, columns)
-    right = right.withColumn("_cell", F.explode(down_column))
-    left = left.withColumn("_row_copies", columns).drop("_lines", "_columns")
-    right = right.withColumn("_partner_copies", lines).drop("_lines", "_columns")
-    joined = left.join(right, [*keys, "_cell"], how)
+    right = right.withColumn(salt, F.explode(down_column))
+    left = left.withColumn(row_copies, columns).drop(*shape)
+    right = right.withColumn(partner_copies, lines).drop(*shape)
+    joined = left.join(right, [*keys, salt], how)
     if how in ("left", "right"):
         # Whatever was copied has a match in some cell, even if it has none in this one.
-        matched = all_present(["_row_copies", "_partner_copies"])
-        joined = joined.where(matched | (F.coalesce("_row_copies", "_partner_copies") == 1))
-    return joined.drop("_cell", "_row_copies", "_partner_copies")
+        joined = joined.where(all_present(copies) | (F.coalesce(*copies) == 1))
+    return joined.drop(salt, *copies)
 
 
 def has_hot_value(df: DataFrame, columns: Sequence[str]) -> bool:
     """Whether the probe finds a value, in any one of ``columns``, that could overload a task."""
-    hashes = F.array(*(F.xxhash64(F.lit(name), as_column(name)) for name in columns))
-    seen = _probe(df, columns).select(F.explode(hashes).alias("hash")).groupBy("hash").count()
+    probed = _probe(df, columns)
+    hashes = F.array(*(F.xxhash64(F.lit(name), name) for name in probed.columns[:-1]))
+    seen = probed.select(F.explode(hashes).alias("hash")).groupBy("hash").count()
     most, total = seen.agg(F.max("count"), F.sum("count")).collect()[0]
     return bool(total) and most > max(total / len(columns) / _pieces(df), 1)
 
@@ -171,19 +176,21 @@ def _pieces(df: DataFrame) -> int:
 
 
 def _probe(side: DataFrame, keys: Sequence[str], is_partner: bool = False) -> DataFrame:
-    """A fixed share of a table's keys."""
+    """A fixed share of a table's keys, named by their position, and then ``_is_partner``."""
+    numbered = side.selectExpr(*(f"{quoted(key)} AS key{i}" for i, key in enumerate(keys)))
     # PySpark ignores ``seed`` unless the fraction is passed by name as well.
-    probed = side.select(*keys).sample(fraction=_PROBED_SHARE, seed=1)
+    probed = numbered.sample(fraction=_PROBED_SHARE, seed=1)
     return probed.withColumn("_is_partner", F.lit(is_partner))
 
 
-def _hot_key_grids(probed: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame | None:
+def _hot_key_grids(probed: DataFrame, pieces: int) -> DataFrame | None:
     """The grids of the keys with over ``1 / pieces`` of the work: fewer than ``pieces`` keys.
 
     A key's work is its rows, its partners and their pairs, so a key that stands out on neither side
     can still be hot. The shape makes the fewest copies. A side is cut into no more parts than the
     probe saw rows of it, so no key is copied for rows that it does not have.
     """
+    keys = probed.columns[:-1]
     seen = probed.groupBy(*keys).agg(
         F.expr("count_if(NOT _is_partner) AS _rows"), F.expr("count_if(_is_partner) AS _partners")
     )
@@ -197,7 +204,7 @@ def _hot_key_grids(probed: DataFrame, keys: Sequence[str], pieces: int) -> DataF
     lines = f"least(ceil(sqrt(_cells * {rows} / {partners})), _cells, greatest(_rows, 1))"
     columns = f"least(ceil(_cells / {lines}), greatest(_partners, 1))"
     grids = seen.withColumn("_cells", cells).selectExpr(
-        *map(quoted, keys), f"{lines} AS _lines", f"{columns} AS _columns"
+        *keys, f"{lines} AS _lines", f"{columns} AS _columns"
     )
     hot = grids.where("_lines * _columns > 1").toArrow()
     return probed.sparkSession.createDataFrame(hot, grids.schema) if len(hot) else None

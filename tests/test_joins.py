@@ -145,3 +145,28 @@ def test_statistics_are_broadcast_only_within_the_limit(spark, at_scale, rows, l
     assert ("Exchange hashpartitioning" in physical_plan(joined)) == shuffled
     expected = rows.join(stats, "key", "left").select("payload", "key", "count")
     assert_same_rows(joined.toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("key", ["loan.id", "_rows", "_cells", "_is_partner", "count"])
+def test_the_key_of_a_hot_loan_may_have_any_name(spark, unaided, key):
+    history = with_hot_key(spark, 6000, 2, "report").toDF(key, "report.no")
+    accounts = spark.range(50).selectExpr("id", "id * 2").toDF(key, "owner.id")
+    owned = attach_owner(history, accounts, key)
+    assert "Generate" in physical_plan(owned) and has_hot_value(history, [key])
+    assert_same_rows(owned.toArrow(), history.join(accounts, key, "right").toArrow())
+
+
+def test_columns_named_like_the_salt_come_through_a_salted_join(spark, unaided):
+    history = with_hot_key(spark, 6000, 2, "_cell").selectExpr("*", "7 _LINES", "8 _row_copies")
+    accounts = spark.range(50).selectExpr("id key", "id _columns", "5 _partner_copies", "6 __cell")
+    owned, plain = attach_owner(history, accounts, "key"), history.join(accounts, "key", "right")
+    assert "Generate" in physical_plan(owned) and owned.columns == plain.columns
+    assert_same_rows(owned.toArrow(), plain.toArrow())
+
+
+def test_statistics_join_onto_columns_with_dots_in_their_names(spark):
+    table = spark.range(4).selectExpr("id % 2 AS `branch.code`", "id AS `loan.size`")
+    stats = table.groupBy("`branch.code`").agg(F.max("`loan.size`").alias("loan.max"))
+    joined = join_group_stats(table, stats, ["branch.code"])
+    assert joined.columns == ["branch.code", "loan.size", "loan.max"]
+    assert sorted(joined.collect()) == [(0, 0, 2), (0, 2, 2), (1, 1, 3), (1, 3, 3)]
