@@ -71,8 +71,8 @@ class FillInMiddle:
 
         A text that is null, empty or holds a marker stays plain; null stays null and has no units.
         A null ``doc_id`` draws as the empty string. Rows that share an id share their draws, so
-        repeated rows agree. Texts of any length are handled whole, and an empty table gives an
-        empty one. Bytes that are not UTF-8 become U+FFFD.
+        repeated rows agree. A text of any length is handled whole, in about ten times its size of
+        memory, and an empty table gives an empty one. Bytes that are not UTF-8 become U+FFFD.
         """
 
         def rearrange(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -110,11 +110,9 @@ class FillInMiddle:
         cut, other_cut, chance, kind = (pc.list_element(draws, number) for number in range(4))
         raw = texts.fill_null("").cast(pa.binary())
         ended = pc.replace_substring_regex(raw, UNITS[self.unit], rb"\0" + _UNIT_END)
-        # Each list ends with an empty piece, which falls to the suffix.
-        units = pc.split_pattern(ended, _UNIT_END)
-        boundaries = pc.list_value_length(units).cast(pa.int64())
+        boundaries = pc.add(pc.subtract(pc.binary_length(ended), pc.binary_length(raw)), 1)
         cuts = _modulo(cut, boundaries), _modulo(other_cut, boundaries)
-        parts = _by_role(units, pc.min_element_wise(*cuts), pc.max_element_wise(*cuts))
+        parts = _parts(ended, pc.min_element_wise(*cuts), pc.max_element_wise(*cuts))
         prefix, middle, suffix = (part.cast(texts.type) for part in parts)
 
         plain = pc.or_(pc.equal(raw, b""), pc.greater_equal(_modulo(chance, 100), self.percent))
@@ -139,6 +137,22 @@ class FillInMiddle:
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _parts(ended: pa.BinaryArray, *cuts: pa.Array) -> Iterator[pa.Array]:
+    """The prefixes, middles and suffixes of texts in which ``_UNIT_END`` follows every unit.
+
+    Long texts are split a stretch of bytes at a time. A stretch's last piece is the start of the
+    next one's first unit, so it has that unit's ordinal and role.
+    """
+    stretches = []
+    for start in range(0, pc.max(pc.binary_length(ended)).as_py() + 1, _CHUNK_BYTES):
+        units = pc.split_pattern(pc.binary_slice(ended, start, start + _CHUNK_BYTES), _UNIT_END)
+        pieces = pc.list_value_length(units).cast(pa.int64())
+        inside = (pc.max_element_wise(pc.min_element_wise(cut, pieces), 0) for cut in cuts)
+        stretches.append(list(_by_role(units, *inside)))
+        cuts = [pc.subtract(cut, pc.subtract(pieces, 1)) for cut in cuts]
+    return (pc.binary_join_element_wise(*of_role, b"") for of_role in zip(*stretches))
+
+
 def _by_role(units: pa.ListArray, first_cut: pa.Array, second_cut: pa.Array) -> Iterator[pa.Array]:
     """Each list's units before, between and after its two cuts, joined."""
     flat, parents = pc.list_flatten(units), pc.list_parent_indices(units)

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
+from riskloom.llm import fill_in_middle
 from riskloom.llm.fill_in_middle import FillInMiddle
 from riskloom.llm.queries import infilling_report
 from tests.llm import corpora
@@ -56,6 +58,19 @@ def test_agrees_with_brute_force_and_can_be_undone(spark, style):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("unit", UNITS)
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+def test_stretches_may_end_inside_units_and_characters(monkeypatch, unit, stretch):
+    monkeypatch.setattr(fill_in_middle, "_CHUNK_BYTES", stretch)
+    rng, style = random.Random(stretch), FillInMiddle(percent=90, unit=unit)
+    texts = [None, *("".join(rng.choices("ab \né😀", k=rng.randrange(30))) for _ in range(300))]
+    digests = (sha256(f"42:{doc_id}".encode()).digest() for doc_id in range(len(texts)))
+    draws = [[int.from_bytes(digest[at : at + 4]) for at in range(0, 16, 4)] for digest in digests]
+    made = style._rearranged(pa.array(texts), pa.array(draws)).to_pylist()
+    names = ["n_units", "form", "prefix_chars", "middle_chars", "text"]
+    assert made == [dict(zip(names, brute_force(*row, style))) for row in enumerate(texts)]
+
+
 def test_other_columns_are_kept_and_nothing_is_shuffled(spark):
     docs = corpora.with_clashing_columns(corpora.documents(spark, [(1, "a b")]), "made", "form")
     made = FillInMiddle(percent=100, spm_percent=0).transform(docs)
