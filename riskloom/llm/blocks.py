@@ -101,12 +101,16 @@ class BlockedCorpus:
     kind: type[Block] | type[Digest] = Block
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int, flag_copies: bool = False) -> "BlockedCorpus":
+    def of(
+        cls, docs: DataFrame, block_bytes: int, flag_copies: bool = False, any_ids: bool = False
+    ) -> "BlockedCorpus":
         """Measure ``docs`` and deal them by a hash of id and text, which spreads out copies.
 
         The rows of a crowd are dealt one by one. Where a row lands has no effect on any result.
+        Ids become integers, unless the caller only carries them along and so accepts ``any_ids``.
         """
-        rows = stow(docs, doc_id="long", text="string")
+        id_type = docs.select("doc_id").dtypes[0][1] if any_ids else "long"
+        rows = stow(docs, doc_id=id_type, text="string")
         rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
         rows = rows.withColumn("lot", F.col("row_hash"))
         summary = checkpoint(_summary(rows)) if flag_copies else _summary(rows)
@@ -251,7 +255,7 @@ def _summary(rows: DataFrame) -> DataFrame:
     return rows.select(
         "row_hash",
         "lot",
-        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"),
+        "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD).alias("bytes"),
     )
@@ -264,5 +268,6 @@ def _with_own_lots(rows: DataFrame) -> DataFrame:
 
 def _copies(summary: DataFrame) -> DataFrame:
     """The rows whose text also occurs under a smaller id."""
+    summary = summary.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
     ids = summary.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return salted_join(summary, ids.where("low < high"), ["digest"]).where("doc_id > low")

@@ -53,9 +53,10 @@ def score_documents(
     * ``base_score``, the log10 probability under add-one token frequencies, to compare it with.
 
     A null or empty text is its end alone. A row for which ``training`` is null is not learned from.
-    Ids play no part, so they may be null or tied, and repeated rows each count and score alike.
-    Texts of any length are handled whole. Without training rows all scores are 0, and an empty
-    table gives an empty one. ``block_bytes`` bounds a task's memory and changes no result.
+    Ids play no part, so they may be null, tied or of any type, and repeated rows each count and
+    score alike. Without training rows all scores are 0, and an empty table gives an empty one.
+    Texts are handled whole, so a task's memory follows the longest one or ``block_bytes``,
+    whichever is larger. ``block_bytes`` changes no result.
 
     Neither does the number of ``waves`` in which the n-grams are exchanged. More of them take less
     scratch disk and more passes. The default is one for each level of the exchange, so that the
@@ -64,7 +65,7 @@ def score_documents(
     if order < 1 or (waves is not None and waves < 1):
         raise ValueError("the order and the number of waves must be at least 1")
     marked = docs.select("*", F.lit(training).eqNullSafe(True).alias("is_training"))
-    corpus = BlockedCorpus.of(marked, block_bytes).digested(_tokenise)
+    corpus = BlockedCorpus.of(marked, block_bytes, any_ids=True).digested(_tokenise)
     exchange = KeyExchange(corpus.blocks)
     model = _Model(order, exchange, waves or exchange.levels)
 

@@ -31,6 +31,7 @@ from riskloom.session import broadcast_object, checkpoint_and_release
 DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 
 _CHUNK_BYTES = 1 << 20
+_WORDS_WRITTEN_AT_ONCE = 1 << 16
 _ALIGNED = ("a_ids", "b_ids", "a_groups", "b_groups", "link_a", "link_b")
 _MEASURED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _WEIGHED = "n_best long, count_sum long"
@@ -41,9 +42,9 @@ class TokenAligner:
     """Aligns a space and each text under a ``TokenizerPair``, which is broadcast once.
 
     A text has no tokens, and so no groups or links, if it is null or empty or if a tokenizer does
-    not reproduce its bytes. Ids play no part, so they may be null or tied, and repeated rows each
-    count. Texts of any length are handled whole, and an empty table gives an empty one. Added
-    columns replace input columns of their names.
+    not reproduce its bytes. Ids play no part, so they may be null, tied or of any type, and
+    repeated rows each count. Texts of any length are handled whole, and an empty table gives an
+    empty one. Added columns replace input columns of their names.
     """
 
     tokenizers: Broadcast
@@ -98,7 +99,8 @@ class TokenAligner:
         Texts are tokenized once. The pairs are neither broadcast nor joined onto the links: each
         block asks for the counts of its own. ``block_bytes`` changes no result.
         """
-        corpus = BlockedCorpus.of(docs, block_bytes).digested(self._digest, _MEASURED)
+        texts = BlockedCorpus.of(docs, block_bytes, any_ids=True)
+        corpus = texts.digested(self._digest, _MEASURED)
         exchange = KeyExchange(corpus.blocks)
 
         def ask(block: Digest) -> pa.Table:
@@ -134,10 +136,9 @@ class TokenAligner:
             "n_groups": alignment.group_bounds,
             "n_links": alignment.link_bounds,
         }
-        digests = [text and hashlib.sha256(text).hexdigest() for text in alignment.written_groups()]
         return {
             **{name: _per_text(np.diff(of), words, bounds) for name, of in counted.items()},
-            "groups_sha256": pa.array(digests, pa.string()),
+            "groups_sha256": pa.array(alignment.group_digests(), pa.string()),
             "words": words,
             "bounds": bounds,
             "link_bounds": alignment.link_bounds,
@@ -222,8 +223,11 @@ class _Alignment:
             "link_pairs": link_pairs,
         }
 
-    def written_groups(self) -> Iterator[bytes]:
-        """Each text's groups, like ``a1,a2|b1;a3|b2``."""
+    def group_digests(self) -> list[str]:
+        """The SHA-256 of each text's groups, written like ``a1,a2|b1;a3|b2``; '' without any.
+
+        Written out they are several times as long as the text, so they are digested in pieces.
+        """
         words, bounds, a, b = self.encoded
 
         def written(tokens: Tokens, groups: np.ndarray) -> pa.Array:
@@ -233,8 +237,19 @@ class _Alignment:
         sides = written(a, self.a_groups), written(b, self.b_groups)
         groups = pc.binary_join_element_wise(*sides, "|")
         of_words = pc.binary_join(ragged.to_lists(self.group_bounds, groups), ";")
-        of_texts = pc.binary_join(ragged.to_lists(bounds, of_words.take(words)), ";")
-        return (text.as_py() for text in of_texts.cast(pa.binary()))
+
+        digests = {}
+        cuts = np.union1d(bounds, np.arange(0, len(words), _WORDS_WRITTEN_AT_ONCE))
+        for some in ragged.chunks(np.diff(cuts), _WORDS_WRITTEN_AT_ONCE):
+            edges = cuts[some.start : some.stop + 1]
+            listed = ragged.to_lists(edges - edges[0], of_words.take(words[edges[0] : edges[-1]]))
+            pieces = pc.binary_join(listed, ";").cast(pa.binary()).to_pylist()
+            for text, piece in zip(ragged.owner_of(bounds, edges[:-1]).tolist(), pieces):
+                if text in digests:
+                    digests[text].update(b";" + piece)
+                else:
+                    digests[text] = hashlib.sha256(piece)
+        return [digests[n].hexdigest() if n in digests else "" for n in range(len(bounds) - 1)]
 
 
 def _pair_keys(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:

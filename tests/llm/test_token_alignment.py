@@ -8,11 +8,12 @@ from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskloom.llm import key_exchange
+from riskloom.llm import key_exchange, token_alignment
 from riskloom.llm.queries import alignment_report
 from riskloom.llm.token_alignment import TokenAligner, coalesce_intervals
 from tests.llm import corpora
@@ -123,6 +124,14 @@ def test_links_are_weighed_over_all_blocks(spark, at_scale, aligner, monkeypatch
     assert corpora.in_any_order(found) == corpora.in_any_order(brute_force(rows))
 
 
+@pytest.mark.parametrize("words", [1, 3, 1000])
+def test_groups_digest_alike_in_pieces_of_any_size(aligner, monkeypatch, words):
+    monkeypatch.setattr(token_alignment, "_WORDS_WRITTEN_AT_ONCE", words)
+    texts = [None, "a b c", "", "lost▁in B", corpora.prose(random.Random(2), 40), "one", None]
+    expected = [row[-1] for row in brute_force(list(enumerate(texts)))]
+    assert aligner._align(pa.array(texts)).group_digests() == expected
+
+
 def test_rows_without_tokens_other_columns_and_empty_tables(spark, aligner):
     docs = corpora.documents(spark, [(1, None), (None, ""), (3, "a▁b")])
     docs = corpora.with_clashing_columns(docs, "found", "n_a", "rows")
