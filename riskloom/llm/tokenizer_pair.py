@@ -1,7 +1,8 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece model (B), applied to the same texts.
 
 Neither makes a token across the end of a word and the space after it. So texts are cut there, and
-each distinct word of a batch is encoded only once.
+each distinct word of a batch is encoded only once. A worker also remembers the words of its first
+batches, among which are the common ones, and does not encode those again.
 """
 
 import json
@@ -9,6 +10,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -49,10 +51,14 @@ class Encoded(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """The contents of a ``tokenizer.json`` file and of a SentencePiece model file."""
+    """The contents of a ``tokenizer.json`` file and of a SentencePiece model file.
+
+    Each worker keeps up to ``remembered_bytes`` of words and their ids, which changes no result.
+    """
 
     a_json: str
     b_model: bytes
+    remembered_bytes: int = 32 << 20
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a space and each text, taking the strings of special tokens as plain text.
@@ -62,8 +68,8 @@ class TokenizerPair:
         """
         words, bounds = _words(texts)
         distinct, numbers = words.dictionary, words.indices.to_numpy()
-        strings = [word.decode(errors="replace") for word in distinct.to_pylist()]
-        sides = [(self._encode_a(strings), self._a_bytes), (self._encode_b(strings), self._b_bytes)]
+        _, a_ids, b_ids = self._looked_up(distinct).flatten()
+        sides = [(a_ids, self._a_bytes), (b_ids, self._b_bytes)]
         is_spelt = np.logical_and(*(_spells(*side, distinct) for side in sides))
 
         is_sound = np.diff(ragged.bounds_of(~is_spelt[numbers])[bounds]) == 0
@@ -71,6 +77,24 @@ class TokenizerPair:
         tokens = (_tokens(*side, is_spelt) for side in sides)
         return Encoded(kept, ragged.bounds_of(np.diff(bounds) * is_sound), *tokens)
 
+    def _looked_up(self, words: pa.BinaryArray) -> pa.StructArray:
+        """The ``_entries`` of distinct words. New ones are remembered while there is room."""
+        known = self._memory.entries
+        places = pc.index_in(words, known.field("word"))
+        is_new = places.is_null()
+        new = self._entries(words.filter(is_new))
+        entries = pa.concat_arrays([known, new])
+        if entries.nbytes <= self.remembered_bytes:
+            self._memory.entries = entries
+        behind = pa.array(np.arange(len(entries) - len(new), len(entries)), places.type)
+        return entries.take(pc.replace_with_mask(places, is_new, behind))
+
+    def _entries(self, words: pa.BinaryArray) -> pa.StructArray:
+        """Each word with its ids under A and under B."""
+        strings = [word.decode(errors="replace") for word in words.to_pylist()]
+        columns = words, self._encode_a(strings), self._encode_b(strings)
+        return pa.StructArray.from_arrays(columns, ["word", "a_ids", "b_ids"])
+
     def _encode_a(self, words: list[str]) -> pa.ListArray:
         ids, counts = [], [np.zeros(0, np.int64)]
         for some in batched(words, _WORDS_PER_CALL):
@@ -85,6 +109,10 @@ class TokenizerPair:
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return ragged.to_lists(ragged.bounds_of([*map(len, encoded)]), ids)
 
+    @cached_property
+    def _memory(self) -> SimpleNamespace:
+        return SimpleNamespace(entries=self._entries(pa.array([], pa.binary())))
+
     @cached_property
     def _a(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.a_json)

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate
@@ -132,6 +133,18 @@ def test_groups_digest_alike_in_pieces_of_any_size(aligner, monkeypatch, words):
     assert aligner._align(pa.array(texts)).group_digests() == expected
 
 
+@pytest.mark.parametrize("room", [0, 40_000, 1 << 25])
+def test_remembered_words_change_no_token_and_keep_within_their_room(aligner, room):
+    pair = replace(aligner.tokenizers.value, remembered_bytes=room)
+    texts = [text for _, text in odd_rows()[-1512:]]
+    for start in [0, 0, *range(100, len(texts), 100)]:
+        batch = texts[start : start + 150]
+        found = token_alignment._Alignment.of(pair.encode(pa.array(batch))).by_text().to_pylist()
+        assert [(row["a_ids"], row["b_ids"]) for row in found] == [aligned(t)[:2] for t in batch]
+    held = pair._memory.entries
+    assert 0 < held.nbytes <= room if room else len(held) == 0
+
+
 def test_rows_without_tokens_other_columns_and_empty_tables(spark, aligner):
     docs = corpora.documents(spark, [(1, None), (None, ""), (3, "a▁b")])
     docs = corpora.with_clashing_columns(docs, "found", "n_a", "rows")
