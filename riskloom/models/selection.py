@@ -1,6 +1,7 @@
 """Weighing thousands of candidate features against a logistic model in a single scan."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,13 +13,139 @@ from riskloom.models.logistic import FOLD, LABEL, LogisticModel, sigmoid
 from riskloom.models.scaling import VALUES, Scaler
 from riskloom.models.sums import sum_over_batches
 
-# Spells out the candidates inside a task, so that they are never stored or sent. From a batch of
-# rows it yields some examples at a time, with a matrix of their values for each group of
-# candidates. Every candidate has two neighbouring columns.
-Offer = Callable[[pa.RecordBatch], Iterable[tuple[pa.RecordBatch, Iterable[np.ndarray]]]]
-
 # A deviation that is this small beside the mean is the rounding error of a constant.
 _ROUNDING_ERROR = 1e-12
+# So many distances stay in the processor's cache while they are worked on.
+_DISTANCES_AT_ONCE = 1 << 16
+
+
+@dataclass(frozen=True)
+class SharedStatistics:
+    """Candidates made of a statistic that a pack of examples shares, and their distances from it.
+
+    ``statistics`` is indexed by pack, group and candidate, and ``pack_of`` never falls. The
+    examples' ``own`` values have a column for each of the candidates listed in ``compared``; the
+    others have no distance. A statistic then costs work per pack instead of per example.
+    """
+
+    statistics: np.ndarray
+    pack_of: np.ndarray
+    own: np.ndarray
+    compared: np.ndarray
+
+    def moments(self, centres: np.ndarray) -> np.ndarray:
+        """As ``_Matrices.moments``."""
+        centres = centres.reshape(len(centres), -1, 2)
+        sizes = np.bincount(self.pack_of, minlength=len(self.statistics)).astype(float)
+        finite = np.isfinite(self.statistics)
+        gaps = np.where(finite, self.statistics - centres[..., 0], 0.0)
+        sums = np.zeros((3, *centres.shape))
+        sums[..., 0] = [np.tensordot(sizes, terms, 1) for terms in (finite, gaps, gaps * gaps)]
+
+        means = centres[:, self.compared, 1]
+        apart = np.zeros((3, means.size))
+        for pack, rows in self._packs(np.arange(len(self.own))):
+            present = np.isfinite(self.own[rows]).sum(axis=0)
+            apart[0] += (finite[pack].take(self.compared, axis=1) * present).ravel()
+            for some, gaps in self._distances(pack, rows, means, INFINITY):
+                apart[1, some] += gaps.sum(axis=0)
+                apart[2, some] += np.einsum("rc,rc->c", gaps, gaps)
+        sums[..., 1][..., self.compared] = apart.reshape(3, *means.shape)
+        return sums.swapaxes(0, 1).reshape(len(centres), 3, -1)
+
+    def products(
+        self, scalers: Sequence[Scaler], weighted: np.ndarray, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_Matrices.products``."""
+        groups, count = self.statistics.shape[1:]
+        means = np.reshape([scaler.means for scaler in scalers], (groups, count, 2))
+        deviations = np.reshape([scaler.deviations for scaler in scalers], means.shape)
+        limits = np.reshape([scaler.limit for scaler in scalers], (groups, 1, 1))
+        bounds = np.where(deviations > 0, limits, 0.0) * deviations
+        centres, reaches = (of[..., 1].take(self.compared, axis=1) for of in (means, bounds))
+        shared = np.where(np.isfinite(self.statistics), self.statistics - means[..., 0], 0.0)
+        shared.clip(-bounds[..., 0], bounds[..., 0], out=shared)
+
+        terms = weighted.shape[1]
+        by_pack, apart = np.zeros((len(shared), terms)), np.zeros((terms + 2, centres.size))
+        for pack, rows in self._packs(chosen):
+            factors, beside = weighted[rows].T, shared[pack].take(self.compared, axis=1).ravel()
+            by_pack[pack], weights = factors.sum(axis=1), weighted[rows, 0]
+            for some, gaps in self._distances(pack, rows, centres, reaches):
+                apart[:terms, some] += (sums := np.dot(factors, gaps))
+                apart[terms, some] += sums[0] * beside[some]
+                apart[terms + 1, some] += np.dot(weights, np.square(gaps, out=gaps))
+
+        distant = np.zeros((terms + 2, groups, count))
+        distant[..., self.compared] = apart.reshape(terms + 2, *centres.shape)
+        crossed = np.stack([np.tensordot(by_pack.T, shared, 1), distant[:terms]], axis=-1)
+        squares = np.tensordot(by_pack[:, 0], shared * shared, 1)
+        own = np.stack([squares, distant[terms], distant[terms], distant[terms + 1]], axis=-1)
+        units = np.where(deviations > 0, deviations, 1.0)
+        own = own.reshape(groups, count, 2, 2) / units[..., None] / units[..., None, :]
+        return (crossed / units).swapaxes(0, 1).reshape(groups, terms, -1), own
+
+    def _packs(self, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        packs, starts = np.unique(self.pack_of[chosen], return_index=True)
+        return zip(packs, np.split(chosen, starts)[1:], strict=True)
+
+    def _distances(
+        self, pack: int, rows: np.ndarray, centres: np.ndarray, reaches: np.ndarray | float
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some columns at a time: the distances less ``centres``, clipped, and 0 where missing."""
+        own, statistics = self.own[rows, None], self.statistics[pack].take(self.compared, axis=1)
+        present, known = np.isfinite(own), np.isfinite(statistics)
+        own, statistics = np.where(present, own, 0.0), np.where(known, statistics, 0.0)
+        present, reaches = present.astype(float), np.where(known, reaches, 0.0)
+        step, width = _DISTANCES_AT_ONCE // max(own.size, 1) + 1, len(self.compared)
+        for start in range(0, len(statistics), step):
+            groups = slice(start, start + step)
+            gaps = own - statistics[groups]
+            np.abs(gaps, out=gaps)
+            gaps -= centres[groups]
+            np.minimum(gaps, reaches[groups], out=gaps)
+            np.maximum(gaps, -reaches[groups], out=gaps)
+            gaps *= present
+            yield slice(start * width, (start + step) * width), gaps.reshape(len(rows), -1)
+
+
+@dataclass(frozen=True)
+class _Matrices:
+    """Candidates of any kind, as a matrix of the examples' values for each group."""
+
+    groups: Sequence[np.ndarray]
+
+    def moments(self, centres: np.ndarray) -> np.ndarray:
+        """By group, the count, sum and sum of squares of the finite values about ``centres``."""
+        sums = []
+        for values, centre in zip(self.groups, centres, strict=True):
+            finite = np.isfinite(values)
+            gaps = np.where(finite, values - centre, 0.0)
+            sums.append([finite.sum(axis=0), gaps.sum(axis=0), (gaps * gaps).sum(axis=0)])
+        return np.array(sums)
+
+    def products(
+        self, scalers: Sequence[Scaler], weighted: np.ndarray, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By group, sums of the standardised columns over the ``chosen`` examples.
+
+        The first has them times each column of ``weighted``. The second has each candidate's two
+        columns times each other and the first column of ``weighted``.
+        """
+        factors, crossed, own = weighted[chosen], [], []
+        for values, scaler in zip(self.groups, scalers, strict=True):
+            offered = scaler.scale(values[chosen])
+            pairs = offered.reshape(len(offered), -1, 2)
+            crossed.append(factors.T @ offered)
+            own.append(np.einsum("rci,rcj->cij", pairs * factors[:, :1, None], pairs))
+        return np.array(crossed), np.array(own)
+
+
+# Spells out the candidates inside a task, so that they are never stored or sent. From a batch of
+# rows it yields some examples at a time, with their ``SharedStatistics`` or with a matrix of their
+# values for each group of candidates. Every candidate has two neighbouring columns.
+Offered = SharedStatistics | Iterable[np.ndarray]
+Offer = Callable[[pa.RecordBatch], Iterable[tuple[pa.RecordBatch, Offered]]]
 
 
 def candidate_scalers(
@@ -73,14 +200,15 @@ def estimated_gains(
     return np.array(gains)
 
 
+def _candidates(offered: Offered) -> SharedStatistics | _Matrices:
+    return offered if isinstance(offered, SharedStatistics) else _Matrices(list(offered))
+
+
 def _moments(offer: Offer, centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """For each group, the count, sum and sum of squares of the finite values about ``centres``."""
     sums = np.zeros((len(centres), 3, centres.shape[1]))
-    for _, matrices in offer(batch):
-        for group, values in enumerate(matrices):
-            finite = np.isfinite(values)
-            gaps = np.where(finite, values - centres[group], 0.0)
-            sums[group] += finite.sum(axis=0), gaps.sum(axis=0), (gaps * gaps).sum(axis=0)
+    for _, offered in offer(batch):
+        sums += _candidates(offered).moments(centres)
     return sums.ravel()
 
 
@@ -93,21 +221,20 @@ def _summarise(
 ) -> np.ndarray:
     """The number of examples, and for each group and fold the sums that ``_derivatives`` reads."""
     count, sums = 0, np.zeros(shape)
-    for examples, matrices in offer(batch):
+    for examples, offered in offer(batch):
         count += len(examples)
         scaled = model.scaler.transform(examples[VALUES])
         chances = sigmoid(model.log_odds(scaled))
         weights, errors = chances * (1 - chances), chances - examples[LABEL].to_numpy()
         known = np.column_stack([np.ones(len(examples)), scaled])
-        weighted, folds = np.vstack([known.T * weights, errors]), examples[FOLD].to_numpy()
-        for group, values in enumerate(matrices):
-            for fold in np.unique(folds):
-                rows = folds == fold
-                offered = scalers[group].scale(values[rows])
-                crossed = weighted[:, rows] @ np.hstack([known[rows], offered])
-                pairs = offered.reshape(len(offered), -1, 2)
-                own = np.einsum("rci,rcj->cij", pairs * weights[rows, None, None], pairs)
-                sums[group, fold] += np.append(crossed, own)
+        weighted = np.column_stack([known * weights[:, None], errors])
+        candidates, folds = _candidates(offered), examples[FOLD].to_numpy()
+        for fold in np.unique(folds):
+            rows = np.flatnonzero(folds == fold)
+            common = weighted[rows].T @ known[rows]
+            crossed, own = candidates.products(scalers, weighted, rows)
+            for group in range(len(scalers)):
+                sums[group, fold] += np.append(np.hstack([common, crossed[group]]), own[group])
     return np.append(count, sums)
 
 

@@ -12,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, double_array, quoted
+from riskloom.functions.columns import all_present, as_column, double_array
 from riskloom.models.clusters import Clustering
 from riskloom.models.logistic import FOLD, LABEL, LogisticModel, Trial, fit_models, held_out_losses
 from riskloom.models.scaling import VALUES, Scaler, feature_array
-from riskloom.models.selection import candidate_scalers, estimated_gains
+from riskloom.models.selection import SharedStatistics, candidate_scalers, estimated_gains
 from riskloom.operators.cohorts import (
+    ADDITIVE_STATISTICS,
     COMPARABLE_STATISTICS,
+    MEMBERS,
     Recipe,
     Spec,
     cohort_deviations,
@@ -26,6 +28,7 @@ from riskloom.operators.cohorts import (
     group_aggregate,
 )
 from riskloom.operators.joins import Lookup
+from riskloom.operators.medians import overlapping_medians, slice_cuts
 from riskloom.operators.neighbours import NEIGHBOURS, POINT, nearest_neighbours
 from riskloom.plans.applications import COHORT_KEYS, SCORES, read_clean_applications, row_features
 from riskloom.plans.default_models import WIDE_LIMIT, WIDE_TOLERANCE, model_inputs
@@ -41,6 +44,7 @@ RECIPE_STATISTICS = (*COMPARABLE_STATISTICS, "sum")
 _SEARCH_FOLDS = 3
 _SEARCH_PENALTY = 0.003
 _EXAMPLES_PER_PACK = 1024
+_PACKS_AT_ONCE = 128
 
 
 def learned_cohorts(
@@ -105,7 +109,7 @@ def cohort_recipe_search(
     inputs = list(dict.fromkeys([*(key for keys in key_sets for key in keys), *columns]))
     applications = read_clean_applications(spark, data_dir)
     applications = applications.select(*sorted({APPLICANT, TARGET, *NUMERIC_COLUMNS, *inputs}))
-    candidates, offer = _Candidates.of(applications, key_sets, specs), partial(_offer, len(specs))
+    candidates, offer = _Candidates.of(applications, key_sets, specs), partial(_offer, specs)
 
     features, taken = list(NUMERIC_COLUMNS), np.zeros((len(key_sets), len(specs)), bool)
     train, model, loss = _validated_model(applications, features, inputs)
@@ -173,21 +177,17 @@ class _Candidates:
     def of(
         cls, applications: DataFrame, key_sets: Sequence[Sequence[str]], specs: Sequence[Spec]
     ) -> "_Candidates":
-        everything = Recipe(["cohort"], specs)
-        table = group_aggregate(_memberships(applications, key_sets), everything)
-        as_array = double_array(everything.features()).alias("own")
-        cohorts = Lookup.of(table.select("cohort", as_array))
         keys = F.struct(*sorted({key for keys in key_sets for key in keys})).alias("keys")
         packs = F.ceil(F.count(TARGET) / _EXAMPLES_PER_PACK).alias("packs")
         pack_counts = Lookup.of(applications.groupBy(keys).agg(packs).where("packs > 0"))
 
+        cohorts = _cohort_statistics(applications.select("*", keys), key_sets, specs)
         members = _memberships(pack_counts.table.select("*", "keys.*"), key_sets)
-        own = F.coalesce("own", F.array_repeat(F.lit(None), len(specs))).alias("own")
+        own = F.coalesce("own", F.lit(np.full(len(specs), np.nan).tobytes())).alias("own")
         in_order = F.sort_array(F.collect_list(F.struct("key_set", own)))
-        statistics = cohorts.attach(members, ["cohort"]).groupBy("keys", "packs")
-        statistics = checkpoint(statistics.agg(F.flatten(in_order["own"]).alias("statistics")))
-        values = (quoted(c) if stat in COMPARABLE_STATISTICS else "NULL" for c, stat in specs)
-        compared = F.expr(f"array({', '.join(f'double({value})' for value in values)}) AS compared")
+        statistics = Lookup.of(cohorts).attach(members, ["cohort"]).groupBy("keys", "packs")
+        statistics = checkpoint(statistics.agg(in_order["own"].alias("statistics")))
+        compared = double_array(_columns_of(specs)).alias("compared")
         return cls(keys, compared, pack_counts, statistics)
 
     def packs(self, train: DataFrame) -> DataFrame:
@@ -200,15 +200,79 @@ class _Candidates:
         return packed.select("examples", "statistics")
 
 
-def _offer(specs: int, packs: pa.RecordBatch) -> Iterator[tuple]:
-    """The examples, and by key set each statistic of their cohort and their distance from it."""
-    statistics = packs["statistics"].flatten().to_numpy(zero_copy_only=False)
-    by_key_set = statistics.reshape(len(packs), -1, specs).swapaxes(0, 1)
-    examples = pa.RecordBatch.from_struct_array(packs["examples"].flatten())
-    pack_of = pc.list_parent_indices(packs["examples"]).to_numpy()
-    for start in range(0, len(examples), _EXAMPLES_PER_PACK):
-        some = slice(start, start + _EXAMPLES_PER_PACK)
-        own = examples["compared"][some].flatten().to_numpy(zero_copy_only=False).reshape(-1, specs)
-        shared = (of_packs[pack_of[some]] for of_packs in by_key_set)
-        pairs = (np.dstack([stats, np.abs(own - stats)]).reshape(len(own), -1) for stats in shared)
-        yield examples[some], pairs
+def _columns_of(specs: Sequence[Spec]) -> list[str]:
+    return list(dict.fromkeys(column for column, _ in specs))
+
+
+def _cohort_statistics(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], specs: Sequence[Spec]
+) -> DataFrame:
+    """Each ``cohort`` of any key set, with its ``own`` statistics in the order of ``specs``.
+
+    Rows with equal ``keys`` are summed up once, and only their subtotals are copied for each key
+    set. The rows themselves are copied only for statistics of spread and shape.
+    """
+    merges = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}
+    parts = Recipe(["keys"], list(product(_columns_of(specs), merges)), label="")
+    subtotals = checkpoint(group_aggregate(rows, parts))
+    members = _memberships(subtotals.select("*", "keys.*"), key_sets)
+    merged = [(name, merges[stat]) for name, (_, stat) in parts.features().items()]
+    whole = Recipe(["cohort"], merged, label="")
+    numbered = group_aggregate(members, whole).withColumn("number", F.monotonically_increasing_id())
+    table = cohorts = checkpoint(numbered)
+    values = dict(zip(parts.specs, map(as_column, whole.features()), strict=True))
+    for column in _columns_of(specs):
+        values[column, "mean"] = F.try_divide(values[column, "sum"], values[column, "count"])
+
+    if ranked := _columns_of([spec for spec in specs if spec[1] == "median"]):
+        table = table.join(_cohort_medians(rows, members, cohorts, ranked), "number", "left")
+        for position, column in enumerate(ranked):
+            values[column, "median"] = F.col("medians")[position]
+    if others := [spec for spec in specs if spec[1] not in (*ADDITIVE_STATISTICS, "median")]:
+        rest = Recipe(["cohort"], others)
+        table = table.join(group_aggregate(_memberships(rows, key_sets), rest), "cohort", "left")
+        values |= {spec: as_column(name) for name, spec in rest.features().items()}
+    own = F.arrow_udf(_as_bytes, "binary")(F.array(*(values[spec] for spec in specs)))
+    return table.select("cohort", own.alias("own"))
+
+
+def _as_bytes(lists: pa.Array) -> pa.Array:
+    """Equally long lists of doubles, with NaN for null, in a form that Spark copies as a whole."""
+    matrix = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def _cohort_medians(
+    rows: DataFrame, members: DataFrame, cohorts: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """By cohort ``number``, a map from the positions of ``columns`` to their ``medians``."""
+    numbered = Lookup.of(cohorts.select("cohort", "number")).attach(members, ["cohort"])
+    number = F.coalesce("number", F.lit(-1)).alias("number")
+    homes = numbered.groupBy("keys").agg(
+        F.ceil(F.max(MEMBERS) / _EXAMPLES_PER_PACK).alias("packs"),
+        F.sort_array(F.collect_list(F.struct("key_set", number)))["number"].alias("cohorts"),
+    )
+    homes = Lookup.of(homes)
+    dealt = homes.part(lambda table: table.drop("cohorts")).attach(rows, ["keys"])
+    packs = dealt.groupBy("keys", F.pmod(F.xxhash64(APPLICANT), "packs").alias("pack")).agg(
+        F.collect_list(double_array(columns)).alias("rows")
+    )
+    medians = overlapping_medians(homes.attach(packs, ["keys"]), slice_cuts(rows, columns))
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", "median")))
+    return medians.groupBy(F.col("cohort").alias("number")).agg(by_position.alias("medians"))
+
+
+def _offer(specs: Sequence[Spec], batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The examples of some packs at a time, with their cohorts' statistics by key set."""
+    columns = _columns_of(specs)
+    compared = np.flatnonzero([statistic in COMPARABLE_STATISTICS for _, statistic in specs])
+    sources = np.array([columns.index(column) for column, _ in specs])[compared]
+    for start in range(0, len(batch), _PACKS_AT_ONCE):
+        packs = batch[start : start + _PACKS_AT_ONCE]
+        statistics = np.frombuffer(b"".join(packs["statistics"].flatten().to_pylist()))
+        examples = pa.RecordBatch.from_struct_array(packs["examples"].flatten())
+        pack_of = np.repeat(np.arange(len(packs)), pc.list_value_length(packs["examples"]))
+        values = examples["compared"].flatten().to_numpy(zero_copy_only=False)
+        own = values.reshape(-1, len(columns)).take(sources, axis=1)
+        by_key_set = statistics.reshape(len(packs), -1, len(specs))
+        yield examples, SharedStatistics(by_key_set, pack_of, own, compared)

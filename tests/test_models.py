@@ -8,8 +8,9 @@ from riskloom.models.additive import additive_effects
 from riskloom.models.clusters import Clustering
 from riskloom.models.logistic import LogisticModel, Trial, fit_models, held_out_losses, probability
 from riskloom.models.scaling import Scaler
-from riskloom.models.selection import candidate_scalers, estimated_gains
-from riskloom.plans import default_models
+from riskloom.models.selection import SharedStatistics, candidate_scalers, estimated_gains
+from riskloom.operators import medians
+from riskloom.plans import cohort_discovery, default_models
 from riskloom.plans.applications import SCORES, read_applications
 from riskloom.plans.cohort_discovery import cohort_recipe_search, learned_cohorts
 from riskloom.plans.cohort_fits import cohort_additive_effects
@@ -227,6 +228,63 @@ def test_estimated_gains_come_close_to_those_of_refitting(spark):
     np.testing.assert_allclose(gains[0], before - after, atol=1e-3)
 
 
+def test_shared_statistics_gain_what_their_spelt_out_columns_do(spark):
+    rng = np.random.default_rng(8)
+    statistics = np.where(rng.random((9, 2, 3)) < 0.2, np.nan, rng.standard_cauchy((9, 2, 3)))
+    statistics[:, 1, 0] = 0.5
+    rows = logistic_examples(spark).selectExpr(
+        "slice(values, 2, 2) AS own", "slice(values, 1, 1) AS values", "label", "fold"
+    )
+
+    def shared(batch):
+        own = batch["own"].flatten().to_numpy().reshape(-1, 2)
+        pack_of = np.log1p(np.arange(len(batch))).astype(int)
+        gapped = np.where(own > 1.5, np.nan, own)
+        return [(batch, SharedStatistics(statistics, pack_of, gapped, np.array([0, 2])))]
+
+    def spelt_out(batch):
+        ((_, offered),) = shared(batch)
+        own = np.insert(offered.own, 1, np.nan, axis=1)
+        by_group = statistics[offered.pack_of].swapaxes(0, 1)
+        return [(batch, [np.dstack([s, np.abs(own - s)]).reshape(-1, 6) for s in by_group])]
+
+    def gains(offer):
+        scalers = candidate_scalers(rows, offer, 2, list("bcdefg"), limit=1.5)
+        return estimated_gains(rows, offer, model, scalers, 4, 0.01)
+
+    model = LogisticModel(Scaler(["a"], [0.0], [1.0]), -1.0, np.ones(1))
+    np.testing.assert_allclose(gains(shared), gains(spelt_out), atol=1e-12)
+
+
+def test_candidate_statistics_are_exact_without_a_row_per_key_set(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "id AS sk_id_curr",
+        "if(id % 7 = 0, NULL, 1) AS target",
+        "nullif(pmod(hash(id), 3), 2) AS a",
+        "if(id < 4, id + 1, 0) AS b",
+        "if(id % 5 = 1, NULL, hash(id, 1) / 7) AS x",
+        "pmod(hash(id, 2), 4) AS y",
+    )
+    key_sets = [["a"], ["b"], ["a", "b"]]
+    specs = [(c, s) for c in "xy" for s in ("mean", "median", "max", "min", "sum", "count")]
+    copied, memberships = [], cohort_discovery._memberships
+
+    def counted(table, key_sets):
+        copied.append(table.count())
+        return memberships(table, key_sets)
+
+    monkeypatch.setattr(cohort_discovery, "_memberships", counted)
+    monkeypatch.setattr(medians, "_VALUES_PER_SLICE", 750)
+    found = cohort_discovery._Candidates.of(rows, key_sets, specs).statistics.collect()
+    assert found and max(copied) < 10
+    table = rows.toPandas()
+    for keys, _, statistics in found:
+        for names, own in zip(key_sets, map(np.frombuffer, statistics), strict=True):
+            cohort = table[np.all([table[name] == keys[name] for name in names], axis=0)]
+            expected = [cohort[c].dropna().agg(s) if len(cohort) else np.nan for c, s in specs]
+            np.testing.assert_allclose(own, expected, rtol=1e-10)
+
+
 def test_held_out_labels_do_not_reach_a_model_that_stops_early(spark):
     def scores_of_fold_0(examples):
         trials = [Trial(list("abcde"), 0.03, fold) for fold in range(4)]
