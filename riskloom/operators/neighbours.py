@@ -3,7 +3,11 @@
 A k-d tree over a bounded sample cuts the space into cells of similar population. Cells that are
 still too full are halved by Spark, level by level, with the cuts kept in tables. A point first
 searches its own cell, which bounds how far its neighbours can be, and then just the cells within
-that distance. Equal points are searched once, so a point may hold most of the rows.
+that distance.
+
+Adjacent cells form a *region*. One task gets a region's rows and a copy of the cells that they can
+reach, and finishes their search, so no list of neighbours is ever shuffled. A crowded region is
+shared by several tasks, and each searches equal points once, so a point may hold most of the rows.
 """
 
 from dataclasses import dataclass
@@ -15,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.operators.joins import Lookup, salted_join
 from riskloom.session import broadcast_object, checkpoint
@@ -25,9 +31,11 @@ NEIGHBOURS = "neighbours"
 _FEWEST_SAMPLED_PER_CELL = 16
 # A cell is too full beyond this many times the intended size.
 _FULL = 4
-_DISTANCES_AT_ONCE = 1 << 20
+# A region has up to this many times the candidates of a cell, and a task twice as many rows.
+_REGION = 32
+_DISTANCES_AT_ONCE = 1 << 16
 _POINT_TYPE = pa.list_(pa.float64())
-_VISITS = f"{POINT} array<double>, cell long, reach double"
+_VISITS = f"{POINT} array<double>, cell long, reach double, region string"
 
 
 def nearest_neighbours(
@@ -54,7 +62,9 @@ def nearest_neighbours(
 
     rate = min(max_sample / max(few_copies.count(), 1), 1.0)
     sample = _matrix(few_copies.select(POINT).sample(fraction=rate, seed=1).toArrow()[POINT])
-    tree = _Tree.fit(sample, max(round(rate * cell_size), _FEWEST_SAMPLED_PER_CELL))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_region = min(rate * cell_size * _REGION, len(sample) / cores)
+    tree = _Tree.fit(sample, max(round(rate * cell_size), _FEWEST_SAMPLED_PER_CELL), per_region)
     tree = broadcast_object(rows.sparkSession, tree)
 
     def cell_of(points: pa.Array) -> pa.Array:
@@ -63,25 +73,36 @@ def nearest_neighbours(
     cell = _cell_name(F.arrow_udf(cell_of, "long")(POINT)).alias("cell")
     # Without an alias of its own, Spark takes this point for that of ``rows`` and prunes theirs.
     placed = checkpoint(few_copies.select(F.col(POINT).alias(POINT), "details", cell))
-    homes, levels = rows.select(POINT).distinct().select("*", cell), []
+    homes, levels = checkpoint(rows.select(F.struct("*").alias("row"), POINT, cell)), []
     while not (cuts := _cuts_of_full_cells(placed, _FULL * cell_size)).table.isEmpty():
         placed, homes = _descend(placed, cuts), _descend(homes, cuts)
         levels.append(cuts)
+    homes = homes.withColumn("region", _region_name(tree))
 
-    cells = placed.groupBy("cell")
-    at_home = homes.groupBy("cell").cogroup(cells)
+    points = homes.select(POINT, "cell", "region").distinct()
+    at_home = points.groupBy("cell").cogroup(placed.groupBy("cell"))
     visits = at_home.applyInArrow(partial(_plan_visits, tree, wanted), _VISITS)
     visits = visits.withColumn("cell", _cell_name(F.col("cell")))
     for cuts in levels:
         visits = _descend(visits, cuts, F.col("reach"))
-    fields = ", ".join(field.simpleString() for field in few_copies.schema["details"].dataType)
-    schema = f"{POINT} array<double>, found array<struct<distance: double, {fields}>>"
-    found = visits.groupBy("cell").cogroup(cells).applyInArrow(partial(_search, wanted), schema)
 
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-    joined = salted_join(rows, found.groupBy(POINT).agg(nearest.alias(NEIGHBOURS)), [POINT])
-    others = F.filter(NEIGHBOURS, lambda neighbour: neighbour[key] != F.col(key))
-    return joined.select(*rows.columns, F.slice(others, 1, count).alias(NEIGHBOURS))
+    parts = F.ceil(F.count("*") / (2 * _REGION * cell_size)).alias("parts")
+    shares = Lookup.of(homes.groupBy("region").agg(parts))
+    part = F.pmod(F.xxhash64(F.col("row")[key]), "parts").alias("part")
+    asking = shares.attach(homes, ["region"]).select("region", part, "cell", "row")
+    needed = shares.attach(visits.select("region", "cell").distinct(), ["region"]).selectExpr(
+        "cell", "region AS to_region", "explode(sequence(0, parts - 1)) AS to_part"
+    )
+    cells = placed.groupBy("cell").agg(F.collect_list(F.struct(POINT, "details")).alias("members"))
+    sent = salted_join(checkpoint(needed), cells, ["cell"])
+
+    details = few_copies.schema["details"].dataType
+    neighbour = StructType([*StructType().add("distance", "double"), *details])
+    schema = StructType().add("row", rows.schema).add(NEIGHBOURS, ArrayType(neighbour)).toNullable()
+    both = asking.groupBy("region", "part").cogroup(sent.groupBy("to_region", "to_part"))
+    found = both.applyInArrow(partial(_search_region, wanted, to_arrow_schema(schema)), schema)
+    others = F.filter(NEIGHBOURS, lambda neighbour: neighbour[key] != F.col("row")[key])
+    return found.select("row.*", F.slice(others, 1, count).alias(NEIGHBOURS))
 
 
 def _cell_name(node: Column) -> Column:
@@ -89,6 +110,17 @@ def _cell_name(node: Column) -> Column:
     return F.concat(node.cast("string"), F.lit("/"))
 
 
+def _region_name(tree: Broadcast) -> Column:
+    """The region of a ``cell``. Halved cells share one if they differ in the last digits only."""
+
+    def region_of(nodes: pa.Array) -> pa.Array:
+        return pa.array(tree.value.regions[nodes.to_numpy()])
+
+    top = F.arrow_udf(region_of, "long")(F.substring_index("cell", "/", 1).cast("long"))
+    halved = F.regexp_replace("cell", "[01]{1,4}$", "")
+    return F.when(F.col("cell").endswith("/"), top.cast("string")).otherwise(halved)
+
+
 def _cuts_of_full_cells(placed: DataFrame, limit: int) -> Lookup:
     """For each cell with over ``limit`` points, its widest ``axis`` and the median ``cut`` there.
 
@@ -121,23 +153,27 @@ def _descend(rows: DataFrame, cuts: Lookup, reach: Column | float = -1.0) -> Dat
 @dataclass(frozen=True)
 class _Tree:
     """Node ``n`` sends a point on to ``children[n]``, or to the node after that one if the point's
-    coordinate ``axes[n]`` exceeds ``cuts[n]``. A cell is a node whose ``children`` entry is 0."""
+    coordinate ``axes[n]`` exceeds ``cuts[n]``. A cell is a node whose ``children`` entry is 0.
+    ``regions[n]`` is the node at the top of the region that holds ``n``."""
 
     axes: np.ndarray
     cuts: np.ndarray
     children: np.ndarray
+    regions: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, least: int) -> "_Tree":
+    def fit(cls, sample: np.ndarray, least: int, per_region: float) -> "_Tree":
         """Halve the sample for as long as both sides keep ``least`` points."""
-        parts, nodes = [sample], []
+        parts, nodes, regions = [sample], [], [0]
         for number, part in enumerate(parts):
             axis, cut = _even_cut(part, least) or (0, None)
             nodes.append((axis, cut or 0.0, 0 if cut is None else len(parts)))
             if cut is not None:
+                is_small = len(part) <= per_region
+                regions += [regions[number]] * 2 if is_small else [len(parts), len(parts) + 1]
                 parts += [part[part[:, axis] <= cut], part[part[:, axis] > cut]]
             parts[number] = None
-        return cls(*map(np.array, zip(*nodes, strict=True)))
+        return cls(*map(np.array, zip(*nodes, strict=True)), np.array(regions))
 
     def cells_of(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
@@ -183,7 +219,7 @@ def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(points), len(values) // max(len(points), 1))
 
 
-def _nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(count: int, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the distances and numbers of its nearest points, in no order.
 
     Where there are too few points, the distances are infinite.
@@ -200,23 +236,73 @@ def _nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nd
 
 
 def _plan_visits(tree: Broadcast, count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The cells that each point must search, going by the candidates of its own."""
-    points = _matrix(queries[POINT])
-    reaches = _nearest(points, _matrix(candidates[POINT]), count)[0].max(axis=1)
-    rows, cells = tree.value.cells_within(points, reaches)
-    visitors = queries[POINT].take(rows).cast(_POINT_TYPE)
-    return pa.table({POINT: visitors, "cell": cells, "reach": reaches[rows]})
-
-
-def _search(count: int, visits: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Each visiting point's nearest candidates in one cell, as far as they are within its reach."""
-    details = candidates["details"].combine_chunks()
-    by_key = pc.sort_indices(details.field(0))
-    points = _matrix(candidates[POINT].take(by_key))
-    distances, numbers = _nearest(_matrix(visits[POINT]), points, count)
-    kept = np.isfinite(distances) & (distances <= visits["reach"].to_numpy()[:, None])
-    columns = [distances[kept], *details.take(by_key).take(numbers[kept]).flatten()]
-    found = pa.StructArray.from_arrays(columns, ["distance", *details.type.names])
-    bounds = pa.array(np.append(0, kept.sum(axis=1).cumsum()), pa.int32())
-    lists = pa.ListArray.from_arrays(bounds, found)
-    return pa.table({POINT: visits[POINT].cast(_POINT_TYPE), "found": lists})
+    """The cells that the points of one cell must search, going by the candidates of their own.
+
+    They travel as one point in their middle, whose reach along every axis covers all of theirs.
+    """
+    points, cells, middle, reach = _matrix(queries[POINT]), [], None, 0.0
+    if len(points):
+        reaches = _search(count, points, _matrix(candidates[POINT]))[0].max(axis=1)
+        cells = np.unique(tree.value.cells_within(points, reaches)[1])
+        middle = (points.min(axis=0) + points.max(axis=0)) / 2
+        reach = (np.abs(points - middle).max(axis=1) + reaches).max() * (1 + 1e-9)
+    return pa.table(
+        {
+            POINT: pa.array([middle] * len(cells), _POINT_TYPE),
+            "cell": pa.array(cells, pa.int64()),
+            "reach": np.full(len(cells), reach),
+            "region": queries["region"].take(np.zeros(len(cells), np.int64)),
+        }
+    )
+
+
+def _search_region(count: int, schema: pa.Schema, asking: pa.Table, cells: pa.Table) -> pa.Table:
+    """Each row with its nearest candidates, given all the cells that can hold them."""
+    if not len(asking) or not len(cells):
+        nothing = pa.array([[]] * len(asking), schema.field(NEIGHBOURS).type)
+        return pa.table({"row": asking["row"], NEIGHBOURS: nothing}).cast(schema)
+    points, details = pc.list_flatten(cells["members"]).combine_chunks().flatten()
+    by_key = pc.sort_indices(details.field(0)).to_numpy()
+    points, details = _matrix(points)[by_key], details.take(by_key)
+    ends = pc.list_value_length(cells["members"]).to_numpy().cumsum()
+    members = [np.sort(numbers) for numbers in np.split(np.argsort(by_key), ends[:-1])]
+    boxes = np.array([(points[some].min(axis=0), points[some].max(axis=0)) for some in members])
+
+    results = []
+    for home in asking["cell"].unique():
+        rows = asking["row"].filter(pc.equal(asking["cell"], home))
+        own = _matrix(pc.struct_field(rows, POINT))
+        queries, query_of = np.unique(own, axis=0, return_inverse=True)
+        sizes, distances, numbers = _search_cells(count, queries, points, members, boxes)
+        columns = [distances, *details.take(numbers).flatten()]
+        found = pa.StructArray.from_arrays(columns, ["distance", *details.type.names])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), found)
+        results.append(pa.table({"row": rows, NEIGHBOURS: lists.take(query_of.ravel())}))
+    return pa.concat_tables(results).cast(schema)
+
+
+def _search_cells(
+    count: int, queries: np.ndarray, points: np.ndarray, cells: list[np.ndarray], boxes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many neighbours each query has, and all their distances and numbers, nearest first.
+
+    Near cells are searched first, and what they hold shortens the reach into the others.
+    """
+    axes = zip(queries.T, boxes[:, 0].T[..., None], boxes[:, 1].T[..., None], strict=True)
+    gaps = np.sqrt(sum((axis - axis.clip(low, high)) ** 2 for axis, low, high in axes))
+    best, found = np.full((len(queries), count), np.inf), []
+    reaches = np.full(len(queries), np.inf)
+    for cell in np.argsort(gaps.sum(axis=1)):
+        if len(visitors := np.flatnonzero(gaps[cell] <= reaches)):
+            distances, numbers = _search(count, queries[visitors], points[cells[cell]])
+            merged = np.partition(np.hstack([best[visitors], distances]), count - 1, axis=1)
+            best[visitors], reaches[visitors] = merged[:, :count], merged[:, count - 1]
+            kept = np.isfinite(distances) & (distances <= reaches[visitors, None])
+            owners = np.repeat(visitors, kept.sum(axis=1))
+            found.append((owners, distances[kept], cells[cell][numbers[kept]]))
+    owners, distances, numbers = map(np.concatenate, zip(*found, strict=True))
+    near = np.flatnonzero(distances <= reaches[owners])
+    near = near[np.lexsort((numbers[near], distances[near], owners[near]))]
+    sizes = np.bincount(owners[near], minlength=len(queries))
+    near = near[np.arange(len(near)) - np.repeat(sizes.cumsum() - sizes, sizes) < count]
+    return np.minimum(sizes, count), distances[near], numbers[near]

@@ -12,7 +12,7 @@ from riskloom.plans.cohort_discovery import neighbour_default_rate
 from riskloom.plans.pruning import decide_features, redundant_feature_pruning
 from riskloom.plans.training_table_sql import TRAINING_TABLE
 from riskloom.sources.inputs import local_table
-from tests.support import run_sql, write_table
+from tests.support import physical_plan, run_sql, write_table
 from tests.test_models import applicants, by_applicant, descend, standardise
 
 
@@ -87,6 +87,24 @@ def test_neighbours_are_exact_among_ties_and_a_hot_point(spark, at_scale, count,
     assert all(len(set(row)) == count for row in ids)
 
 
+def test_lists_of_neighbours_are_never_shuffled_and_a_crowd_is_shared(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(3000, 2)) * (np.arange(3000) < 500)[:, None]
+    rows = local_table(spark, enumerate(points), "id long, point array<double>")
+    search = neighbours._search_region
+
+    def checked_search(count, schema, asking, cells):
+        if len(asking) > 1000:
+            raise MemoryError(f"a task of {len(asking)} rows")
+        return search(count, schema, asking, cells)
+
+    monkeypatch.setattr(neighbours, "_search_region", checked_search)
+    found = nearest_neighbours(rows, rows, "id", 3, cell_size=12)
+    assert "Exchange" not in physical_plan(found).partition("FlatMapCoGroupsInArrow")[0]
+    distances = np.sort(np.linalg.norm(points[:, None] - points[:504], axis=2))[:, 1:4]
+    reported = [row.distance for row in found.orderBy("id").select("neighbours.distance").collect()]
+    np.testing.assert_allclose(reported, distances, atol=1e-12)
+
+
 def test_neighbour_default_rates_of_the_sample_applicants(spark, medium_dir):
     rows = applicants(medium_dir)
     train = rows.target.notna().to_numpy()
