@@ -31,13 +31,17 @@ def throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def with_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def with_slices(
+    df: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None
+) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order`` and splits the rows evenly.
 
     Equal rows can land in neighbouring slices. The cuts are drawn anew each time the table is
-    computed, so read the result once or checkpoint it.
+    computed, so read the result once or checkpoint it. Without a number of ``slices``, Spark sizes
+    them by their compressed bytes.
     """
-    spread = df.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    number = [slices] if slices else []
+    spread = df.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*number, *order, SLICE)
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
@@ -47,13 +51,14 @@ def running_totals(
     order: Sequence[ColumnOrName],
     sums: Sequence[str],
     maxima: Sequence[str] = (),
+    slices: int | None = None,
 ) -> DataFrame:
     """Accumulate columns along ``order`` within each group. Rows with a null key are left out.
 
     Each of ``sums``, which must not be null, gets ``{name}_so_far`` up to and including the row
     and ``{name}_total`` for its group. Each of ``maxima`` gets ``{name}_so_far``.
     """
-    sliced = checkpoint(with_slices(df.where(all_present(keys)), [*keys, *order]))
+    sliced = checkpoint(with_slices(df.where(all_present(keys)), [*keys, *order], slices))
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
     earlier, elsewhere = F.col("_earlier"), F.col("_elsewhere")
     in_slice, in_group = {}, {}
@@ -74,10 +79,13 @@ def running_totals(
     )
 
 
-def recency_index(df: DataFrame, key: str, offset: str, tie_breakers: Sequence[str]) -> DataFrame:
+def recency_index(
+    df: DataFrame, key: str, offset: str, tie_breakers: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """Number each entity's rows from 0 as ``recency_index``: newest first, null offsets last."""
     order = [F.desc_nulls_last(offset), *tie_breakers]
-    counted = running_totals(df.withColumn("_rows", F.lit(1)), [key], order, ["_rows"])
+    rows = df.withColumn("_rows", F.lit(1))
+    counted = running_totals(rows, [key], order, ["_rows"], slices=slices)
     return counted.select(*df.columns, (F.col("_rows_so_far") - 1).alias("recency_index"))
 
 

@@ -22,7 +22,7 @@ from riskloom.operators.joins import attach_owner, salted_join
 from riskloom.operators.lookback import filter_lookback, period_start
 from riskloom.operators.ordering import recency_index
 from riskloom.operators.tables import fill_missing
-from riskloom.session import output_folder
+from riskloom.session import output_folder, sized_session
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH, STATUS
 from riskloom.sources.stored import replace_table
@@ -34,6 +34,8 @@ ROWS = "tally"
 # Of several reports on one loan and month, the last in this order holds.
 REPORT_ORDER = ("reported_at", "report_id")
 
+_SLICES_PER_TASK = 5
+
 
 def with_levels(reports: DataFrame) -> DataFrame:
     """Append the days-past-due level and the unknown-status flag."""
@@ -52,6 +54,11 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
     return reports.where(~F.col(STATUS).isin(*STATUS_CODES))
 
 
+def history_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """The session to read in, so that a task's memory does not grow with the number of reports."""
+    return sized_session(spark, read_table(spark, data_dir, "bureau_balance").count())
+
+
 def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance reports, with 0 for a missing month or status."""
     return fill_missing(read_table(spark, data_dir, "bureau_balance"), 0)
@@ -112,6 +119,7 @@ def history_rows(loans: DataFrame, balances: DataFrame, *, padded: bool = False)
 
 def read_history_rows(spark: SparkSession, data_dir: str, *, padded: bool = False) -> DataFrame:
     """The ``history_rows`` of all reports."""
+    spark = history_session(spark, data_dir)
     loans = read_table(spark, data_dir, "bureau")
     return history_rows(loans, read_balances(spark, data_dir), padded=padded)
 
@@ -135,8 +143,12 @@ def history_recency_index(
     history = read_history_rows(spark, data_dir, padded=True).select(
         APPLICANT, LOAN, MONTH, F.col(LEVEL).alias("level")
     )
+    sized, slices = history.sparkSession, None
+    if sized is not spark:
+        # Several slices of one long history can meet in a task, so each is a fraction of its load.
+        slices = _SLICES_PER_TASK * int(sized.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
-        recency_index(history, APPLICANT, MONTH, [LOAN, "level"])
+        recency_index(history, APPLICANT, MONTH, [LOAN, "level"], slices)
         .select(APPLICANT, "recency_index", LOAN, MONTH, "level")
         .sortWithinPartitions(APPLICANT, "recency_index")
     )

@@ -1,6 +1,8 @@
 """Session defaults and the shared folder that holds checkpoints and default job outputs."""
 
+import math
 import pickle
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -30,6 +32,11 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# What a narrow row takes in a shuffle, at about a twentieth of its size in a task's memory.
+_COMPRESSED_ROW_BYTES = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +52,35 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def sized_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session whose tasks each get a bounded share of a table with so many narrow ``rows``.
+
+    Spark sizes tasks by compressed bytes, so by default one may sort or hash tens of millions of
+    such rows. If a core's share is too many, this is a copy of ``spark`` with more and smaller
+    partitions. Tables read through it keep those, and ``spark`` itself is not changed.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    cores = spark.sparkContext.defaultParallelism
+    if rows <= per_task * cores:
+        return spark
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = math.ceil(rows / per_task / cores) * cores
+    sized.conf.set("spark.sql.shuffle.partitions", max(tasks, partitions))
+    size = per_task * _COMPRESSED_ROW_BYTES
+    limits = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.files.openCostInBytes": size // 8,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": size // 8,
+    }
+    for name, limit in limits.items():
+        sized.conf.set(name, min(limit, _in_bytes(spark.conf.get(name))))
+    return sized
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -97,6 +133,11 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsClass(value))
 
 
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @dataclass(frozen=True)
 class _WithItsClass:
     """Unpickles as ``value``. The plain pickle of a broadcast would only name its class."""
