@@ -23,6 +23,7 @@ from riskloom.plans.history import (
     ROWS,
     UNKNOWN_FLAG,
     history_rows,
+    history_session,
     read_history_rows,
     read_period_history,
     recent_balances,
@@ -134,6 +135,7 @@ def monthly_worst_level_trend(spark: SparkSession, data_dir: str, period: int =
 
     It needs no order among loans. A positive slope means getting worse.
     """
+    spark = history_session(spark, data_dir)
     recent = in_lookback(MONTH, period)
     late = ~F.col(STATUS).isin(UNKNOWN, CLOSED, "0")
     needed = recent_balances(read_table(spark, data_dir, "bureau_balance"), period, also=late)
@@ -164,6 +166,7 @@ def lookback_backfill(
     """
     if first_month > last_month:
         raise ValueError("first_month must not be after last_month")
+    spark = history_session(spark, data_dir)
     month = F.col(MONTH)
     stored = read_table(spark, data_dir, "bureau_balance")
     not_later = stored.where((month <= last_month) | (month.isNull() & (last_month >= 0)))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from riskloom.plans import history, history_sql
+from riskloom.plans import borrowers, borrowers_sql, history, history_sql
 from riskloom.session import ROWS_PER_TASK_SETTING, sized_session
 from tests.support import assert_matches_sql, session_settings, write_table
 
@@ -66,6 +66,7 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark)
     "job, sql",
     [
         (history.history_recency_index, history_sql.HISTORY_RECENCY_INDEX),
+        (borrowers.lookback_backfill, borrowers_sql.LOOKBACK_BACKFILL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
