@@ -10,7 +10,7 @@ from riskloom.functions.status import CLOSED
 from riskloom.models.logistic import FOLD, LABEL, Trial, fit_models, probability
 from riskloom.models.scaling import Scaler, feature_array
 from riskloom.operators.association import area_under_curve
-from riskloom.plans.history import LEVEL, history_rows, recent_balances
+from riskloom.plans.history import LEVEL, history_rows, history_session, recent_balances
 from riskloom.plans.history_features import LONG_PERIOD
 from riskloom.session import checkpoint, output_folder
 from riskloom.sources.inputs import read_table
@@ -86,6 +86,7 @@ def _snapshots(
     spark: SparkSession, data_dir: str, months: Sequence[int], horizon: int, serious_level: int
 ) -> DataFrame:
     """Each borrower's features as they stood in each of ``months``, and the outcome after it."""
+    spark = history_session(spark, data_dir)
     stored = read_table(spark, data_dir, "bureau_balance")
     balances = recent_balances(stored, LONG_PERIOD - min(months))
     level, age = F.col(LEVEL), F.col("age")

@@ -6,9 +6,9 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from riskloom.plans import borrowers, borrowers_sql, history, history_sql
+from riskloom.plans import borrowers, borrowers_sql, early_warning, history, history_sql
 from riskloom.session import ROWS_PER_TASK_SETTING, sized_session
-from tests.support import assert_matches_sql, session_settings, write_table
+from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_table
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,12 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark)
 def test_tasks_follow_the_number_of_reports(spark, at_scale, reports_dir, job, sql):
     with more_tasks_than_cores(spark):
         assert_matches_sql(job(spark, reports_dir), reports_dir, sql)
+
+
+def test_early_warnings_do_not_depend_on_the_number_of_tasks(spark, at_scale, reports_dir):
+    def scores():
+        return early_warning.delinquency_early_warning(spark, reports_dir, as_of_months=[0])
+
+    with more_tasks_than_cores(spark):
+        spread = scores().toArrow()
+    assert_same_rows(spread, scores().toArrow())
