@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.changes import count_changes
 from riskloom.plans.applications import engineer_applications, read_applications
+from riskloom.plans.history import history_session
 from riskloom.plans.history_features import engineer_history
 from riskloom.plans.updates import application_updates_upsert, balance_updates_upsert
 from riskloom.session import output_folder, side_by_side
@@ -22,6 +23,7 @@ def feature_rebuild_audit(
     cohort. The merged tables are stored in ``output_dir``. A merge removes nobody, so a feature's
     five counts, which ``count_changes`` defines, sum to the number of applicants afterwards.
     """
+    spark = history_session(spark, data_dir)
     folder = output_folder(spark, output_dir)
     old_applications = read_applications(spark, data_dir)
     loans, old_balances = (read_table(spark, data_dir, n) for n in ("bureau", "bureau_balance"))

@@ -35,6 +35,7 @@ from riskloom.plans.history import (
     REPORT_ORDER,
     ROWS,
     balances_by_period,
+    history_session,
     invalid_reports,
     read_balances,
     recent_balances,
@@ -137,6 +138,7 @@ def balance_updates_upsert(
 
     The latest valid report on a loan and month replaces all rows of that loan and month.
     """
+    spark = history_session(spark, data_dir)
     folder = output_folder(spark, output_dir)
     reports = read_table(spark, data_dir, "balance_updates")
     table = KeyedTable(spark, f"{folder}/balances", _REPORT_SCHEMA, _LOAN_MONTH, repeats_keys=True)

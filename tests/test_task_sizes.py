@@ -6,7 +6,15 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from riskloom.plans import borrowers, borrowers_sql, early_warning, history, history_sql
+from riskloom.plans import (
+    borrowers,
+    borrowers_sql,
+    early_warning,
+    history,
+    history_sql,
+    updates,
+    updates_sql,
+)
 from riskloom.session import ROWS_PER_TASK_SETTING, sized_session
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_table
 
@@ -68,6 +76,7 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark)
         (history.history_recency_index, history_sql.HISTORY_RECENCY_INDEX),
         (borrowers.lookback_backfill, borrowers_sql.LOOKBACK_BACKFILL),
         (borrowers.user_function_unknown_statuses, borrowers_sql.UNKNOWN_STATUSES),
+        (updates.balance_updates_upsert, updates_sql.BALANCE_UPDATES_UPSERT),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
