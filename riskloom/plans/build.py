@@ -26,7 +26,7 @@ from riskloom.plans.applications import (
     stack_applications,
 )
 from riskloom.plans.history_features import borrower_features
-from riskloom.session import checkpoint, output_folder, side_by_side
+from riskloom.session import checkpoint, output_folder, side_by_side, sized_session
 from riskloom.sources import folders
 from riskloom.sources.csv_fields import MISSING_TOKENS
 from riskloom.sources.csv_files import (
@@ -50,6 +50,9 @@ INPUT_TABLES = ("application_train", "application_test", "bureau", "bureau_balan
 APPLICATION_OUTPUT = "application_eng"
 HISTORY_OUTPUT = "bureau_eng"
 
+# About the length of a balance report as a line of CSV.
+_REPORT_BYTES = 14
+
 _log = logging.getLogger(__name__)
 
 
@@ -113,6 +116,8 @@ def run_history_job(
         spark, applications_csv
     ):
         raise ValueError(f"{applications_csv} is not completely written")
+    balance_bytes = sum(entry.size for entry in folders.listing(spark, balance_csv))
+    spark = sized_session(spark, balance_bytes // _REPORT_BYTES)
     # Only the last join needs the applicants, so the search for their records holds nothing up.
     applicants, borrowers = side_by_side(
         spark,

@@ -18,6 +18,7 @@ from riskloom.plans.history import (
     LEVEL,
     ROWS,
     UNKNOWN_FLAG,
+    history_session,
     read_balances,
     read_period_history,
     recent_balances,
@@ -62,6 +63,7 @@ def borrower_features(loans: DataFrame, balances: DataFrame) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 history features of every application, straight from the Parquet tables."""
+    spark = history_session(spark, data_dir)
     return engineer_history(
         read_applications(spark, data_dir).select(APPLICANT),
         read_table(spark, data_dir, "bureau"),
@@ -74,6 +76,7 @@ def all_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A loan without reports is a gap in the levels, and counts as one row of known status.
     """
+    spark = history_session(spark, data_dir)
     balances = fill_missing(read_table(spark, data_dir, "bureau_balance").drop(MONTH), 0)
     history = tallied_history(read_table(spark, data_dir, "bureau"), balances, padded=True)
     return lookback.all_history_stats(history, APPLICANT, HISTORY_SPECS, ROWS)
@@ -87,6 +90,7 @@ def recent_vs_lifetime_delinquency(
     If ``periods`` include ``ALL_HISTORY``, each look-back also gets the shift of its mean level
     from the lifetime mean; a positive one means paying worse than usual.
     """
+    spark = history_session(spark, data_dir)
     finite = [period for period in dict.fromkeys(periods) if period != lookback.ALL_HISTORY]
     # The months before all look-backs count only for the whole history, so they are tallied as one.
     month = lookback.period_start(MONTH, finite or [0])
@@ -132,6 +136,7 @@ def multi_period_trends(
     spark: SparkSession, data_dir: str, periods: Sequence[int] = (6, 12, 24, 60)
 ) -> DataFrame:
     """Each borrower's delinquency trend over several periods; positive means worse in the past."""
+    spark = history_session(spark, data_dir)
     balances = recent_balances(read_table(spark, data_dir, "bureau_balance"), max(periods))
     segments = _history_segments(read_table(spark, data_dir, "bureau"), balances)
     return segments.groupBy(APPLICANT).agg(*lookback.trend_aggregates(MONTH, LEVEL, periods, ROWS))

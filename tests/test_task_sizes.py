@@ -11,6 +11,8 @@ from riskloom.plans import (
     borrowers_sql,
     early_warning,
     history,
+    history_features,
+    history_features_sql,
     history_sql,
     updates,
     updates_sql,
@@ -77,6 +79,7 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark)
         (borrowers.lookback_backfill, borrowers_sql.LOOKBACK_BACKFILL),
         (borrowers.user_function_unknown_statuses, borrowers_sql.UNKNOWN_STATUSES),
         (updates.balance_updates_upsert, updates_sql.BALANCE_UPDATES_UPSERT),
+        (history_features.multi_period_trends, history_features_sql.MULTI_PERIOD_TRENDS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
