@@ -16,6 +16,7 @@ from riskloom.plans.history import (
     LEVEL,
     ROWS,
     UNKNOWN_FLAG,
+    history_session,
     read_balances,
     read_history_rows,
     read_period_history,
@@ -159,6 +160,7 @@ def loan_level_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_level_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends of each reported loan on its own; null if its reports are all older."""
+    spark = history_session(spark, data_dir)
     balances = read_table(spark, data_dir, "bureau_balance")
     reports = with_levels(recent_balances(balances, LONG_PERIOD))
     trends = lookback.lookback_trend(reports, LOAN, MONTH, LEVEL, PERIODS, [])

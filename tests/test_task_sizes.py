@@ -18,6 +18,7 @@ from riskloom.plans import (
     updates_sql,
 )
 from riskloom.session import ROWS_PER_TASK_SETTING, sized_session
+from riskloom.steps import history_steps, history_steps_sql
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_table
 
 
@@ -82,6 +83,7 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark)
         (history_features.multi_period_trends, history_features_sql.MULTI_PERIOD_TRENDS),
         (borrowers.user_group_function, borrowers_sql.RECENT_CONDUCT),
         (borrowers.latest_reports_stats, borrowers_sql.LATEST_REPORTS_STATS),
+        (history_steps.loan_level_trends, history_steps_sql.LOAN_LEVEL_TRENDS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
