@@ -21,6 +21,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A part file may be read by one task alone. This many numbers take about 70 MB.
+_FIELDS_PER_FILE = 5_000_000
 _MALFORMED = "_malformed_record"
 _CHECKS = {
     # Unless it checks each header, Spark binds all files to the first one by position.
@@ -32,11 +34,17 @@ _CHECKS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder with CSV part files, each with a header. Nulls become empty fields."""
+    """Replace the folder with CSV part files, each with a header. Nulls become empty fields.
+
+    A larger table gives more files, not larger ones, however few tasks write it.
+    """
     require_replaceable(df.sparkSession, path)
     # A lone empty field is written in quotes, or its record would be a blank line.
     null = '""' if len(df.columns) == 1 else ""
-    df.write.mode("overwrite").options(**_DIALECT, nullValue=null).csv(path)
+    records = _FIELDS_PER_FILE // max(len(df.columns), 1)
+    chosen = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    writer = df.write.option("maxRecordsPerFile", chosen if 0 < chosen < records else records)
+    writer.mode("overwrite").options(**_DIALECT, nullValue=null).csv(path)
     mark_committed(df.sparkSession, path)
 
 

@@ -173,3 +173,12 @@ def test_other_files_are_never_overwritten(spark, tmp_path):
         with pytest.raises(FileExistsError, match="input.csv"):
             write_csv(spark.range(1), path)
     assert (tmp_path / "input.csv").read_text() == "a\n1\n"
+
+
+def test_one_task_writes_a_long_table_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.csv_files._FIELDS_PER_FILE", 50)
+    notes = spark.range(0, 100, 1, 1).selectExpr("id", "concat('line', chr(10), id) AS note")
+    write_csv(notes, str(tmp_path / "notes"))
+    assert len(list(tmp_path.glob("notes/part-*"))) == 4
+    read_back = scan_csv(spark, str(tmp_path / "notes"), notes.schema, split=False)
+    assert sorted(read_back.collect()) == notes.collect()
