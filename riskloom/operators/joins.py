@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# Spark does not even out a fixed number of tasks, so pieces that meet in one must be smaller.
+_PIECES_PER_FIXED_TASK = 16
 # A key that could overload a task shows clearly in this share of the rows.
 _PROBED_SHARE = 0.01
 _HASH_ENTRY_BYTES = 32
@@ -71,6 +73,7 @@ def salted_join(
     key_rows: DataFrame | None = None,
     *,
     many_partners: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Any equi-join but a full one, spreading each hot key over many tasks.
 
@@ -80,19 +83,22 @@ def salted_join(
 
     Hot keys are found by probing ``rows``, or ``key_rows`` if that is a cheaper table with the same
     keys. The probe affects only the balance: every row is joined. Columns may have any names.
+
+    With ``tasks``, the join runs in at least that many, however well the rows compress, whether
+    or not a side is broadcast, and whichever session runs the plan.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
     if many_partners and how in ("left_semi", "left_anti"):
         partners, many_partners = partners.select(*keys).distinct(), False
-    pieces = _pieces(rows)
+    pieces = _PIECES_PER_FIXED_TASK * tasks if tasks else _pieces(rows)
     probed = _probe(rows if key_rows is None else key_rows, keys)
     if many_partners:
         probed = probed.union(_probe(partners, keys, is_partner=True))
     grids = _hot_key_grids(probed, pieces)
     if grids is None:
-        return rows.join(partners, keys, how)
+        return _join(rows, partners, keys, how, tasks)
 
     own = unused_prefix([*rows.columns, *partners.columns])
     salt, shape = f"{own}cell", [f"{own}lines", f"{own}columns"]
@@ -114,7 +120,7 @@ def salted_join(
     right = right.withColumn(salt, F.explode(down_column))
     left = left.withColumn(row_copies, columns).drop(*shape)
     right = right.withColumn(partner_copies, lines).drop(*shape)
-    joined = left.join(right, [*keys, salt], how)
+    joined = _join(left, right, [*keys, salt], how, tasks)
     if how in ("left", "right"):
         # Whatever was copied has a match in some cell, even if it has none in this one.
         joined = joined.where(all_present(copies) | (F.coalesce(*copies) == 1))
@@ -130,13 +136,16 @@ def has_hot_value(df: DataFrame, columns: Sequence[str]) -> bool:
     return bool(total) and most > max(total / len(columns) / _pieces(df), 1)
 
 
-def attach_owner(history: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
+def attach_owner(
+    history: DataFrame, accounts: DataFrame, key: str, *, tasks: int | None = None
+) -> DataFrame:
     """Give each history row the columns of its account rows.
 
     History without an account is dropped, and an account without history stays as one row
     whose history columns are null. A key may hold a large share of either table, or of both.
+    See ``salted_join`` for ``tasks``.
     """
-    return salted_join(history, accounts, [key], "right", many_partners=True)
+    return salted_join(history, accounts, [key], "right", many_partners=True, tasks=tasks)
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,6 +161,14 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
     return spine
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        left, right = (side.repartition(tasks, *map(as_column, keys)) for side in (left, right))
+    return left.join(right, keys, how)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The table's size in memory: a hash entry per row, a slot per field, and all text."""
     terms = [f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L"]

@@ -22,7 +22,7 @@ from riskloom.operators.joins import attach_owner, salted_join
 from riskloom.operators.lookback import filter_lookback, period_start
 from riskloom.operators.ordering import recency_index
 from riskloom.operators.tables import fill_missing
-from riskloom.session import output_folder, sized_session
+from riskloom.session import output_folder, sized_session, sized_tasks
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH, STATUS
 from riskloom.sources.stored import replace_table
@@ -110,11 +110,11 @@ def history_rows(loans: DataFrame, balances: DataFrame, *, padded: bool = False)
 
     With ``padded``, a loan without balances stays as one row without a month, status or level.
     """
-    owners = loans.select(LOAN, APPLICANT)
+    owners, tasks = loans.select(LOAN, APPLICANT), sized_tasks(balances)
     if padded:
-        owned = attach_owner(balances, owners, LOAN)
+        owned = attach_owner(balances, owners, LOAN, tasks=tasks)
     else:
-        owned = salted_join(balances, owners, [LOAN], many_partners=True)
+        owned = salted_join(balances, owners, [LOAN], many_partners=True, tasks=tasks)
     return with_levels(owned.select(APPLICANT, LOAN, MONTH, STATUS))
 
 

@@ -37,6 +37,7 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # What a narrow row takes in a shuffle, at about a twentieth of its size in a task's memory.
 _COMPRESSED_ROW_BYTES = 8
+_SIZED_TASKS = "spark.riskloom.sizedTasks"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,6 +69,7 @@ def sized_session(spark: SparkSession, rows: int) -> SparkSession:
         sized.conf.set(name, value)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = math.ceil(rows / per_task / cores) * cores
+    sized.conf.set(_SIZED_TASKS, tasks)
     sized.conf.set("spark.sql.shuffle.partitions", max(tasks, partitions))
     size = per_task * _COMPRESSED_ROW_BYTES
     limits = {
@@ -81,6 +83,12 @@ def sized_session(spark: SparkSession, rows: int) -> SparkSession:
     return sized
 
 
+def sized_tasks(df: DataFrame) -> int | None:
+    """How many tasks the rows behind ``df`` need, if ``sized_session`` made a copy for them."""
+    tasks = df.sparkSession.conf.get(_SIZED_TASKS, None)
+    return int(tasks) if tasks else None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

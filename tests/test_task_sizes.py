@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.plans import (
     borrowers,
@@ -99,3 +100,25 @@ def test_early_warnings_do_not_depend_on_the_number_of_tasks(spark, at_scale, re
     with more_tasks_than_cores(spark):
         spread = scores().toArrow()
     assert_same_rows(spread, scores().toArrow())
+
+
+def joined_by_the_caller(spark, table):
+    """The same rows as part of a plan of ``spark``, which runs it with its own settings."""
+    return F.broadcast(spark.range(1).drop("id")).crossJoin(table)
+
+
+@pytest.mark.parametrize("padded", [True, False])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_history_keeps_its_small_tasks_in_the_callers_plan(
+    spark, reports_dir, padded, broadcast_limit
+):
+    settings = {
+        ROWS_PER_TASK_SETTING: "250",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with session_settings(spark, settings):
+        rows = history.read_history_rows(spark, reports_dir, padded=padded)
+        tasks = joined_by_the_caller(spark, rows).select(F.spark_partition_id()).toArrow()
+    loads = np.bincount(tasks.column(0))
+    assert loads.sum() >= 6000
+    assert loads.max() <= 2 * 250
