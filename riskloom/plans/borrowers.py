@@ -30,7 +30,7 @@ from riskloom.plans.history import (
     valid_reports,
 )
 from riskloom.plans.history_features import LONG_PERIOD, PERIODS
-from riskloom.session import output_folder
+from riskloom.session import checkpoint_if_sized, output_folder
 from riskloom.sources.inputs import read_table
 from riskloom.sources.schemas import APPLICANT, LOAN, MONTH, STATUS
 from riskloom.sources.stored import replace_partitions
@@ -274,7 +274,8 @@ def user_group_function(
     is a row without month, status and level. See ``apply_per_group`` for the rest.
     """
     history = read_history_rows(spark, data_dir, padded=padded).select(APPLICANT, *inputs)
-    return apply_per_group(history, [APPLICANT], func, columns, parameters, split)
+    features = apply_per_group(history, [APPLICANT], func, columns, parameters, split)
+    return checkpoint_if_sized(features)
 
 
 SILENCE_COLUMNS = (

@@ -116,6 +116,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_if_sized(df: DataFrame) -> DataFrame:
+    """Compute a summary of a large table now, in the small tasks of its ``sized_session``.
+
+    Left as a plan and joined onto a caller's table, it would run with the caller's settings.
+    """
+    return checkpoint(df) if sized_tasks(df) else df
+
+
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` and have Spark free the shuffles behind it at once."""
     conf = df.sparkSession.conf

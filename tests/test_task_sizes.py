@@ -20,7 +20,13 @@ from riskloom.plans import (
 )
 from riskloom.session import ROWS_PER_TASK_SETTING, sized_session
 from riskloom.steps import history_steps, history_steps_sql
-from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    session_settings,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +128,19 @@ def test_a_history_keeps_its_small_tasks_in_the_callers_plan(
     loads = np.bincount(tasks.column(0))
     assert loads.sum() >= 6000
     assert loads.max() <= 2 * 250
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (borrowers.user_group_function, borrowers_sql.RECENT_CONDUCT),
+        (borrowers.user_function_unknown_statuses, borrowers_sql.UNKNOWN_STATUSES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_features_come_from_small_tasks_when_the_caller_joins_them(spark, reports_dir, job, sql):
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "250"}):
+        features = joined_by_the_caller(spark, job(spark, reports_dir))
+        rows = features.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(rows.drop_columns("task"), run_sql(reports_dir, sql))
+    assert np.bincount(rows["task"]).max() <= 250
