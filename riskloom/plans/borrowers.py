@@ -74,7 +74,7 @@ def latest_reports_stats(spark: SparkSession, data_dir: str, reports: int = 10)
     history = read_history_rows(spark, data_dir)
     newest_first = Window.partitionBy(APPLICANT).orderBy(F.desc(MONTH), LOAN, LEVEL)
     # Spark applies this rank limit in every map task too, so a long history is never shuffled.
-    return (
+    features = (
         history.withColumn("rank", F.row_number().over(newest_first))
         .where(F.col("rank") <= reports)
         .groupBy(APPLICANT)
@@ -88,6 +88,7 @@ def latest_reports_stats(spark: SparkSession, data_dir: str, reports: int = 10)
             F.min_by(LEVEL, "rank").alias("newest_level"),
         )
     )
+    return checkpoint_if_sized(features)
 
 
 def loan_to_applicant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
