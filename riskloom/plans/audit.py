@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.changes import count_changes
 from riskloom.plans.applications import engineer_applications, read_applications
-from riskloom.plans.history import history_session
 from riskloom.plans.history_features import engineer_history
 from riskloom.plans.updates import application_updates_upsert, balance_updates_upsert
 from riskloom.session import output_folder, side_by_side
@@ -23,21 +22,23 @@ def feature_rebuild_audit(
     cohort. The merged tables are stored in ``output_dir``. A merge removes nobody, so a feature's
     five counts, which ``count_changes`` defines, sum to the number of applicants afterwards.
     """
-    spark = history_session(spark, data_dir)
     folder = output_folder(spark, output_dir)
+    new_balances = balance_updates_upsert(spark, data_dir, folder)
+    # The merge has counted the reports and sized a session for them, which serves the builds too.
+    spark = new_balances.sparkSession
     old_applications = read_applications(spark, data_dir)
     loans, old_balances = (read_table(spark, data_dir, n) for n in ("bureau", "bureau_balance"))
-    new_applications, new_balances = side_by_side(
+    new_applications, old_features = side_by_side(
         spark,
         partial(application_updates_upsert, spark, data_dir, folder),
-        partial(balance_updates_upsert, spark, data_dir, folder),
+        partial(engineer_applications, old_applications),
     )
 
     def compared(before: DataFrame, after: DataFrame) -> DataFrame:
         features = before.drop(*old_applications.columns).columns
         return count_changes(before, after, APPLICANT, features, tolerance)
 
-    of_applications = compared(*map(engineer_applications, (old_applications, new_applications)))
+    of_applications = compared(old_features, engineer_applications(new_applications))
     of_histories = compared(
         engineer_history(old_applications.select(APPLICANT), loans, old_balances),
         engineer_history(new_applications.select(APPLICANT), loans, new_balances),

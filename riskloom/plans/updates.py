@@ -142,10 +142,12 @@ def balance_updates_upsert(
     folder = output_folder(spark, output_dir)
     reports = read_table(spark, data_dir, "balance_updates")
     table = KeyedTable(spark, f"{folder}/balances", _REPORT_SCHEMA, _LOAN_MONTH, repeats_keys=True)
+    # Starting rows are older than any report. Asking before they are stored saves searching them.
+    changes = table.newer(valid_reports(reports), REPORT_ORDER)
     if not table.exists():
         table.replace(read_balances(spark, data_dir))
     append_new(invalid_reports(reports).distinct(), f"{folder}/invalid_reports", ["report_id"])
-    table.upsert(table.newer(valid_reports(reports), REPORT_ORDER))
+    table.upsert(changes)
     return table.read().drop("reported_at")
 
 
@@ -163,11 +165,12 @@ def application_updates_upsert(
     schema = applications.unionByName(updates, allowMissingColumns=True).schema
     path = f"{output_folder(spark, output_dir)}/applications"
     table = KeyedTable(spark, path, schema, [APPLICANT])
+    # Starting rows are older than any update. Asking before they are stored saves searching them.
+    changes = table.newer(updates, UPDATE_ORDER)
     if not table.exists():
         table.replace(applications)
     labels = rows_matching(table.read().select(APPLICANT, TYPE, TARGET), updates, [APPLICANT])
-    changes = table.newer(updates, UPDATE_ORDER).join(labels, APPLICANT, "left")
-    table.upsert(changes.fillna({TYPE: 0}))
+    table.upsert(changes.join(labels, APPLICANT, "left").fillna({TYPE: 0}))
     return table.read().drop("submitted_at")
 
 

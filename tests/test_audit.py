@@ -7,12 +7,14 @@ import pyarrow.compute as pc
 import pytest
 
 from riskloom.operators.changes import FATES, count_changes
+from riskloom.plans import history
 from riskloom.plans.applications_sql import APPLICATION_FEATURES
 from riskloom.plans.audit import feature_rebuild_audit
 from riskloom.plans.history_features_sql import HISTORY_FEATURES
 from riskloom.plans.updates_sql import APPLICATION_UPDATES_UPSERT, BALANCE_UPDATES_UPSERT
+from riskloom.session import ROWS_PER_TASK_SETTING, sized_session, sized_tasks
 from riskloom.sources.inputs import local_table
-from tests.support import read_rows, rows_by, run_sql, write_table
+from tests.support import read_rows, rows_by, run_sql, session_settings, write_table
 
 
 def test_every_fate_of_a_value(spark):
@@ -57,3 +59,18 @@ def test_the_audit_equals_a_comparison_of_two_builds_in_sql(spark, awkward_dir,
         assert Counter({kind: line.get(kind, 0) for kind in FATES}) == expected, name
         gaps = [abs(old - new) for old, new in pairs if fate(old, new) == "changed"]
         assert line["max_abs_change"] == pytest.approx(max(filter(isfinite, gaps), default=None))
+
+
+def test_the_audit_counts_the_reports_once_and_is_sized_for_them(spark, awkward_dir, monkeypatch):
+    counts = []
+
+    def counting(session, rows):
+        counts.append(rows)
+        return sized_session(session, rows)
+
+    monkeypatch.setattr(history, "sized_session", counting)
+    reports = len(read_rows(awkward_dir, "bureau_balance"))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: str(reports // 12)}):
+        report = feature_rebuild_audit(spark, awkward_dir)
+    assert counts == [reports]
+    assert sized_tasks(report) == 16

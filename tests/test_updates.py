@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -24,7 +24,13 @@ from riskloom.streaming import (
 )
 from riskloom.streaming.feeds import Pace
 from tests.awkward import INVALID_STATUSES
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    read_rows,
+    write_table,
+)
 
 REPORTS, SUBMISSIONS = "balance_updates", "application_updates"
 
@@ -269,3 +275,45 @@ def test_a_small_batch_reads_only_the_buckets_it_touches(
     assert buckets_read
     for table, buckets in buckets_read.items():
         assert len(buckets) == 1 and len({path.name for path in table.glob("*/bucket=*")}) > 8
+
+
+@pytest.mark.parametrize(
+    "job", [updates.balance_updates_upsert, updates.application_updates_upsert]
+)
+def test_a_first_merge_does_not_search_the_starting_rows_for_versions(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
+    plans, upsert = [], KeyedTable.upsert
+
+    def recording(table, changes):
+        plans.append(physical_plan(changes))
+        upsert(table, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    first, again = (job(spark, awkward_dir, str(tmp_path)).toArrow() for _ in range(2))
+    assert ["_stored" in plan for plan in plans] == [False, True]
+    assert_same_rows(first, again)
+
+
+def test_a_first_merge_takes_null_keys_repeats_and_empty_tables(spark, tmp_path):
+    fields = ("sk_id_bureau", "months_balance", "status", "report_id", "reported_at")
+
+    def merged(name, balances, reports):
+        (folder := tmp_path / name).mkdir()
+        for table, rows in (("bureau_balance", balances), (REPORTS, reports)):
+            write_table(folder, table, [dict(zip(fields, row)) for row in rows])
+        return Counter(map(tuple, updates.balance_updates_upsert(spark, str(folder)).collect()))
+
+    balances = [(1, -1, "0"), (1, -1, "1"), (2, None, None), (3, -1, "C"), (3, -1, "C")]
+    balances += [(None, -1, "X")]
+    reports = [(1, -1, "2", 7, 20), (1, -1, "2", 7, 20), (1, -1, "3", 8, 10), (2, 0, "4", 9, None)]
+    reports += [(None, -1, "5", 10, 10)]
+    # A missing loan, like any other gap, is filled with 0.
+    latest = Counter([(1, -1, "2", 7), (2, 0, "4", 9), (0, -1, "5", 10)])
+    untouched = Counter({(3, -1, "C", None): 2})
+    replaced = Counter(
+        [(1, -1, "0", None), (1, -1, "1", None), (2, 0, "0", None), (0, -1, "X", None)]
+    )
+    assert merged("both", balances, reports) == latest + untouched
+    assert merged("no_balances", [], reports) == latest
+    assert merged("no_reports", balances, []) == replaced + untouched
