@@ -215,7 +215,9 @@ def _scan_borrowers(
         partial(_scan_loans, spark, bureau_csv, style),
         partial(_scan_balances, spark, balance_csv, style),
     )
-    return borrower_features(loans, balances)
+    # The loans are probed for hot keys before they are joined, but need to be parsed only once.
+    owned = checkpoint(loans.where(F.col(APPLICANT).isNotNull()))
+    return borrower_features(owned, balances)
 
 
 def _scan_loans(spark: SparkSession, path: str, style: CsvStyle) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.cli import main
+from riskloom.operators.joins import has_hot_value
 from riskloom.plans import build
 from riskloom.plans.applications_sql import APPLICATION_FEATURES
 from riskloom.plans.history_features import history_features
 from riskloom.plans.history_features_sql import HISTORY_FEATURES
 from riskloom.sources.csv_files import scan_csv, write_csv
-from tests.support import assert_matches_sql, physical_plan, run_sql, session_settings
+from tests.support import assert_matches_sql, physical_plan, read_rows, run_sql, session_settings
 
 
 @pytest.fixture
@@ -126,3 +127,43 @@ def test_half_written_applications_are_refused(spark, inputs):
     paths = [str(inputs / name) for name in ("partial", "bureau.csv", "bureau_balance.csv", "out")]
     with pytest.raises(ValueError, match="not completely written"):
         build.run_history_job(spark, *paths)
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_loan_file_is_parsed_once(spark, awkward_dir, inputs, monkeypatch, is_hot):
+    parsed, scan_loans = spark.sparkContext.accumulator(0), build._scan_loans
+
+    def counting(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counted_scan(*arguments):
+        loans = scan_loans(*arguments)
+        return loans.mapInArrow(counting, loans.schema)
+
+    def probe(*arguments):
+        has_hot_value(*arguments)
+        return is_hot
+
+    monkeypatch.setattr(build, "_scan_loans", counted_scan)
+    monkeypatch.setattr("riskloom.plans.history_features.has_hot_value", probe)
+    others = [str(inputs / name) for name in ("bureau.csv", "bureau_balance.csv", "out")]
+    written = build.run_history_job(spark, all_applications_file(inputs), *others)
+    assert parsed.value == len(read_rows(awkward_dir, "bureau"))
+    assert_matches_sql(written.read(spark), awkward_dir, HISTORY_FEATURES)
+
+
+def test_loans_may_be_repeated_unowned_or_absent(spark, tmp_path):
+    paths = [tmp_path / name for name in ("applications", "bureau", "balances", "out")]
+    paths[0].write_text("sk_id_curr\n1\n2\n3\n")
+    paths[2].write_text("sk_id_bureau,months_balance,status\n10,-1,2\n11,-1,5\n")
+
+    def level_sums(loans):
+        paths[1].write_text(f"sk_id_bureau,sk_id_curr\n{loans}")
+        written = build.run_history_job(spark, *map(str, paths)).read(spark)
+        return dict(written.select("sk_id_curr", "last_6_bureau_balance_dpd_level_sum").collect())
+
+    # The unreadable id is made up for the test. Its loan has no owner, so it is never converted.
+    assert level_sums("10,1\n10,1\n,2\n11,\nunreadable,\n") == {1: 4, 2: 0, 3: None}
+    assert level_sums("") == {1: None, 2: None, 3: None}
